@@ -68,9 +68,10 @@ class DailyCompaction:
         missing = sorted(set(due) - set(self.staging.csv_days()))
         if missing:
             raise FileNotFoundError(f"no staged CSV file for {', '.join(map(str, missing))}")
+        these_days = F.col("folder_date").isin(due)
         with cached(self.staging.records(due)) as records:
-            self.archive.publish(csv_texts.sound_records(records))
-            self.set_aside.replace(csv_texts.overlong_records(records))
+            self.archive.replace(csv_texts.sound_records(records), these_days)
+            self.set_aside.replace(csv_texts.overlong_records(records), these_days)
         self.progress.record(due, ARCHIVED)
 
     def load_days(self, days: Sequence[date]) -> None:
@@ -78,8 +79,8 @@ class DailyCompaction:
         due = self._days_at(days, ARCHIVED)
         if not due:
             return
-        rows = self.archive.read().where(F.col("folder_date").isin(due))
-        self.table.append_loads(rows.withColumn("load_id", F.col("folder_date").cast("string")))
+        rows = self.archive.partitions(due).withColumn("load_id", F.expr("string(folder_date)"))
+        self.table.append_loads(rows, superseded=[str(day) for day in due])
         self.progress.record(due, LOADED)
 
     def retire_days(self, days: Sequence[date]) -> None:

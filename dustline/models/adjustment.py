@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dustline.operators.readings import hourly_values
-from dustline.schema import STATION
+from dustline.operators.selection import STATION_KEY
 from dustline.session import cached
 from dustline.sources.workspace import Workspace
 
@@ -20,7 +20,7 @@ _STATE = [*_CELL, "weight", "negligible", "effect", "residual", "direction", "li
 
 
 def _over_station(aggregate: Column) -> Column:
-    return aggregate.over(Window.partitionBy(*STATION))
+    return aggregate.over(Window.partitionBy(*STATION_KEY))
 
 
 def _over_region(aggregate: str) -> Column:
@@ -97,12 +97,13 @@ def _levels(values: DataFrame, state: DataFrame) -> DataFrame:
     effects = state.select(*_CELL, (F.col("effect") - centre).alias("effect"))
     return (
         values.join(effects, _CELL)
-        .groupBy(*STATION)
+        .groupBy(*STATION_KEY)
         .agg(
             F.count("*").alias("hours"),
             F.avg("pm25").alias("avg_pm25"),
             F.avg(F.expr("pm25 - effect")).alias("adjusted_pm25"),
         )
+        .drop("station_hash")
     )
 
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +13,15 @@ from dustline.operators.cleaning import complete_readings
 from dustline.schema import GASES, POLLUTANTS
 from dustline.session import ship_library
 
-_COMPONENTS = "component int, pollutant string, loading double, variance_share double, n long"
+_COMPONENTS = pa.schema(
+    {
+        "component": pa.int32(),
+        "pollutant": pa.string(),
+        "loading": pa.float64(),
+        "variance_share": pa.float64(),
+        "n": pa.int64(),
+    }
+)
 _FIT_COLUMNS = ("intercept", *(f"b_{gas}" for gas in GASES), "r2")
 
 
@@ -35,7 +44,8 @@ def pollutant_components(measurements: DataFrame) -> DataFrame:
     complete = complete_readings(measurements, [], POLLUTANTS)
     moments = Moments.from_row(complete.agg(*moment_aggregates(POLLUTANTS)).first())
     rows = list(_component_rows(moments)) if moments and moments.deviations.all() else []
-    return measurements.sparkSession.createDataFrame(rows, _COMPONENTS)
+    records = [dict(zip(_COMPONENTS.names, row)) for row in rows]
+    return measurements.sparkSession.createDataFrame(pa.Table.from_pylist(records, _COMPONENTS))
 
 
 def _fit_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

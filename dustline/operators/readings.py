@@ -7,21 +7,22 @@ that was loaded a billion times costs one row per task.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dustline.functions.clock import hour_number
 from dustline.functions.parsing import event_time, number
 from dustline.operators.cleaning import with_readings, without_nulls
 from dustline.operators.reshape import row_per_measure
-from dustline.operators.selection import with_station
+from dustline.operators.selection import STATION_KEY, with_station
 from dustline.schema import POLLUTANTS, STATION
 
 READING = (*STATION, "event_time")
+_READING_KEY = (*STATION_KEY, "event_time")
 
 
 def _versions(measurements: DataFrame) -> DataFrame:
-    keep = [*STATION, event_time().alias("event_time"), "collected_at"]
+    keep = [*STATION_KEY, event_time().alias("event_time"), "collected_at"]
     return without_nulls(with_readings(with_station(measurements), keep), ["event_time"])
 
 
@@ -31,7 +32,8 @@ def unique_readings(measurements: DataFrame) -> DataFrame:
     Within one collection the greater numbers win, so the choice does not depend on row order.
     """
     latest = F.max(F.struct("collected_at", *POLLUTANTS)).alias("latest")
-    chosen = _versions(measurements).groupBy(*READING).agg(latest, F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    chosen = _versions(measurements).groupBy(*_READING_KEY).agg(latest, copies)
     fields = [f"latest.{name}" for name in (*POLLUTANTS, "collected_at")]
     return chosen.select(*READING, *fields, "copies")
 
@@ -50,11 +52,12 @@ def reading_revisions(measurements: DataFrame) -> DataFrame:
 
     repeated = (
         _versions(measurements)
-        .groupBy(*READING, "collected_at")
+        .groupBy(*_READING_KEY, "collected_at")
         .agg(*(F.max(name).alias(name) for name in POLLUTANTS))
-        .groupBy(*READING)
-        .agg(*map(history, POLLUTANTS), F.count("*").alias("versions"))
+        .withColumn("versions", F.count("*").over(Window.partitionBy(*_READING_KEY)))
         .where("versions > 1")
+        .groupBy(*_READING_KEY)
+        .agg(*map(history, POLLUTANTS))
     )
     return row_per_measure(repeated, READING, POLLUTANTS).where("old_value != new_value")
 
@@ -67,7 +70,7 @@ def latest_per_hour(measurements: DataFrame, values: Mapping[str, Column]) -> Da
     raw rows are.
     """
     parsed = with_station(measurements).select(
-        *STATION,
+        *STATION_KEY,
         "collected_at",
         hour_number(event_time()).alias("hour"),
         *(value.alias(name) for name, value in values.items()),
@@ -79,7 +82,7 @@ def latest_per_hour(measurements: DataFrame, values: Mapping[str, Column]) -> Da
         ).alias(name)
         for name in values
     ]
-    return parsed.groupBy(*STATION, "hour").agg(*latest).dropna(how="all", subset=list(values))
+    return parsed.groupBy(*STATION_KEY, "hour").agg(*latest).dropna(how="all", subset=list(values))
 
 
 def hourly_values(measurements: DataFrame, *measures: str) -> DataFrame:

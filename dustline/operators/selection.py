@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustline.functions.clock import wall_clock
+from dustline.schema import STATION
 
 DAY = timedelta(hours=24)
 WEEK = timedelta(days=7)
 
+# What to group and sort stations by. With a number in front, a sort rarely has to compare the long
+# names, which nearly halves its time. The names stay in the key, so a collision does no harm.
+STATION_KEY = ("station_hash", *STATION)
+
 
 def latest_collection(measurements: DataFrame) -> Column:
     """The greatest ``collected_at``, as a scalar subquery."""
@@ -48,8 +53,9 @@ def in_region(measurements: DataFrame, region: str) -> DataFrame:
 
 
 def with_station(measurements: DataFrame) -> DataFrame:
-    """The rows that name both a region and a station."""
-    return measurements.where("sidoname IS NOT NULL AND stationname IS NOT NULL")
+    """The rows that name both a region and a station, with the columns of ``STATION_KEY``."""
+    named = measurements.where("sidoname IS NOT NULL AND stationname IS NOT NULL")
+    return named.withColumn("station_hash", F.xxhash64(*STATION))
 
 
 def time_slices(rows: DataFrame, column: str, count: int) -> list[DataFrame]:

@@ -9,13 +9,14 @@ from dustline.functions.parsing import grade
 from dustline.operators.readings import hourly_values, latest_per_hour
 from dustline.operators.reshape import row_per_measure
 from dustline.operators.runs import hour_runs, peak_hour
+from dustline.operators.selection import STATION_KEY
 from dustline.schema import PARTICULATES, STATION
 from dustline.sources.workspace import materialize
 
 
 def station_hours() -> WindowSpec:
     """The window over one station's hourly series."""
-    return Window.partitionBy(*STATION).orderBy("hour")
+    return Window.partitionBy(*STATION_KEY).orderBy("hour")
 
 
 def rolling_24h_means(measurements: DataFrame) -> DataFrame:
@@ -60,11 +61,11 @@ def exceedance_episodes(measurements: DataFrame, limit: float = MODERATE_HIGH) -
     """Each station's unbroken spells of hourly PM2.5 above ``limit``, with length and peak."""
     return hour_runs(
         hourly_values(measurements, "pm25").where(F.col("pm25") > limit),
-        STATION,
+        STATION_KEY,
         F.max("pm25").alias("peak_pm25"),
         peak_hour("pm25"),
         F.avg("pm25").alias("avg_pm25"),
-    )
+    ).drop("station_hash")
 
 
 def stuck_sensors(measurements: DataFrame, min_hours: int = 6) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dustline.functions.parsing import clean_text, number
 from dustline.operators.reshape import row_per_measure
-from dustline.operators.selection import with_station
+from dustline.operators.selection import STATION_KEY, with_station
 from dustline.schema import POLLUTANTS, STATION
 from dustline.sources.workspace import materialize
 
@@ -36,10 +36,10 @@ def station_network_history(measurements: DataFrame) -> DataFrame:
     sightings = (
         with_station(measurements)
         .where("mangname IS NOT NULL")
-        .groupBy(*STATION, "collected_at")
+        .groupBy(*STATION_KEY, "collected_at")
         .agg(F.min("mangname").alias("mangname"))
     )
-    in_time = Window.partitionBy(*STATION).orderBy("collected_at")
+    in_time = Window.partitionBy(*STATION_KEY).orderBy("collected_at")
     ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     changes = sightings.withColumns(
         {
@@ -114,11 +114,11 @@ def station_outages(measurements: DataFrame) -> DataFrame:
     any_number = F.coalesce(*(number(f"{name}value") for name in POLLUTANTS)).isNotNull()
     sightings = (
         with_station(measurements)
-        .groupBy(*STATION, "collected_at")
+        .groupBy(*STATION_KEY, "collected_at")
         .agg(F.max(any_number).alias("up"))
         .join(collections, "collected_at")
     )
-    in_time = Window.partitionBy(*STATION).orderBy("position")
+    in_time = Window.partitionBy(*STATION_KEY).orderBy("position")
     # An outage starts after a working collection, or with a station's very first.
     anchors = sightings.withColumn("first", F.row_number().over(in_time) == 1).where("up OR first")
     followed = anchors.select(

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dustline.plans import analysis, estimates, loads, quality, stations, streams
+from dustline.plans import analysis, estimates, exchange, loads, quality, stations, streams
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_plans() -> dict[str, Plan]:
     """Every public function of the plan modules, in the order of their definition."""
     return {
         name: function
-        for module in (loads, analysis, quality, stations, streams, estimates)
+        for module in (loads, exchange, analysis, quality, stations, streams, estimates)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -12,25 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 _ARCHIVE_NAME = "dustline-modules.zip"
 
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Measurements compress to about 11 bytes a row and staged files hold a few kilobytes, so the
-    # usual 4 MB charge per file would leave cores idle on the former and make tiny tasks of the
-    # latter.
+# These settings change speed, never results.
+TUNING = {
+    # Measurements compress to about 11 bytes a row and staged files hold a few kilobytes. The usual
+    # 4 MB charge per file would leave cores idle on the former and make tiny tasks of the latter.
     "spark.sql.files.openCostInBytes": "256k",
+    # The JVM never compiles a method of over 8,000 bytes. A fused stage that parses many columns
+    # passes that size and runs several times slower than its operators do apart.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session suited to this library. Any other session gives the same results."""
+    """A tuned session without a web UI. Any other session gives the same results."""
     builder = SparkSession.builder.appName("dustline")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    spark = builder.config(map={**quiet, **(settings or {})}).getOrCreate()
+    set_defaults(spark, TUNING)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those ``settings`` that the session does not set itself, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -54,10 +65,8 @@ def ship_library(spark: SparkSession) -> None:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those ``settings`` that the session does not set itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Like ``set_defaults``, but only within the block."""
+    unset = set_defaults(spark, settings)
     try:
         yield
     finally:

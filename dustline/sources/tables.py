@@ -2,8 +2,9 @@
 
 import uuid
 from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
@@ -15,7 +16,7 @@ from dustline.schema import (
     STAGED_FILES,
     schema_of,
 )
-from dustline.session import cached
+from dustline.session import TUNING, cached, set_defaults
 from dustline.sources import files
 
 DECLARED_SCHEMAS = {
@@ -34,7 +35,11 @@ def table_location(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of a data folder's standard tables, with its declared schema."""
+    """One of a data folder's standard tables, with its declared schema.
+
+    The ready-made plans all start here, so this also applies ``session.TUNING`` as defaults.
+    """
+    set_defaults(spark, TUNING)
     return spark.read.schema(DECLARED_SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
@@ -120,17 +125,34 @@ class PartitionedTable:
         """The stored rows that share their outermost partition with one of ``rows``."""
         return self.partitions(self.rows_per_partition(rows))
 
-    def replace(self, rows: DataFrame, compact: bool = True) -> None:
+    def replace(self, rows: DataFrame, scope: Column | None = None, compact: bool = True) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others alone.
 
-        With ``compact``, rows are rebalanced first: a small partition becomes one file and a large
-        one is split over as many tasks as its size needs.
+        ``scope``, a condition on the keys, names partitions that ``rows`` stand for even where they
+        have no row for them; those end up empty. With ``compact``, rows are rebalanced first: a
+        small partition becomes one file, a large one is split over as many tasks as it needs.
         """
         rows = align(rows, self.schema)
-        if compact:
-            rows = rows.hint("rebalance", *self.keys)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        outdated = set() if scope is None else self._keys_in(self.read().where(scope))
+        if outdated:
+            outdated -= self._keys_in(rows)
+
+        balanced = rows.hint("rebalance", *self.keys) if compact else rows
+        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.keys).parquet(self.location)
+        for values in outdated:
+            nothing = no_rows(self.spark, self.schema).drop(*self.keys)
+            nothing.write.mode("overwrite").parquet(self._folder_of(values))
+
+    def _keys_in(self, rows: DataFrame) -> set[tuple]:
+        return {tuple(row) for row in rows.select(*self.keys).distinct().collect()}
+
+    def _folder_of(self, values: tuple) -> str:
+        """The folder of a partition that holds rows."""
+        stored = self.spark.read.schema(self.schema).parquet(self.location)
+        for key, value in zip(self.keys, values):
+            stored = stored.where(F.col(key).eqNullSafe(value))
+        return unquote(stored.select("_metadata.file_path").first()[0]).rpartition("/")[0]
 
     def upsert(self, rows: DataFrame, match: Sequence[str]) -> int:
         """Add ``rows`` in place of the stored rows with equal ``match`` columns; return how many.
@@ -177,11 +199,15 @@ class AppendTable(PartitionedTable):
         """Append ``rows``, aligned by name, as one load. Without an id it is always a new load."""
         self.append_loads(rows.withColumn("load_id", F.lit(load_id or f"load-{uuid.uuid4().hex}")))
 
-    def append_loads(self, rows: DataFrame) -> None:
-        """Append several loads in one job; ``rows`` name theirs in a ``load_id`` column."""
+    def append_loads(self, rows: DataFrame, superseded: Collection[str] = ()) -> None:
+        """Append several loads in one job; ``rows`` name theirs in a ``load_id`` column.
+
+        Nothing is left of earlier loads with a ``superseded`` id, even if they held other dates.
+        """
         if "collected_date" in self.keys:
             rows = rows.withColumn("collected_date", F.to_date("collected_at"))
-        self.replace(rows, compact=False)
+        scope = F.col("load_id").isin(list(superseded)) if superseded else None
+        self.replace(rows, scope, compact=False)
 
     def total(self) -> int:
         """The number of rows."""

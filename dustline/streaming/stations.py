@@ -12,7 +12,7 @@ from dustline.functions.clock import as_wall_clock
 from dustline.functions.labels import MODERATE_HIGH
 from dustline.functions.parsing import event_time, number
 from dustline.operators.cleaning import union_snapshots, with_readings
-from dustline.operators.selection import with_station
+from dustline.operators.selection import STATION_KEY, with_station
 from dustline.schema import PARTICULATES, STATION, schema_of, text_schema
 from dustline.session import cached
 from dustline.sources import files
@@ -51,7 +51,7 @@ def start_dedup(
     one, and is passed on only by the micro-batch that created it. The watermark then clears the
     readings that are too old to come again.
     """
-    keys = [*STATION, "event_instant"]
+    keys = [*STATION_KEY, "event_instant"]
     rows = timely_rows(with_station(measurements))
     precedence = F.expr(
         "struct(collected_at, isnull(pm25), -pm25, isnull(pm10), -pm10, pm25, pm10)"
@@ -88,11 +88,11 @@ def start_station_status(
     Newest is by measurement time, so a stale reading never replaces a fresh one. A reading dated
     after its own collection is not trusted.
     """
-    keep = [*STATION, "collected_at", event_time().alias("event_time")]
+    keep = [*STATION_KEY, "collected_at", event_time().alias("event_time")]
     usable = F.expr("pm25 IS NOT NULL AND event_time <= collected_at")
     updates = (
         with_readings(with_station(measurements), keep, ["pm25"])
-        .groupBy(*STATION)
+        .groupBy(*STATION_KEY)
         .agg(
             F.min("collected_at").alias("first_seen"),
             F.max("collected_at").alias("last_seen"),
@@ -103,7 +103,8 @@ def start_station_status(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        status_table(batch.sparkSession, output).upsert(batch, STATION)
+        # The aggregate leaves the batch sorted, and Spark 4.1 fails to cache a sorted micro-batch.
+        status_table(batch.sparkSession, output).upsert(batch.repartition(*STATION), STATION)
 
     return start_stream(updates, write_batch, checkpoint, every, large_state=True)
 
