@@ -12,9 +12,9 @@ from dustline.jobs.daily import DailyCompaction
 from dustline.jobs.hourly import HourlyIngest
 from dustline.plans.catalog import all_plans
 from dustline.schema import DEFAULT_REGION, MEASUREMENTS, RESPONSES, STAGED_FILES
-from dustline.session import build_session
+from dustline.session import build_session, spread
 from dustline.sources import feed, files
-from dustline.sources.staging import DayFolders, HourlyStaging
+from dustline.sources.staging import BatchStaging, DayFolders
 from dustline.sources.tables import open_table
 from dustline.streaming import ingest, means, stations
 from dustline.streaming.landing import read_landing
@@ -28,13 +28,13 @@ _MEASUREMENT_STREAMS = {
     "station-status": stations.start_station_status,
     "band-alerts": stations.start_band_alerts,
 }
-_STAGING_LAYOUTS = {"day-folders": DayFolders, "hourly": HourlyStaging}
+_STAGING_LAYOUTS = {"day-folders": DayFolders, "hourly-job": BatchStaging}
 
 
 def _responses(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.format == "xml":
         return feed.read_landed_responses(spark, args.responses)
-    return spark.read.schema(RESPONSES).parquet(args.responses)
+    return spread(spark.read.schema(RESPONSES).parquet(args.responses))
 
 
 def _emit(result: DataFrame, args: Arguments) -> None:

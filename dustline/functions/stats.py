@@ -3,8 +3,8 @@
 A floating-point mean of 16.025 comes out a hair above or below, depending on the order of its
 terms, and then rounds either way. Decimal sums avoid that but double the cost of a scan. Means are
 therefore kept as three *parts*: the sum of the whole units, the sum of the billionths and the
-count. All are integers, so they add up exactly for readings of up to nine decimals, and stored
-parts can be merged later.
+count. For readings of up to nine decimals all three are integers and add up exactly; longer
+readings add up as any doubles do. Stored parts can be merged later.
 """
 
 from pyspark.sql import Column
@@ -24,7 +24,9 @@ def part_names(measure: str) -> tuple[str, str, str]:
 
 def _parts_sql(measure: str) -> tuple[str, str, str]:
     value = quoted(measure)
-    return f"sum(rint({value}))", f"sum(rint(({value} - rint({value})) * 1e9))", f"count({value})"
+    fraction = f"({value} - rint({value})) * 1e9"
+    billionths = f"if(rint({value} * 1e9) / 1e9 = {value}, rint({fraction}), {fraction})"
+    return f"sum(rint({value}))", f"sum({billionths})", f"count({value})"
 
 
 def _mean_sql(units: str, billionths: str, count: str) -> str:
@@ -37,7 +39,7 @@ def _mean_sql(units: str, billionths: str, count: str) -> str:
 def _rounded_mean_sql(units: str, billionths: str, count: str, places: int) -> str:
     mean = _mean_sql(units, billionths, count)
     total = (
-        f"try_cast({units} AS DECIMAL(26)) * 1000000000 + try_cast({billionths} AS DECIMAL(36))"
+        f"try_cast({units} AS DECIMAL(20)) * 1000000000 + try_cast({billionths} AS DECIMAL(31, 6))"
     )
     # Cutting towards zero at the ninth place never moves a mean across a tie at an earlier place.
     return f"""CASE WHEN abs({mean}) < 1e6

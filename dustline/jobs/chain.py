@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from dustline.jobs.daily import DailyCompaction
+from dustline.jobs.daily import LOADED, DailyCompaction
 from dustline.operators.ranking import region_ranking
 from dustline.session import cached
 from dustline.sources import feed, files
@@ -29,6 +29,5 @@ def rank_from_feed(responses: DataFrame, root: str) -> DataFrame:
     archive, table, state = (files.join(root, name) for name in ("archive", "table", "state"))
     daily = DailyCompaction(spark, staging, archive, table, state)
     daily.reopen(days)
-    daily.archive_days(days)
-    daily.load_days(days)
+    daily.advance(days, until=LOADED)
     return region_ranking(daily.table.read())

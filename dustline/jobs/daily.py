@@ -3,11 +3,13 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from dustline.functions.clock import feed_now
 from dustline.functions.parsing import number
 from dustline.schema import schema_of, text_schema
 from dustline.session import cached
@@ -18,7 +20,8 @@ from dustline.sources.tables import AppendTable, DatedArchive, PartitionedTable
 
 log = logging.getLogger(__name__)
 
-PENDING, ARCHIVED, LOADED, RETIRED = "pending", "archived", "loaded", "retired"
+STEPS = ("pending", "archived", "loaded", "retired")
+PENDING, ARCHIVED, LOADED, RETIRED = STEPS
 
 OVERLONG_RECORDS = schema_of(text_schema(["file_path", "overlong_record"]), folder_date=DateType())
 
@@ -41,55 +44,37 @@ class DailyCompaction:
         )
 
     def run(self, days: Sequence[date] | None = None) -> int:
-        """Complete ``days``, by default all that are staged or unfinished; return the row total.
+        """Complete ``days`` and return the table's new row total.
 
-        Raises ``FileNotFoundError``, before anything is written, if a day that is still to be
-        archived has no CSV file.
+        By default it catches up: on all unfinished days, and on all staged days before today.
         """
         if days is None:
-            begun = map(date.fromisoformat, self.progress.last_steps())
-            days = sorted({*self.staging.csv_days(), *begun})
-        self.archive_days(days)
-        self.load_days(days)
-        self.retire_days(days)
+            over = [day for day in self.staging.csv_days() if day < feed_now().date()]
+            days = [*over, *map(date.fromisoformat, self.progress.last_steps())]
+        self.advance(days, until=RETIRED)
         total = self.table.total()
         log.info("%s now holds %d rows", self.table.location, total)
         return total
 
+    def advance(self, days: Sequence[date], until: str) -> None:
+        """Take each of ``days`` from its last recorded step as far as the step ``until``.
+
+        Raises ``FileNotFoundError``, before anything is written, if a day that is still to be
+        archived has no CSV file.
+        """
+        work = {ARCHIVED: self._archive, LOADED: self._load, RETIRED: self._retire}
+        for done, step in pairwise(STEPS[: STEPS.index(until) + 1]):
+            last = self.progress.last_steps()
+            due = sorted({day for day in days if last.get(str(day), PENDING) == done})
+            if due:
+                work[step](due)
+                self.progress.record(due, step)
+                log.info("%s %s", step, ", ".join(map(str, due)))
+
     def reopen(self, days: Sequence[date]) -> None:
         """Have ``days`` compacted again, for instance after late files, replacing their rows."""
         self.progress.record(days, PENDING)
 
-    def archive_days(self, days: Sequence[date]) -> None:
-        """Publish each pending day as Parquet, and set its overlong records aside."""
-        due = self._days_at(days, PENDING)
-        if not due:
-            return
-        missing = sorted(set(due) - set(self.staging.csv_days()))
-        if missing:
-            raise FileNotFoundError(f"no staged CSV file for {', '.join(map(str, missing))}")
-        these_days = F.col("folder_date").isin(due)
-        with cached(self.staging.records(due)) as records:
-            self.archive.replace(csv_texts.sound_records(records), these_days)
-            self.set_aside.replace(csv_texts.overlong_records(records), these_days)
-        self.progress.record(due, ARCHIVED)
-
-    def load_days(self, days: Sequence[date]) -> None:
-        """Append each archived day to the table, as a load named after the day."""
-        due = self._days_at(days, ARCHIVED)
-        if not due:
-            return
-        rows = self.archive.partitions(due).withColumn("load_id", F.expr("string(folder_date)"))
-        self.table.append_loads(rows, superseded=[str(day) for day in due])
-        self.progress.record(due, LOADED)
-
-    def retire_days(self, days: Sequence[date]) -> None:
-        """Retire the staging of each loaded day."""
-        due = self._days_at(days, LOADED)
-        for day in due:
-            self.staging.retire(day)
-        self.progress.record(due, RETIRED)
-
     def day_totals(self) -> DataFrame:
         """Per day, its rows in the archive and in the table, and a PM10 control sum."""
         archived = self.archive.read().groupBy("folder_date")
@@ -102,6 +87,21 @@ class DailyCompaction:
         )
         return archived.agg(F.count("*").alias("archive_rows")).join(loaded, "folder_date", "full")
 
-    def _days_at(self, days: Sequence[date], step: str) -> list[date]:
-        last = self.progress.last_steps()
-        return sorted({day for day in days if last.get(str(day), PENDING) == step})
+    def _archive(self, days: list[date]) -> None:
+        """Publish each day as Parquet, and set its overlong records aside."""
+        missing = sorted(set(days) - set(self.staging.csv_days()))
+        if missing:
+            raise FileNotFoundError(f"no staged CSV file for {', '.join(map(str, missing))}")
+        these_days = F.col("folder_date").isin(days)
+        with cached(self.staging.records(days)) as records:
+            self.archive.replace(csv_texts.sound_records(records), these_days)
+            self.set_aside.replace(csv_texts.overlong_records(records), these_days)
+
+    def _load(self, days: list[date]) -> None:
+        """Append each archived day to the table, as a load named after the day."""
+        rows = self.archive.partitions(days).withColumn("load_id", F.expr("string(folder_date)"))
+        self.table.append_loads(rows, superseded=[str(day) for day in days])
+
+    def _retire(self, days: list[date]) -> None:
+        for day in days:
+            self.staging.retire(day)

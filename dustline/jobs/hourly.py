@@ -11,8 +11,7 @@ from dustline.functions.parsing import number
 from dustline.schema import RESPONSES, schema_of
 from dustline.session import cached
 from dustline.sources import feed, files
-from dustline.sources.progress import Progress
-from dustline.sources.staging import HourlyStaging
+from dustline.sources.staging import BatchStaging
 from dustline.sources.tables import AppendTable
 
 log = logging.getLogger(__name__)
@@ -37,11 +36,10 @@ class HourlyIngest:
     """
 
     def __init__(self, spark: SparkSession, staging: str, table: str, merge_copies: bool = False):
-        self.spark = spark
-        self.staging = str(staging)
+        self.staging = BatchStaging(spark, staging)
         self.table = AppendTable(spark, table)
         self.merge_copies = merge_copies
-        self.progress = Progress(spark, files.join(staging, "progress"))
+        self.progress = self.staging.progress
         self._receipts = AppendTable(spark, files.join(staging, "receipts"), _RECEIPTS)
 
     def run(self, responses: DataFrame) -> None:
@@ -56,7 +54,7 @@ class HourlyIngest:
             if not taken:
                 return None
             batch = f"batch-{uuid.uuid4().hex}"
-            self.batch_staging(batch).write(feed.measurement_rows(parsed))
+            self.staging.batch(batch).write(feed.measurement_rows(parsed))
             unusable = ~F.col("usable")
             evidence = {
                 "payload": F.when(unusable, F.col("payload")),
@@ -70,29 +68,29 @@ class HourlyIngest:
     def load(self) -> None:
         """Append every batch that is staged but not loaded."""
         for batch in self.progress.units_at(STAGED):
-            self.table.append(self.batch_staging(batch).read(), batch)
+            self.table.append(self.staging.batch(batch).read(), batch)
             self.progress.record([batch], LOADED)
             log.info("loaded %s into %s", batch, self.table.location)
 
-    def batch_staging(self, batch: str) -> HourlyStaging:
-        """A batch's CSV files, by collection date and hour."""
-        return HourlyStaging(self.spark, files.join(self.staging, batch))
-
     def set_aside(self) -> DataFrame:
         """The responses that could not be used, each with its ``reason``."""
-        return self._valid_receipts().where("reason IS NOT NULL").select(*RESPONSES.names, "reason")
+        receipts = self._of_complete_batches(self._receipts.read())
+        return receipts.where("reason IS NOT NULL").select(*RESPONSES.names, "reason")
 
     def collection_totals(self) -> DataFrame:
         """The table's rows and a PM2.5 control sum, per collection and region."""
         totals = F.count("*").alias("n"), F.sum(number("pm25value")).alias("pm25_sum")
         return self.table.read().groupBy("collected_at", "sidoname").agg(*totals)
 
-    def _valid_receipts(self) -> DataFrame:
-        """The receipts, except those of a batch whose staging was never completed."""
-        return self._receipts.read().where(F.col("load_id").isin(list(self.progress.last_steps())))
+    def _of_complete_batches(self, receipts: DataFrame) -> DataFrame:
+        return receipts.where(F.col("load_id").isin(list(self.progress.last_steps())))
 
     def _new(self, responses: DataFrame) -> DataFrame:
+        """The responses without a receipt. Only the receipts of their own days are consulted."""
         parts = [F.sha2("payload", 256)] + ([] if self.merge_copies else [F.col("response_id")])
-        marked = responses.select(*RESPONSES.names, F.concat_ws("/", *parts).alias("fingerprint"))
-        unseen = marked.join(self._valid_receipts(), _IDENTITY, "left_anti")
+        unseen = responses.select(*RESPONSES.names, F.concat_ws("/", *parts).alias("fingerprint"))
+        if self.progress.last_steps():
+            days = responses.select(F.to_date("collected_at").alias("collected_date"))
+            receipts = self._of_complete_batches(self._receipts.partitions_of(days))
+            unseen = unseen.join(receipts, _IDENTITY, "left_anti")
         return unseen.dropDuplicates(_IDENTITY) if self.merge_copies else unseen

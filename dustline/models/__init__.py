@@ -3,3 +3,10 @@
 Spark does all work that grows with the data. NumPy sees only summaries of a fixed size, such as a
 6 x 6 covariance matrix, or bounded blocks inside a task.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Send the few NumPy helpers along with each task, so that executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

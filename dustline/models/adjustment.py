@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dustline.operators.readings import hourly_values
 from dustline.operators.selection import STATION_KEY
 from dustline.session import cached
-from dustline.sources.workspace import Workspace
+from dustline.sources.workspace import Workspace, materialize
 
 _CELL = ["sidoname", "hour"]
 _STATE = [*_CELL, "weight", "negligible", "effect", "residual", "direction", "linked_set"]
@@ -115,12 +115,12 @@ def station_adjusted_means(
     Effects average zero within each set of stations linked by shared hours. ``tolerance`` is
     relative to a region's values. Raises ``RuntimeError`` rather than return unconverged levels.
     """
-    workspace = Workspace(measurements.sparkSession, "adjustment")
     counted = hourly_values(measurements, "pm25").withColumn("hours", _over_station(F.count("*")))
-    with cached(counted.where(F.col("hours") >= min_hours).drop("hours")) as values:
-        state = workspace.store(_first_state(values, tolerance))
+    eligible = counted.where(F.col("hours") >= min_hours).drop("hours")
+    with Workspace(measurements.sparkSession, "adjustment") as scratch, cached(eligible) as values:
+        state = scratch.store(_first_state(values, tolerance))
         for _ in range(max_steps):
-            state = workspace.store(_next_state(values, state))
+            state = scratch.store(_next_state(values, state))
             if state.where("unsettled").isEmpty():
-                return workspace.store(_levels(values, state))
+                return materialize(_levels(values, state))
     raise RuntimeError(f"station levels did not converge in {max_steps} steps")

@@ -14,6 +14,7 @@ from dustline.schema import POLLUTANTS, STATION
 from dustline.sources.workspace import materialize
 
 _STATIONS_PER_TASK = 250_000
+_MAX_STEPS = 500
 
 Centres = list[list[float]]
 
@@ -59,7 +60,7 @@ def _settled(points: DataFrame, centres: Centres, clusters: int, max_strays: flo
     MLlib may stop early or leave a cluster empty. An empty one restarts at the farthest station.
     """
     mean_point = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(POLLUTANTS))))
-    while True:
+    for _ in range(_MAX_STEPS):
         assigned = points.withColumn("cluster_id", _nearest(centres))
         groups = sorted(assigned.groupBy("cluster_id").agg(mean_point, varies("point")).collect())
         all_used = len(groups) == len(centres)
@@ -71,6 +72,7 @@ def _settled(points: DataFrame, centres: Centres, clusters: int, max_strays: flo
             strays = assigned.where(_nearest(centres) != F.col("cluster_id")).count()
             if strays <= max_strays:
                 return assigned.withColumn("distance", _distances(centres)[F.col("cluster_id")])
+    raise RuntimeError(f"the clusters did not settle in {_MAX_STEPS} steps")
 
 
 def station_clusters(

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from dustline.functions.clock import hour_at, hour_number
@@ -12,7 +12,7 @@ from dustline.operators.readings import hourly_values
 from dustline.operators.selection import latest_collection
 from dustline.operators.series import station_hours
 from dustline.schema import STATION
-from dustline.sources.workspace import Workspace
+from dustline.sources.workspace import Workspace, materialize
 
 FEATURES = (
     "previous",
@@ -70,7 +70,7 @@ def _examples(hourly: DataFrame, regional: DataFrame) -> DataFrame:
 def _learn(examples: DataFrame) -> dict[str, float]:
     columns = (*FEATURES, "actual")
     plausible = examples.where(F.greatest(*map(F.abs, columns)) < _IMPLAUSIBLE)
-    moments = Moments.from_row(plausible.agg(*moment_aggregates(columns)).first())
+    moments = Moments.from_row(plausible.agg(*moment_aggregates(columns, bounded=True)).first())
     if moments is None or moments.n < 10 * len(FEATURES):
         return {"intercept": 0.0, "previous": 1.0}
     fit = moments.fit_last_column()
@@ -79,6 +79,13 @@ def _learn(examples: DataFrame) -> dict[str, float]:
     return {name: round(float(weight), 6) for name, weight in weights.items()}
 
 
+def _forecast(weights: dict[str, float]) -> Column:
+    terms = (F.col(name) * weights[name] for name in FEATURES if name in weights)
+    linear = sum(terms, F.lit(weights["intercept"]))
+    plausible = F.when(F.abs(linear) < _IMPLAUSIBLE, linear)
+    return F.coalesce(plausible, "previous").alias("forecast")
+
+
 def backtest_pm25(measurements: DataFrame, test_hours: int = 24) -> Backtest:
     """Learn from all but the last ``test_hours`` and forecast each of those from the hours before.
 
@@ -86,23 +93,17 @@ def backtest_pm25(measurements: DataFrame, test_hours: int = 24) -> Backtest:
     part of a station's last move was noise, and ``lone_spike`` lets a sudden jump fall back.
     With too little history it repeats the last value.
     """
-    workspace = Workspace(measurements.sparkSession, "forecast")
-    hourly = workspace.store(hourly_values(measurements, "pm25"))
-    regional = workspace.store(
-        hourly.groupBy("sidoname", "hour").agg(exact_mean("pm25").alias("region_now"))
-    )
     hour = F.col("hour")
     last = hour_number(latest_collection(measurements))
     first = last - (test_hours - 1)
-
-    weights = _learn(_examples(hourly.where(hour < first), regional))
-    linear = sum(
-        (F.col(name) * weights[name] for name in FEATURES if name in weights),
-        F.lit(weights["intercept"]),
-    )
-    forecast = F.when(F.abs(linear) < _IMPLAUSIBLE, linear).otherwise(F.col("previous"))
-    tests = _examples(hourly.where(hour.between(first - 24, last)), regional).where(hour >= first)
-    forecasts = tests.select(
-        *STATION, hour_at(hour).alias("hour"), "actual", "previous", forecast.alias("forecast")
-    )
-    return Backtest(workspace.store(forecasts), weights)
+    with Workspace(measurements.sparkSession, "forecast") as scratch:
+        hourly = scratch.store(hourly_values(measurements, "pm25"))
+        regional = scratch.store(
+            hourly.groupBy("sidoname", "hour").agg(exact_mean("pm25").alias("region_now"))
+        )
+        weights = _learn(_examples(hourly.where(hour < first), regional))
+        recent = _examples(hourly.where(hour.between(first - 24, last)), regional)
+        forecasts = recent.where(hour >= first).select(
+            *STATION, hour_at(hour).alias("hour"), "actual", "previous", _forecast(weights)
+        )
+        return Backtest(materialize(forecasts), weights)

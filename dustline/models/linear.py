@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from dustline.models.moments import Moments, moment_aggregates
 from dustline.operators.cleaning import complete_readings
 from dustline.schema import GASES, POLLUTANTS
-from dustline.session import ship_library
 
 _COMPONENTS = pa.schema(
     {
@@ -72,5 +71,4 @@ def pm25_regression(measurements: DataFrame, min_rows: int = 30) -> DataFrame:
         .where(F.col("n") >= min_rows)
     )
     schema = ", ".join(["sidoname string", "n long", *(f"{name} double" for name in _FIT_COLUMNS)])
-    ship_library(measurements.sparkSession)
     return regions.mapInPandas(_fit_regions, schema)

@@ -14,14 +14,23 @@ from dustline.functions.stats import varies
 _RANK_TOLERANCE = 1e-11
 
 
-def moment_aggregates(columns: Sequence[str]) -> list[Column]:
-    """Aggregates that ``Moments.from_row`` reads. The columns must hold no nulls."""
+def moment_aggregates(columns: Sequence[str], bounded: bool = False) -> list[Column]:
+    """Aggregates that ``Moments.from_row`` reads. The columns must hold no nulls.
+
+    Values known to be ``bounded`` get plain sums of products. Those are several times cheaper than
+    running covariances, but lose digits where a mean dwarfs its column's spread.
+    """
+
+    def covariance(a: str, b: str) -> Column:
+        from_sums = f"sum({a} * {b}) / count(*) - avg({a}) * avg({b})"
+        return F.expr(from_sums) if bounded else F.covar_pop(a, b)
+
     pairs = combinations_with_replacement(columns, 2)
     return [
         F.count("*").alias("n"),
         F.array(*map(F.avg, columns)).alias("means"),
         F.array(*map(varies, columns)).alias("varying"),
-        F.array(*(F.covar_pop(a, b) for a, b in pairs)).alias("covariances"),
+        F.array(*(covariance(a, b) for a, b in pairs)).alias("covariances"),
     ]
 
 

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from dustline.operators.cleaning import union_snapshots, with_readings
 from dustline.operators.selection import with_station
 from dustline.schema import STATION
-from dustline.session import ship_library
-from dustline.sources.workspace import Workspace
+from dustline.sources.workspace import Workspace, materialize
 
 log = logging.getLogger(__name__)
 
@@ -143,19 +142,8 @@ def _any_peers(points: DataFrame) -> DataFrame:
     )
 
 
-def similar_stations(
-    measurements: DataFrame, slack: float = 1.25, cell_size: int = 2000
-) -> DataFrame:
-    """Each station's ``peer_name`` and the true Euclidean ``distance`` between their profiles.
-
-    For at least nine stations in ten, the distance is within ``slack`` times the least possible.
-    In a region of up to ``cell_size`` stations it is the least.
-    """
-    ship_library(measurements.sparkSession)
-    workspace = Workspace(measurements.sparkSession, "peers")
-    stations = workspace.store(daily_cycles(measurements))
-
-    # No split can part equal profiles. They pair up here, and one of each kind joins the search.
+def _pair_up(stations: DataFrame, slack: float, cell_size: int, workspace: Workspace) -> DataFrame:
+    """No split can part equal profiles. They pair up here, and one of each joins the search."""
     kinds = workspace.store(
         stations.groupBy("sidoname", "profile").agg(
             F.min("stationname").alias("a"), F.max("stationname").alias("z")
@@ -168,3 +156,16 @@ def similar_stations(
     paired = kinds.where("a != z").selectExpr("sidoname", "a AS stationname")
     singles = _search(points, slack, cell_size, workspace).join(paired, list(STATION), "left_anti")
     return singles.unionByName(twins)
+
+
+def similar_stations(
+    measurements: DataFrame, slack: float = 1.25, cell_size: int = 2000
+) -> DataFrame:
+    """Each station's ``peer_name`` and the true Euclidean ``distance`` between their profiles.
+
+    For at least nine stations in ten, the distance is within ``slack`` times the least possible.
+    In a region of up to ``cell_size`` stations it is the least.
+    """
+    with Workspace(measurements.sparkSession, "peers") as scratch:
+        stations = scratch.store(daily_cycles(measurements))
+        return materialize(_pair_up(stations, slack, cell_size, scratch))

@@ -13,7 +13,12 @@ from dustline.functions.labels import grade_label
 from dustline.functions.parsing import whole_number
 from dustline.functions.stats import reported_mean
 from dustline.operators.cleaning import union_snapshots, with_readings
-from dustline.operators.selection import collected_since, in_region, latest_snapshot
+from dustline.operators.selection import (
+    collected_since,
+    in_region,
+    latest_snapshot,
+    start_of_latest,
+)
 from dustline.schema import DEFAULT_REGION, STATION
 
 
@@ -22,12 +27,6 @@ def _means_by(rows: DataFrame, key: str, measures: Sequence[str], *extra: Column
     return numeric.groupBy(key).agg(*map(reported_mean, measures), *extra)
 
 
-def _oldest_of_latest(times: DataFrame, count: int) -> Column:
-    """The least of the ``count`` greatest values of ``collected_at``, as a scalar subquery."""
-    latest = times.orderBy(F.desc("collected_at")).limit(count)
-    return latest.select(F.min("collected_at")).scalar()
-
-
 def _by_station_then_content(rows: DataFrame) -> list[Column]:
     others = [name for name in rows.columns if name not in (*STATION, "collected_at")]
     return [F.asc_nulls_last(name) for name in (*STATION, *others)]
@@ -39,7 +38,7 @@ def latest_rows(measurements: DataFrame, count: int = 20) -> DataFrame:
     A scan of the time column alone finds how far back they reach, so that the other 28 columns are
     read only for those collections.
     """
-    start = _oldest_of_latest(measurements.select("collected_at"), count)
+    start = start_of_latest(measurements, count)
     order = [F.desc("collected_at"), *_by_station_then_content(measurements)]
     return collected_since(measurements, start).orderBy(*order).limit(count)
 
@@ -70,7 +69,7 @@ def recent_region_profile(
 ) -> DataFrame:
     """One region's mean of every measure in each of its last ``collections``, newest first."""
     rows = in_region(measurements, region)
-    start = _oldest_of_latest(rows.select("collected_at").distinct(), collections)
+    start = start_of_latest(rows, collections, distinct=True)
     measures = ("pm25", "pm10", "no2", "o3", "so2", "co", "khai")
     means = _means_by(collected_since(rows, start), "collected_at", measures)
     return means.orderBy(F.desc("collected_at")).limit(collections)

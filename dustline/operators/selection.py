@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dustline.functions.clock import wall_clock
+from dustline.functions.clock import feed_now, wall_clock
 from dustline.schema import STATION
 
 DAY = timedelta(hours=24)
@@ -16,9 +16,34 @@ WEEK = timedelta(days=7)
 STATION_KEY = ("station_hash", *STATION)
 
 
+def _newest_times(measurements: DataFrame, count: int, distinct: bool) -> DataFrame:
+    """Values of ``collected_at`` that include the ``count`` greatest.
+
+    In a table stored by ``collected_date`` they nearly always lie in the last few days, so those
+    are tried first and years of history stay unopened. The clock affects only the speed.
+    """
+
+    def times(rows: DataFrame) -> DataFrame:
+        return rows.select("collected_at").distinct() if distinct else rows.select("collected_at")
+
+    if "collected_date" in measurements.columns:
+        for days in (2, 60):
+            start = feed_now().date() - timedelta(days=days)
+            recent = times(measurements.where(F.col("collected_date") >= start))
+            if len(recent.take(count)) == count:
+                return recent
+    return times(measurements)
+
+
 def latest_collection(measurements: DataFrame) -> Column:
     """The greatest ``collected_at``, as a scalar subquery."""
-    return measurements.select(F.max("collected_at")).scalar()
+    return _newest_times(measurements, 1, False).select(F.max("collected_at")).scalar()
+
+
+def start_of_latest(measurements: DataFrame, count: int, distinct: bool = False) -> Column:
+    """When the latest ``count`` rows, or ``distinct`` collections, began; as a scalar subquery."""
+    times = _newest_times(measurements, count, distinct)
+    return times.orderBy(F.desc("collected_at")).limit(count).select(F.min("collected_at")).scalar()
 
 
 def collected_since(measurements: DataFrame, start: Column) -> DataFrame:

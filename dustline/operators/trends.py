@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustline.functions.clock import hour_at, hour_number
-from dustline.functions.parsing import event_time, whole_number
+from dustline.functions.parsing import event_time, grade
 from dustline.functions.stats import mean_parts, merged_parts, reported_mean_from_parts
 from dustline.operators.cleaning import with_readings
 from dustline.operators.reshape import row_per_measure
@@ -129,27 +129,27 @@ def diurnal_profile(measurements: DataFrame) -> DataFrame:
 
 
 def pollutant_grade_shares(measurements: DataFrame) -> DataFrame:
-    """Rows per grade for each day, region and measure, and the share graded bad or worse."""
-    measures = ("khai", *POLLUTANTS)
+    """Rows per grade for each day, region and measure, and the share graded bad or worse.
+
+    Few combinations of grades occur, so rows are counted by their texts before any is parsed.
+    """
+    measures = ["khai", *POLLUTANTS]
     keys = ["collected_date", "sidoname"]
-    grades = measurements.select(
+    combinations = measurements.groupBy(
         F.to_date("collected_at").alias("collected_date"),
         "sidoname",
-        *(whole_number(f"{measure}grade").alias(measure) for measure in measures),
-    )
+        *(F.col(f"{measure}grade").alias(measure) for measure in measures),
+    ).count()
+    grade_of = {"good": 1, "moderate": 2, "bad": 3, "very_bad": 4, "not_measured": None}
     tallies = [
-        F.expr(
-            f"""struct(
-                count_if({measure} = 1) AS good, count_if({measure} = 2) AS moderate,
-                count_if({measure} = 3) AS bad, count_if({measure} = 4) AS very_bad,
-                count(*) AS total)"""
-        ).alias(measure)
-        for measure in measures
+        F.sum(F.when(F.col("grade").eqNullSafe(value), F.col("count")).otherwise(0)).alias(name)
+        for name, value in grade_of.items()
     ]
-    counts = row_per_measure(grades.groupBy(*keys).agg(*tallies), keys, measures, "measure")
-    graded = F.expr("good + moderate + bad + very_bad")
-    shares = {
-        "not_measured": F.col("total") - graded,
-        "bad_share": F.try_divide(F.expr("bad + very_bad"), graded),
-    }
-    return counts.withColumns(shares).drop("total")
+    bad_share = F.expr("try_divide(bad + very_bad, good + moderate + bad + very_bad)")
+    return (
+        combinations.unpivot([*keys, "count"], measures, "measure", "text")
+        .withColumn("grade", grade("text"))
+        .groupBy(*keys, "measure")
+        .agg(*tallies)
+        .withColumn("bad_share", bad_share)
+    )

@@ -12,20 +12,21 @@ from dustline.session import spread
 from dustline.sources import csv_texts, feed, files
 from dustline.sources.csv_files import export_csv, read_csv
 from dustline.sources.staging import DayFolders
-from dustline.sources.tables import append_to_catalog, read_measurements, read_table
+from dustline.sources.tables import append_to_catalog, read_measurements, read_responses, read_table
 from dustline.sources.workspace import Workspace
 
 
 def xml_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five chosen fields of every usable item, straight from the payloads."""
-    responses = read_table(spark, data_dir, "feed_responses")
+    responses = read_responses(spark, data_dir)
     return feed.measurement_rows(feed.parse_responses(responses, feed.item_schema(MANUAL_COLUMNS)))
 
 
 def day_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the staged files into real day folders, and read every day's CSV by header name."""
     folder = Workspace(spark, "folders").path("staging")
-    files.write_texts(spread(csv_texts.day_files(read_table(spark, data_dir, "staged_files"))), folder)
+    staged = spread(read_table(spark, data_dir, "staged_files"))
+    files.write_texts(csv_texts.day_files(staged), folder)
     staging = DayFolders(spark, folder)
     records = csv_texts.sound_records(staging.records(staging.csv_days()))
     return records.select("folder_date", *MEASUREMENT_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dustline.functions.clock import hour_number
 from dustline.jobs import chain, manual, reports
-from dustline.jobs.daily import DailyCompaction
+from dustline.jobs.daily import ARCHIVED, LOADED, DailyCompaction
 from dustline.jobs.derived import DailySummary, ReadingStore
 from dustline.jobs.hourly import HourlyIngest
 from dustline.operators import overview
@@ -21,6 +21,7 @@ from dustline.sources.tables import (
     AppendTable,
     DatedArchive,
     read_measurements,
+    read_responses,
     read_table,
     table_location,
 )
@@ -33,14 +34,14 @@ def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly job over all responses; the result is the new measurement table."""
     workspace = Workspace(spark, "hourly")
     job = HourlyIngest(spark, workspace.path("staging"), workspace.path("table"))
-    job.run(read_table(spark, data_dir, "feed_responses"))
+    job.run(read_responses(spark, data_dir))
     return job.table.rows()
 
 
 def hourly_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the hourly job through a stop before loading and two restarts; give control totals."""
     workspace = Workspace(spark, "hourly")
-    responses = read_table(spark, data_dir, "feed_responses")
+    responses = read_responses(spark, data_dir)
 
     def start() -> HourlyIngest:
         staging, table = workspace.path("staging"), workspace.path("table")
@@ -68,7 +69,7 @@ def daily_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = PackedCopies(workspace, read_table(spark, data_dir, "staged_files"))
     job = _daily_job(workspace, staging)
     job.table.append(read_table(spark, data_dir, "daily_measurements"))
-    job.run()
+    job.run(staging.csv_days())
     return job.table.rows()
 
 
@@ -77,12 +78,12 @@ def daily_compaction_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "daily")
     staged = read_table(spark, data_dir, "staged_files")
     staging = PackedCopies(workspace, staged)
-    first_day = staging.csv_days()[:1]
+    days = staging.csv_days()
 
-    _daily_job(workspace, staging).archive_days(first_day)
-    _daily_job(workspace, staging).load_days(first_day)
+    _daily_job(workspace, staging).advance(days[:1], until=ARCHIVED)
+    _daily_job(workspace, staging).advance(days[:1], until=LOADED)
     resumed = _daily_job(workspace, staging)
-    resumed.run()
+    resumed.run(days)
 
     csv_files = csv_texts.day_files(staged).where(csv_texts.is_csv())
     folders = csv_files.groupBy("folder_date").agg(F.count("*").alias("csv_files"))
@@ -93,7 +94,7 @@ def daily_compaction_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def manual_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export five fields of every response as CSV and load that; the result is the new table."""
     workspace = Workspace(spark, "manual")
-    responses = read_table(spark, data_dir, "feed_responses")
+    responses = read_responses(spark, data_dir)
     manual.ingest_manually(responses, workspace.path("export"), workspace.path("table"))
     return AppendTable(spark, workspace.path("table"), MANUAL_ROWS).rows()
 
@@ -110,14 +111,14 @@ def append_manual_rows(
 
 def feed_to_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the responses through staging, archive and daily table to the regional ranking."""
-    responses = read_table(spark, data_dir, "feed_responses")
+    responses = read_responses(spark, data_dir)
     return chain.rank_from_feed(responses, Workspace(spark, "chain").path())
 
 
 def xml_item_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the responses as XML files and scan the folder for complete items."""
     folder = Workspace(spark, "landing").path("responses")
-    feed.land_responses(read_table(spark, data_dir, "feed_responses"), folder)
+    feed.land_responses(read_responses(spark, data_dir), folder)
     return feed.scan_landed_items(spark, folder)
 
 

@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dustline.jobs.validation import validate_rows
 from dustline.operators import cleaning, input_quality, overview, table_quality
 from dustline.schema import STATION
-from dustline.sources.tables import open_table, read_measurements, read_table, table_location
+from dustline.session import spread
+from dustline.sources.tables import (
+    open_table,
+    read_measurements,
+    read_responses,
+    read_table,
+    table_location,
+)
 from dustline.sources.workspace import Workspace
 
 
@@ -66,12 +73,12 @@ def table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors, broken XML and truncated pages among the feed's responses."""
-    return input_quality.response_audit(read_table(spark, data_dir, "feed_responses"))
+    return input_quality.response_audit(read_responses(spark, data_dir))
 
 
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the feed really sends."""
-    return input_quality.feed_field_drift(read_table(spark, data_dir, "feed_responses"))
+    return input_quality.feed_field_drift(read_responses(spark, data_dir))
 
 
 def staging_day_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +88,4 @@ def staging_day_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns whose inferred type differs between a day's staged files."""
-    return input_quality.csv_type_drift(read_table(spark, data_dir, "staged_files"))
+    return input_quality.csv_type_drift(spread(read_table(spark, data_dir, "staged_files")))

@@ -28,8 +28,11 @@ def _collections(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return read_measurements(spark, data_dir).select(*columns, "collected_at")
 
 
-def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the responses into a new measurement table, ending with a run that finds nothing."""
+def stream_ingest(spark: SparkSession, data_dir: str, retire: bool = False) -> DataFrame:
+    """Stream the responses into a new measurement table, ending with a run that finds nothing.
+
+    With ``retire``, the copies that this run landed are filed away once they are consumed.
+    """
     workspace = Workspace(spark, "stream")
     table, set_aside, checkpoint = map(workspace.path, ("table", "unusable", "checkpoint"))
 
@@ -37,8 +40,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         return ingest.start_ingest(responses, table, set_aside, checkpoint)
 
     history = read_table(spark, data_dir, "feed_responses")
-    landing = backfill(workspace, history, "collected_at", start)
-    start(landing.stream()).awaitTermination()
+    landing = backfill(workspace, history, "collected_at", start, retire=retire)
+    start(landing.stream(retire)).awaitTermination()
     return ingest.ingested_table(spark, table).rows()
 
 

@@ -1,17 +1,10 @@
 """Session set-up and small helpers that control how a frame is executed."""
 
-import uuid
-import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from importlib import resources
-from pathlib import Path
 
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-_ARCHIVE_NAME = "dustline-modules.zip"
-
 # These settings change speed, never results.
 TUNING = {
     # Measurements compress to about 11 bytes a row and staged files hold a few kilobytes. The usual
@@ -20,6 +13,8 @@ TUNING = {
     # The JVM never compiles a method of over 8,000 bytes. A fused stage that parses many columns
     # passes that size and runs several times slower than its operators do apart.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The running moments of six pollutants take more than the usual limit of 100 fields.
+    "spark.sql.codegen.maxFields": "200",
 }
 
 
@@ -49,20 +44,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, once per application."""
-    context = spark.sparkContext
-    if any(name.endswith(f"/{_ARCHIVE_NAME}") for name in context.listFiles):
-        return
-    package = resources.files(__package__)
-    archive = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, _ARCHIVE_NAME)
-    archive.parent.mkdir(parents=True)
-    with resources.as_file(package) as folder, zipfile.ZipFile(archive, "w") as bundle:
-        for module in folder.rglob("*.py"):
-            bundle.writestr(f"{__package__}/{module.relative_to(folder)}", module.read_bytes())
-    context.addPyFile(str(archive))
-
-
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Like ``set_defaults``, but only within the block."""
@@ -85,7 +66,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Give every core a share of ``documents`` before an expensive parse.
+    """Give every core a share of freshly scanned ``documents`` before an expensive parse.
 
     XML and CSV texts compress so well that a single split can hold minutes of parsing. An input
     with enough splits already is returned as it is, so large inputs are never shuffled.

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from dustline.functions.parsing import collection_time
 from dustline.schema import MEASUREMENT_COLUMNS
-from dustline.session import spread
 from dustline.sources.csv_files import BYTE_ORDER_MARK
 
 _DAY_FILE = r"\A((?!0000)\d{4}-\d\d-\d\d)/[^/]+\z"
@@ -54,7 +53,7 @@ def split_files(staged: DataFrame) -> DataFrame:
     """Per CSV file in a day folder: its ``header`` names and its non-blank ``records``."""
     text = F.ltrim("file_text", F.lit(BYTE_ORDER_MARK))
     lines = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 0), lambda line: F.trim(line) != "")
-    csv_files = spread(day_files(staged).where(is_csv()))
+    csv_files = day_files(staged).where(is_csv())
     return csv_files.select("folder_date", "file_path", lines.alias("lines")).select(
         "folder_date",
         "file_path",

@@ -6,14 +6,13 @@ A response is ``response/header/resultCode`` followed by ``response/body/items/i
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from dustline.functions.clock import time_key
 from dustline.functions.parsing import INTEGER_PATTERN
 from dustline.schema import FEED_COLUMNS, RESPONSES, TAG_OF_COLUMN, schema_of, text_schema
-from dustline.session import spread
 from dustline.sources import files
 
 # The feed's result codes.
@@ -34,8 +33,7 @@ ANY_TAGS = MapType(StringType(), StringType())
 
 _XML_OPTIONS = {"excludeAttribute": "true", "ignoreSurroundingSpaces": "true"}
 
-# Spark's parser stops at the end of the root element, so it misses whatever follows: an error
-# message, or a second answer appended to the first.
+# A prolog; the root element, up to the first closing tag of its name; then anything that matters.
 _IGNORABLE = r"\s++|<!--.*?-->|<\?.*?\?>"
 _CONTENT_AFTER_ROOT = (
     rf"(?s)\A\uFEFF?(?:{_IGNORABLE}|<!DOCTYPE[^>]*+>)*+<([^\s/>]++)[^>]*?"
@@ -55,6 +53,19 @@ def _item_columns(tags: Sequence[str], prefix: str = "") -> list[str]:
     return [f"nullif({prefix}{tag}, '') AS {tag.lower()}" for tag in tags]
 
 
+def _ends_with_its_root() -> Column:
+    """Whether nothing follows the root element, such as an error message or a second answer.
+
+    Spark's parser stops at the root's end and would not notice. An ordinary answer, which ends at
+    its first ``</response>``, is spared the slower general test.
+    """
+    head = F.substring_index("payload", "</response>", 1)
+    ordinary = F.col("xml.header").isNotNull() & (
+        F.octet_length(head) + len("</response>") == F.octet_length("payload")
+    )
+    return ordinary | ~F.col("payload").rlike(_CONTENT_AFTER_ROOT)
+
+
 def parse_responses(responses: DataFrame, item: DataType | None = None) -> DataFrame:
     """Parse each payload once and judge it. No payload, however broken, raises an error.
 
@@ -70,16 +81,9 @@ def parse_responses(responses: DataFrame, item: DataType | None = None) -> DataF
         _unparsed=StringType(),
     )
     options = {**_XML_OPTIONS, "columnNameOfCorruptRecord": "_unparsed"}
-    well_formed = (
-        F.col("xml").isNotNull()
-        & F.col("xml._unparsed").isNull()
-        & ~F.col("payload").rlike(_CONTENT_AFTER_ROOT)
-    )
-    parsed = (
-        spread(responses)
-        .withColumn("xml", F.from_xml("payload", envelope, options))
-        .withColumn("xml", F.when(well_formed, F.col("xml")))
-    )
+    well_formed = F.expr("xml IS NOT NULL AND xml._unparsed IS NULL") & _ends_with_its_root()
+    attempted = responses.withColumn("xml", F.from_xml("payload", envelope, options))
+    parsed = attempted.withColumn("xml", F.when(well_formed, F.col("xml")))
 
     items, stated_total = F.col("xml.body.items.item"), F.col("xml.body.totalCount")
     counted = parsed.withColumns(
@@ -138,12 +142,14 @@ def land_responses(responses: DataFrame, folder: str) -> int:
         F.translate(time.cast("string"), " :", "_-"),
         "response_id",
     )
-    present = spread(responses.where(F.col("payload").isNotNull()))
+    present = responses.where("payload IS NOT NULL")
     texts = present.select(path.alias("file_path"), F.col("payload").alias("file_text"))
     return files.write_texts(texts, folder)
 
 
-def _scan_landed(spark: SparkSession, folder: str, kind: str, schema: StructType, **options: str):
+def _scan_landed(
+    spark: SparkSession, folder: str, kind: str, schema: StructType, **options: str
+) -> DataFrame:
     """Scan ``*.xml`` below ``folder``, adding the source that each file's name states."""
     scanned = spark.read.load(
         str(folder), kind, schema, recursiveFileLookup="true", pathGlobFilter="*.xml", **options

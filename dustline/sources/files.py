@@ -27,6 +27,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The distinct last parts of the paths that match a glob pattern, sorted."""
+    filesystem, path = hadoop_path(spark, pattern)
+    return sorted({status.getPath().getName() for status in filesystem.globStatus(path) or ()})
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern matches anything."""
     filesystem, path = hadoop_path(spark, pattern)

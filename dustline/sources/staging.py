@@ -11,13 +11,19 @@ from pyspark.sql.types import DateType, IntegerType
 
 from dustline.functions.clock import hour_number
 from dustline.schema import FEED_TAGS, MEASUREMENTS, schema_of, text_schema
+from dustline.session import spread
 from dustline.sources import csv_texts, files
 from dustline.sources.csv_files import csv_reader, csv_writer
+from dustline.sources.progress import Progress
 from dustline.sources.tables import PartitionedTable, align, no_rows
 from dustline.sources.workspace import Workspace, materialize
 
 RETIRED_MARKER = "_RETIRED"
 
+_HOUR_KEYS = {"collected_date": DateType(), "collected_hour": IntegerType()}
+_HOURLY_CSV = schema_of(text_schema([*FEED_TAGS, "collected_at"]), **_HOUR_KEYS)
+_HOURLY_ROWS = schema_of(MEASUREMENTS, **_HOUR_KEYS)
+
 
 class Staging(Protocol):
     """What the daily job needs from a staging area."""
@@ -67,9 +73,8 @@ class DayFolders:
         folders = [self._folder(day) for day in days]
         texts = self.spark.read.text(folders, wholetext=True, pathGlobFilter="*.csv")
         path = F.substring_index("_metadata.file_path", "/", -2)
-        return csv_texts.staged_records(
-            texts.select(path.alias("file_path"), F.col("value").alias("file_text"))
-        )
+        staged = texts.select(path.alias("file_path"), F.col("value").alias("file_text"))
+        return csv_texts.staged_records(spread(staged))
 
     def retire(self, day: date) -> None:
         files.touch(self.spark, files.join(self._folder(day), RETIRED_MARKER))
@@ -95,7 +100,7 @@ class PackedCopies:
         return _dates_among(names, "folder_date=")
 
     def records(self, days: Sequence[date]) -> DataFrame:
-        return csv_texts.staged_records(self._copies.read().where(F.col("folder_date").isin(*days)))
+        return csv_texts.staged_records(spread(self._copies.partitions(days)))
 
     def retire(self, day: date) -> None:
         self._workspace.discard(self._name, f"folder_date={day}")
@@ -104,8 +109,6 @@ class PackedCopies:
 class HourlyStaging:
     """CSV written by this library, in one folder per ``collected_date`` and ``collected_hour``."""
 
-    _KEYS = {"collected_date": DateType(), "collected_hour": IntegerType()}
-
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location)
@@ -115,7 +118,7 @@ class HourlyStaging:
         keyed = align(rows, MEASUREMENTS).withColumns(
             {"collected_date": F.to_date("collected_at"), "collected_hour": F.hour("collected_at")}
         )
-        writer = csv_writer(keyed.hint("rebalance", *self._KEYS)).partitionBy(*self._KEYS)
+        writer = csv_writer(keyed.hint("rebalance", *_HOUR_KEYS)).partitionBy(*_HOUR_KEYS)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location)
 
     def write_in_turn(self, rows: DataFrame) -> None:
@@ -130,23 +133,54 @@ class HourlyStaging:
 
     def read(self) -> DataFrame:
         """All staged rows with their date and hour. Empty text comes back as null."""
-        schema = schema_of(MEASUREMENTS, **self._KEYS)
         if not self.csv_days():
-            return no_rows(self.spark, schema)
-        stored = schema_of(text_schema([*FEED_TAGS, "collected_at"]), **self._KEYS)
-        return align(csv_reader(self.spark).schema(stored).load(self.location), schema)
+            return no_rows(self.spark, _HOURLY_ROWS)
+        return align(csv_reader(self.spark).schema(_HOURLY_CSV).load(self.location), _HOURLY_ROWS)
 
     def csv_days(self) -> list[date]:
         return _dates_among(files.list_names(self.spark, self.location), "collected_date=")
 
     def records(self, days: Sequence[date]) -> DataFrame:
-        rows = self.read().where(F.col("collected_date").isin(*days))
-        source = {
-            "folder_date": F.col("collected_date"),
-            "file_path": F.input_file_name(),
-            "overlong_record": F.lit(None).cast("string"),
-        }
-        return rows.withColumns(source).drop(*self._KEYS)
+        return _hourly_records(self.read(), days)
 
     def retire(self, day: date) -> None:
         files.touch(self.spark, files.join(self.location, f"collected_date={day}", RETIRED_MARKER))
+
+
+class BatchStaging:
+    """The hourly job's staging: one ``HourlyStaging`` per batch, and the job's journal.
+
+    A batch that the journal does not know was cut short, and its files are ignored. Retiring a day
+    leaves a marker in ``retired/``, after which the day's CSV may expire.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = str(location)
+        self.progress = Progress(spark, files.join(location, "progress"))
+        self._batches = files.join(location, "csv")
+
+    def batch(self, name: str) -> HourlyStaging:
+        """One batch's CSV files, by collection date and hour."""
+        return HourlyStaging(self.spark, files.join(self._batches, f"batch={name}"))
+
+    def csv_days(self) -> list[date]:
+        names = files.matching_names(self.spark, f"{self._batches}/batch=*/collected_date=*")
+        return _dates_among(names, "collected_date=")
+
+    def records(self, days: Sequence[date]) -> DataFrame:
+        rows = csv_reader(self.spark).schema(_HOURLY_CSV).load(self._batches)
+        complete = rows.where(F.col("batch").isin(list(self.progress.last_steps())))
+        return _hourly_records(align(complete, _HOURLY_ROWS), days)
+
+    def retire(self, day: date) -> None:
+        files.touch(self.spark, files.join(self.location, "retired", str(day)))
+
+
+def _hourly_records(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    source = {
+        "folder_date": F.col("collected_date"),
+        "file_path": F.input_file_name(),
+        "overlong_record": F.lit(None).cast("string"),
+    }
+    return rows.where(F.col("collected_date").isin(*days)).withColumns(source).drop(*_HOUR_KEYS)

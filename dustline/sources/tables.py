@@ -16,7 +16,7 @@ from dustline.schema import (
     STAGED_FILES,
     schema_of,
 )
-from dustline.session import TUNING, cached, set_defaults
+from dustline.session import TUNING, cached, set_defaults, spread
 from dustline.sources import files
 
 DECLARED_SCHEMAS = {
@@ -48,6 +48,11 @@ def read_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "measurements")
 
 
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's feed responses, spread over all cores for parsing."""
+    return spread(read_table(spark, data_dir, "feed_responses"))
+
+
 def open_table(spark: SparkSession, table: str) -> DataFrame:
     """A table by catalog name or, if ``table`` contains a slash, by Parquet location.
 

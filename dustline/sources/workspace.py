@@ -30,13 +30,20 @@ class Workspace:
     """A new, uniquely named folder below the shared folder.
 
     It cannot be pointed at existing data, so all that it holds was made by the current run. That
-    makes it the only place in which the library deletes files.
+    makes it the only place in which the library deletes files. Used in a ``with`` statement, it
+    is discarded at the end of the block.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
         self._root = files.join(shared_folder(spark), f"dustline-{purpose}-{uuid.uuid4().hex}")
 
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
     def path(self, *parts: str) -> str:
         """A location inside the workspace."""
         if any(".." in part.split("/") for part in parts):

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from dustline.schema import MEASUREMENTS, schema_of
-from dustline.session import cached
+from dustline.session import cached, spread
 from dustline.sources import csv_texts, feed
 from dustline.sources.tables import AppendTable, PartitionedTable
 from dustline.streaming.runner import start_stream
@@ -34,7 +34,7 @@ def start_ingest(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark, load_id = batch.sparkSession, f"stream-{stream_name}-{batch_id}"
         unusable = AppendTable(spark, set_aside, feed.UNUSABLE_RESPONSES)
-        with cached(feed.parse_responses(batch)) as parsed:
+        with cached(feed.parse_responses(spread(batch))) as parsed:
             ingested_table(spark, table).append(feed.measurement_rows(parsed), load_id)
             unusable.append(feed.unusable_responses(parsed), load_id)
 
@@ -56,7 +56,7 @@ def start_compaction(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records = csv_texts.sound_records(csv_texts.staged_records(batch))
+        records = csv_texts.sound_records(csv_texts.staged_records(spread(batch)))
         compacted_archive(batch.sparkSession, archive).upsert(records, ["file_path"])
 
     return start_stream(staged, write_batch, checkpoint, every)

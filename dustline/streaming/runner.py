@@ -51,14 +51,16 @@ def backfill(
     time_column: str,
     start: Callable[[DataFrame], StreamingQuery],
     deliveries: int = 2,
+    retire: bool = False,
 ) -> Landing:
     """Feed ``history`` to a stream in time order; return the landing for further deliveries.
 
     The stream stops after each delivery and resumes from its checkpoint for the next, as it does
-    when it is run on a schedule. Rows with equal times always arrive together.
+    when it is run on a schedule. Rows with equal times always arrive together. ``retire`` has
+    consumed deliveries filed away (see ``Landing.stream``).
     """
     landing = Landing(workspace, history.schema)
     for rows in time_slices(history, time_column, deliveries):
         landing.deliver(rows)
-        start(landing.stream()).awaitTermination()
+        start(landing.stream(retire)).awaitTermination()
     return landing

@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         # This zone skips 02:00 on 30 March 2025, an hour that the test data contains.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and two attempts for every task.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -105,7 +105,15 @@ def test_reported_mean_equals_decimal_arithmetic(spark, measure, scale):
 
 @pytest.mark.parametrize(
     "values, mean",
-    [([16.025], 16.03), ([-16.025], -16.03), ([1e300, 3e300], 2e300), ([1e15], 1e15), ([None], None)],
+    [
+        ([16.025], 16.03),
+        ([-16.025], -16.03),
+        ([16.024999999999], 16.02),
+        ([1e300, 3e300], 2e300),
+        ([1e15], 1e15),
+        ([1e25, -1e25], 0),
+        ([None], None),
+    ],
 )
 def test_reported_mean_at_ties_and_extremes(spark, values, mean):
     rows = spark.range(1).select(F.explode(F.lit(values).cast("array<double>")).alias("pm25"))

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 
 from dustline.functions.clock import feed_now
 from dustline.jobs import chain, manual, reports
-from dustline.jobs.daily import DailyCompaction
+from dustline.jobs.daily import ARCHIVED, DailyCompaction
 from dustline.jobs.derived import DailySummary, ReadingStore
 from dustline.jobs.hourly import HourlyIngest
 from dustline.jobs.validation import validate_rows
@@ -132,13 +132,28 @@ def test_own_copies_are_deleted_only_after_the_load(spark):
     workspace = Workspace(spark, "test")
     staging = PackedCopies(workspace, staged(spark, DAY_FILES))
     job = DailyCompaction(spark, staging, *map(workspace.path, ("archive", "table", "state")))
-    job.archive_days([FIRST, SECOND])
-    job.load_days([FIRST])
-    job.retire_days([FIRST, SECOND])
-    assert staging.csv_days() == [SECOND]
+    job.advance([FIRST, SECOND], until=ARCHIVED)
+    assert (job.table.total(), staging.csv_days()) == (0, [FIRST, SECOND])
+    assert (job.run([FIRST]), staging.csv_days()) == (2, [SECOND])
     assert (job.run(), staging.csv_days()) == (4, [])
 
 
+def test_daily_job_catches_up_on_the_hourly_jobs_finished_days(spark, tmp_path, monkeypatch):
+    now = (feed_now() + timedelta(minutes=5) - at(0)) / timedelta(hours=1)
+    given = [(1, answer("A")), (1.5, answer("B")), (30, answer("C")), (now, answer("T"))]
+    hourly = HourlyIngest(spark, tmp_path / "staging", tmp_path / "hourly")
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        crash_before_recording(patch, "staged")
+        hourly.run(responses(spark, *given))
+    hourly.run(responses(spark, *given[:1]))
+    hourly.run(responses(spark, *given))
+
+    locations = [tmp_path / name for name in ("archive", "daily", "state")]
+    daily = DailyCompaction(spark, hourly.staging, *locations)
+    daily.run()
+    assert (names(hourly.table), names(daily.table)) == ("ABCT", "ABC")
+
+
 def test_manual_ingest_reports_its_checks_and_appends(spark, tmp_path):
     short = payload(item(stationName="C"), total=9)
     given = responses(spark, (1, answer("A", "B")), (1, short), (2, payload(code="22")), (3, None))
