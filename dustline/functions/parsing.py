@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"\A *+[+-]?[0-9]++ *+\z"
 NUMBER_PATTERN = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_SHORT_NUMBER_PATTERN = r"\A[0-9]{1,15}+(?:\.[0-9]++)?+\z"
 _EVENT_TIME_PATTERN = r"\A *+(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d? *+\z"
 _COLLECTION_TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
@@ -20,12 +19,14 @@ def quoted(name: str) -> str:
 
 
 def _number_sql(text: str) -> str:
-    # Nearly all readings take the first branch, which needs no second cast to rule out overflow.
-    return f"""CASE
-        WHEN {text} RLIKE r'{_SHORT_NUMBER_PATTERN}' THEN try_cast({text} AS DOUBLE)
-        WHEN {text} RLIKE r'{NUMBER_PATTERN}' AND abs(try_cast({text} AS DOUBLE)) < double('inf')
-            THEN try_cast({text} AS DOUBLE)
-        END"""
+    # Nearly all readings are a few digits and need no pattern: with an exponent appended, a text
+    # that starts with a digit casts only if it was a plain decimal.
+    short = f"{text} >= '0' AND {text} < ':' AND octet_length({text}) <= 8"
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"""coalesce(
+        CASE WHEN {short} THEN try_cast({text} || 'e0' AS DOUBLE) END,
+        CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' AND abs({value}) < double('inf')
+            THEN {value} END)"""
 
 
 def _whole_number_sql(text: str) -> str:

@@ -89,8 +89,10 @@ class HourlyIngest:
         """The responses without a receipt. Only the receipts of their own days are consulted."""
         parts = [F.sha2("payload", 256)] + ([] if self.merge_copies else [F.col("response_id")])
         unseen = responses.select(*RESPONSES.names, F.concat_ws("/", *parts).alias("fingerprint"))
+        if self.merge_copies:
+            unseen = unseen.dropDuplicates(_IDENTITY)
         if self.progress.last_steps():
             days = responses.select(F.to_date("collected_at").alias("collected_date"))
             receipts = self._of_complete_batches(self._receipts.partitions_of(days))
             unseen = unseen.join(receipts, _IDENTITY, "left_anti")
-        return unseen.dropDuplicates(_IDENTITY) if self.merge_copies else unseen
+        return unseen

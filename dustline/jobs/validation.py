@@ -23,16 +23,16 @@ def validate_rows(measurements: DataFrame, output: str) -> Validated:
 
     Raises ``RuntimeError`` if the stored outputs do not add up to the input.
     """
-    verdict = F.when(F.col("reasons") == "", "accepted").otherwise("quarantine")
-    judged = with_faults(measurements).withColumn("verdict", verdict)
-    judged.write.partitionBy("verdict").parquet(str(output))
+    outcome = F.when(F.col("reasons") == "", "accepted").otherwise("quarantine")
+    checked = with_faults(measurements).withColumn("outcome", outcome)
+    checked.write.partitionBy("outcome").parquet(str(output))
 
-    stored = measurements.sparkSession.read.schema(judged.schema).parquet(str(output))
-    written, given = dict(stored.groupBy("verdict").count().collect()), measurements.count()
+    stored = measurements.sparkSession.read.schema(checked.schema).parquet(str(output))
+    written, given = dict(stored.groupBy("outcome").count().collect()), measurements.count()
     if sum(written.values()) != given:
         raise RuntimeError(f"{given} rows went in, but {output} holds {written}")
     log.info("validated %d rows: %s", given, written)
     return Validated(
-        stored.where("verdict = 'accepted'").drop("verdict", "reasons"),
-        stored.where("verdict = 'quarantine'").drop("verdict"),
+        stored.where("outcome = 'accepted'").drop("outcome", "reasons"),
+        stored.where("outcome = 'quarantine'").drop("outcome"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dustline.functions.stats import exact_mean
 from dustline.operators.cleaning import complete_readings, with_readings
-from dustline.schema import PARTICULATES, POLLUTANTS
+from dustline.schema import IMPLAUSIBLE_READING, PARTICULATES, POLLUTANTS
 from dustline.session import cached
 
 # A source is named after the pollutant that stands out most in its profile.
@@ -101,22 +101,27 @@ def _factorise(mixes: np.ndarray, sources: int, sweeps: int = 500) -> np.ndarray
     return shapes[np.argsort(-shapes.argmax(axis=1), kind="stable")].round(6)
 
 
+def _weighted_mixes(rows: DataFrame, scales: np.ndarray) -> np.ndarray:
+    """Per histogram cell, its rows' mean proportions, weighted to count once for each row."""
+    scaled = [F.col(name) / float(scale) for name, scale in zip(POLLUTANTS, scales)]
+    shares = rows.select(*(x / sum(scaled) for x in scaled)).toDF(*POLLUTANTS)
+    cell = sum(F.floor(F.col(n) * _GRID) * (_GRID + 1) ** i for i, n in enumerate(POLLUTANTS))
+    histogram = shares.groupBy(cell).agg(F.count("*"), *map(exact_mean, POLLUTANTS))
+    cells = np.array(sorted(histogram.collect()), float)
+    return np.sqrt(cells[:, [1]]) * cells[:, 2:]
+
+
 def learn_profiles(measurements: DataFrame, sources: int = 4) -> SourceProfiles:
-    """Learn up to ``sources`` profiles from the rows with six readings, none of them negative."""
-    nothing = SourceProfiles(np.ones(len(POLLUTANTS)), np.zeros((0, len(POLLUTANTS))))
+    """Learn up to ``sources`` profiles from the rows with six plausible readings."""
+    highest = F.greatest(*POLLUTANTS)
+    plausible = (F.least(*POLLUTANTS) >= 0) & highest.between(1e-6, IMPLAUSIBLE_READING)
     with cached(complete_readings(measurements, [])) as complete:
-        rows = complete.where((F.least(*POLLUTANTS) >= 0) & (F.greatest(*POLLUTANTS) > 0))
-        means = rows.agg(*map(exact_mean, POLLUTANTS)).first()
-        if means[0] is None:
-            return nothing
-        scales = [mean or 1.0 for mean in means]
-        scaled = [F.col(name) / scale for name, scale in zip(POLLUTANTS, scales)]
-        shares = rows.select(*((x / sum(scaled)).alias(n) for x, n in zip(scaled, POLLUTANTS)))
-        cell = sum(F.floor(F.col(n) * _GRID) * (_GRID + 1) ** i for i, n in enumerate(POLLUTANTS))
-        histogram = shares.groupBy(cell).agg(F.count("*"), *map(exact_mean, POLLUTANTS)).collect()
-    cells = np.array(sorted(histogram), float)
-    weighted_mixes = np.sqrt(cells[:, [1]]) * cells[:, 2:]
-    return SourceProfiles(np.array(scales), _factorise(weighted_mixes, sources))
+        rows = complete.where(plausible)
+        count, *means = rows.agg(F.count("*"), *map(exact_mean, POLLUTANTS)).first()
+        scales = np.array([mean or 1.0 for mean in means])
+        if not count:
+            return SourceProfiles(scales, np.zeros((0, len(POLLUTANTS))))
+        return SourceProfiles(scales, _factorise(_weighted_mixes(rows, scales), sources))
 
 
 def apportion(measurements: DataFrame, profiles: SourceProfiles) -> DataFrame:

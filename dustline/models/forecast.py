@@ -11,7 +11,7 @@ from dustline.models.moments import Moments, moment_aggregates
 from dustline.operators.readings import hourly_values
 from dustline.operators.selection import latest_collection
 from dustline.operators.series import station_hours
-from dustline.schema import STATION
+from dustline.schema import IMPLAUSIBLE_READING, STATION
 from dustline.sources.workspace import Workspace, materialize
 
 FEATURES = (
@@ -24,9 +24,6 @@ FEATURES = (
     "lone_spike",
 )
 
-# Far beyond any sensor's range; a single such value would dominate the squared error.
-_IMPLAUSIBLE = 10_000
-
 
 @dataclass(frozen=True)
 class Backtest:
@@ -69,7 +66,7 @@ def _examples(hourly: DataFrame, regional: DataFrame) -> DataFrame:
 
 def _learn(examples: DataFrame) -> dict[str, float]:
     columns = (*FEATURES, "actual")
-    plausible = examples.where(F.greatest(*map(F.abs, columns)) < _IMPLAUSIBLE)
+    plausible = examples.where(F.greatest(*map(F.abs, columns)) < IMPLAUSIBLE_READING)
     moments = Moments.from_row(plausible.agg(*moment_aggregates(columns, bounded=True)).first())
     if moments is None or moments.n < 10 * len(FEATURES):
         return {"intercept": 0.0, "previous": 1.0}
@@ -82,7 +79,7 @@ def _learn(examples: DataFrame) -> dict[str, float]:
 def _forecast(weights: dict[str, float]) -> Column:
     terms = (F.col(name) * weights[name] for name in FEATURES if name in weights)
     linear = sum(terms, F.lit(weights["intercept"]))
-    plausible = F.when(F.abs(linear) < _IMPLAUSIBLE, linear)
+    plausible = F.when(F.abs(linear) < IMPLAUSIBLE_READING, linear)
     return F.coalesce(plausible, "previous").alias("forecast")
 
 

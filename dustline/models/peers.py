@@ -81,7 +81,8 @@ def _search_cell(cell: pd.DataFrame) -> pd.DataFrame:
     profiles = np.stack(cell["profile"].to_numpy())
     centred = profiles - np.median(profiles, axis=0)
     # Squared distances, up to a term that is constant within each row.
-    remoteness = np.nan_to_num((centred**2).sum(axis=1) - 2 * centred @ centred.T, nan=1e308)
+    with np.errstate(over="ignore", invalid="ignore"):
+        remoteness = np.nan_to_num((centred**2).sum(axis=1) - 2 * centred @ centred.T, nan=1e308)
     np.fill_diagonal(remoteness, np.inf)
     nearest = remoteness.argmin(axis=1)
     peers = cell[list(STATION)].assign(

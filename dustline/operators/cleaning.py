@@ -52,7 +52,8 @@ def without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     text twice. Exploding an array of one or no element drops the same rows and stays in place.
     """
     complete = " AND ".join(f"{name} IS NOT NULL" for name in columns)
-    return rows.withColumn("_kept", F.expr(f"explode(if({complete}, array(0), NULL))")).drop("_kept")
+    kept = F.expr(f"explode(if({complete}, array(0), NULL))")
+    return rows.withColumn("_kept", kept).drop("_kept")
 
 
 def stamp(snapshot: DataFrame, collected_at: datetime | None = None) -> DataFrame:

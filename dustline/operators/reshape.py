@@ -23,6 +23,6 @@ def every_value_between(rows: DataFrame, name: str, block: int = 1000) -> DataFr
     The range unfolds block by block, so one stray value far away makes no giant array.
     """
     bounds = rows.agg(F.min(name).alias("low"), F.max(name).alias("high"))
-    starts = bounds.select(F.explode(F.sequence("low", "high", F.lit(block))).alias("start"), "high")
+    starts = bounds.withColumn("start", F.explode(F.sequence("low", "high", F.lit(block))))
     values = F.sequence("start", F.least(F.col("start") + (block - 1), "high"))
     return starts.select(F.explode(values).alias(name))

@@ -61,7 +61,9 @@ def catalog_append(spark: SparkSession, data_dir: str) -> DataFrame:
     append_to_catalog(daily, name, workspace.path("table"))
     export_csv(read_table(spark, data_dir, "manual_rows"), workspace.path("export"))
     append_to_catalog(read_csv(spark, workspace.path("export"), MANUAL_ROWS), name)
-    return spark.table(name)
+    # The table is external: dropping its name leaves the files and keeps the catalog tidy.
+    spark.sql(f"DROP TABLE {name}")
+    return spark.read.schema(daily.schema).parquet(workspace.path("table"))
 
 
 def collection_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,15 @@ common table expressions in ``_common.sql``. The tests compare every plan with i
 from importlib import resources
 
 
-def duckdb_statements() -> dict[str, str]:
-    """A complete statement for each plan that has one, by the plan's name."""
+def duckdb_statement(plan: str) -> str:
+    """The complete statement of the plan with this name."""
     folder = resources.files(__package__)
-    common = (folder / "_common.sql").read_text("utf-8")
-    return {
-        file.name.removesuffix(".sql"): f"{common}SELECT * FROM (\n{file.read_text('utf-8')})"
-        for file in sorted(folder.iterdir(), key=lambda file: file.name)
-        if file.name.endswith(".sql") and not file.name.startswith("_")
-    }
+    common, own = ((folder / f"{name}.sql").read_text("utf-8") for name in ("_common", plan))
+    return f"{common}SELECT * FROM (\n{own})"
+
+
+def duckdb_statements() -> dict[str, str]:
+    """The statement of each plan that has one, by the plan's name."""
+    names = sorted(file.name for file in resources.files(__package__).iterdir())
+    plans = [name.removesuffix(".sql") for name in names if not name.startswith("_")]
+    return {plan: duckdb_statement(plan) for plan in plans}

@@ -58,7 +58,10 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block. Lineage is kept, so lost blocks are computed again."""
-    rows.persist()
+    # Otherwise a cached shuffle keeps all its partitions, however little they hold.
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(rows.sparkSession, adaptive):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -67,11 +67,11 @@ def _ends_with_its_root() -> Column:
 
 
 def parse_responses(responses: DataFrame, item: DataType | None = None) -> DataFrame:
-    """Parse each payload once and judge it. No payload, however broken, raises an error.
+    """Parse each payload once and classify it. No payload, however broken, raises an error.
 
-    Adds ``result_code``, ``item_count``, ``total_count``, ``status``, ``usable`` (well-formed and
-    successful) and ``items``. ``item`` is the type of one item: by default all feed fields,
-    otherwise a narrower ``item_schema`` or ``ANY_TAGS``.
+    Adds ``result_code``, ``item_count``, ``total_count``, ``status``, ``usable`` (stamped,
+    well-formed and successful) and ``items``. ``item`` is the type of one item: by default all feed
+    fields, otherwise a narrower ``item_schema`` or ``ANY_TAGS``.
     """
     envelope = schema_of(
         header=text_schema(["resultCode"]),
@@ -99,9 +99,10 @@ def parse_responses(responses: DataFrame, item: DataType | None = None) -> DataF
         }
     )
 
-    code = F.col("result_code")
+    code, stamped = F.col("result_code"), F.col("collected_at").isNotNull()
     status = (
-        F.when(F.col("xml").isNull() & F.col("payload").rlike(r"\S"), "malformed")
+        F.when(~stamped, "no_collection_time")
+        .when(F.col("xml").isNull() & F.col("payload").rlike(r"\S"), "malformed")
         .when(F.col("xml").isNull(), "no_payload")
         .when(code == QUOTA_EXCEEDED, "quota_exceeded")
         .when(code == UNREGISTERED_KEY, "unregistered_key")
@@ -110,7 +111,8 @@ def parse_responses(responses: DataFrame, item: DataType | None = None) -> DataF
         .when(F.col("item_count") == 0, "empty")
         .otherwise("ok")
     )
-    return counted.withColumns({"status": status, "usable": code.eqNullSafe(SUCCESS)}).drop("xml")
+    usable = stamped & code.eqNullSafe(SUCCESS)
+    return counted.withColumns({"status": status, "usable": usable}).drop("xml")
 
 
 def usable_items(parsed: DataFrame) -> DataFrame:

@@ -2,9 +2,8 @@
 
 import uuid
 from collections.abc import Collection, Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
@@ -119,7 +118,8 @@ class PartitionedTable:
     def partitions(self, values: Collection) -> DataFrame:
         """The rows whose outermost partition key is one of ``values``; no other file is opened."""
         key = F.col(self.keys[0])
-        wanted = key.isin(list(values))
+        # Compared as text, since Python dates of the first centuries do not survive as literals.
+        wanted = key.cast("string").isin([str(value) for value in values if value is not None])
         return self.read().where(wanted | key.isNull() if None in values else wanted)
 
     def rows_per_partition(self, rows: DataFrame) -> dict:
@@ -133,31 +133,25 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, scope: Column | None = None, compact: bool = True) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others alone.
 
-        ``scope``, a condition on the keys, names partitions that ``rows`` stand for even where they
-        have no row for them; those end up empty. With ``compact``, rows are rebalanced first: a
-        small partition becomes one file, a large one is split over as many tasks as it needs.
+        ``scope``, a condition on the keys, names stored partitions that must not outlive the write.
+        If ``rows`` would leave one standing, ``ValueError`` is raised and nothing is written.
+
+        With ``compact``, rows are rebalanced first: a small partition becomes one file, and a large
+        one is split over as many tasks as it needs.
         """
         rows = align(rows, self.schema)
-        outdated = set() if scope is None else self._keys_in(self.read().where(scope))
-        if outdated:
-            outdated -= self._keys_in(rows)
-
+        stored = set() if scope is None else self._keys_in(self.read().where(scope))
+        if stored and (outdated := stored - self._keys_in(rows)):
+            raise ValueError(
+                f"the new rows do not replace {outdated} in {self.location}; "
+                "restore the missing input or remove those partitions"
+            )
         balanced = rows.hint("rebalance", *self.keys) if compact else rows
         writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.keys).parquet(self.location)
-        for values in outdated:
-            nothing = no_rows(self.spark, self.schema).drop(*self.keys)
-            nothing.write.mode("overwrite").parquet(self._folder_of(values))
-
-    def _keys_in(self, rows: DataFrame) -> set[tuple]:
-        return {tuple(row) for row in rows.select(*self.keys).distinct().collect()}
 
-    def _folder_of(self, values: tuple) -> str:
-        """The folder of a partition that holds rows."""
-        stored = self.spark.read.schema(self.schema).parquet(self.location)
-        for key, value in zip(self.keys, values):
-            stored = stored.where(F.col(key).eqNullSafe(value))
-        return unquote(stored.select("_metadata.file_path").first()[0]).rpartition("/")[0]
+    def _keys_in(self, rows: DataFrame) -> set[Row]:
+        return set(rows.select(*self.keys).distinct().collect())
 
     def upsert(self, rows: DataFrame, match: Sequence[str]) -> int:
         """Add ``rows`` in place of the stored rows with equal ``match`` columns; return how many.
@@ -207,7 +201,7 @@ class AppendTable(PartitionedTable):
     def append_loads(self, rows: DataFrame, superseded: Collection[str] = ()) -> None:
         """Append several loads in one job; ``rows`` name theirs in a ``load_id`` column.
 
-        Nothing is left of earlier loads with a ``superseded`` id, even if they held other dates.
+        Earlier loads with a ``superseded`` id must be replaced on all their dates.
         """
         if "collected_date" in self.keys:
             rows = rows.withColumn("collected_date", F.to_date("collected_at"))

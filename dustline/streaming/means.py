@@ -6,7 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampNTZType
 
 from dustline.functions.clock import as_instant, as_wall_clock, hour_at, hour_number
-from dustline.functions.stats import mean_parts, merged_parts, reported_mean, reported_mean_from_parts
+from dustline.functions.stats import (
+    mean_parts,
+    merged_parts,
+    reported_mean,
+    reported_mean_from_parts,
+)
 from dustline.operators.cleaning import with_readings
 from dustline.schema import PARTICULATES, schema_of
 from dustline.session import cached

@@ -35,7 +35,8 @@ ODD_GRADES = [None, "", "-", "0", "9", "2.5", "2.0", " 3", "1e0", "3000000000",
 ODD_TIMES = [
     *(None, "", "-", "2025-03-30 24:00", "2025-02-30 10:00", "2025/03/30 01:00", "2025-03-30"),
     *("2025-03-30 01:00:00", "2025-03-30T01:00", "2025-03-30 01:60", "2025-3-30 2:0"),
-    *(" 2025-03-30 02:30 ", "2035-03-27 05:00", "1969-12-31 23:30", "1500-01-01 00:00"),
+    *(" 2025-03-30 02:30 ", "2035-03-27 05:00", "1969-12-31 23:30", "1582-10-10 00:00"),
+    *("0001-01-01 00:00", "9999-12-31 23:59"),
 ]
 
 
@@ -89,7 +90,10 @@ def _measurements(chance: random.Random) -> list[dict]:
 def _responses(chance: random.Random, rows: list[dict]) -> list[dict]:
     def items(count: int) -> list[str]:
         picked = chance.sample(rows, count)
-        sent = [{TAG_OF_COLUMN[c]: r[c] for c in FEED_COLUMNS if r.get(c) is not None} for r in picked]
+        sent = [
+            {tag: r[name] for name, tag in TAG_OF_COLUMN.items() if r.get(name) is not None}
+            for r in picked
+        ]
         return [item(**fields, **chance.choice([{}, {"siteCode": "1"}])) for fields in sent]
 
     payloads = [payload(*items(chance.randint(1, 6))) for _ in range(30)]
@@ -113,7 +117,7 @@ def _staged_files(chance: random.Random, rows: list[dict]) -> list[dict]:
         for record in chance.sample(rows, chance.randint(0, 6)):
             fields = [record.get(name) for name in columns]
             writer.writerow(chance.choice([fields] * 6 + [fields[:3], [*fields, "spill"]]))
-        return chance.choice(["", "﻿"]) + buffer.getvalue()
+        return chance.choice(["", "\ufeff"]) + buffer.getvalue()
 
     paths = [f"2025-03-29/data_2025-03-29_{hour:02}.csv" for hour in range(25)]
     paths += ["2025-03-30/data_2025-03-30_02_g1.csv", "2025-03-30/data_2025-03-29_03.csv"]

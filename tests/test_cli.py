@@ -13,6 +13,7 @@ def run(*words, **options):
 def test_from_landed_xml_to_reports(spark, tmp_path, capsys):
     landing, table = tmp_path / "landing", tmp_path / "table"
     landing.mkdir()
+    (landing / "no-time-in-its-name.xml").write_text(payload(item(pm25Value="500")))
     for hour, value in ((1, "10"), (2, "20")):
         fields = {"sidoName": "north", "dataTime": f"2025-03-30 {hour}:00", "pm25Value": value}
         (landing / f"2025-03-30_0{hour}-00-05.xml").write_text(payload(item(**fields)))
@@ -43,7 +44,8 @@ def test_daily_takes_its_days(spark, tmp_path):
         (tmp_path / "staging" / day / "a.csv").write_text(f"stationName\n{day}\n")
     locations = {name: tmp_path / name for name in ("staging", "archive", "table", "state")}
     run("daily", days="2025-03-31", **locations)
-    assert unordered(spark.read.parquet(str(tmp_path / "table")), "stationname") == [("2025-03-31",)]
+    table = spark.read.parquet(str(tmp_path / "table"))
+    assert unordered(table, "stationname") == [("2025-03-31",)]
     with pytest.raises(FileNotFoundError):
         run("daily", days="2025-04-01", **locations)
 

@@ -8,25 +8,27 @@ from datetime import date
 import pytest
 
 from dustline.operators.input_quality import csv_type_drift
-from dustline.schema import MANUAL_COLUMNS, MANUAL_ROWS
+from dustline.plans.exchange import csv_inferred_schema
+from dustline.schema import MANUAL_COLUMNS, MANUAL_ROWS, MEASUREMENT_COLUMNS
 from dustline.sources import csv_texts
 from dustline.sources.csv_files import export_csv, read_csv
 from dustline.sources.staging import HourlyStaging
 from tests.builders import at, frame, row, staged, unordered
+from tests.messy_data import write_folder
 
 DAY = date(2025, 3, 30)
 
 
 def awkward_texts(count: int) -> list[str]:
     chance = random.Random(3)
-    alphabet = ['"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "'", "-", "가", "😀", "﻿", "a"]
+    alphabet = [*"\",\n\r \t\\#'-가😀\ufeffa", "\r\n"]
     texts = ["".join(chance.choices(alphabet, k=chance.randint(1, 5))) for _ in range(count)]
     return [*texts, "null", "NaN", "1.0", "x" * 50_000, '"' * 20_000]
 
 
 def test_columns_bind_by_each_files_own_header(spark):
     texts = {
-        "2025-03-30/a.csv": "﻿stationName,pm10Value,collected_at\nA,1.0,2025-03-30 02:00:00\n",
+        "2025-03-30/a.csv": "\ufeffstationName,pm10Value,collected_at\nA,1.0,2025-03-30 02:00:00\n",
         "2025-03-30/b.csv": '\r\nPM10VALUE,new,"stationName"\r\n-,x, B \r\n\r\n2\r\n3,x,C,spill',
         "2025-03-30/c.csv": "stationName,collected_at,stationName\nD,2025-03-30 02:00,E\n,,\n",
         "2025-03-30/header.csv": "stationName\n",
@@ -35,7 +37,8 @@ def test_columns_bind_by_each_files_own_header(spark):
         "2025-03-32/a.csv": "stationName\nignored\n",
     }
     records = csv_texts.staged_records(staged(spark, texts))
-    assert unordered(csv_texts.sound_records(records), "stationname", "pm10value", "collected_at") == [
+    sound = csv_texts.sound_records(records)
+    assert unordered(sound, "stationname", "pm10value", "collected_at") == [
         (None, None, None),
         (None, "2", None),
         (" B ", "-", None),
@@ -58,7 +61,8 @@ def test_whatever_a_csv_writer_wrote_is_read_back(spark, quoting):
 
 def test_stray_quotes_are_read_as_python_reads_them(spark):
     body = 'a"b,c\n"a"b,"c\nd" \n1,"never closed\n2,3'
-    found = csv_texts.staged_records(staged(spark, {"2025-03-30/a.csv": "sidoName,coFlag\n" + body}))
+    file = staged(spark, {"2025-03-30/a.csv": "sidoName,coFlag\n" + body})
+    found = csv_texts.staged_records(file)
     expected = sorted(map(tuple, csv.reader(io.StringIO(body))))
     assert unordered(found, "sidoname", "coflag") == expected
 
@@ -94,11 +98,25 @@ def test_export_has_a_byte_order_mark_that_reaches_no_value(spark, tmp_path):
 
 
 def test_reordered_columns_are_refused_where_binding_is_by_position(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("stationName,dataTime,pm25Value,pm10Value,sidoName\na,b,1,2,c\n")
+    swapped = "stationName,dataTime,pm25Value,pm10Value,sidoName\na,b,1,2,c\n"
+    (tmp_path / "a.csv").write_text(swapped)
     with pytest.raises(Exception, match="header does not conform"):
         read_csv(spark, tmp_path, MANUAL_ROWS).collect()
 
 
+def test_one_odd_value_changes_an_inferred_type(spark, tmp_path):
+    rows = [row(pm10value=1, pm25value=1, covalue=1), row(pm10value="-", covalue="2.0")]
+    folder = write_folder(tmp_path, {"daily_measurements": rows})
+    found = {name: rest for name, *rest in csv_inferred_schema(spark, folder).collect()}
+    assert list(found) == list(MEASUREMENT_COLUMNS)
+    assert [found[name] for name in ("pm25value", "covalue", "pm10value", "coflag")] == [
+        ["int", 1],
+        ["double", 2],
+        ["string", 2],
+        ["string", 0],
+    ]
+
+
 def test_type_drift(spark):
     texts = {
         "2025-03-30/a.csv": "x,y,x\n1,1,text\n +2 ,1.0\n1,-,1,overlong\n",

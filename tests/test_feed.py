@@ -44,8 +44,8 @@ def test_well_formedness_agrees_with_a_strict_parser(spark):
 
     whole = payload(ONE, item(stationName="a & b"))
     texts = [whole[:length] for length in range(1, len(whole) + 1)]
-    texts += [whole + tail for tail in ("\n", "<!-- end -->\n", "junk", "<a/>", "</response>", whole)]
-    texts += ["﻿" + whole, " " + whole, "<response/>", "<response/>x", "<a><a></a></a>"]
+    texts += [whole + tail for tail in ("\n", "<!-- c -->\n", "junk", "<a/>", "</response>", whole)]
+    texts += ["\ufeff" + whole, " " + whole, "<response/>", "<response/>x", "<a><a></a></a>"]
     texts += [whole.replace("&amp;", entity) for entity in ("&", "&nbsp;", "&#38;", "\x01")]
     texts += [whole.replace("가", inner) for inner in ("<![CDATA[</response>]]>", "<b>", "<b/>")]
     malformed = [status == "malformed" for (status,) in audited(spark, texts, "status")]
@@ -54,7 +54,8 @@ def test_well_formedness_agrees_with_a_strict_parser(spark):
 
 def test_item_fields_bind_by_tag(spark):
     text = payload(
-        "<item>\n  <pm25Value> - </pm25Value><new>1</new><stationName>a &amp; &lt;b</stationName></item>",
+        "<item>\n  <pm25Value> - </pm25Value><new>1</new>"
+        "<stationName>a &amp; &lt;b</stationName></item>",
         '<item><stationName kind="x"><![CDATA["q",r]]></stationName><pm25Value/></item>',
         "<item><pm25Value>007</pm25Value></item>",
     )

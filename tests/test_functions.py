@@ -33,7 +33,8 @@ def test_number_agrees_with_python_on_random_text(spark):
         return float(text) if valid and math.isfinite(float(text)) else None
 
     chance = random.Random(1)
-    texts = {"".join(chance.choices("0123459.eE+- dfxp", k=chance.randint(1, 7))) for _ in range(20000)}
+    alphabet = "0123459.eE+- dfxp"
+    texts = {"".join(chance.choices(alphabet, k=chance.randint(1, 7))) for _ in range(20000)}
     assert parsed(spark, parsing.number, texts) == {text: expected(text) for text in texts}
 
 
@@ -61,7 +62,11 @@ def test_event_time(spark):
 
 @pytest.mark.parametrize(
     "time",
-    [datetime(2025, 3, 30, 2, 59, 59, 999999), datetime(1969, 12, 31, 23, 30), datetime(9999, 1, 1)],
+    [
+        datetime(2025, 3, 30, 2, 59, 59, 999999),
+        datetime(1969, 12, 31, 23, 30),
+        datetime(9999, 1, 1),
+    ],
 )
 def test_clock_ignores_the_session_zone(spark, time):
     a = F.col("a")

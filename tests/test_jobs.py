@@ -117,15 +117,16 @@ def test_a_reopened_day_replaces_its_own_rows(daily_job, tmp_path):
     assert names(job.table) == names(job.archive) == "ABCDL"
 
 
-def test_a_reopened_day_loses_the_rows_that_its_files_no_longer_hold(daily_job, tmp_path):
+@pytest.mark.parametrize("remaining", ["", "B,2025-03-31 00:00:00\n"])
+def test_a_reopened_day_that_would_leave_old_rows_behind_is_refused(daily_job, tmp_path, remaining):
     job = daily_job()
     job.run()
-    (tmp_path / "staging/2025-03-30/a.csv").write_text("stationName\n")
-    (tmp_path / "staging/2025-03-31/a.csv").write_text("stationName\nZ\n")
-    job.reopen([FIRST, SECOND])
-    job.run()
-    assert names(job.table) == names(job.archive) == "Z"
-    assert job.set_aside.read().isEmpty()
+    (tmp_path / "staging/2025-03-30/a.csv").write_text("stationName,collected_at\n" + remaining)
+    job.reopen([FIRST])
+    with pytest.raises(ValueError, match="do not replace"):
+        job.run()
+    assert names(job.table) == "ABCD"
+    assert job.progress.units_at("retired") == [str(SECOND)]
 
 
 def test_own_copies_are_deleted_only_after_the_load(spark):

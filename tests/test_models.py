@@ -32,9 +32,10 @@ def measurements(spark, request):
     return read_measurements(spark, request.getfixturevalue(request.param))
 
 
-@pytest.mark.parametrize("accuracy", [500, 5000])
-def test_percentiles_are_within_their_rank_error(spark, medium_dir, accuracy):
-    table = read_measurements(spark, medium_dir)
+@pytest.mark.parametrize("folder", ["medium_dir", "messy_dir"])
+@pytest.mark.parametrize("accuracy", [500, 1000, 5000])
+def test_percentiles_are_within_their_rank_error(spark, request, folder, accuracy):
+    table = read_measurements(spark, request.getfixturevalue(folder))
     long = numbers(table).fillna({"sidoname": "?"}).melt("sidoname", SIX).dropna()
     groups = {key: np.sort(v) for key, v in long.groupby(["sidoname", "variable"])["value"]}
     found = sketches.approx_percentiles(table.repartition(5), accuracy).fillna("?").collect()
@@ -152,7 +153,8 @@ def test_adjusted_means_of_a_thin_chain_and_of_separate_sets(spark):
 
 def assert_valid_clusters(found: pd.DataFrame, count: int):
     means = found[SIX]
-    points = ((means - means.mean()) / means.std(ddof=0)).where(means.nunique() > 1 + 0 * means, 0)
+    points = (means - means.mean()) / means.std(ddof=0)
+    points.loc[:, means.nunique() == 1] = 0
     centres = points.groupby(found.cluster_id).mean()
     assert list(centres.index) == list(range(count))
     distances = np.linalg.norm(points.to_numpy()[:, None] - centres.to_numpy(), axis=2)
@@ -175,7 +177,8 @@ def test_clusters_are_stable_and_repeatable(measurements):
 def test_clusters_among_few_distinct_points(spark, odd_ones):
     values = [1] * 60 + odd_ones
     rows = [row(station=str(n), **readings([0.003] * 5 + [v])) for n, v in enumerate(values)]
-    assert_valid_clusters(clusters.station_clusters(frame(spark, rows)).toPandas(), len(set(values)))
+    found = clusters.station_clusters(frame(spark, rows))
+    assert_valid_clusters(found.toPandas(), len(set(values)))
 
 
 def peer_ratios(measurements, **options) -> np.ndarray:

@@ -6,7 +6,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from dustline.operators import charts, correlation, overview, ranking, readings, series, stations, trends
+from dustline.operators import (
+    charts,
+    correlation,
+    overview,
+    ranking,
+    readings,
+    series,
+    stations,
+    trends,
+)
 from dustline.operators.reshape import every_value_between
 from dustline.schema import POLLUTANTS
 from tests.builders import at, frame, row, tuples, unordered

@@ -4,6 +4,7 @@ import pytest
 
 from dustline.plans.catalog import all_plans
 from dustline.plans.sql import duckdb_statements
+from tests import messy_data
 from tests.comparison import assert_same_result, connect
 
 PLANS = all_plans()
@@ -38,7 +39,27 @@ def test_plan_matches_its_statement(spark, request, name, folder):
 
 
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - STATEMENTS.keys()))
-def test_other_plans_keep_their_columns_on_messy_and_empty_tables(spark, messy_dir, empty_dir, name):
+def test_other_plans_keep_their_columns_whatever_the_rows(spark, messy_dir, empty_dir, name):
     messy, empty = (PLANS[name](spark, folder).toArrow() for folder in (messy_dir, empty_dir))
     assert messy.num_rows > 0
     assert (empty.schema.names, empty.schema.types) == (messy.schema.names, messy.schema.types)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "detect_spikes",
+        "pm25_forecast",
+        "pm25_regression",
+        "pollutant_components",
+        "pollutant_correlation",
+        "similar_stations",
+        "source_apportionment",
+        "station_clusters",
+    ],
+)
+def test_numbers_whose_sums_overflow_stop_no_plan(spark, tmp_path, name):
+    rows = messy_data.tables()["measurements"]
+    for fields, text in zip(rows[::20], ["1.7e308", "1.7e308", "-1e300", "1e-320"] * 10):
+        fields.update(pm10value=text, pm25value=text, covalue=text)
+    PLANS[name](spark, messy_data.write_folder(tmp_path, {"measurements": rows})).toArrow()

@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from dustline.plans.sql import duckdb_statements
+from dustline.plans.sql import duckdb_statement
 from dustline.schema import RESPONSES
 from dustline.sources.tables import read_table
 from dustline.sources.workspace import Workspace
@@ -58,7 +58,7 @@ def test_other_batch_boundaries_and_replays_change_nothing(spark, messy_dir, tmp
     time_column = "landed_at" if "landed_at" in history.columns else "collected_at"
     backfill(Workspace(spark, "test"), history, time_column, start_after_a_crash, deliveries=5)
 
-    expected = connect(messy_dir).sql(duckdb_statements()[name]).to_arrow_table()
+    expected = connect(messy_dir).sql(duckdb_statement(name)).to_arrow_table()
     assert_same_result(output_table(spark, output).read().select(expected.schema.names), expected)
 
 
@@ -93,11 +93,10 @@ def test_alert_state_outlasts_silent_batches(spark, tmp_path):
 def test_a_late_file_recompacts_only_its_own_day(spark, tmp_path):
     on_time = {"2025-03-29/a.csv": "stationName\nA\n", "2025-03-30/a.csv": "stationName\nB\n"}
     late = {"2025-03-29/late.csv": "stationName\nL\n"}
+    deliveries = staged(spark, on_time), staged(spark, late, landed=60)
     listings = [
         set((tmp_path / "output/folder_date=2025-03-30").iterdir())
-        for _ in run_deliveries(
-            spark, tmp_path, ingest.start_compaction, staged(spark, on_time), staged(spark, late, 60)
-        )
+        for _ in run_deliveries(spark, tmp_path, ingest.start_compaction, *deliveries)
     ]
     assert listings[0] == listings[1]
     archive = ingest.compacted_archive(spark, tmp_path / "output").read()
@@ -117,7 +116,8 @@ def test_ingest_sets_responses_aside_and_can_retire_its_input(spark, tmp_path):
         start_ingest(stream, tmp_path / "table", tmp_path / "checkpoint").awaitTermination()
     spark.conf.unset("spark.sql.streaming.fileSource.cleaner.numThreads")
 
-    assert tuples(ingest.ingested_table(spark, tmp_path / "table").read(), "stationname") == [("A",)]
+    table = ingest.ingested_table(spark, tmp_path / "table")
+    assert tuples(table.read(), "stationname") == [("A",)]
     set_aside = spark.read.parquet(str(tmp_path / "table-unusable"))
     assert tuples(set_aside, "response_id", "reason") == [(1, "quota_exceeded")]
     assert parquet_files(landing.consumed)
