@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dustline.jobs import chain, manual, reports, validation
 from dustline.jobs.daily import DailyCompaction
+from dustline.jobs.derived import DailySummary, ReadingStore
 from dustline.jobs.hourly import HourlyIngest
 from dustline.plans.catalog import all_plans
-from dustline.schema import DEFAULT_REGION, MEASUREMENTS, RESPONSES, STAGED_FILES
+from dustline.schema import DEFAULT_REGION, MANUAL_ROWS, MEASUREMENTS, RESPONSES
 from dustline.session import build_session, spread
-from dustline.sources import feed, files
+from dustline.sources import feed
+from dustline.sources.csv_files import read_csv
 from dustline.sources.staging import BatchStaging, DayFolders
 from dustline.sources.tables import open_table
 from dustline.streaming import ingest, means, stations
@@ -63,6 +65,21 @@ def _manual(spark: SparkSession, args: Arguments) -> None:
     manual.ingest_manually(_responses(spark, args), args.export, args.table)
 
 
+def _append(spark: SparkSession, args: Arguments) -> None:
+    """Append a five-column CSV snapshot to a measurement table, padded and stamped."""
+    manual.append_snapshot(read_csv(spark, args.csv, MANUAL_ROWS), args.table, args.collected_at)
+
+
+def _merge_readings(spark: SparkSession, args: Arguments) -> None:
+    """Merge a table of measurements into a stored table of unique readings."""
+    ReadingStore(spark, args.readings).merge(open_table(spark, args.table))
+
+
+def _summarise(spark: SparkSession, args: Arguments) -> None:
+    """Fold a table of new measurements into the stored summary per day and region."""
+    DailySummary(spark, args.summary).fold(open_table(spark, args.table), args.batch)
+
+
 def _chain(spark: SparkSession, args: Arguments) -> None:
     """Take responses through staging, archive and table to the regional ranking."""
     _emit(chain.rank_from_feed(_responses(spark, args), args.root), args)
@@ -95,18 +112,26 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Run a streaming job over a folder in which Parquet files land."""
-    if args.name == "ingest":
-        responses = read_landing(spark, args.landing, RESPONSES)
-        set_aside = files.join(args.checkpoint, "unusable")
-        query = ingest.start_ingest(responses, args.output, set_aside, args.checkpoint, args.every)
-    elif args.name == "compaction":
-        staged = read_landing(spark, args.landing, STAGED_FILES)
-        query = ingest.start_compaction(staged, args.output, args.checkpoint, args.every)
+    """Run a streaming analysis over a folder in which measurements land as Parquet."""
+    rows = read_landing(spark, args.landing, MEASUREMENTS)
+    start = _MEASUREMENT_STREAMS[args.name]
+    start(rows, args.output, args.checkpoint, args.every).awaitTermination()
+
+
+def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
+    """Append feed responses to a measurement table as they land, each exactly once."""
+    if args.format == "xml":
+        responses = feed.read_landed_responses(spark, args.responses, streaming=True)
     else:
-        rows = read_landing(spark, args.landing, MEASUREMENTS)
-        query = _MEASUREMENT_STREAMS[args.name](rows, args.output, args.checkpoint, args.every)
-    query.awaitTermination()
+        responses = read_landing(spark, args.responses, RESPONSES)
+    locations = args.table, args.set_aside, args.checkpoint
+    ingest.start_ingest(responses, *locations, args.every).awaitTermination()
+
+
+def _stream_compaction(spark: SparkSession, args: Arguments) -> None:
+    """Keep a daily archive compacted as CSV files land in day folders."""
+    staged = DayFolders(spark, args.staging).stream()
+    ingest.start_compaction(staged, args.archive, args.checkpoint, args.every).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -121,9 +146,12 @@ def build_parser() -> argparse.ArgumentParser:
     result_output = argparse.ArgumentParser(add_help=False)
     result_output.add_argument("--output", metavar="LOCATION", help="save the result as Parquet")
     result_output.add_argument("--show", type=int, default=40, help="rows to print otherwise")
+    streaming = argparse.ArgumentParser(add_help=False)
+    streaming.add_argument("--checkpoint", required=True, metavar="LOCATION")
+    streaming.add_argument("--every", help="such as '5 minutes'; by default catch up and stop")
 
     def command(run: Callable, *locations: str, parents: Sequence = ()) -> argparse.ArgumentParser:
-        name, summary = run.__name__.lstrip("_"), run.__doc__
+        name, summary = run.__name__.lstrip("_").replace("_", "-"), run.__doc__
         added = commands.add_parser(name, help=summary, description=summary, parents=parents)
         added.set_defaults(run=run)
         for location in locations:
@@ -134,11 +162,18 @@ def build_parser() -> argparse.ArgumentParser:
     hourly.add_argument("--merge-copies", action="store_true", help="load equal answers once")
 
     daily = command(_daily, "staging", "archive", "table", "state")
-    daily.add_argument("--days", nargs="+", type=date.fromisoformat, help="by default all staged")
+    daily.add_argument("--days", nargs="+", type=date.fromisoformat, help="default: catch up")
     daily.add_argument("--layout", choices=_STAGING_LAYOUTS, default="day-folders")
     daily.add_argument("--reopen", action="store_true", help="compact finished days again")
 
     command(_manual, "export", "table", parents=[feed_input])
+    command(_append, "csv", "table").add_argument(
+        "--collected-at", type=datetime.fromisoformat, help="by default now, UTC+9"
+    )
+    command(_merge_readings, "table", "readings")
+    command(_summarise, "table", "summary").add_argument(
+        "--batch", required=True, help="a name for these rows; a batch is folded in only once"
+    )
     command(_chain, "root", parents=[feed_input, result_output])
     command(_validate, "table", "output")
     command(_report, "table", "output").add_argument("--region", default=DEFAULT_REGION)
@@ -150,9 +185,11 @@ def build_parser() -> argparse.ArgumentParser:
         "name", choices=all_plans(), metavar="name", help="one of: %(choices)s"
     )
 
-    stream = command(_stream, "landing", "output", "checkpoint")
-    stream.add_argument("name", choices=["ingest", "compaction", *_MEASUREMENT_STREAMS])
-    stream.add_argument("--every", help="such as '5 minutes'; by default catch up and stop")
+    command(_stream, "landing", "output", parents=[streaming]).add_argument(
+        "name", choices=_MEASUREMENT_STREAMS
+    )
+    command(_stream_ingest, "table", "set-aside", parents=[feed_input, streaming])
+    command(_stream_compaction, "staging", "archive", parents=[streaming])
     return parser
 
 

@@ -6,8 +6,9 @@ A response is ``response/header/resultCode`` followed by ``response/body/items/i
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from dustline.functions.clock import time_key
@@ -149,13 +150,9 @@ def land_responses(responses: DataFrame, folder: str) -> int:
     return files.write_texts(texts, folder)
 
 
-def _scan_landed(
-    spark: SparkSession, folder: str, kind: str, schema: StructType, **options: str
-) -> DataFrame:
+def _scan_landed(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Scan ``*.xml`` below ``folder``, adding the source that each file's name states."""
-    scanned = spark.read.load(
-        str(folder), kind, schema, recursiveFileLookup="true", pathGlobFilter="*.xml", **options
-    )
+    scanned = reader.load(str(folder), recursiveFileLookup="true", pathGlobFilter="*.xml")
     name = F.col("_metadata.file_name")
     time = F.regexp_replace(name, _LANDED_NAME, "$1 $2:$3:$4")
     return scanned.withColumns(
@@ -166,10 +163,11 @@ def _scan_landed(
     )
 
 
-def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
+def read_landed_responses(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """A folder of landed files as one response per file, the input of the ingest jobs."""
-    texts = _scan_landed(spark, folder, "text", text_schema(["payload"]), wholetext="true")
-    return texts.select("response_id", "collected_at", "payload")
+    reader = (spark.readStream if streaming else spark.read).format("text")
+    texts = _scan_landed(reader.schema(text_schema(["payload"])).option("wholetext", True), folder)
+    return texts.select(*RESPONSES.names)
 
 
 def scan_landed_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +176,6 @@ def scan_landed_items(spark: SparkSession, folder: str) -> DataFrame:
     Files are read item by item, so one that breaks off still gives the items before the break.
     """
     schema = item_schema()
-    items = _scan_landed(
-        spark, folder, "xml", schema, rowTag="item", mode="DROPMALFORMED", **_XML_OPTIONS
-    )
+    reader = spark.read.format("xml").options(rowTag="item", mode="DROPMALFORMED", **_XML_OPTIONS)
+    items = _scan_landed(reader.schema(schema), folder)
     return items.selectExpr("response_id", *_item_columns(schema.names), "collected_at")

@@ -51,6 +51,13 @@ def _dates_among(names: Iterable[str], prefix: str = "") -> list[date]:
     return days
 
 
+def _as_staged_files(texts: DataFrame) -> DataFrame:
+    return texts.select(
+        F.substring_index("_metadata.file_path", "/", -2).alias("file_path"),
+        F.col("value").alias("file_text"),
+    )
+
+
 class DayFolders:
     """CSV files that another system puts into ``<location>/YYYY-MM-DD/``.
 
@@ -72,9 +79,13 @@ class DayFolders:
     def records(self, days: Sequence[date]) -> DataFrame:
         folders = [self._folder(day) for day in days]
         texts = self.spark.read.text(folders, wholetext=True, pathGlobFilter="*.csv")
-        path = F.substring_index("_metadata.file_path", "/", -2)
-        staged = texts.select(path.alias("file_path"), F.col("value").alias("file_text"))
-        return csv_texts.staged_records(spread(staged))
+        return csv_texts.staged_records(spread(_as_staged_files(texts)))
+
+    def stream(self) -> DataFrame:
+        """The CSV files as they land, one per row, for ``streaming.ingest.start_compaction``."""
+        folders = files.join(self.location, "*")
+        reader = self.spark.readStream
+        return _as_staged_files(reader.text(folders, wholetext=True, pathGlobFilter="*.csv"))
 
     def retire(self, day: date) -> None:
         files.touch(self.spark, files.join(self._folder(day), RETIRED_MARKER))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
+from dustline.functions.parsing import quoted
 from dustline.schema import (
     MANUAL_ROWS,
     MEASUREMENTS,
@@ -57,6 +58,7 @@ def open_table(spark: SparkSession, table: str) -> DataFrame:
 
     Raises ``LookupError`` at once if there is no such table.
     """
+    table = str(table)
     if "/" in table and files.exists(spark, table):
         return spark.read.parquet(table)
     if "/" not in table and spark.catalog.tableExists(table):
@@ -67,13 +69,11 @@ def open_table(spark: SparkSession, table: str) -> DataFrame:
 def align(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` in the shape of ``schema``: matched by name, ignoring case, and padded with null."""
     present = {name.lower() for name in rows.columns}
-    return rows.selectExpr(
-        *(
-            f"CAST({f'`{field.name}`' if field.name.lower() in present else 'NULL'}"
-            f" AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in schema
-        )
-    )
+    columns = []
+    for field in schema:
+        value = quoted(field.name) if field.name.lower() in present else "NULL"
+        columns.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}")
+    return rows.selectExpr(*columns)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -189,7 +189,6 @@ class AppendTable(PartitionedTable):
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType = MEASUREMENTS):
-        self.columns = schema.names
         keys = {"collected_date": DateType()} if "collected_at" in schema.names else {}
         keys["load_id"] = StringType()
         super().__init__(spark, location, schema_of(schema, **keys), *keys)

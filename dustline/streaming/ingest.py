@@ -52,7 +52,8 @@ def start_compaction(
     """Keep ``archive`` compacted as staged files land, however late.
 
     Only the days that received files are rewritten, from their archived rows and the new files,
-    so no CSV is parsed twice. A file that arrives again replaces its own earlier rows.
+    so no CSV is parsed twice. A file that arrives again replaces its own earlier rows. A record
+    that is longer than its header gives no row.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

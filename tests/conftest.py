@@ -11,6 +11,9 @@ from tests import messy_data
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Tests run thousands of tiny queries, on which the JVM's quick compiler is the faster one.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # This zone skips 02:00 on 30 March 2025, an hour that the test data contains.

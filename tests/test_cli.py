@@ -59,3 +59,36 @@ def test_feed_commands_and_named_queries(spark, messy_dir, tmp_path, capsys):
 
     run("chain", responses=responses, root=tmp_path / "chain")
     assert "avg_pm25" in capsys.readouterr().out
+
+
+def test_streams_over_real_xml_and_csv_files(spark, tmp_path):
+    landing, staging = tmp_path / "landing", tmp_path / "staging"
+    table, archive = tmp_path / "table", tmp_path / "archive"
+    for day, station in (("2025-03-30", "A"), ("2025-03-31", "B"), ("2025-03-30", "C")):
+        for folder in (landing / day, staging / day):
+            folder.mkdir(parents=True, exist_ok=True)
+        answer = payload(item(stationName=station))
+        (landing / day / f"{day}_02-00-00_{ord(station)}.xml").write_text(answer)
+        (staging / day / f"{station}.csv").write_text(f"stationName\n{station}\n")
+        (staging / day / f"{station}.csv.tmp").write_text("stationName\nunfinished\n")
+
+        state = {"set_aside": tmp_path / "unusable", "checkpoint": tmp_path / "first"}
+        run("stream-ingest", responses=landing, format="xml", table=table, **state)
+        run("stream-compaction", staging=staging, archive=archive, checkpoint=tmp_path / "second")
+
+    for location, day in ((table, "collected_date"), (archive, "folder_date")):
+        stored = spark.read.parquet(str(location)).selectExpr("stationname", f"day({day})")
+        assert unordered(stored) == [("A", 30), ("B", 31), ("C", 30)]
+
+
+def test_a_manual_snapshot_reaches_the_derived_tables(spark, tmp_path):
+    snapshot, table = tmp_path / "snapshot.csv", tmp_path / "table"
+    header = "stationName,dataTime,pm10Value,pm25Value,sidoName"
+    snapshot.write_text(f"{header}\nA,2025-03-30 01:00,-,12,north\n", "utf-8-sig")
+    run("append", csv=snapshot, table=table, collected_at="2025-03-30 02:10")
+    run("merge-readings", table=table, readings=tmp_path / "readings")
+    run("summarise", table=table, summary=tmp_path / "summary", batch="by hand")
+
+    readings, summary = (spark.read.parquet(str(tmp_path / n)) for n in ("readings", "summary"))
+    assert unordered(readings, "stationname", "pm10", "pm25") == [("A", None, 12)]
+    assert unordered(summary, "sidoname", "n", "max_pm25") == [("north", 1, 12)]

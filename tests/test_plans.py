@@ -1,5 +1,7 @@
 """Every plan against its DuckDB statement, on ordinary, messy and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dustline.plans.catalog import all_plans
@@ -30,12 +32,18 @@ def test_every_statement_belongs_to_a_plan():
     assert SORTED_PLANS <= STATEMENTS.keys() <= PLANS.keys()
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = connect(data_dir).sql(STATEMENTS[name]).to_arrow_table()
-    assert_same_result(PLANS[name](spark, data_dir), expected, ordered=name in SORTED_PLANS)
+def test_plan_matches_its_statement(spark, sample_dir, messy_dir, empty_dir, name):
+    def compare(data_dir):
+        expected = connect(data_dir).sql(STATEMENTS[name]).to_arrow_table()
+        try:
+            assert_same_result(PLANS[name](spark, data_dir), expected, name in SORTED_PLANS)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [sample_dir, messy_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - STATEMENTS.keys()))
