@@ -72,4 +72,5 @@ def as_wall_clock(instant: Column) -> Column:
 
 def time_key(time: Column, unit: str) -> Column:
     """``time`` as text, in the spelling that ``KEY_FORMATS`` gives for ``unit``."""
+    # date_format would pass through the session's time zone; the CSV formatter does not.
     return F.to_csv(F.struct(time), {"timestampNTZFormat": KEY_FORMATS[unit]})

@@ -1,13 +1,18 @@
 """The whole way from feed responses to the regional ranking, in one run."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from dustline.jobs.daily import LOADED, DailyCompaction
 from dustline.operators.ranking import region_ranking
+from dustline.schema import schema_of
 from dustline.session import cached
 from dustline.sources import feed, files
 from dustline.sources.staging import HourlyStaging
-from dustline.sources.tables import AppendTable
+from dustline.sources.tables import PartitionedTable
+
+_UNUSABLE = schema_of(feed.UNUSABLE_RESPONSES, collected_date=DateType())
 
 
 def rank_from_feed(responses: DataFrame, root: str) -> DataFrame:
@@ -19,12 +24,14 @@ def rank_from_feed(responses: DataFrame, root: str) -> DataFrame:
     """
     spark = responses.sparkSession
     staging = HourlyStaging(spark, files.join(root, "staging"))
-    set_aside = AppendTable(spark, files.join(root, "unusable"), feed.UNUSABLE_RESPONSES)
+    set_aside = PartitionedTable(spark, files.join(root, "unusable"), _UNUSABLE, "collected_date")
     with cached(feed.parse_responses(responses)) as parsed:
         staging.write_in_turn(feed.measurement_rows(parsed))
-        set_aside.append(feed.unusable_responses(parsed))
-        dated = parsed.where("usable AND item_count > 0").selectExpr("to_date(collected_at)")
-        days = [row[0] for row in dated.dropna().distinct().collect()]
+        day = F.to_date("collected_at").alias("collected_date")
+        unusable = feed.unusable_responses(parsed).select("*", day)
+        set_aside.upsert(unusable, ["response_id", "collected_at"])
+        staged_days = parsed.where("usable AND item_count > 0").select(day).distinct()
+        days = [row.collected_date for row in staged_days.collect()]
 
     archive, table, state = (files.join(root, name) for name in ("archive", "table", "state"))
     daily = DailyCompaction(spark, staging, archive, table, state)

@@ -67,7 +67,7 @@ class Moments:
     @property
     def deviations(self) -> np.ndarray:
         """Population standard deviations; exactly zero for a constant column."""
-        return np.sqrt(np.diag(self.covariance))
+        return np.sqrt(np.diag(self.covariance).clip(min=0))
 
     @property
     def correlation(self) -> np.ndarray:

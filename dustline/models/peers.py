@@ -43,14 +43,15 @@ def daily_cycles(measurements: DataFrame) -> DataFrame:
 
 
 def _distance_sql(a: str, b: str) -> str:
-    return f"sqrt({' + '.join(f'pow({a}[{hour}] - {b}[{hour}], 2)' for hour in _HOURS)})"
+    gaps = [f"({a}[{hour}] - {b}[{hour}])" for hour in _HOURS]
+    return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
 
 
-def _split_once(crowded: DataFrame, cell_size: int) -> DataFrame:
+def _split_once(crowded: DataFrame, cell_size: int, workspace: Workspace) -> DataFrame:
     """Move each station of a crowded cell to the sub-cell of the nearest of a few drawn members."""
     fan_out = F.least(F.ceil(2 * F.col("count") / cell_size), F.lit(_MAX_FAN_OUT))
     draw = F.xxhash64("stationname", "cell")
-    pivots = (
+    pivots = workspace.store(
         crowded.groupBy(*_CELL, F.pmod(draw, fan_out))
         .agg(F.min_by("profile", draw).alias("pivot"))
         .groupBy(*_CELL)
@@ -59,7 +60,7 @@ def _split_once(crowded: DataFrame, cell_size: int) -> DataFrame:
     choice = f"struct({_distance_sql('profile', 'p')}, xxhash64(stationname, cell, i), i)"
     nearest = F.expr(f"array_min(transform(pivots, (p, i) -> {choice})).i")
     moved = crowded.join(pivots, _CELL).withColumn("cell", F.xxhash64("cell", nearest))
-    return moved.drop("pivots", "count")
+    return workspace.store(moved.drop("pivots", "count"))
 
 
 def _cells(points: DataFrame, seed: int, cell_size: int, workspace: Workspace) -> list[DataFrame]:
@@ -72,7 +73,7 @@ def _cells(points: DataFrame, seed: int, cell_size: int, workspace: Workspace) -
         if crowded.isEmpty():
             return [*finished, remaining]
         finished.append(remaining.join(crowded, _CELL, "left_anti"))
-        remaining = workspace.store(_split_once(remaining.join(crowded, _CELL), cell_size))
+        remaining = _split_once(remaining.join(crowded, _CELL), cell_size, workspace)
 
 
 def _search_cell(cell: pd.DataFrame) -> pd.DataFrame:

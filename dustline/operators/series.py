@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from dustline.functions.clock import hour_at
 from dustline.functions.labels import MODERATE_HIGH
 from dustline.functions.parsing import grade
+from dustline.operators.medians import exact_medians
 from dustline.operators.readings import hourly_values, latest_per_hour
 from dustline.operators.reshape import row_per_measure
 from dustline.operators.runs import hour_runs, peak_hour
 from dustline.operators.selection import STATION_KEY
 from dustline.schema import PARTICULATES, STATION
-from dustline.sources.workspace import materialize
+from dustline.sources.workspace import Workspace, materialize
 
 
 def station_hours() -> WindowSpec:
@@ -154,40 +155,31 @@ def daily_rollup(measurements: DataFrame, limit: float = MODERATE_HIGH) -> DataF
     return rolled.select("event_date", scope.alias("scope"), *rolled.columns[1:])
 
 
-def _with_median(histogram: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the exact median of ``value`` per region and hour; a row stands for ``count`` values."""
-    group = Window.partitionBy("sidoname", "hour")
-    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = histogram.withColumns(
-        {"through": F.sum("count").over(running), "total": F.sum("count").over(group)}
-    )
-    in_the_middle = F.expr("2 * through >= total AND 2 * (through - count) <= total")
-    median = F.avg(F.when(in_the_middle, F.col(value))).over(group)
-    return placed.withColumn(name, median).drop("through", "total")
+def _hourly_norms(hourly: DataFrame, scratch: Workspace) -> DataFrame:
+    """Per region and hour, the ``median`` PM2.5 and the median deviation from it (``spread``)."""
+    keys = ["sidoname", "hour"]
+    histogram = scratch.store(hourly.groupBy(*keys, "pm25").count())
+    medians = scratch.store(exact_medians(histogram, keys, "pm25", "median"))
+    deviations = histogram.join(medians, keys).withColumn("deviation", F.expr("abs(pm25 - median)"))
+    return scratch.store(exact_medians(deviations, keys, "deviation", "spread").join(medians, keys))
 
 
 def station_outliers(measurements: DataFrame, spreads: float = 5) -> DataFrame:
     """How often and how far each station's PM2.5 strays from its region's median for the hour.
 
-    A value is an outlier beyond ``spreads`` times the median deviation. Both medians are exact.
-    They are read from a histogram of each region's hour, whose size follows the sensors'
-    resolution and not the number of stations, so no task gathers a region's values.
+    A value is an outlier beyond ``spreads`` times the median deviation. Both medians are exact, and
+    no task gathers a region's values to find them.
     """
-    hourly = materialize(hourly_values(measurements, "pm25"))
-    deviation = F.abs(F.col("pm25") - F.col("median"))
-    histogram = _with_median(hourly.groupBy("sidoname", "hour", "pm25").count(), "pm25", "median")
-    norms = materialize(
-        _with_median(histogram.withColumn("deviation", deviation), "deviation", "spread")
-        .groupBy("sidoname", "hour")
-        .agg(F.max("median").alias("median"), F.max("spread").alias("spread"))
-    )
+    deviation = F.expr("abs(pm25 - median)")
     outlier = (F.col("spread") > 0) & (deviation > F.col("spread") * spreads)
-    return (
-        hourly.join(norms, ["sidoname", "hour"])
-        .groupBy(*STATION)
-        .agg(
-            F.count("*").alias("hours"),
-            F.count_if(outlier).alias("outlier_hours"),
-            F.avg(deviation).alias("mean_deviation"),
+    with Workspace(measurements.sparkSession, "outliers") as scratch:
+        hourly = scratch.store(hourly_values(measurements, "pm25"))
+        return materialize(
+            hourly.join(_hourly_norms(hourly, scratch), ["sidoname", "hour"])
+            .groupBy(*STATION)
+            .agg(
+                F.count("*").alias("hours"),
+                F.count_if(outlier).alias("outlier_hours"),
+                F.avg(deviation).alias("mean_deviation"),
+            )
         )
-    )

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.functions.clock import hour_number
+from dustline.functions.clock import hour_start
 from dustline.jobs import chain, manual, reports
 from dustline.jobs.daily import ARCHIVED, LOADED, DailyCompaction
 from dustline.jobs.derived import DailySummary, ReadingStore
@@ -126,7 +126,7 @@ def hourly_staging_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each hour's first collection, then the later ones over it; give the staging."""
     workspace = Workspace(spark, "staging")
     measurements = read_measurements(spark, data_dir)
-    by_hour = measurements.groupBy(hour_number(F.col("collected_at")).alias("hour"))
+    by_hour = measurements.groupBy(hour_start(F.col("collected_at")).alias("hour"))
     firsts = workspace.store(by_hour.agg(F.min("collected_at").alias("collected_at")))
 
     staging = HourlyStaging(spark, workspace.path("staging"))

@@ -71,8 +71,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread(documents: DataFrame) -> DataFrame:
     """Give every core a share of freshly scanned ``documents`` before an expensive parse.
 
-    XML and CSV texts compress so well that a single split can hold minutes of parsing. An input
-    with enough splits already is returned as it is, so large inputs are never shuffled.
+    XML and CSV texts compress so well that a single split can hold minutes of parsing. They are
+    shuffled only if half of the cores would otherwise be idle, so large inputs never are.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if documents.rdd.getNumPartitions() <= cores else documents
+    busy = documents.rdd.getNumPartitions()
+    if busy <= cores:
+        # However a small Parquet file is split, one task reads all of its only row group.
+        busy = min(busy, len(documents.inputFiles()) or busy)
+    return documents.repartition(cores) if 2 * busy <= cores else documents

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
-from dustline.functions.clock import hour_number
+from dustline.functions.clock import hour_start
 from dustline.schema import FEED_TAGS, MEASUREMENTS, schema_of, text_schema
 from dustline.session import spread
 from dustline.sources import csv_texts, files
@@ -137,7 +137,7 @@ class HourlyStaging:
 
         Each would replace the one before it in its hour, so only every hour's last is written.
         """
-        last = rows.groupBy(hour_number(F.col("collected_at")).alias("hour")).agg(
+        last = rows.groupBy(hour_start(F.col("collected_at")).alias("hour")).agg(
             F.max("collected_at").alias("collected_at")
         )
         self.write(rows.join(materialize(last), "collected_at", "left_semi"))
@@ -180,7 +180,8 @@ class BatchStaging:
         return _dates_among(names, "collected_date=")
 
     def records(self, days: Sequence[date]) -> DataFrame:
-        rows = csv_reader(self.spark).schema(_HOURLY_CSV).load(self._batches)
+        folders = [f"{self._batches}/batch=*/collected_date={day}" for day in days]
+        rows = csv_reader(self.spark).schema(_HOURLY_CSV).load(folders, basePath=self._batches)
         complete = rows.where(F.col("batch").isin(list(self.progress.last_steps())))
         return _hourly_records(align(complete, _HOURLY_ROWS), days)
 

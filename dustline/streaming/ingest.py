@@ -1,7 +1,5 @@
 """The hourly and the daily job, run continuously as their input lands."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructType
@@ -10,7 +8,7 @@ from dustline.schema import MEASUREMENTS, schema_of
 from dustline.session import cached, spread
 from dustline.sources import csv_texts, feed
 from dustline.sources.tables import AppendTable, PartitionedTable
-from dustline.streaming.runner import start_stream
+from dustline.streaming.runner import load_id_of, start_stream
 
 _INGESTED = StructType([*schema_of(response_id=LongType()), *MEASUREMENTS])
 _COMPACTED = schema_of(MEASUREMENTS, file_path=StringType(), folder_date=DateType())
@@ -29,10 +27,9 @@ def start_ingest(
     Unusable responses go to ``set_aside``. Each micro-batch is one load, named after the checkpoint
     and the batch, so that a replay replaces its own rows and two streams can share a table.
     """
-    stream_name = hashlib.sha256(str(checkpoint).encode()).hexdigest()[:12]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark, load_id = batch.sparkSession, f"stream-{stream_name}-{batch_id}"
+        spark, load_id = batch.sparkSession, load_id_of(checkpoint, batch_id)
         unusable = AppendTable(spark, set_aside, feed.UNUSABLE_RESPONSES)
         with cached(feed.parse_responses(spread(batch))) as parsed:
             ingested_table(spark, table).append(feed.measurement_rows(parsed), load_id)

@@ -1,5 +1,6 @@
 """Start a stream, or feed it a table's history."""
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,11 @@ _ROCKSDB = {
 }
 
 
+def load_id_of(checkpoint: str, batch_id: int) -> str:
+    """The load that a micro-batch appends: the same on a replay, and unlike any other stream's."""
+    return f"stream-{hashlib.sha256(str(checkpoint).encode()).hexdigest()[:12]}-{batch_id}"
+
+
 def start_stream(
     updates: DataFrame,
     write_batch: Callable[[DataFrame, int], None],

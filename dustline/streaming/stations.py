@@ -18,7 +18,7 @@ from dustline.session import cached
 from dustline.sources import files
 from dustline.sources.tables import AppendTable, PartitionedTable
 from dustline.streaming.lateness import timely_rows
-from dustline.streaming.runner import start_stream
+from dustline.streaming.runner import load_id_of, start_stream
 
 _STATION, _TIME = text_schema(STATION), TimestampNTZType()
 _READINGS = schema_of(
@@ -70,7 +70,8 @@ def start_dedup(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first_readings_table(batch.sparkSession, output).append(batch, f"batch-{batch_id}")
+        readings = first_readings_table(batch.sparkSession, output)
+        readings.append(batch, load_id_of(checkpoint, batch_id))
 
     return start_stream(updates, write_batch, checkpoint, every, large_state=True)
 
@@ -154,7 +155,8 @@ def start_band_alerts(
         state = PartitionedTable(spark, state_location, _LAST_VALUES, "slot")
         before = state.read().where(F.col("slot") == (batch_id - 1) % 2)
         with cached(_crossings(batch, before, limit)) as rows:
-            alerts_table(spark, output).append(rows.where("kind IS NOT NULL"), f"batch-{batch_id}")
+            alerts = rows.where("kind IS NOT NULL")
+            alerts_table(spark, output).append(alerts, load_id_of(checkpoint, batch_id))
             state.replace(rows.where("is_last").withColumn("slot", F.lit(batch_id % 2)))
 
     return start_stream(measurements, write_batch, checkpoint, every)

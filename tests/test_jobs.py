@@ -178,9 +178,11 @@ def test_snapshot_is_stamped_with_the_feed_clock_and_old_files_stay(spark, tmp_p
 def test_chain_can_be_fed_hour_by_hour(spark, tmp_path):
     first = responses(spark, (1, answer("A", pm25="99")), (1.5, answer("A", pm25="10")), (1.7, "x"))
     assert tuples(chain.rank_from_feed(first, tmp_path)) == [("north", 10.0, 1)]
-    second = responses(spark, (2, answer("A", pm25="20")))
+    second = responses(spark, (2, answer("A", pm25="20")), (3, None), first_id=4)
     for _ in range(2):
         assert tuples(chain.rank_from_feed(second, tmp_path)) == [("north", 15.0, 2)]
+    set_aside = spark.read.parquet(str(tmp_path / "unusable"))
+    assert unordered(set_aside, "response_id", "reason") == [(3, "malformed"), (5, "no_payload")]
 
 
 def test_merge_rewrites_only_changed_days(spark, tmp_path):

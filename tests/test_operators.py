@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from dustline.operators import (
@@ -16,6 +17,7 @@ from dustline.operators import (
     stations,
     trends,
 )
+from dustline.operators.medians import exact_medians
 from dustline.operators.reshape import every_value_between
 from dustline.schema import POLLUTANTS
 from tests.builders import at, frame, row, tuples, unordered
@@ -169,6 +171,19 @@ def test_outliers_use_exact_medians(spark, values):
     ]
 
 
+def test_exact_medians_match_numpy_within_and_across_bands(spark):
+    noise = np.random.default_rng(3)
+    groups = [
+        noise.normal(centre, spread, size).round(decimals)
+        for centre, spread in ((0, 1), (-50, 30), (20, 0.01), (0, 1e200))
+        for size in (1, 2, 7, 500, 501)
+        for decimals in (0, 9)
+    ]
+    rows = [{"key": key, "v": v, "count": 1} for key, values in enumerate(groups) for v in values]
+    found = exact_medians(spark.createDataFrame(pa.Table.from_pylist(rows)), ["key"], "v", "median")
+    assert unordered(found) == list(enumerate(map(np.median, groups)))
+
+
 def test_outages_at_the_start_across_a_missed_hour_and_at_the_end(spark):
     watched = [row(0), row(1, covalue=1), row(2, covalue="-"), row(30, covalue=1)]
     others = [row(hour, None) for hour in (-9, 5, 31)]
