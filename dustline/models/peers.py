@@ -95,6 +95,7 @@ def _search_cell(cell: pd.DataFrame) -> pd.DataFrame:
 
 def _audit_sample(points: DataFrame) -> DataFrame:
     """The exact ``least`` distance for a fixed number of stations, in one pass over the others."""
+    # The limit is what makes the sample safe to broadcast, however many stations there are.
     sample = points.orderBy(F.xxhash64(*STATION)).limit(_AUDIT_SIZE)
     others = points.toDF("sidoname", "other_name", "other")
     return (

@@ -40,7 +40,7 @@ def feed_field_drift(responses: DataFrame) -> DataFrame:
         )
     )
     all_items = tags.where("tag IS NULL").select(F.max("items_with")).scalar()
-    return tags.where("tag IS NOT NULL").select(
+    return tags.where(F.col("tag") != feed.LOOSE_TEXT).select(
         "tag",
         F.lower("tag").isin(*FEED_COLUMNS).alias("known"),
         "items_with",

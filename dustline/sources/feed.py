@@ -32,7 +32,14 @@ AUDIT_COLUMNS = (
 UNUSABLE_RESPONSES = schema_of(RESPONSES, reason=StringType())
 ANY_TAGS = MapType(StringType(), StringType())
 
-_XML_OPTIONS = {"excludeAttribute": "true", "ignoreSurroundingSpaces": "true"}
+# The key under which ``ANY_TAGS`` holds text that stands between tags. No tag can have this name.
+LOOSE_TEXT = "#text"
+
+_XML_OPTIONS = {
+    "excludeAttribute": "true",
+    "ignoreSurroundingSpaces": "true",
+    "valueTag": LOOSE_TEXT,
+}
 
 # A prolog; the root element, up to the first closing tag of its name; then anything that matters.
 _IGNORABLE = r"\s++|<!--.*?-->|<\?.*?\?>"

@@ -89,6 +89,15 @@ def test_field_drift_finds_unknown_missing_and_blank_tags(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "children",
+    ["<a>1</a><a>2</a>", "\n <a>1</a><!-- c -->\n", '<a unit="m"><deeper/></a>', "<a>1</a>text"],
+)
+def test_field_drift_counts_each_direct_child_once(spark, children):
+    found = feed_field_drift(responses(spark, (1, payload(f'<item id="7">{children}</item>'))))
+    assert tuples(found, "tag", "items_with", "items_without") == [("a", 1, 0)]
+
+
 def test_landed_files_come_back_unchanged(spark, tmp_path):
     folder = tmp_path / "with space 한글"
     given = responses(spark, (2.5, payload(ONE) + "\r\n"), (1e-7, "text"), (3, None), first_id=-1)

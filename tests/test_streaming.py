@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from dustline.plans.sql import duckdb_statement
-from dustline.schema import RESPONSES
+from dustline.schema import MEASUREMENTS, RESPONSES
 from dustline.sources.tables import read_table
 from dustline.sources.workspace import Workspace
 from dustline.streaming import ingest, means, stations
@@ -90,6 +90,21 @@ def test_alert_state_outlasts_silent_batches(spark, tmp_path):
     assert unordered(alerts, "collected_at", "kind") == [(at(1), "raised"), (at(5), "cleared")]
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    landing = Landing(Workspace(spark, "test"), MEASUREMENTS)
+    locations = tmp_path / "output", tmp_path / "checkpoint"
+    query = stations.start_band_alerts(landing.stream(), *locations, every="1 second", limit=50)
+    try:
+        for hour, value in enumerate([51, 50]):
+            landing.deliver(frame(spark, [row(hour, pm25value=value)]))
+            query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    alerts = stations.alerts_table(spark, tmp_path / "output").read()
+    assert unordered(alerts, "collected_at", "kind") == [(at(1), "raised"), (at(2), "cleared")]
+
+
 def test_a_late_file_recompacts_only_its_own_day(spark, tmp_path):
     on_time = {"2025-03-29/a.csv": "stationName\nA\n", "2025-03-30/a.csv": "stationName\nB\n"}
     late = {"2025-03-29/late.csv": "stationName\nL\n"}
