@@ -1,14 +1,27 @@
 """File-system chores, on any location that the session's Hadoop configuration can reach."""
 
 import posixpath
+import sys
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Hadoop's S3 settings, by the name that Arrow has for each.
+_S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
+
 
 def join(location: str, *parts: str) -> str:
     """A location below ``location``."""
@@ -53,6 +66,51 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.createNewFile(path)
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. It is an error if there is one already."""
+    filesystem, path = hadoop_path(spark, location)
+    stream = filesystem.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder that Python tasks can open through Arrow, with the session's S3 settings."""
+
+    uri: str
+    s3_options: dict[str, str] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> "TaskFolder":
+        """The folder that Spark itself would take ``location`` for."""
+        parts = urlsplit(str(location))
+        if parts.scheme not in ("s3", "s3a"):
+            filesystem, path = hadoop_path(spark, location)
+            return cls(filesystem.makeQualified(path).toUri().toASCIIString())
+        settings = spark._jsc.hadoopConfiguration()
+        options = {
+            option: value
+            for scope in ("fs.s3a", f"fs.s3a.bucket.{parts.netloc}")
+            for option, key in _S3_SETTINGS.items()
+            if (value := settings.get(f"{scope}.{key}"))
+        }
+        return cls(parts._replace(scheme="s3").geturl(), options)
+
+    @property
+    def is_object_store(self) -> bool:
+        """Whether a file appears only once it is complete, and needs no folder made for it."""
+        return urlsplit(self.uri).scheme in ("s3", "gs")
+
+    def open(self) -> tuple[arrow_fs.FileSystem, str]:
+        """Arrow's file system, and the folder's path in it."""
+        if self.s3_options:
+            return arrow_fs.S3FileSystem(**self.s3_options), unquote(self.uri.removeprefix("s3://"))
+        return arrow_fs.FileSystem.from_uri(self.uri)
+
+
 def write_texts(files: DataFrame, folder: str) -> int:
     """Write each ``file_text`` as UTF-8 to its ``file_path`` below ``folder``; return how many.
 
@@ -62,21 +120,30 @@ def write_texts(files: DataFrame, folder: str) -> int:
     """
     filesystem, path = hadoop_path(files.sparkSession, folder)
     filesystem.mkdirs(path)
-    uri = filesystem.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+    destination = TaskFolder.at(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = arrow_fs.FileSystem.from_uri(uri)
+        store, root = destination.open()
+        direct, made = destination.is_object_store, {root}
         for batch in batches:
             for name, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
                 if name.startswith("/") or ".." in name.split("/"):
                     raise ValueError(f"{name!r} would lie outside {root}")
                 target = posixpath.join(root, name)
-                store.create_dir(posixpath.dirname(target))
-                draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
+                parent = posixpath.dirname(target)
+                if not direct and parent not in made:
+                    store.create_dir(parent)
+                    made.add(parent)
+                draft = target if direct else posixpath.join(parent, f".{uuid.uuid4().hex}")
                 with store.open_output_stream(draft, compression=None) as stream:
                     stream.write(text.as_buffer())
-                store.move(draft, target)
+                if not direct:
+                    store.move(draft, target)
             yield pa.record_batch({"files": pa.array([batch.num_rows], pa.int64())})
 
     written = files.select("file_path", "file_text").mapInArrow(write, "files long")
     return written.agg(F.sum("files")).first()[0] or 0
+
+
+# Send ``TaskFolder`` along with each task, so that executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from dustline.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_opened: ContextVar[list["Workspace"] | None] = ContextVar("opened_workspaces", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -37,6 +42,8 @@ class Workspace:
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
         self._root = files.join(shared_folder(spark), f"dustline-{purpose}-{uuid.uuid4().hex}")
+        if (opened := _opened.get()) is not None:
+            opened.append(self)
 
     def __enter__(self) -> "Workspace":
         return self
@@ -62,10 +69,28 @@ class Workspace:
         return self.spark.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Discard, at the end of the block, every workspace that was opened within it.
+
+    A result may read from the workspaces of the operator that made it. Write or collect it inside
+    the block.
+    """
+    opened: list[Workspace] = []
+    token = _opened.set(opened)
+    try:
+        yield
+    finally:
+        _opened.reset(token)
+        for workspace in opened:
+            workspace.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table on shared storage.
 
     This cuts the lineage and tells the planner the result's true size: a join broadcasts it if it
-    is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
+    is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise. The table stays
+    until an enclosing ``released_afterwards`` block ends.
     """
     return Workspace(rows.sparkSession, "step").store(rows)
