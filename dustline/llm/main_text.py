@@ -77,7 +77,7 @@ def main_text(page: str) -> str:
 
     def belongs_beside(place: int) -> bool:
         node, model = nodes[place], nodes[best]
-        if scores[place] >= max(SIBLING_POINTS, SIBLING_SHARE * scores[top]):
+        if scores[place] >= max(SIBLING_SHARE * scores[top], min(SIBLING_POINTS, scores[top] / 3)):
             return True
         alike = (node.tag, node.attributes) == (model.tag, model.attributes)
         is_prose = node.tag in PROSE or alike and bool(node.attributes or node.tag == "section")

@@ -65,7 +65,9 @@ class BlobLedger:
     def __init__(self, spark: SparkSession, location: str, rules: Sequence[Rule] = RULES):
         if not rules:
             raise ValueError("there must be a rule")
-        self.spark, self.location, self.rules = spark, location, tuple(dict.fromkeys(rules))
+        self.spark = spark
+        self.location = str(location)
+        self.rules = tuple(dict.fromkeys(rules))
 
     def entries(self) -> DataFrame:
         """All that the ledger holds, also for earlier versions of the rules."""
