@@ -49,7 +49,7 @@ def test_furniture_is_left_out_wherever_it_stands(furniture, tag):
         (f"<form><div class='has-sidebar'><h1>Title</h1>{BODY}</div></form>", f"Title\n\n{TEXT}"),
         (f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}</table>", TEXT),
         (f"<article>{BODY}<p><a href='a>b'>Source</a></p></article>", f"{TEXT}\n\nSource"),
-        ("<article><ul><li>a<li>b<ol><li>c</ol></ul><table><tr><td>d<td>e", "a\n\nb\n\nc\n\nd\n\ne"),
+        ("<article><ul><li>a<li>b<ol><li>c</ol></ul><table><tr><td>d<td>e", "\n\n".join("abcde")),
         ("<title>No</title><p><b> a\n\t<i>b</i>c<br>d <p>e</p>f", "a bc d\n\ne\n\nf"),
         ("<p>1 < 2 &amp;amp; &lt;b&gt;&nbsp; &#x41;&#66; &am</p>", "1 < 2 &amp; <b> AB &am"),
         ("\ufeffjust text</div></p>", "just text"),
