@@ -4,10 +4,10 @@ Every hourly value is modelled as a station level plus an effect of its region a
 levels eliminated, least squares leaves one sparse system per region in the hour effects, which is
 solved by preconditioned conjugate gradients. Unlike alternating means, that also converges quickly
 when stations overlap by only a few hours. The vectors are tables with a row per region and hour;
-each step is one pass over the hourly values, and nothing is collected.
+each step is one pass over the hourly values of the regions that have not settled yet.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from dustline.operators.readings import hourly_values
@@ -87,10 +87,31 @@ def _next_state(values: DataFrame, state: DataFrame) -> DataFrame:
                 "linked_set": F.col("reached"),
             }
         )
-        .select(*_STATE, "unsettled")
+        .select(*_STATE, _over_region("bool_or(unsettled)").alias("unsettled"))
     )
 
 
+def _solved(values: DataFrame, tolerance: float, max_steps: int, scratch: Workspace) -> DataFrame:
+    """The final state of every region.
+
+    Each step writes the regions that have settled apart from the others. Only the others go on, and
+    their state is discarded once the next one is written.
+    """
+    spark, state = values.sparkSession, scratch.store(_first_state(values, tolerance))
+    if state.isEmpty():
+        return state
+    for step in range(max_steps):
+        tally, going_on = Observation(), F.count_if(F.col("unsettled")).alias("cells")
+        following = _next_state(values, state).observe(tally, going_on)
+        following.write.partitionBy("unsettled").parquet(scratch.path("states", f"step={step}"))
+        scratch.discard("states", f"step={step - 1}", "unsettled=true")
+        reader = spark.read.schema(state.schema)
+        if not tally.get["cells"]:
+            return reader.parquet(scratch.path("states"))
+        state = reader.parquet(scratch.path("states", f"step={step}", "unsettled=true"))
+    raise RuntimeError(f"station levels did not converge in {max_steps} steps")
+
+
 def _levels(values: DataFrame, state: DataFrame) -> DataFrame:
     linked = Window.partitionBy("sidoname", "linked_set")
     centre = F.sum(F.expr("effect * weight")).over(linked) / F.sum("weight").over(linked)
@@ -118,9 +139,4 @@ def station_adjusted_means(
     counted = hourly_values(measurements, "pm25").withColumn("hours", _over_station(F.count("*")))
     eligible = counted.where(F.col("hours") >= min_hours).drop("hours")
     with Workspace(measurements.sparkSession, "adjustment") as scratch, cached(eligible) as values:
-        state = scratch.store(_first_state(values, tolerance))
-        for _ in range(max_steps):
-            state = scratch.store(_next_state(values, state))
-            if state.where("unsettled").isEmpty():
-                return materialize(_levels(values, state))
-    raise RuntimeError(f"station levels did not converge in {max_steps} steps")
+        return materialize(_levels(values, _solved(values, tolerance, max_steps, scratch)))

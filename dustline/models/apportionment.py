@@ -1,23 +1,24 @@
 """Split particulates among their sources by non-negative matrix factorisation.
 
 Each row's six readings are modelled as a non-negative mix of a few fixed source profiles (Paatero
-and Tapper, 1994). Only the proportions within a row say anything about the profiles, so Spark
-condenses all rows into a histogram of proportions, whose size is fixed by its grid. The profiles
-are fitted to that histogram, and a last pass unmixes every row.
+and Tapper, 1994). Only the proportions within a row say anything about the profiles, so those are
+fitted, and a wild reading weighs no more than any other row. The fit alternates two steps: the
+tasks unmix their rows and add up small normal equations, and the profiles are solved from those.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.functions.stats import exact_mean
 from dustline.operators.cleaning import complete_readings, with_readings
-from dustline.schema import IMPLAUSIBLE_READING, PARTICULATES, POLLUTANTS
-from dustline.session import cached
+from dustline.schema import PARTICULATES, POLLUTANTS
+from dustline.sources.workspace import Workspace
 
 # A source is named after the pollutant that stands out most in its profile.
 SOURCE_OF_MARKER = {
@@ -30,13 +31,12 @@ SOURCE_OF_MARKER = {
 }
 UNATTRIBUTED = "unattributed"
 
-# With proportions cut to sixteenths, the histogram has fewer than 70,000 cells.
-_GRID = 16
+_MAX_STEPS = 500
 
 
 @dataclass(frozen=True)
 class SourceProfiles:
-    """A row of ``shapes`` per source, in units of each pollutant's overall mean (``scales``)."""
+    """One of ``shapes`` per source, in units of each pollutant's typical level (``scales``)."""
 
     scales: np.ndarray
     shapes: np.ndarray
@@ -81,47 +81,91 @@ def non_negative_fit(targets: np.ndarray, basis: np.ndarray) -> np.ndarray:
     return best
 
 
-def _factorise(mixes: np.ndarray, sources: int, sweeps: int = 500) -> np.ndarray:
-    """Unit-length shapes, by coordinate descent from the most distinct of the ``mixes``."""
-    remainder, chosen = mixes.copy(), []
-    while len(chosen) < sources and np.linalg.norm(remainder) > 1e-6 * np.linalg.norm(mixes):
+def _summed(
+    rows: DataFrame, of_batch: Callable[[np.ndarray], np.ndarray], *shape: int
+) -> np.ndarray:
+    """The sum, over all batches of ``rows``, of a small matrix that NumPy makes from each."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (of_batch(np.column_stack(batch.columns)) for batch in batches)
+        yield pa.record_batch({"cells": [sum(parts, np.zeros(shape)).ravel()]})
+
+    totals = ", ".join(f"sum(cells[{cell}])" for cell in range(np.prod(shape)))
+    by_task = rows.mapInArrow(of_task, "cells array<double>")
+    return np.reshape(by_task.selectExpr(f"array({totals})").first()[0], shape)
+
+
+def _proportions(rows: DataFrame, scales: np.ndarray) -> DataFrame:
+    """Each row's scaled readings as shares of their sum. A negative reading counts as zero."""
+    highest = F.greatest(*POLLUTANTS)
+    scaled = [F.greatest(n, F.lit(0.0)) / highest / float(s) for n, s in zip(POLLUTANTS, scales)]
+    parts = rows.where(highest > 0).select(*scaled).toDF(*POLLUTANTS)
+    total = sum(map(F.col, POLLUTANTS))
+    return parts.select(*((F.col(name) / total).alias(name) for name in POLLUTANTS))
+
+
+def _first_shapes(mixes: DataFrame, sources: int) -> np.ndarray:
+    """The most distinct among the typical mixes in which one pollutant stands out."""
+    moments = [F.array(*map(moment, POLLUTANTS)) for moment in (F.avg, F.stddev_pop)]
+    means, spreads = np.array(mixes.agg(*moments).first())
+
+    def typical(rows: np.ndarray) -> np.ndarray:
+        # The weight levels off beyond 1.5 deviations, so that no single row can make a source.
+        prominence = (rows - means) / (spreads + 1e-6) - 1.5
+        return (1 + np.tanh(2 * prominence)).T @ rows
+
+    candidates = _summed(mixes, typical, len(POLLUTANTS), len(POLLUTANTS))
+    candidates /= candidates.sum(axis=1, keepdims=True)
+    remainder, chosen = candidates.copy(), []
+    while len(chosen) < sources and np.linalg.norm(remainder) > 1e-4:
         chosen.append(np.linalg.norm(remainder, axis=1).argmax())
         axis = remainder[chosen[-1]] / np.linalg.norm(remainder[chosen[-1]])
         remainder -= np.outer(remainder @ axis, axis)
+    return candidates[chosen]
 
-    shapes = mixes[chosen]
-    strengths = non_negative_fit(mixes, shapes).T.copy()
-    for _ in range(sweeps):
-        for free, fixed, data in ((shapes, strengths, mixes), (strengths, shapes, mixes.T)):
-            gram, projected = fixed @ fixed.T, fixed @ data
-            for source in range(len(chosen)):
-                step = (projected[source] - gram[source] @ free) / gram[source, source]
-                free[source] = np.maximum(free[source] + step, 1e-12)
-    shapes /= np.linalg.norm(shapes, axis=1, keepdims=True)
-    return shapes[np.argsort(-shapes.argmax(axis=1), kind="stable")].round(6)
-
-
-def _weighted_mixes(rows: DataFrame, scales: np.ndarray) -> np.ndarray:
-    """Per histogram cell, its rows' mean proportions, weighted to count once for each row."""
-    scaled = [F.col(name) / float(scale) for name, scale in zip(POLLUTANTS, scales)]
-    shares = rows.select(*(x / sum(scaled) for x in scaled)).toDF(*POLLUTANTS)
-    cell = sum(F.floor(F.col(n) * _GRID) * (_GRID + 1) ** i for i, n in enumerate(POLLUTANTS))
-    histogram = shares.groupBy(cell).agg(F.count("*"), *map(exact_mean, POLLUTANTS))
-    cells = np.array(sorted(histogram.collect()), float)
-    return np.sqrt(cells[:, [1]]) * cells[:, 2:]
-
-
-def learn_profiles(measurements: DataFrame, sources: int = 4) -> SourceProfiles:
-    """Learn up to ``sources`` profiles from the rows with six plausible readings."""
-    highest = F.greatest(*POLLUTANTS)
-    plausible = (F.least(*POLLUTANTS) >= 0) & highest.between(1e-6, IMPLAUSIBLE_READING)
-    with cached(complete_readings(measurements, [])) as complete:
-        rows = complete.where(plausible)
-        count, *means = rows.agg(F.count("*"), *map(exact_mean, POLLUTANTS)).first()
-        scales = np.array([mean or 1.0 for mean in means])
-        if not count:
+
+def _refitted(mixes: DataFrame, shapes: np.ndarray) -> tuple[np.ndarray, float]:
+    """Better unit-length shapes, and the share of the ``mixes`` that they leave unexplained."""
+
+    def products(rows: np.ndarray) -> np.ndarray:
+        both = np.hstack([non_negative_fit(rows, shapes), rows])
+        return both.T @ both
+
+    count, size = len(shapes), len(shapes) + len(POLLUTANTS)
+    sums = _summed(mixes, products, size, size)
+    # A slight pull towards the present shapes keeps one that no row uses as it is.
+    pull = 1e-9 * np.trace(sums)
+    gram, projected = sums[:count, :count], sums[:count, count:]
+    root = np.linalg.cholesky(gram + pull * np.eye(count))
+    better = non_negative_fit(np.linalg.solve(root, projected + pull * shapes).T, root).T
+    explained = np.sum(better * (2 * projected - gram @ better)) / np.trace(sums[count:, count:])
+    better = np.where(better.any(axis=1, keepdims=True), better, shapes)
+    return better / np.linalg.norm(better, axis=1, keepdims=True), 1 - explained
+
+
+def learn_profiles(
+    measurements: DataFrame, sources: int = 4, tolerance: float = 5e-5
+) -> SourceProfiles:
+    """Learn up to ``sources`` profiles from all rows that have six readings.
+
+    The fit ends when a step explains less than the share ``tolerance`` more of them. A pollutant's
+    typical level is its geometric mean, which a wild reading barely moves.
+    """
+    with Workspace(measurements.sparkSession, "profiles") as scratch:
+        complete = scratch.store(complete_readings(measurements, []))
+        levels = complete.agg(*(F.exp(F.avg(F.log(name))) for name in POLLUTANTS)).first()
+        scales = np.array([float(f"{level or 1:.6g}") for level in levels])
+        if not any(levels):
             return SourceProfiles(scales, np.zeros((0, len(POLLUTANTS))))
-        return SourceProfiles(scales, _factorise(_weighted_mixes(rows, scales), sources))
+        mixes = _proportions(complete, scales)
+        shapes, before = _first_shapes(mixes, sources), np.inf
+        for _ in range(_MAX_STEPS):
+            shapes, unexplained = _refitted(mixes, shapes)
+            if before - unexplained < tolerance:
+                order = np.argsort(-shapes.argmax(axis=1), kind="stable")
+                return SourceProfiles(scales, shapes[order].round(6))
+            before = unexplained
+    raise RuntimeError(f"the source profiles did not converge in {_MAX_STEPS} steps")
 
 
 def apportion(measurements: DataFrame, profiles: SourceProfiles) -> DataFrame:

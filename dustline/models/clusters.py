@@ -1,9 +1,7 @@
 """Types of station, found by k-means on their standardised mix of pollutants."""
 
-from collections.abc import Sequence
+import json
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,24 +11,22 @@ from dustline.operators.selection import with_station
 from dustline.schema import POLLUTANTS, STATION
 from dustline.sources.workspace import materialize
 
-_STATIONS_PER_TASK = 250_000
+_AXES = range(len(POLLUTANTS))
 _MAX_STEPS = 500
 
 Centres = list[list[float]]
 
 
-def _distance_to(centre: Sequence[float]) -> Column:
-    squares = (f"pow(point[{axis}] - double('{x!r}'), 2)" for axis, x in enumerate(centre))
-    return F.expr(f"sqrt({' + '.join(squares)})")
-
-
 def _distances(centres: Centres) -> Column:
-    return F.array(*map(_distance_to, centres))
+    # As one constant, the centres stay out of the generated code, which is then compiled only once.
+    squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in _AXES)
+    constant = f"from_json('{json.dumps(centres)}', 'array<array<double>>')"
+    return F.expr(f"transform({constant}, centre -> sqrt({squares}))")
 
 
 def _nearest(centres: Centres) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    ranked = F.transform(_distances(centres), lambda gap, place: F.struct(gap, place.alias("id")))
+    return F.array_min(ranked)["id"]
 
 
 def _standardised(means: DataFrame) -> tuple[DataFrame, int]:
@@ -44,34 +40,39 @@ def _standardised(means: DataFrame) -> tuple[DataFrame, int]:
     return means.withColumn("point", F.array(*axes)), count
 
 
-def _fitted_centres(points: DataFrame, count: int, clusters: int, seed: int) -> Centres:
-    # The seeding draws by partition and row, so both are made to depend on the stations alone.
-    ordered = points.repartition(1 + count // _STATIONS_PER_TASK, *STATION).sortWithinPartitions(
-        *STATION
-    )
-    features = ordered.select(array_to_vector(F.col("point")).alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(features)
-    return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+def _seeded(points: DataFrame, centres: Centres, clusters: int, seed: int) -> Centres:
+    """``centres``, filled up by k-means++ for as long as a station lies off all of them.
+
+    A station is drawn in proportion to its squared distance by racing exponential clocks. Its clock
+    comes from a hash of its name, so the draw does not depend on the partitioning.
+    """
+    while len(centres) < clusters:
+        uniform = (F.xxhash64(*STATION, F.lit(seed), F.lit(len(centres))) / 2.0**63 + 1) / 2
+        weight = F.array_min(_distances(centres)) ** 2 if centres else F.lit(1.0)
+        drawn = points.where(weight > 0).orderBy(-F.log(uniform) / weight, *STATION).first()
+        if drawn is None:
+            break
+        centres = [*centres, drawn.point]
+    return centres
 
 
-def _settled(points: DataFrame, centres: Centres, clusters: int, max_strays: float) -> DataFrame:
-    """Assign the stations, stepping on until the centres are their members' means.
+def _settled(points: DataFrame, clusters: int, seed: int, max_strays: float) -> DataFrame:
+    """Assign the stations, and step on until few of them would move to another centre.
 
-    MLlib may stop early or leave a cluster empty. An empty one restarts at the farthest station.
+    Each step is one aggregation, which collects a row per cluster.
     """
-    mean_point = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(POLLUTANTS))))
+    mean_point = F.array(*(F.avg(F.col("point")[axis]) for axis in _AXES))
+    centres, earlier = _seeded(points, [], clusters, seed), F.lit(-1)
     for _ in range(_MAX_STEPS):
-        assigned = points.withColumn("cluster_id", _nearest(centres))
-        groups = sorted(assigned.groupBy("cluster_id").agg(mean_point, varies("point")).collect())
-        all_used = len(groups) == len(centres)
-        centres = [mean for _, mean, _ in groups]
-        if len(centres) < clusters and any(mixed for _, _, mixed in groups):
-            farthest_first = [F.array_min(_distances(centres)).desc(), *STATION]
-            centres.append(points.orderBy(*farthest_first).first().point)
-        elif all_used:
-            strays = assigned.where(_nearest(centres) != F.col("cluster_id")).count()
-            if strays <= max_strays:
-                return assigned.withColumn("distance", _distances(centres)[F.col("cluster_id")])
+        assigned = points.withColumns({"cluster_id": earlier, "nearest": _nearest(centres)})
+        moved = F.count_if(F.col("nearest") != F.col("cluster_id"))
+        groups = sorted(assigned.groupBy("nearest").agg(mean_point, moved).collect())
+        if sum(strays for _, _, strays in groups) <= max_strays:
+            distance = _distances(centres)[F.col("cluster_id")]
+            return assigned.withColumn("distance", distance).drop("nearest")
+        # A cluster that has lost all its stations is seeded anew.
+        earlier = _nearest(centres) if len(groups) == len(centres) else F.lit(-1)
+        centres = _seeded(points, [mean for _, mean, _ in groups], len(centres), seed)
     raise RuntimeError(f"the clusters did not settle in {_MAX_STEPS} steps")
 
 
@@ -90,7 +91,6 @@ def station_clusters(
         .dropna()
     )
     points, count = _standardised(means)
-    if count < 2:
+    if not count:
         return means.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    centres = _fitted_centres(points, count, clusters, seed)
-    return _settled(points, centres, clusters, stray_share * count).drop("point")
+    return _settled(points, clusters, seed, stray_share * count).drop("point")

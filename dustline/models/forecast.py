@@ -2,27 +2,33 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from dustline.functions.clock import hour_at, hour_number
 from dustline.functions.stats import exact_mean
-from dustline.models.moments import Moments, moment_aggregates
 from dustline.operators.readings import hourly_values
 from dustline.operators.selection import latest_collection
 from dustline.operators.series import station_hours
-from dustline.schema import IMPLAUSIBLE_READING, STATION
+from dustline.schema import STATION
 from dustline.sources.workspace import Workspace, materialize
 
-FEATURES = (
-    "previous",
-    "station_before",
-    "station_day",
-    "region_now",
-    "region_before",
-    "region_day",
-    "lone_spike",
-)
+# Each feature's weight before anything is learned. The last value is blended with the hours before
+# it, as moved on by the region's change since then, and a lone spike falls back.
+PRIOR = {
+    "intercept": 0.0,
+    "previous": 0.6,
+    "station_before": 0.4,
+    "station_day": 0.0,
+    "region_now": 0.4,
+    "region_before": -0.4,
+    "region_day": 0.0,
+    "lone_spike": -0.5,
+}
+# The prior counts as much as a hundred examples in which a feature varies by 5 μg/m³.
+_PRIOR_STRENGTH = 100 * 5.0**2
+_REWEIGHTINGS = 3
 
 
 @dataclass(frozen=True)
@@ -61,34 +67,49 @@ def _examples(hourly: DataFrame, regional: DataFrame) -> DataFrame:
         )
         .where("next_hour = hour")
         .withColumn("lone_spike", F.expr("greatest(0, previous - 2 * station_before - 5)"))
+        .withColumn("intercept", F.lit(1.0))
     )
 
 
-def _learn(examples: DataFrame) -> dict[str, float]:
-    columns = (*FEATURES, "actual")
-    plausible = examples.where(F.greatest(*map(F.abs, columns)) < IMPLAUSIBLE_READING)
-    moments = Moments.from_row(plausible.agg(*moment_aggregates(columns, bounded=True)).first())
-    if moments is None or moments.n < 10 * len(FEATURES):
-        return {"intercept": 0.0, "previous": 1.0}
-    fit = moments.fit_last_column()
-    weights = {"intercept": fit.intercept, **dict(zip(FEATURES, fit.slopes))}
+def _linear(weights: dict[str, float]) -> Column:
+    return sum(F.col(name) * weight for name, weight in weights.items())
+
+
+def _learn(examples: DataFrame, outlier_scale: float) -> dict[str, float]:
+    """A ridge fit towards the prior under a Cauchy loss, by reweighted least squares."""
+    names, weights = [*PRIOR, "actual"], PRIOR
+    upper, prior = np.triu_indices(len(names)), np.array(list(PRIOR.values()))
+    sums = [F.expr(f"coalesce(sum({names[a]} * {names[b]}), 0)") for a, b in zip(*upper)]
+    # Huge readings would dominate the sums even where the model happens to fit them.
+    leverage = F.hypot(F.lit(1.0), F.greatest(*map(F.abs, PRIOR)) / (10 * outlier_scale))
+    for _ in range(_REWEIGHTINGS):
+        miss = (F.col("actual") - _linear(weights)) / outlier_scale
+        damped = examples.withColumn("damping", F.hypot(F.lit(1.0), miss) * leverage)
+        scaled = damped.selectExpr(*(f"nanvl({name} / damping, 0) AS {name}" for name in names))
+        products = np.zeros((len(names), len(names)))
+        products[upper] = products.T[upper] = scaled.agg(*sums).first()
+        gram = products[:-1, :-1] + _PRIOR_STRENGTH * np.eye(len(prior))
+        fitted = np.linalg.solve(gram, products[:-1, -1] + _PRIOR_STRENGTH * prior)
+        weights = dict(zip(PRIOR, fitted.tolist()))
     # The last digits depend on the order of summation; without them, reruns agree exactly.
-    return {name: round(float(weight), 6) for name, weight in weights.items()}
+    return {name: round(weight, 6) for name, weight in weights.items()}
 
 
 def _forecast(weights: dict[str, float]) -> Column:
-    terms = (F.col(name) * weights[name] for name in FEATURES if name in weights)
-    linear = sum(terms, F.lit(weights["intercept"]))
-    plausible = F.when(F.abs(linear) < IMPLAUSIBLE_READING, linear)
-    return F.coalesce(plausible, "previous").alias("forecast")
+    linear = _linear(weights)
+    finite = F.when(F.abs(linear) < float("inf"), linear)
+    return F.coalesce(finite, "previous").alias("forecast")
 
 
-def backtest_pm25(measurements: DataFrame, test_hours: int = 24) -> Backtest:
+def backtest_pm25(
+    measurements: DataFrame, test_hours: int = 24, outlier_scale: float = 50
+) -> Backtest:
     """Learn from all but the last ``test_hours`` and forecast each of those from the hours before.
 
     The model is linear in the station's and its region's recent values. The region shows which
     part of a station's last move was noise, and ``lone_spike`` lets a sudden jump fall back.
-    With too little history it repeats the last value.
+    The weights move away from ``PRIOR`` as history accumulates. Every example takes part, and one
+    that is missed by ``outlier_scale`` counts half.
     """
     hour = F.col("hour")
     last = hour_number(latest_collection(measurements))
@@ -98,7 +119,8 @@ def backtest_pm25(measurements: DataFrame, test_hours: int = 24) -> Backtest:
         regional = scratch.store(
             hourly.groupBy("sidoname", "hour").agg(exact_mean("pm25").alias("region_now"))
         )
-        weights = _learn(_examples(hourly.where(hour < first), regional))
+        history = scratch.store(_examples(hourly.where(hour < first), regional).drop(*STATION))
+        weights = _learn(history, outlier_scale)
         recent = _examples(hourly.where(hour.between(first - 24, last)), regional)
         forecasts = recent.where(hour >= first).select(
             *STATION, hour_at(hour).alias("hour"), "actual", "previous", _forecast(weights)

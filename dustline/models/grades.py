@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from dustline.functions.parsing import grade, number
 from dustline.operators.cleaning import with_readings
 from dustline.schema import GASES, PARTICULATES, POLLUTANTS, STATION
-from dustline.session import cached
-from dustline.sources.workspace import materialize
+from dustline.sources.workspace import Workspace
 
 TEST_HOURS = (0, 6, 12, 18)
 
@@ -48,11 +47,33 @@ def _features() -> Column:
     return array_to_vector(F.array(*(F.coalesce(*names, F.lit(0.0)) for names in choices)))
 
 
-def estimate_grades(measurements: DataFrame, depth: int = 10, seed: int = 7) -> GradeEstimates:
+def _fitted_tree(
+    training: DataFrame, counts: dict[int, int], limit: int, depth: int, seed: int
+) -> DecisionTreeClassificationModel:
+    """A tree fitted to at most ``limit`` of the rows, whose grades have these ``counts``."""
+    draw = F.shiftrightunsigned(F.xxhash64(*STATION, "collected_at", F.lit(seed)), 1).alias("draw")
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(counts) + 1}}
+    label = F.col("actual_grade").cast("double").alias("label", metadata=classes)
+    # The filter leaves about as many rows as the limit, so that few are sorted.
+    share = limit / sum(counts.values())
+    drawn = training.select("*", draw).where(F.col("draw") / 2.0**63 <= share)
+    tasks = training.sparkSession.sparkContext.defaultParallelism
+    sample = drawn.orderBy("draw").limit(limit).repartition(tasks, "draw")
+    tree = DecisionTreeClassifier(
+        maxDepth=depth, maxBins=256, seed=seed, probabilityCol="", rawPredictionCol=""
+    )
+    with Workspace(training.sparkSession, "grades") as scratch:
+        return tree.fit(scratch.store(sample).select(label, _features().alias("features")))
+
+
+def estimate_grades(
+    measurements: DataFrame, depth: int = 10, max_training_rows: int = 60_000, seed: int = 7
+) -> GradeEstimates:
     """Estimate every row's grade with a decision tree; null where the row has no reading at all.
 
-    A tree suits the index, which is set by thresholds on each pollutant. Rows collected in
-    ``TEST_HOURS`` are held out of training.
+    A tree suits the index, which is set by thresholds on each pollutant. It learns from at most
+    ``max_training_rows`` graded rows, chosen by hash, and from none collected in ``TEST_HOURS``.
+    The rows are scored only when the result is read.
     """
     keep = [
         *STATION,
@@ -61,22 +82,17 @@ def estimate_grades(measurements: DataFrame, depth: int = 10, seed: int = 7) ->
         grade("khaigrade").alias("actual_grade"),
         *(number(column).alias(name) for name, column in _SMOOTHED.items()),
     ]
-    with cached(with_readings(measurements, keep)) as rows:
-        training = rows.where("NOT is_test AND actual_grade IS NOT NULL")
-        counts = dict(training.groupBy("actual_grade").count().collect())
-        commonest = max(sorted(counts), key=counts.get, default=_MODERATE)
-        if len(counts) > 1:
-            tree = DecisionTreeClassifier(
-                maxDepth=depth, maxBins=256, seed=seed, probabilityCol="", rawPredictionCol=""
-            )
-            classes = {"ml_attr": {"type": "nominal", "num_vals": max(counts) + 1}}
-            label = F.col("actual_grade").cast("double").alias("label", metadata=classes)
-            model = tree.fit(training.select(label, _features().alias("features")))
-            predicted = model.transform(rows.withColumn("features", _features()))
-        else:
-            predicted = rows.withColumn("prediction", F.lit(commonest))
-
-        has_reading = F.coalesce(*POLLUTANTS, *_SMOOTHED).isNotNull()
-        estimate = F.when(has_reading, F.col("prediction").cast("int")).alias("estimated_grade")
-        estimates = predicted.select(*STATION, "collected_at", "is_test", "actual_grade", estimate)
-        return GradeEstimates(materialize(estimates), commonest)
+    rows = with_readings(measurements, keep)
+    training = rows.where("NOT is_test AND actual_grade IS NOT NULL")
+    counts = dict(training.groupBy("actual_grade").count().collect())
+    commonest = max(sorted(counts), key=counts.get, default=_MODERATE)
+    if len(counts) > 1:
+        tree = _fitted_tree(training, counts, max_training_rows, depth, seed)
+        predicted = tree.transform(rows.withColumn("features", _features()))
+    else:
+        predicted = rows.withColumn("prediction", F.lit(commonest))
+
+    has_reading = F.coalesce(*POLLUTANTS, *_SMOOTHED).isNotNull()
+    estimate = F.when(has_reading, F.col("prediction").cast("int")).alias("estimated_grade")
+    estimates = predicted.select(*STATION, "collected_at", "is_test", "actual_grade", estimate)
+    return GradeEstimates(estimates, commonest)

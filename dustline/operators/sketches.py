@@ -14,14 +14,10 @@ STATION_SKETCHES = schema_of(
 )
 
 
-def approx_percentiles(
-    measurements: DataFrame, accuracy: int = 1000, max_tasks: int = 10_000
-) -> DataFrame:
+def approx_percentiles(measurements: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The median, 95th and 99th percentile of each pollutant per region.
 
-    Each estimate is a measured value whose rank is off by at most ``n / accuracy``. A region's
-    sketches, one from each scanning task, are merged in one place, so the scan is packed into at
-    most ``max_tasks``.
+    Each estimate is a measured value whose rank is off by at most ``n / accuracy``.
     """
     summaries = [
         F.struct(
@@ -30,8 +26,7 @@ def approx_percentiles(
         ).alias(name)
         for name in POLLUTANTS
     ]
-    numbers = with_readings(measurements, ["sidoname"]).coalesce(max_tasks)
-    regions = numbers.groupBy("sidoname").agg(*summaries)
+    regions = with_readings(measurements, ["sidoname"]).groupBy("sidoname").agg(*summaries)
     estimates = ["estimates[0] AS p50", "estimates[1] AS p95", "estimates[2] AS p99"]
     measured = row_per_measure(regions, ["sidoname"], POLLUTANTS).where("n > 0")
     return measured.selectExpr("sidoname", "pollutant", "n", *estimates)

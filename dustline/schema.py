@@ -60,9 +60,6 @@ GASES = ("so2", "co", "o3", "no2")
 PARTICULATES = ("pm10", "pm25")
 POLLUTANTS = (*GASES, *PARTICULATES)
 
-# Far beyond any sensor's range. Models learn nothing from such a value, as one would skew them.
-IMPLAUSIBLE_READING = 10_000
-
 # The feed has no station id, and one name can occur in two regions.
 STATION = ("sidoname", "stationname")
 

@@ -7,13 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from dustline.functions.parsing import event_time
 from dustline.models import adjustment, apportionment, clusters, forecast, grades, linear, peers
 from dustline.operators import sketches
 from dustline.operators.cleaning import with_readings
 from dustline.operators.readings import hourly_values
 from dustline.plans import estimates
-from dustline.schema import GASES, POLLUTANTS, STATION
-from dustline.sources.tables import read_measurements
+from dustline.schema import GASES, MEASUREMENTS, POLLUTANTS, STATION
+from dustline.sources.tables import align, read_measurements
 from tests.builders import at, frame, row, tuples, unordered
 
 SIX = list(POLLUTANTS)
@@ -181,38 +182,42 @@ def test_clusters_among_few_distinct_points(spark, odd_ones):
     assert_valid_clusters(found.toPandas(), len(set(values)))
 
 
-def peer_ratios(measurements, **options) -> np.ndarray:
-    """Each station's distance to its peer, relative to the least possible."""
+def peer_ratios(measurements) -> pd.DataFrame:
+    """Each station's distance to its peer, as a ``ratio`` to the least possible."""
     values = numbers(measurements)
     profiles = values.pivot_table("pm25", list(STATION), values.collected_at.dt.hour)
     profiles = profiles.reindex(columns=range(24)).dropna()
     profiles = profiles[profiles.groupby("sidoname")[0].transform("size") > 1]
-    found = peers.similar_stations(measurements, **options).collect()
+    found = peers.similar_stations(measurements).collect()
     assert sorted((r.sidoname, r.stationname) for r in found) == sorted(profiles.index)
-    ratios = []
+    regions, ratios = {region: profiles.loc[region] for region in profiles.index.unique(0)}, []
     for region, name, peer, distance in found:
-        others = profiles.loc[region].drop(name)
-        distances = np.sqrt(((others - profiles.loc[region, name]) ** 2).sum(axis=1))
-        assert distance == pytest.approx(distances[peer], abs=1e-9)
-        ratios.append((distance + 1e-12) / (distances.min() + 1e-12))
-    return np.array(ratios)
+        points, place = regions[region].to_numpy(), regions[region].index.get_loc
+        distances = np.linalg.norm(points - points[place(name)], axis=1)
+        distances[place(name)] = np.inf
+        assert distance == pytest.approx(distances[place(peer)], abs=1e-9)
+        ratios.append((region, (distance + 1e-12) / (distances.min() + 1e-12)))
+    return pd.DataFrame(ratios, columns=["region", "ratio"])
 
 
 def test_peers_in_small_regions_are_the_nearest(measurements):
-    assert peer_ratios(measurements).max() == pytest.approx(1)
-
-
-def test_peers_in_a_region_too_large_for_one_cell(spark):
-    noise = np.random.default_rng(4)
-    profiles = [*noise.normal(noise.uniform(10, 40, (400, 1)), 3, (400, 24)).round(1)]
-    profiles += [profiles[0]] * 150
-    rows = [
-        row(hour, str(number), pm25value=value)
-        for number, profile in enumerate(profiles)
-        for hour, value in enumerate(profile)
-    ]
-    alone = [row(hour, region="island", pm25value=1) for hour in range(24)]
-    assert np.mean(peer_ratios(frame(spark, rows + alone), cell_size=40) <= 1.25) >= 0.9
+    assert peer_ratios(measurements).ratio.max() == pytest.approx(1)
+
+
+def test_one_peer_search_serves_regions_of_any_size(spark):
+    region = """CASE WHEN n < 5000 THEN 'large' WHEN n < 5020 THEN 'small'
+        WHEN n < 5420 THEN 'crowded' ELSE 'island' END"""
+    # Every profile is random, but for 150 equal ones in the crowded region.
+    stations = spark.range(5421 * 24).selectExpr("id DIV 24 AS n", "int(id % 24) AS hour")
+    rows = stations.selectExpr(
+        f"{region} AS sidoname",
+        "string(n) AS stationname",
+        "string(pmod(xxhash64(least(n, 5270), hour), 300) / 10) AS pm25value",
+        "timestamp_ntz '2025-03-29 00:00:00' + make_dt_interval(0, hour) AS collected_at",
+    )
+    found = peer_ratios(align(rows, MEASUREMENTS))
+    shares = (found.ratio <= 1.25).groupby(found.region).mean()
+    assert list(shares.index) == ["crowded", "large", "small"] and shares.min() >= 0.9
 
 
 def test_forecast_beats_repeating_the_last_value(spark, medium_dir):
@@ -224,6 +229,21 @@ def test_forecast_beats_repeating_the_last_value(spark, medium_dir):
     assert unordered(again.forecasts) == unordered(backtest.forecasts)
 
 
+@pytest.mark.parametrize("first_hour", [17, 16, 14])
+def test_forecast_beats_repeating_with_hardly_any_history(spark, medium_dir, first_hour):
+    start = F.lit(f"2025-04-01 {first_hour}:00").cast("timestamp_ntz")
+    recent = read_measurements(spark, medium_dir).where(event_time() >= start)
+    errors = forecast.backtest_pm25(recent).errors()
+    assert errors.hours > 1000 and errors.forecast_rmse < errors.repeat_rmse
+
+
+def test_wild_readings_barely_move_the_forecasts_weights(spark, sample_dir):
+    table = read_measurements(spark, sample_dir)
+    wild = [row(hour, pm25value=value) for hour, value in enumerate([5, 1e9, 7, 1e200, 1e200, 3])]
+    disturbed = forecast.backtest_pm25(table.unionByName(frame(spark, wild)))
+    assert disturbed.weights == pytest.approx(forecast.backtest_pm25(table).weights, abs=0.05)
+
+
 def test_forecast_covers_the_test_hours_and_cannot_see_ahead(spark):
     values = np.random.default_rng(5).integers(10, 50, (3, 100))
 
@@ -246,9 +266,10 @@ def test_forecast_covers_the_test_hours_and_cannot_see_ahead(spark):
     assert unordered(honest.where(early), *columns) == unordered(tampered.where(early), *columns)
 
 
-def test_grade_estimates_on_held_out_rows(spark, sample_dir):
+@pytest.mark.parametrize("options", [{}, {"max_training_rows": 1500}])
+def test_grade_estimates_on_held_out_rows(spark, sample_dir, options):
     table = read_measurements(spark, sample_dir)
-    found = grades.estimate_grades(table)
+    found = grades.estimate_grades(table, **options)
     errors = found.errors()
     assert errors.model_error < 0.2 * errors.commonest_error
     identity = (*STATION, "collected_at")
@@ -286,7 +307,8 @@ def test_apportionment_recovers_planted_sources(spark):
     mixed = strengths @ np.array(list(planted.values())) * noise.normal(1, 0.02, (4000, 6))
     rows = [row(**readings(values.round(6))) for values in mixed]
 
-    profiles = apportionment.learn_profiles(frame(spark, rows[:3000]), sources=3)
+    wild = [row(**readings([1, 1, 1, 1, 1e12, 1])), row(**readings([-5, 1e300, 0, 0, 0, 0]))]
+    profiles = apportionment.learn_profiles(frame(spark, rows[:3000] + wild), sources=3)
     held_out = apportionment.apportion(frame(spark, rows[3000:]), profiles)
     truth = {
         name: strengths[3000:, source].mean() * planted[name][-1]
