@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampNTZType
 
-from dustline.functions.clock import as_instant, as_wall_clock, hour_at, hour_number
+from dustline.functions.clock import as_wall_clock, hour_at, hour_number
 from dustline.functions.stats import (
     mean_parts,
     merged_parts,
@@ -17,7 +17,7 @@ from dustline.schema import PARTICULATES, schema_of
 from dustline.session import cached
 from dustline.sources import files
 from dustline.sources.tables import PartitionedTable
-from dustline.streaming.lateness import MAX_LAG_HOURS, timely_rows
+from dustline.streaming.lateness import timely_rows
 from dustline.streaming.runner import start_stream
 
 _WINDOW_HOURS = 24
@@ -96,31 +96,27 @@ def start_region_means(
 ) -> StreamingQuery:
     """Keep each region's mean PM2.5 over 24 hours of collections, for a window at every full hour.
 
-    A sliding window would copy every row 24 times. The stream sums by hour instead, and only those
-    sums, stored beside the checkpoint, are rolled up into the windows that changed.
+    A sliding window would copy every row 24 times. Each micro-batch stores its own sums by hour
+    beside the checkpoint instead, and only those are rolled up into the windows that changed. A
+    replay replaces its own sums. There is no watermark, so a collection counts however late it is.
     """
-    reported = (
-        measurements.where("pm25value IS NOT NULL")
-        .withColumn("collected_instant", as_instant(F.col("collected_at")))
-        .withWatermark("collected_instant", f"{MAX_LAG_HOURS} hours")
-    )
-    updates = (
-        with_readings(reported, ["sidoname", "collected_instant"], ["pm25"])
-        .groupBy(F.window("collected_instant", "1 hour"), "sidoname")
-        .agg(*mean_parts("pm25"), F.count("*").alias("n"))
-        .withColumn("hour", hour_number(as_wall_clock(F.col("window.start"))))
-        .withColumn("day", F.to_date(hour_at(F.col("hour"))))
-        .drop("window")
-    )
     sums_location = files.join(checkpoint, "hourly_sums")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        sums = PartitionedTable(spark, sums_location, batch.schema, "day")
-        with cached(batch):
-            sums.upsert(batch, ["hour", "sidoname"])
-            start_days = _with_neighbour_days(batch, -1).distinct()
+        spark, hour = batch.sparkSession, hour_number(F.col("collected_at")).alias("hour")
+        own = (
+            with_readings(batch, ["sidoname", hour], ["pm25"])
+            .groupBy("hour", "sidoname")
+            .agg(*mean_parts("pm25"), F.count("*").alias("n"))
+            .withColumns({"day": F.to_date(hour_at(F.col("hour"))), "batch": F.lit(batch_id)})
+        )
+        sums = PartitionedTable(spark, sums_location, own.schema, "day", "batch")
+        with cached(own):
+            sums.replace(own)
+            start_days = _with_neighbour_days(own, -1).distinct()
             windows = _windows_over(sums.partitions_of(_with_neighbour_days(start_days, 1)))
             region_windows_table(spark, output).replace(windows.join(start_days, "day", "semi"))
 
-    return start_stream(updates, write_batch, checkpoint, every)
+    reported = measurements.where("pm25value IS NOT NULL")
+    needed = reported.select("sidoname", "pm25value", "collected_at")
+    return start_stream(needed, write_batch, checkpoint, every)

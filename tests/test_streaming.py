@@ -82,6 +82,15 @@ def test_dedup_waits_out_the_full_lag_and_then_forgets(spark, tmp_path):
     assert last.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
 
 
+def test_a_collection_that_is_days_late_still_counts(spark, tmp_path):
+    deliveries = [(144, 10), (168, 20), (72, 30), (72.5, 40)]
+    frames = [frame(spark, [row(collected=hour, pm25value=value)]) for hour, value in deliveries]
+    list(run_deliveries(spark, tmp_path, means.start_region_means, *frames))
+    windows = means.region_windows_table(spark, tmp_path / "output").read()
+    counted = windows.groupBy("avg_pm25", "n").count()
+    assert unordered(counted) == [(10, 1, 24), (20, 1, 24), (35, 2, 24)]
+
+
 def test_alert_state_outlasts_silent_batches(spark, tmp_path):
     values = [36, "-", None, 40, 35]
     frames = [frame(spark, [row(hour, pm25value=value)]) for hour, value in enumerate(values)]
