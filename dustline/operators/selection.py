@@ -1,11 +1,12 @@
 """Choose rows by collection time, region or station, in ways that reach the file scan."""
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dustline.functions.clock import feed_now, wall_clock
+from dustline.functions.clock import wall_clock
 from dustline.schema import STATION
 
 DAY = timedelta(hours=24)
@@ -16,22 +17,32 @@ WEEK = timedelta(days=7)
 STATION_KEY = ("station_hash", *STATION)
 
 
+def _stored_days(measurements: DataFrame) -> list[str]:
+    """The ``collected_date`` partitions that Spark has listed for a table, newest first."""
+    if "collected_date" not in measurements.columns:
+        return []
+    # As one text, the paths cross from the JVM in one call instead of one call each.
+    joined = measurements.sparkSession._jvm.org.apache.hadoop.util.StringUtils.arrayToString
+    paths = joined(measurements._jdf.inputFiles())
+    return sorted(set(re.findall(r"/collected_date=(\d{4}-\d\d-\d\d)/", paths)), reverse=True)
+
+
 def _newest_times(measurements: DataFrame, count: int, distinct: bool) -> DataFrame:
     """Values of ``collected_at`` that include the ``count`` greatest.
 
-    In a table stored by ``collected_date`` they nearly always lie in the last few days, so those
-    are tried first and years of history stay unopened. The clock affects only the speed.
+    In a table stored by ``collected_date`` they nearly always lie in the newest partition. That is
+    tried first, and then ever more of them, so years of history stay unopened.
     """
 
     def times(rows: DataFrame) -> DataFrame:
         return rows.select("collected_at").distinct() if distinct else rows.select("collected_at")
 
-    if "collected_date" in measurements.columns:
-        for days in (2, 60):
-            start = feed_now().date() - timedelta(days=days)
-            recent = times(measurements.where(F.col("collected_date") >= start))
-            if len(recent.take(count)) == count:
-                return recent
+    days, tried = _stored_days(measurements), 1
+    while tried < len(days):
+        recent = times(measurements.where(f"collected_date >= DATE '{days[tried - 1]}'"))
+        if len(recent.take(count)) == count:
+            return recent
+        tried *= 4
     return times(measurements)
 
 
