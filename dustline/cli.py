@@ -4,10 +4,11 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dustline.jobs import chain, manual, reports, validation
+from dustline.jobs import chain, maintenance, manual, reports, validation
 from dustline.jobs.daily import DailyCompaction
 from dustline.jobs.derived import DailySummary, ReadingStore
 from dustline.jobs.hourly import HourlyIngest
@@ -18,6 +19,7 @@ from dustline.sources import feed
 from dustline.sources.csv_files import read_csv
 from dustline.sources.staging import BatchStaging, DayFolders
 from dustline.sources.tables import open_table
+from dustline.sources.workspace import released_afterwards
 from dustline.streaming import ingest, means, stations
 from dustline.streaming.landing import read_landing
 
@@ -34,9 +36,11 @@ _STAGING_LAYOUTS = {"day-folders": DayFolders, "hourly-job": BatchStaging}
 
 
 def _responses(spark: SparkSession, args: Arguments) -> DataFrame:
+    bounds = {name: time for name in ("since", "before") if (time := getattr(args, name))}
+    span = feed.Span(**bounds) if bounds else None
     if args.format == "xml":
-        return feed.read_landed_responses(spark, args.responses)
-    return spread(spark.read.schema(RESPONSES).parquet(args.responses))
+        return feed.read_landed_responses(spark, args.responses, span)
+    return spread(feed.read_stored_responses(spark, args.responses, span))
 
 
 def _emit(result: DataFrame, args: Arguments) -> None:
@@ -91,8 +95,14 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
-    """Save the six standing reports."""
-    reports.save_standing_reports(spark, args.table, args.output, args.region)
+    """Run a script of SQL reports, by default the six standing ones, and save each result."""
+    script = args.script.read_text("utf-8") if args.script else reports.STANDING_REPORTS
+    reports.run_sql_script(spark, script, args.table, args.output, args.region)
+
+
+def _tidy(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of a dated table's finished days and drop their repeated rows."""
+    maintenance.tidy_table(spark, args.table, args.first_unfinished)
 
 
 def _charts(spark: SparkSession, args: Arguments) -> None:
@@ -121,7 +131,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
     """Append feed responses to a measurement table as they land, each exactly once."""
     if args.format == "xml":
-        responses = feed.read_landed_responses(spark, args.responses, streaming=True)
+        responses = feed.stream_landed_responses(spark, args.responses)
     else:
         responses = read_landing(spark, args.responses, RESPONSES)
     locations = args.table, args.set_aside, args.checkpoint
@@ -143,6 +153,9 @@ def build_parser() -> argparse.ArgumentParser:
     feed_input = argparse.ArgumentParser(add_help=False)
     feed_input.add_argument("--responses", required=True, metavar="LOCATION")
     feed_input.add_argument("--format", choices=("parquet", "xml"), default="parquet")
+    feed_span = argparse.ArgumentParser(add_help=False, parents=[feed_input])
+    feed_span.add_argument("--since", type=datetime.fromisoformat, help="first collection time")
+    feed_span.add_argument("--before", type=datetime.fromisoformat, help="end of the span")
     result_output = argparse.ArgumentParser(add_help=False)
     result_output.add_argument("--output", metavar="LOCATION", help="save the result as Parquet")
     result_output.add_argument("--show", type=int, default=40, help="rows to print otherwise")
@@ -158,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{location}", required=True, metavar="LOCATION")
         return added
 
-    hourly = command(_hourly, "staging", "table", parents=[feed_input])
+    hourly = command(_hourly, "staging", "table", parents=[feed_span])
     hourly.add_argument("--merge-copies", action="store_true", help="load equal answers once")
 
     daily = command(_daily, "staging", "archive", "table", "state")
@@ -166,7 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
     daily.add_argument("--layout", choices=_STAGING_LAYOUTS, default="day-folders")
     daily.add_argument("--reopen", action="store_true", help="compact finished days again")
 
-    command(_manual, "export", "table", parents=[feed_input])
+    command(_manual, "export", "table", parents=[feed_span])
     command(_append, "csv", "table").add_argument(
         "--collected-at", type=datetime.fromisoformat, help="by default now, UTC+9"
     )
@@ -174,9 +187,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(_summarise, "table", "summary").add_argument(
         "--batch", required=True, help="a name for these rows; a batch is folded in only once"
     )
-    command(_chain, "root", parents=[feed_input, result_output])
+    command(_chain, "root", parents=[feed_span, result_output])
     command(_validate, "table", "output")
-    command(_report, "table", "output").add_argument("--region", default=DEFAULT_REGION)
+    command(_tidy, "table").add_argument(
+        "--first-unfinished", type=date.fromisoformat, help="by default today, UTC+9"
+    )
+    report = command(_report, "table", "output")
+    report.add_argument("--region", default=DEFAULT_REGION)
+    report.add_argument("--script", type=Path, help="a file like jobs/standing_reports.sql")
     command(_charts, "table", "output").add_argument(
         "--as-of", type=datetime.fromisoformat, help="end of the look-backs; by default now, UTC+9"
     )
@@ -198,4 +216,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("dustline").setLevel(logging.INFO)
-    args.run(build_session(args.master), args)
+    with released_afterwards():
+        args.run(build_session(args.master), args)

@@ -4,7 +4,7 @@ Every function takes the name of a text column. Spark's casts alone are too leni
 they accept ``12d``, ``NaN`` and hexadecimal numbers, and times with seconds or without a clock.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"\A *+[+-]?[0-9]++ *+\z"
@@ -37,6 +37,14 @@ def _whole_number_sql(text: str) -> str:
         END"""
 
 
+def register_sql_functions(spark: SparkSession) -> None:
+    """Give SQL ``feed_number(text)`` and ``feed_whole_number(text)``, unless it has them."""
+    for name, body in (("feed_number", _number_sql), ("feed_whole_number", _whole_number_sql)):
+        if not spark.catalog.functionExists(name):
+            signature = f"TEMPORARY FUNCTION {name}(text STRING)"
+            spark.sql(f"CREATE OR REPLACE {signature} RETURN {body('text')}")
+
+
 def clean_text(name: str) -> Column:
     """The text without surrounding spaces; null if that leaves nothing or the feed's ``-``."""
     text = f"trim({quoted(name)})"

@@ -1,46 +1,56 @@
 """The daily job: a day's staged CSV files to a Parquet archive to the daily table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StringType
 
 from dustline.functions.clock import feed_now
 from dustline.functions.parsing import number
-from dustline.schema import schema_of, text_schema
-from dustline.session import cached
+from dustline.operators.cleaning import union_snapshots
+from dustline.schema import MEASUREMENTS, schema_of, text_schema
 from dustline.sources import csv_texts, files
 from dustline.sources.progress import Progress
 from dustline.sources.staging import Staging
-from dustline.sources.tables import AppendTable, DatedArchive, PartitionedTable
+from dustline.sources.tables import AppendTable, PartitionedTable
+from dustline.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-STEPS = ("pending", "archived", "loaded", "retired")
-PENDING, ARCHIVED, LOADED, RETIRED = STEPS
+# A pending day is compacted afresh; an outdated one has files that came after it was archived.
+PENDING, OUTDATED = "pending", "outdated"
+ARCHIVED, LOADED, RETIRED = "archived", "loaded", "retired"
 
-OVERLONG_RECORDS = schema_of(text_schema(["file_path", "overlong_record"]), folder_date=DateType())
+_ARCHIVED_ROWS = schema_of(MEASUREMENTS, file_path=StringType(), folder_date=DateType())
+# A row with a version for each file that was archived, and a row for each overlong record in it.
+_RECEIPTS = schema_of(
+    text_schema(["file_path", "version", "overlong_record"]), folder_date=DateType()
+)
 
 
 class DailyCompaction:
     """Takes each day through three steps: archive it, load it, retire its staging.
 
     A journal in ``state`` holds every day's last completed step, and each step can be repeated
-    safely, so a run picks up wherever the last one stopped. Staging is retired only after the load.
-    All days that are due for a step go through it in one Spark job.
+    safely, so a run picks up wherever the last one stopped. Only loaded files are retired. A day
+    that gains a file, or has one rewritten, goes through the steps again, and keeps the rows of any
+    files that have expired since.
+
+    All days that are due for a step go through it together. If that fails they are tried singly,
+    and the first error is raised once all other days are done.
     """
 
     def __init__(self, spark: SparkSession, staging: Staging, archive: str, table: str, state: str):
+        self.spark = spark
         self.staging = staging
-        self.archive = DatedArchive(spark, archive, "folder_date")
+        self.archive = PartitionedTable(spark, archive, _ARCHIVED_ROWS, "folder_date")
         self.table = AppendTable(spark, table)
         self.progress = Progress(spark, files.join(state, "progress"))
-        self.set_aside = PartitionedTable(
-            spark, files.join(state, "overlong"), OVERLONG_RECORDS, "folder_date"
+        self._receipts = PartitionedTable(
+            spark, files.join(state, "receipts"), _RECEIPTS, "folder_date"
         )
 
     def run(self, days: Sequence[date] | None = None) -> int:
@@ -50,8 +60,9 @@ class DailyCompaction:
         """
         if days is None:
             over = [day for day in self.staging.csv_days() if day < feed_now().date()]
-            days = [*over, *map(date.fromisoformat, self.progress.last_steps())]
-        self.advance(days, until=RETIRED)
+            self._advance([*over, *map(date.fromisoformat, self.progress.last_steps())], RETIRED)
+        else:
+            self.advance(days, until=RETIRED)
         total = self.table.total()
         log.info("%s now holds %d rows", self.table.location, total)
         return total
@@ -62,19 +73,18 @@ class DailyCompaction:
         Raises ``FileNotFoundError``, before anything is written, if a day that is still to be
         archived has no CSV file.
         """
-        work = {ARCHIVED: self._archive, LOADED: self._load, RETIRED: self._retire}
-        for done, step in pairwise(STEPS[: STEPS.index(until) + 1]):
-            last = self.progress.last_steps()
-            due = sorted({day for day in days if last.get(str(day), PENDING) == done})
-            if due:
-                work[step](due)
-                self.progress.record(due, step)
-                log.info("%s %s", step, ", ".join(map(str, due)))
+        self._require_csv(self._at(days, PENDING))
+        self._advance(days, until)
 
     def reopen(self, days: Sequence[date]) -> None:
-        """Have ``days`` compacted again, for instance after late files, replacing their rows."""
+        """Have ``days`` compacted again from just the files that are staged now."""
         self.progress.record(days, PENDING)
 
+    def set_aside(self) -> DataFrame:
+        """The overlong records, as of each day's latest compaction."""
+        overlong = self._receipts.read().where("overlong_record IS NOT NULL")
+        return overlong.select("file_path", "overlong_record", "folder_date")
+
     def day_totals(self) -> DataFrame:
         """Per day, its rows in the archive and in the table, and a PM10 control sum."""
         archived = self.archive.read().groupBy("folder_date")
@@ -87,21 +97,83 @@ class DailyCompaction:
         )
         return archived.agg(F.count("*").alias("archive_rows")).join(loaded, "folder_date", "full")
 
-    def _archive(self, days: list[date]) -> None:
-        """Publish each day as Parquet, and set its overlong records aside."""
-        missing = sorted(set(days) - set(self.staging.csv_days()))
-        if missing:
+    def _at(self, days: Sequence[date], *steps: str) -> list[date]:
+        last = self.progress.last_steps()
+        return sorted({day for day in days if last.get(str(day), PENDING) in steps})
+
+    def _require_csv(self, days: Sequence[date]) -> None:
+        if missing := sorted(set(days) - set(self.staging.csv_days())):
             raise FileNotFoundError(f"no staged CSV file for {', '.join(map(str, missing))}")
-        these_days = F.col("folder_date").isin(days)
-        with cached(self.staging.records(days)) as records:
-            self.archive.replace(csv_texts.sound_records(records), these_days)
-            self.set_aside.replace(csv_texts.overlong_records(records), these_days)
+
+    def _advance(self, days: Sequence[date], until: str) -> None:
+        self._notice_new_files(self._at(days, ARCHIVED, LOADED, RETIRED))
+        steps = {
+            ARCHIVED: (self._archive, PENDING, OUTDATED),
+            LOADED: (self._load, ARCHIVED),
+            RETIRED: (self._retire, LOADED),
+        }
+        errors: dict[date, Exception] = {}
+        for step, (work, *before) in steps.items():
+            due = self._at(days, *before)
+            errors |= _failures(work, due)
+            if done := [day for day in due if day not in errors]:
+                self.progress.record(done, step)
+                log.info("%s %s", step, ", ".join(map(str, done)))
+            if step == until:
+                break
+        if errors:
+            error = errors[min(errors)]
+            error.add_note(f"these days are unfinished: {', '.join(map(str, sorted(errors)))}")
+            raise error
+
+    def _notice_new_files(self, days: Sequence[date]) -> None:
+        if staged := sorted(set(days) & set(self.staging.csv_days())):
+            known = self._receipts.partitions(staged)
+            new = self.staging.inventory(staged).join(known, ["file_path", "version"], "left_anti")
+            if outdated := [day for (day,) in new.select("folder_date").distinct().collect()]:
+                self.progress.record(outdated, OUTDATED)
+
+    def _archive(self, days: list[date]) -> None:
+        """Publish each day as Parquet, and note its files and overlong records.
+
+        The CSV is parsed once, into a workspace, and checked there before anything is published.
+        """
+        self._require_csv(days)
+        # Listed first, so that a file which lands meanwhile gets no receipt and is noticed later.
+        inventory = self.staging.inventory(days)
+        archived = self.archive.partitions(self._at(days, OUTDATED)).dropna(subset="file_path")
+        expired = archived.join(inventory, "file_path", "left_anti")
+        with Workspace(self.spark, "compaction") as scratch:
+            records = scratch.store(union_snapshots(self.staging.records(days), expired))
+            sound = csv_texts.sound_records(records)
+            self.archive.check_replaces(sound, F.col("folder_date").isin(days))
+            self.table.check_replaces(_as_loads(sound), F.col("load_id").isin(*map(str, days)))
+            self.archive.replace(sound)
+            self._receipts.replace(union_snapshots(inventory, csv_texts.overlong_records(records)))
 
     def _load(self, days: list[date]) -> None:
-        """Append each archived day to the table, as a load named after the day."""
-        rows = self.archive.partitions(days).withColumn("load_id", F.expr("string(folder_date)"))
-        self.table.append_loads(rows, superseded=[str(day) for day in days])
+        self.table.append_loads(_as_loads(self.archive.partitions(days)))
 
     def _retire(self, days: list[date]) -> None:
+        loaded = self._receipts.partitions(days).where("version IS NOT NULL")
         for day in days:
-            self.staging.retire(day)
+            self.staging.retire(day, loaded.where(F.col("folder_date") == day))
+
+
+def _as_loads(rows: DataFrame) -> DataFrame:
+    """Archived rows with the table's keys: each day is a load named after it."""
+    keys = {"load_id": F.expr("string(folder_date)"), "collected_date": F.to_date("collected_at")}
+    return rows.withColumns(keys)
+
+
+def _failures(work: Callable[[list[date]], None], days: list[date]) -> dict[date, Exception]:
+    """Do ``work`` for all ``days`` at once or else singly; give the error of each that fails."""
+    try:
+        if days:
+            work(days)
+    except Exception as error:
+        if len(days) == 1:
+            log.error("%s failed: %s", days[0], error)
+            return {days[0]: error}
+        return {day: own for day in days for own in _failures(work, [day]).values()}
+    return {}

@@ -2,24 +2,26 @@
 
 import logging
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from dustline.functions.clock import wall_clock
 from dustline.functions.parsing import number
 from dustline.schema import RESPONSES, schema_of
 from dustline.session import cached
 from dustline.sources import feed, files
-from dustline.sources.staging import BatchStaging
+from dustline.sources.staging import BEGUN, LOADED, STAGED, BatchStaging
 from dustline.sources.tables import AppendTable
+from dustline.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-STAGED, LOADED = "staged", "loaded"
-
 # One receipt per response taken in. Only an unusable response keeps its payload, with the reason.
 _RECEIPTS = schema_of(RESPONSES, fingerprint=StringType(), reason=StringType())
+_NAME = ["collected_at", "response_id"]
 _IDENTITY = ["collected_at", "fingerprint"]
 
 
@@ -31,8 +33,9 @@ class HourlyIngest:
     loading it again replaces its own rows, so a failure at any point loses and doubles nothing.
     Rows carry their response's collection time, never the clock's.
 
-    Responses are told apart by id and payload. With ``merge_copies`` the id is ignored, so that one
-    answer which landed under two ids loads once.
+    A collection's responses are told apart by id or, if they have none, by payload. With
+    ``merge_copies``, one answer that landed under two ids loads once. Give the job the responses of
+    a ``feed.Span``, and a run costs no more as the history grows.
     """
 
     def __init__(self, spark: SparkSession, staging: str, table: str, merge_copies: bool = False):
@@ -49,11 +52,15 @@ class HourlyIngest:
 
     def stage(self, responses: DataFrame) -> str | None:
         """Stage the new responses; return the batch's name, or None if nothing was new."""
-        with cached(feed.parse_responses(self._new(responses))) as parsed:
+        with (
+            Workspace(responses.sparkSession, "ingest") as scratch,
+            cached(feed.parse_responses(self._new(responses, scratch))) as parsed,
+        ):
             taken = parsed.count()
             if not taken:
                 return None
             batch = f"batch-{uuid.uuid4().hex}"
+            self.progress.record([batch], BEGUN)
             self.staging.batch(batch).write(feed.measurement_rows(parsed))
             unusable = ~F.col("usable")
             evidence = {
@@ -72,27 +79,44 @@ class HourlyIngest:
             self.progress.record([batch], LOADED)
             log.info("loaded %s into %s", batch, self.table.location)
 
+    def receipts(self) -> DataFrame:
+        """Every response taken in. An unusable one has a ``reason``, and its payload."""
+        receipts = self._receipts.read().where(self.staging.is_whole(F.col("load_id")))
+        return receipts.select(*RESPONSES.names, "reason")
+
     def set_aside(self) -> DataFrame:
         """The responses that could not be used, each with its ``reason``."""
-        receipts = self._of_complete_batches(self._receipts.read())
-        return receipts.where("reason IS NOT NULL").select(*RESPONSES.names, "reason")
+        return self.receipts().where("reason IS NOT NULL")
 
     def collection_totals(self) -> DataFrame:
         """The table's rows and a PM2.5 control sum, per collection and region."""
         totals = F.count("*").alias("n"), F.sum(number("pm25value")).alias("pm25_sum")
         return self.table.read().groupBy("collected_at", "sidoname").agg(*totals)
 
-    def _of_complete_batches(self, receipts: DataFrame) -> DataFrame:
-        return receipts.where(F.col("load_id").isin(list(self.progress.last_steps())))
-
-    def _new(self, responses: DataFrame) -> DataFrame:
-        """The responses without a receipt. Only the receipts of their own days are consulted."""
+    def _new(self, responses: DataFrame, scratch: Workspace) -> DataFrame:
+        """The responses without a receipt. Only the receipts of their own days are consulted.
+
+        Ids are compared first, so the payloads of known responses are neither hashed nor shuffled.
+        """
+        responses = responses.select(*RESPONSES.names)
+        if not files.exists(responses.sparkSession, self._receipts.location):
+            return self._fingerprinted(responses)
+        time = F.col("collected_at")
+        days = responses.select(F.to_date(time).alias("collected_date"))
+        receipts = self._receipts.partitions_of(days).where(self.staging.is_whole(F.col("load_id")))
+        unknown = scratch.store(responses.select(*_NAME).join(receipts, _NAME, "left_anti"))
+        earliest = unknown.agg(F.min(time)).first()[0] or datetime.max
+        recent = responses.where((time >= wall_clock(earliest)) | time.isNull())
+        fresh = self._fingerprinted(_matching(recent, unknown, _NAME, "left_semi"))
+        return _matching(fresh, receipts, _IDENTITY, "left_anti")
+
+    def _fingerprinted(self, responses: DataFrame) -> DataFrame:
         parts = [F.sha2("payload", 256)] + ([] if self.merge_copies else [F.col("response_id")])
-        unseen = responses.select(*RESPONSES.names, F.concat_ws("/", *parts).alias("fingerprint"))
-        if self.merge_copies:
-            unseen = unseen.dropDuplicates(_IDENTITY)
-        if self.progress.last_steps():
-            days = responses.select(F.to_date("collected_at").alias("collected_date"))
-            receipts = self._of_complete_batches(self._receipts.partitions_of(days))
-            unseen = unseen.join(receipts, _IDENTITY, "left_anti")
-        return unseen
+        marked = responses.withColumn("fingerprint", F.concat_ws("/", *parts))
+        return marked.dropDuplicates(_IDENTITY) if self.merge_copies else marked
+
+
+def _matching(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A semi or anti join in which null equals null."""
+    same = [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys]
+    return rows.join(others.select(*(F.col(key).alias(f"other_{key}") for key in keys)), same, how)

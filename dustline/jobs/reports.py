@@ -1,26 +1,35 @@
 """Report jobs: they read a measurement table by name or location and save their results."""
 
 import logging
+import re
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from importlib import resources
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from dustline.functions.clock import feed_now
+from dustline.functions.parsing import quoted, register_sql_functions
 from dustline.operators import overview
 from dustline.operators.charts import standard_charts
 from dustline.operators.cleaning import typed
-from dustline.schema import DEFAULT_REGION, MEASUREMENT_COLUMNS
+from dustline.schema import DEFAULT_REGION
 from dustline.sources import files
 from dustline.sources.tables import open_table
 
 log = logging.getLogger(__name__)
 
+STANDING_REPORTS = resources.files(__package__).joinpath("standing_reports.sql").read_text("utf-8")
+
+_REPORT_HEADING = re.compile(r"^-- report: *(\w+)\s*?$", re.MULTILINE)
+
 
 def expose_for_sql(measurements: DataFrame, name: str) -> None:
     """Make the rows available to ``spark.sql``: raw as ``name``, parsed as ``<name>_typed``."""
+    register_sql_functions(measurements.sparkSession)
     measurements.createOrReplaceTempView(name)
     typed(measurements).createOrReplaceTempView(f"{name}_typed")
 
@@ -40,20 +49,51 @@ def _save_all(
         return dict(zip(results, pool.map(save, results)))
 
 
+def run_sql_script(
+    spark: SparkSession, script: str, table: str, output: str, region: str = DEFAULT_REGION
+) -> dict[str, DataFrame]:
+    """Run the queries of a SQL ``script`` and save each result under its name.
+
+    A query follows a line ``-- report: <name>``, and may use the parameters ``:table`` and
+    ``:region``. All queries are analysed before the first result is written.
+    """
+    _, *parts = _REPORT_HEADING.split(script)
+    statements = dict(zip(parts[::2], parts[1::2]))
+    if not statements or 2 * len(statements) < len(parts):
+        raise ValueError("each query needs a line '-- report: <name>' with a name of its own")
+    register_sql_functions(spark)
+    view = f"measurements_{uuid.uuid4().hex}"
+    open_table(spark, table).createTempView(view)
+    try:
+        parameters = {"table": view, "region": region}
+        results = {name: spark.sql(text, parameters) for name, text in statements.items()}
+        return _save_all(spark, results, output)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def save_standing_reports(
     spark: SparkSession, table: str, output: str, region: str = DEFAULT_REGION
 ) -> dict[str, DataFrame]:
-    """Run the six standing queries against ``table`` and save each under its name."""
-    measurements = open_table(spark, table)
-    reports = {
-        "latest_rows": overview.latest_rows(measurements).select(*MEASUREMENT_COLUMNS),
-        "latest_region_means": overview.latest_region_means(measurements),
-        "region_trend": overview.region_trend(measurements, region),
-        "peak_stations": overview.peak_stations(measurements),
-        "grade_distribution": overview.grade_distribution(measurements),
-        "recent_region_profile": overview.recent_region_profile(measurements, region),
-    }
-    return _save_all(spark, reports, output)
+    """Run the six standing SQL queries against ``table`` and save each under its name."""
+    return run_sql_script(spark, STANDING_REPORTS, table, output, region)
+
+
+def report_cells(saved: DataFrame) -> DataFrame:
+    """Every cell of a saved report: its row's ``place``, its column and its value, by type."""
+    slots = {"text_value": "string", "number_value": "double", "time_value": "timestamp_ntz"}
+
+    def cell(name: str, kind: str) -> str:
+        own = kind if kind in slots.values() else "double"
+        source = {own: quoted(name)}
+        values = (f"{source.get(to, 'NULL')}::{to} AS {slot}" for slot, to in slots.items())
+        return f"struct('{name}' AS column_name, {', '.join(values)})"
+
+    # A report is a summary, so one task can number its rows.
+    place = "bigint(row_number() OVER (ORDER BY _metadata.file_name, _metadata.row_index))"
+    cells = ", ".join(cell(*column) for column in saved.dtypes)
+    numbered = saved.selectExpr(f"{place} AS _place", "*")
+    return numbered.selectExpr("_place AS place", f"inline(array({cells}))")
 
 
 def save_chart_data(

@@ -22,7 +22,7 @@ def response_audit(responses: DataFrame) -> DataFrame:
 
 def feed_field_drift(responses: DataFrame) -> DataFrame:
     """Every tag found in a usable item: whether it is known, how often it is missing or blank."""
-    items = feed.usable_items(feed.parse_responses(responses, feed.ANY_TAGS))
+    items = feed.tagged_items(responses)
     # Each item also yields one entry without a tag, which counts the items in the same pass.
     entries = F.expr(
         """array_append(

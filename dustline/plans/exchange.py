@@ -1,5 +1,6 @@
 """Single steps between formats: XML payloads, CSV folders and catalog tables."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dustline.functions.clock import KEY_FORMATS, time_key
 from dustline.operators import cleaning
+from dustline.plans.loads import MANUAL_LOAD_TIME
 from dustline.schema import MANUAL_COLUMNS, MANUAL_ROWS, MEASUREMENT_COLUMNS
 from dustline.session import spread
 from dustline.sources import csv_texts, feed, files
@@ -15,6 +17,8 @@ from dustline.sources.staging import DayFolders
 from dustline.sources.tables import append_to_catalog, read_measurements, read_responses, read_table
 from dustline.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def xml_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five chosen fields of every usable item, straight from the payloads."""
@@ -55,15 +59,19 @@ def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the daily Parquet table, then a CSV of the manual rows, to a new catalog table."""
+    """Append the daily table, then a stamped CSV of the manual rows, to a new catalog table."""
     workspace, name = Workspace(spark, "catalog"), f"measurements_{uuid.uuid4().hex}"
-    daily = read_table(spark, data_dir, "daily_measurements")
-    append_to_catalog(daily, name, workspace.path("table"))
     export_csv(read_table(spark, data_dir, "manual_rows"), workspace.path("export"))
-    append_to_catalog(read_csv(spark, workspace.path("export"), MANUAL_ROWS), name)
-    # The table is external: dropping its name leaves the files and keeps the catalog tidy.
-    spark.sql(f"DROP TABLE {name}")
-    return spark.read.schema(daily.schema).parquet(workspace.path("table"))
+    snapshot = read_csv(spark, workspace.path("export"), MANUAL_ROWS)
+    try:
+        daily = read_table(spark, data_dir, "daily_measurements")
+        append_to_catalog(daily, name, workspace.path("table"))
+        total = append_to_catalog(cleaning.stamp(snapshot, MANUAL_LOAD_TIME), name)
+        log.info("%s now holds %d rows", name, total)
+        return spark.table(name)
+    finally:
+        # The table is external: dropping its name leaves the files and keeps the catalog tidy.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def collection_keys(spark: SparkSession, data_dir: str) -> DataFrame:

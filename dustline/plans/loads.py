@@ -1,25 +1,30 @@
 """Whole runs of the batch jobs. Each works in a new workspace and returns what it stored."""
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustline.functions.clock import hour_start
+from dustline.functions.parsing import number
 from dustline.jobs import chain, manual, reports
 from dustline.jobs.daily import ARCHIVED, LOADED, DailyCompaction
 from dustline.jobs.derived import DailySummary, ReadingStore
 from dustline.jobs.hourly import HourlyIngest
+from dustline.jobs.maintenance import tidy_table
 from dustline.operators import overview
 from dustline.operators.cleaning import union_snapshots
 from dustline.operators.selection import collected_since, latest_collection, time_slices
 from dustline.schema import MANUAL_ROWS
+from dustline.session import spread
 from dustline.sources import csv_texts, feed
 from dustline.sources.staging import HourlyStaging, PackedCopies
 from dustline.sources.tables import (
     AppendTable,
     DatedArchive,
+    PartitionedTable,
     read_measurements,
     read_responses,
     read_table,
@@ -58,6 +63,31 @@ def hourly_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated.collection_totals()
 
 
+def hourly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the history and then the last two hours, a run each; give totals per collection."""
+    workspace = Workspace(spark, "hourly")
+    landing, responses = workspace.path("landing"), read_table(spark, data_dir, "feed_responses")
+    feed.land_by_hour(responses, landing)
+    last = responses.agg(hour_start(F.max("collected_at"))).first()[0] or datetime.max
+    cuts = [datetime.min, last - timedelta(hours=1), last, datetime.max]
+
+    job, runs = HourlyIngest(spark, workspace.path("staging"), workspace.path("table")), []
+    for run, bounds in enumerate(pairwise(cuts), start=1):
+        span = feed.Span(*bounds)
+        job.run(spread(feed.read_stored_responses(spark, landing, span)))
+        outcome = F.expr(f"struct({run} AS run, {job.table.total()}L AS table_rows)")
+        runs.append(F.when(span.meets(F.col("collected_at")), outcome))
+
+    taken = F.count("*").alias("responses"), F.count("reason").alias("unusable")
+    loaded = F.count("*").alias("rows_loaded"), F.sum(number("pm25value")).alias("pm25_sum")
+    receipts = job.receipts().groupBy("collected_at").agg(*taken)
+    rows = job.table.read().groupBy("collected_at").agg(*loaded)
+    totals = receipts.join(rows, "collected_at", "left").fillna(0, "rows_loaded")
+    return totals.withColumn("of", F.coalesce(*runs)).select(
+        "collected_at", "of.run", *totals.columns[1:], "of.table_rows"
+    )
+
+
 def _daily_job(workspace: Workspace, staging: PackedCopies) -> DailyCompaction:
     locations = map(workspace.path, ("archive", "table", "state"))
     return DailyCompaction(workspace.spark, staging, *locations)
@@ -145,6 +175,23 @@ def archive_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read()
 
 
+def table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the measurements as hourly files and tidy all days but the last; give the table."""
+    table = DatedArchive(spark, Workspace(spark, "maintenance").path("table"))
+    measurements = read_measurements(spark, data_dir)
+    with Workspace(spark, "hours") as scratch:
+        keys = {"hour": F.hour("collected_at"), "collected_date": F.to_date("collected_at")}
+        keyed = measurements.withColumns(keys)
+        by_hour = PartitionedTable(spark, scratch.path(), keyed.schema, "hour")
+        by_hour.replace(keyed)
+        for hour in sorted(by_hour.rows_per_partition(keyed)):
+            appended = by_hour.partitions([hour]).drop("hour").write.mode("append")
+            appended.partitionBy("collected_date").parquet(table.location)
+    if last_day := keyed.agg(F.max("collected_date")).first()[0]:
+        tidy_table(spark, table.location, first_unfinished=last_day)
+    return table.rows()
+
+
 def reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hourly table's unique readings and merge the daily table's in, twice."""
     store = ReadingStore(spark, Workspace(spark, "readings").path("readings"))
@@ -165,17 +212,34 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read("latest")
 
 
-def sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the six standing reports from a named table; give each saved report's row count."""
-    view = f"measurements_{uuid.uuid4().hex}"
-    read_measurements(spark, data_dir).createTempView(view)
+def _standing_reports(spark: SparkSession, data_dir: str, table: str) -> dict[str, DataFrame]:
+    view = f"{table}_{uuid.uuid4().hex}"
+    read_table(spark, data_dir, table).createTempView(view)
     try:
-        saved = reports.save_standing_reports(spark, view, Workspace(spark, "reports").path())
+        return reports.save_standing_reports(spark, view, Workspace(spark, "reports").path())
     finally:
         spark.catalog.dropTempView(view)
+
+
+def sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the six standing SQL queries on a named table; give each saved report's row count."""
+    saved = _standing_reports(spark, data_dir, "measurements")
     return overview.table_stats(saved).selectExpr("table_name AS report", "row_count")
 
 
+def sql_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the script of standing reports on the hourly and the daily table; give every cell."""
+    return union_snapshots(
+        *(
+            reports.report_cells(saved).select(
+                F.lit(table).alias("table_name"), F.lit(report).alias("report"), "*"
+            )
+            for table in ("measurements", "daily_measurements")
+            for report, saved in _standing_reports(spark, data_dir, table).items()
+        )
+    )
+
+
 def chart_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the three charts' data as of the latest collection; give all their points."""
     as_of = read_measurements(spark, data_dir).agg(F.max("collected_at")).first()[0]

@@ -1,3 +1,3 @@
 FROM daily_measurements
 UNION ALL BY NAME
-SELECT nullif(COLUMNS(*), '') FROM manual_rows
+SELECT nullif(COLUMNS(*), ''), TIMESTAMP '2025-04-02 18:30:00' AS collected_at FROM manual_rows

@@ -4,17 +4,21 @@ A response is ``response/header/resultCode`` followed by ``response/body/items/i
 ``response/body/totalCount``. Each item is one station's measurements.
 """
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from dustline.functions.clock import time_key
+from dustline.functions.clock import time_key, wall_clock
 from dustline.functions.parsing import INTEGER_PATTERN
 from dustline.schema import FEED_COLUMNS, RESPONSES, TAG_OF_COLUMN, schema_of, text_schema
 from dustline.sources import files
+from dustline.sources.tables import no_rows
 
 # The feed's result codes.
 SUCCESS = "00"
@@ -30,9 +34,8 @@ AUDIT_COLUMNS = (
     "status",
 )
 UNUSABLE_RESPONSES = schema_of(RESPONSES, reason=StringType())
-ANY_TAGS = MapType(StringType(), StringType())
 
-# The key under which ``ANY_TAGS`` holds text that stands between tags. No tag can have this name.
+# The key under which ``tagged_items`` holds text that stands between tags. No tag has this name.
 LOOSE_TEXT = "#text"
 
 _XML_OPTIONS = {
@@ -41,14 +44,11 @@ _XML_OPTIONS = {
     "valueTag": LOOSE_TEXT,
 }
 
-# A prolog; the root element, up to the first closing tag of its name; then anything that matters.
-_IGNORABLE = r"\s++|<!--.*?-->|<\?.*?\?>"
-_CONTENT_AFTER_ROOT = (
-    rf"(?s)\A\uFEFF?(?:{_IGNORABLE}|<!DOCTYPE[^>]*+>)*+<([^\s/>]++)[^>]*?"
-    r"(?:/>|>(?:[^<]++|<!--.*?-->|<!\[CDATA\[.*?]]>|<(?!/?\1[\s/>]))*+</\1\s*+>)"
-    rf"(?:{_IGNORABLE})*+."
-)
+_ORDINARY_START = r"\A\uFEFF?(?:<\?xml[^>]*+>)?\s*+<response>"
+_NOT_FOR_STRICT_PARSE = r"\A\uFEFF|<!DOCTYPE[^>]*+>"
+_TEXT_AT_ITEM_START = r"(?s)(<item(?:\s[^>]*+)?>)(?:[^<]++|<!\[CDATA\[.*?]]>|<!--.*?-->)++"
 
+_DAY_FOLDER = re.compile(r"(?:collected_date=)?(\d{4}-\d\d-\d\d)")
 _LANDED_NAME = r"\A(\d{4}-\d\d-\d\d)_(\d\d)-(\d\d)-([\d.]+)(?:_(-?\d+))?\.xml\z"
 
 
@@ -64,33 +64,36 @@ def _item_columns(tags: Sequence[str], prefix: str = "") -> list[str]:
 def _ends_with_its_root() -> Column:
     """Whether nothing follows the root element, such as an error message or a second answer.
 
-    Spark's parser stops at the root's end and would not notice. An ordinary answer, which ends at
-    its first ``</response>``, is spared the slower general test.
+    Spark's parser stops at the root's end and would not notice. An ordinary answer ends at its
+    first ``</response>``; any other payload goes through the JVM's strict parser as well.
     """
     head = F.substring_index("payload", "</response>", 1)
-    ordinary = F.col("xml.header").isNotNull() & (
-        F.octet_length(head) + len("</response>") == F.octet_length("payload")
+    rest = F.octet_length("payload") - F.octet_length(head) - len("</response>")
+    ends_there = (rest == 0) | (rest == 1) & F.col("payload").endswith("\n")
+    ordinary = ends_there & F.left("payload", F.lit(200)).rlike(_ORDINARY_START)
+    document = F.regexp_replace("payload", _NOT_FOR_STRICT_PARSE, "")
+    strict = F.try_reflect(F.lit("scala.xml.XML"), F.lit("loadString"), document)
+    return F.when(ordinary, True).otherwise(strict.isNotNull())
+
+
+def _from_xml(payload: Column, item: DataType) -> Column:
+    envelope = schema_of(
+        header=text_schema(["resultCode"]),
+        body=schema_of(items=schema_of(item=ArrayType(item)), totalCount=StringType()),
+        _unparsed=StringType(),
     )
-    return ordinary | ~F.col("payload").rlike(_CONTENT_AFTER_ROOT)
+    return F.from_xml(payload, envelope, {**_XML_OPTIONS, "columnNameOfCorruptRecord": "_unparsed"})
 
 
-def parse_responses(responses: DataFrame, item: DataType | None = None) -> DataFrame:
+def parse_responses(responses: DataFrame, item: StructType | None = None) -> DataFrame:
     """Parse each payload once and classify it. No payload, however broken, raises an error.
 
     Adds ``result_code``, ``item_count``, ``total_count``, ``status``, ``usable`` (stamped,
     well-formed and successful) and ``items``. ``item`` is the type of one item: by default all feed
-    fields, otherwise a narrower ``item_schema`` or ``ANY_TAGS``.
+    fields, otherwise a narrower ``item_schema``.
     """
-    envelope = schema_of(
-        header=text_schema(["resultCode"]),
-        body=schema_of(
-            items=schema_of(item=ArrayType(item or item_schema())), totalCount=StringType()
-        ),
-        _unparsed=StringType(),
-    )
-    options = {**_XML_OPTIONS, "columnNameOfCorruptRecord": "_unparsed"}
     well_formed = F.expr("xml IS NOT NULL AND xml._unparsed IS NULL") & _ends_with_its_root()
-    attempted = responses.withColumn("xml", F.from_xml("payload", envelope, options))
+    attempted = responses.withColumn("xml", _from_xml(F.col("payload"), item or item_schema()))
     parsed = attempted.withColumn("xml", F.when(well_formed, F.col("xml")))
 
     items, stated_total = F.col("xml.body.items.item"), F.col("xml.body.totalCount")
@@ -130,6 +133,15 @@ def usable_items(parsed: DataFrame) -> DataFrame:
     return parsed.select("response_id", "collected_at", item)
 
 
+def tagged_items(responses: DataFrame) -> DataFrame:
+    """Like ``usable_items``, with each item as a map from whatever tags it has to their texts."""
+    # Spark cannot read an element as a map if it begins with text.
+    payload = F.regexp_replace("payload", _TEXT_AT_ITEM_START, "$1")
+    items = _from_xml(payload, MapType(StringType(), StringType()))["body"]["items"]["item"]
+    parsed = parse_responses(responses, item_schema(["stationname"]))
+    return usable_items(parsed.withColumn("items", items))
+
+
 def measurement_rows(parsed: DataFrame) -> DataFrame:
     """One row per usable item, stamped with its response's id and collection time."""
     items = usable_items(parsed)
@@ -157,9 +169,55 @@ def land_responses(responses: DataFrame, folder: str) -> int:
     return files.write_texts(texts, folder)
 
 
-def _scan_landed(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def land_by_hour(responses: DataFrame, location: str) -> None:
+    """Append ``responses`` to a Parquet table with a folder per collection date and hour."""
+    keys = {"collected_date": F.to_date("collected_at"), "collected_hour": F.hour("collected_at")}
+    keyed = responses.select(*RESPONSES.names).withColumns(keys)
+    keyed.write.mode("append").partitionBy(*keys).parquet(str(location))
+
+
+@dataclass(frozen=True)
+class Span:
+    """The collection times from ``since`` up to, but not including, ``before``."""
+
+    since: datetime = datetime.min
+    before: datetime = datetime.max
+
+    def folders(self, spark: SparkSession, location: str) -> list[str]:
+        """What must be listed of ``location``: all of it but the folders of other days."""
+        names = [name for name in files.list_names(spark, location) if name[0] not in "._"]
+        first, last = str(self.since.date()), str(self.before.date())
+        days = {name: day[1] for name in names if (day := _DAY_FOLDER.fullmatch(name))}
+        wanted = [name for name in names if first <= days.get(name, first) <= last]
+        return [files.join(location, name) for name in wanted] if days else [str(location)]
+
+    def meets(self, start: Column, length: timedelta = timedelta(microseconds=1)) -> Column:
+        """Whether the span overlaps a period, by default an instant."""
+        return (start + F.lit(length) > wall_clock(self.since)) & (start < wall_clock(self.before))
+
+
+def read_stored_responses(
+    spark: SparkSession, location: str, span: Span | None = None
+) -> DataFrame:
+    """A Parquet table of responses, or those in ``span``.
+
+    If it is laid out as by ``land_by_hour``, no other day is listed and no other hour is opened.
+    """
+    folders = span.folders(spark, location) if span else [str(location)]
+    if not folders:
+        return no_rows(spark, RESPONSES)
+    options = {} if folders == [str(location)] else {"basePath": str(location)}
+    stored = spark.read.schema(RESPONSES).options(**options).parquet(*folders)
+    if span and "collected_hour" in stored.columns:
+        hour = F.expr("collected_date::timestamp_ntz + make_dt_interval(0, collected_hour)")
+        stored = stored.where(span.meets(hour, timedelta(hours=1)))
+    responses = stored.select(*RESPONSES.names)
+    return responses.where(span.meets(F.col("collected_at"))) if span else responses
+
+
+def _scan_landed(reader: DataFrameReader | DataStreamReader, folder: str | list[str]) -> DataFrame:
     """Scan ``*.xml`` below ``folder``, adding the source that each file's name states."""
-    scanned = reader.load(str(folder), recursiveFileLookup="true", pathGlobFilter="*.xml")
+    scanned = reader.load(folder, recursiveFileLookup="true", pathGlobFilter="*.xml")
     name = F.col("_metadata.file_name")
     time = F.regexp_replace(name, _LANDED_NAME, "$1 $2:$3:$4")
     return scanned.withColumns(
@@ -170,11 +228,28 @@ def _scan_landed(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     )
 
 
-def read_landed_responses(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """A folder of landed files as one response per file, the input of the ingest jobs."""
-    reader = (spark.readStream if streaming else spark.read).format("text")
-    texts = _scan_landed(reader.schema(text_schema(["payload"])).option("wholetext", True), folder)
-    return texts.select(*RESPONSES.names)
+def _landed_payloads(
+    reader: DataFrameReader | DataStreamReader, folder: str | list[str]
+) -> DataFrame:
+    whole_files = reader.format("text").schema(text_schema(["payload"])).option("wholetext", True)
+    return _scan_landed(whole_files, folder).select(*RESPONSES.names)
+
+
+def read_landed_responses(spark: SparkSession, folder: str, span: Span | None = None) -> DataFrame:
+    """A folder of landed files as one response per file, the input of the ingest jobs.
+
+    With ``span``, files are chosen by their names, and the others are not opened.
+    """
+    if span is None:
+        return _landed_payloads(spark.read, str(folder))
+    if folders := span.folders(spark, folder):
+        return _landed_payloads(spark.read, folders).where(span.meets(F.col("collected_at")))
+    return no_rows(spark, RESPONSES)
+
+
+def stream_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The responses in a folder of landed files, as they land."""
+    return _landed_payloads(spark.readStream, str(folder))
 
 
 def scan_landed_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,5 +259,5 @@ def scan_landed_items(spark: SparkSession, folder: str) -> DataFrame:
     """
     schema = item_schema()
     reader = spark.read.format("xml").options(rowTag="item", mode="DROPMALFORMED", **_XML_OPTIONS)
-    items = _scan_landed(reader.schema(schema), folder)
+    items = _scan_landed(reader.schema(schema), str(folder))
     return items.selectExpr("response_id", *_item_columns(schema.names), "collected_at")

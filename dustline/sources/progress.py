@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from dustline.sources import files
 
 _ENTRY = re.compile(r"(?P<sequence>\d{10})\.(?P<unit>[^.]+)\.(?P<step>\w+)")
+ENTRIES_PER_VOLUME = 200
 
 
 class Progress:
@@ -15,18 +16,29 @@ class Progress:
 
     An entry is an empty file named ``<sequence>.<unit>.<step>``. It appears whole or not at all
     on any file system, is never changed, and one listing reads the entire journal.
+
+    A journal with a ``final_step`` stays short however long the job has been running. From time to
+    time it starts a new volume, to which only the unfinished units are carried over.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, final_step: str | None = None):
         self.spark = spark
         self.location = str(location)
+        self.final_step = final_step
+
+    def _volume(self) -> int:
+        started = files.list_names(self.spark, files.join(self.location, "started"))
+        return max(map(int, started), default=0)
+
+    def _folder(self, volume: int) -> str:
+        return files.join(self.location, f"volume-{volume}") if volume else self.location
 
     def _entries(self) -> list[re.Match]:
-        names = files.list_names(self.spark, self.location)
+        names = files.list_names(self.spark, self._folder(self._volume()))
         return [entry for entry in map(_ENTRY.fullmatch, names) if entry]
 
     def last_steps(self) -> dict[str, str]:
-        """The step recorded last for every unit."""
+        """The step recorded last for every unit. Those at the final step may be missing."""
         return {entry["unit"]: entry["step"] for entry in self._entries()}
 
     def units_at(self, step: str) -> list[str]:
@@ -35,6 +47,15 @@ class Progress:
 
     def record(self, units: Iterable[object], step: str) -> None:
         """Note that ``step`` is complete for ``units``."""
-        sequence = 1 + max((int(entry["sequence"]) for entry in self._entries()), default=0)
+        volume, entries = self._volume(), self._entries()
+        last = {entry["unit"]: entry for entry in entries}.values()
+        unfinished = [entry for entry in last if entry["step"] != self.final_step]
+        if self.final_step and len(entries) - len(unfinished) >= ENTRIES_PER_VOLUME:
+            volume += 1
+            for entry in unfinished:
+                files.touch(self.spark, files.join(self._folder(volume), entry[0]))
+            files.touch(self.spark, files.join(self.location, "started", str(volume)))
+        sequence = 1 + max((int(entry["sequence"]) for entry in entries), default=0)
         for unit in units:
-            files.touch(self.spark, files.join(self.location, f"{sequence:010d}.{unit}.{step}"))
+            name = f"{sequence:010d}.{unit}.{step}"
+            files.touch(self.spark, files.join(self._folder(volume), name))

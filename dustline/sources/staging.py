@@ -5,9 +5,9 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType
+from pyspark.sql.types import DateType, IntegerType, StringType
 
 from dustline.functions.clock import hour_start
 from dustline.schema import FEED_TAGS, MEASUREMENTS, schema_of, text_schema
@@ -16,13 +16,17 @@ from dustline.sources import csv_texts, files
 from dustline.sources.csv_files import csv_reader, csv_writer
 from dustline.sources.progress import Progress
 from dustline.sources.tables import PartitionedTable, align, no_rows
-from dustline.sources.workspace import Workspace, materialize
+from dustline.sources.workspace import Workspace
 
 RETIRED_MARKER = "_RETIRED"
+BEGUN, STAGED, LOADED = "begun", "staged", "loaded"
 
 _HOUR_KEYS = {"collected_date": DateType(), "collected_hour": IntegerType()}
 _HOURLY_CSV = schema_of(text_schema([*FEED_TAGS, "collected_at"]), **_HOUR_KEYS)
 _HOURLY_ROWS = schema_of(MEASUREMENTS, **_HOUR_KEYS)
+_HOURLY_RECORDS = schema_of(
+    MEASUREMENTS, folder_date=DateType(), file_path=StringType(), overlong_record=StringType()
+)
 
 
 class Staging(Protocol):
@@ -31,11 +35,17 @@ class Staging(Protocol):
     def csv_days(self) -> list[date]:
         """The days that have at least one CSV file, in order."""
 
+    def inventory(self, days: Sequence[date]) -> DataFrame:
+        """The files of ``days`` as listed now: ``folder_date``, ``file_path`` and ``version``.
+
+        A file's version changes when it is rewritten. No file's text is read.
+        """
+
     def records(self, days: Sequence[date]) -> DataFrame:
         """The records of ``days``, in the shape of ``csv_texts.staged_records``."""
 
-    def retire(self, day: date) -> None:
-        """Let go of a day that has been loaded."""
+    def retire(self, day: date, loaded: DataFrame) -> None:
+        """Let go of those files of a day whose ``file_path`` is in ``loaded``."""
 
 
 def _dates_among(names: Iterable[str], prefix: str = "") -> list[date]:
@@ -51,18 +61,32 @@ def _dates_among(names: Iterable[str], prefix: str = "") -> list[date]:
     return days
 
 
+def _path_end(parts: int) -> Column:
+    return F.substring_index("_metadata.file_path", "/", -parts).alias("file_path")
+
+
 def _as_staged_files(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        F.substring_index("_metadata.file_path", "/", -2).alias("file_path"),
-        F.col("value").alias("file_text"),
-    )
+    return texts.select(_path_end(2), F.col("value").alias("file_text"))
+
+
+def _listed(spark: SparkSession, folders: list[str], parts: int) -> DataFrame:
+    """An inventory of CSV files, each named by the last ``parts`` of its path."""
+    found = spark.read.load(folders, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    version = F.concat_ws("/", "length", F.unix_millis("modificationTime")).alias("version")
+    day = F.regexp_extract("file_path", r"(\d{4}-\d\d-\d\d)/", 1).try_cast("date")
+    return found.select(_path_end(parts), version).withColumn("folder_date", day).dropna()
+
+
+def _list_as_retired(loaded: DataFrame, location: str) -> None:
+    names = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    loaded.select(names).write.mode("append").text(location)
 
 
 class DayFolders:
     """CSV files that another system puts into ``<location>/YYYY-MM-DD/``.
 
-    The files are not this library's to delete. Retiring a day leaves a ``_RETIRED`` marker in its
-    folder, which tells their owner that they may expire.
+    The files are not this library's to delete. Retiring a day lists its loaded files as text in its
+    subfolder ``_RETIRED``, which tells their owner that those, and no later ones, may expire.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -76,6 +100,9 @@ class DayFolders:
         days = _dates_among(files.list_names(self.spark, self.location))
         return [day for day in days if files.any_match(self.spark, f"{self._folder(day)}/*.csv")]
 
+    def inventory(self, days: Sequence[date]) -> DataFrame:
+        return _listed(self.spark, [self._folder(day) for day in days], 2)
+
     def records(self, days: Sequence[date]) -> DataFrame:
         folders = [self._folder(day) for day in days]
         texts = self.spark.read.text(folders, wholetext=True, pathGlobFilter="*.csv")
@@ -87,8 +114,8 @@ class DayFolders:
         reader = self.spark.readStream
         return _as_staged_files(reader.text(folders, wholetext=True, pathGlobFilter="*.csv"))
 
-    def retire(self, day: date) -> None:
-        files.touch(self.spark, files.join(self._folder(day), RETIRED_MARKER))
+    def retire(self, day: date, loaded: DataFrame) -> None:
+        _list_as_retired(loaded, files.join(self._folder(day), RETIRED_MARKER))
 
 
 class PackedCopies:
@@ -110,10 +137,13 @@ class PackedCopies:
         names = files.list_names(self._copies.spark, self._copies.location)
         return _dates_among(names, "folder_date=")
 
+    def inventory(self, days: Sequence[date]) -> DataFrame:
+        return self._copies.partitions(days).drop("file_text").withColumn("version", F.lit("copy"))
+
     def records(self, days: Sequence[date]) -> DataFrame:
         return csv_texts.staged_records(spread(self._copies.partitions(days)))
 
-    def retire(self, day: date) -> None:
+    def retire(self, day: date, loaded: DataFrame) -> None:
         self._workspace.discard(self._name, f"folder_date={day}")
 
 
@@ -133,14 +163,16 @@ class HourlyStaging:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location)
 
     def write_in_turn(self, rows: DataFrame) -> None:
-        """Stage the collections in ``rows`` as if one after the other, oldest first.
+        """Stage the collections in ``rows`` oldest first, each replacing its hour.
 
-        Each would replace the one before it in its hour, so only every hour's last is written.
+        One write takes the first collection of every hour, the next one the second, and so on.
         """
-        last = rows.groupBy(hour_start(F.col("collected_at")).alias("hour")).agg(
-            F.max("collected_at").alias("collected_at")
-        )
-        self.write(rows.join(materialize(last), "collected_at", "left_semi"))
+        in_hour = Window.partitionBy(hour_start(F.col("collected_at"))).orderBy("collected_at")
+        times = rows.select("collected_at").distinct()
+        with Workspace(self.spark, "turns") as scratch:
+            turns = scratch.store(times.withColumn("turn", F.row_number().over(in_hour)))
+            for turn in range(1, (turns.agg(F.max("turn")).first()[0] or 0) + 1):
+                self.write(rows.join(turns.where(F.col("turn") == turn), "collected_at", "semi"))
 
     def read(self) -> DataFrame:
         """All staged rows with their date and hour. Empty text comes back as null."""
@@ -151,48 +183,62 @@ class HourlyStaging:
     def csv_days(self) -> list[date]:
         return _dates_among(files.list_names(self.spark, self.location), "collected_date=")
 
+    def _folders(self, days: Sequence[date]) -> list[str]:
+        return [files.join(self.location, f"collected_date={day}") for day in days]
+
+    def inventory(self, days: Sequence[date]) -> DataFrame:
+        return _listed(self.spark, self._folders(days), 3)
+
     def records(self, days: Sequence[date]) -> DataFrame:
-        return _hourly_records(self.read(), days)
+        return _hourly_records(self.spark, self.location, self._folders(days), 3)
 
-    def retire(self, day: date) -> None:
-        files.touch(self.spark, files.join(self.location, f"collected_date={day}", RETIRED_MARKER))
+    def retire(self, day: date, loaded: DataFrame) -> None:
+        _list_as_retired(loaded, files.join(*self._folders([day]), RETIRED_MARKER))
 
 
 class BatchStaging:
     """The hourly job's staging: one ``HourlyStaging`` per batch, and the job's journal.
 
-    A batch that the journal does not know was cut short, and its files are ignored. Retiring a day
-    leaves a marker in ``retired/``, after which the day's CSV may expire.
+    A batch that was begun but never staged was cut short, and its files are ignored. Retiring a day
+    lists its loaded files as text in ``retired/<day>/``, after which those may expire.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location)
-        self.progress = Progress(spark, files.join(location, "progress"))
+        self.progress = Progress(spark, files.join(location, "progress"), final_step=LOADED)
         self._batches = files.join(location, "csv")
 
     def batch(self, name: str) -> HourlyStaging:
         """One batch's CSV files, by collection date and hour."""
         return HourlyStaging(self.spark, files.join(self._batches, f"batch={name}"))
 
+    def is_whole(self, batch: Column) -> Column:
+        """Whether the batch with this name was staged to the end."""
+        return ~batch.isin(self.progress.units_at(BEGUN))
+
     def csv_days(self) -> list[date]:
         names = files.matching_names(self.spark, f"{self._batches}/batch=*/collected_date=*")
         return _dates_among(names, "collected_date=")
 
+    def _folders(self, days: Sequence[date]) -> list[str]:
+        return [f"{self._batches}/batch=*/collected_date={{{','.join(map(str, days))}}}"]
+
+    def _of_whole_batches(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.is_whole(F.regexp_extract("file_path", "batch=([^/]+)", 1)))
+
+    def inventory(self, days: Sequence[date]) -> DataFrame:
+        return self._of_whole_batches(_listed(self.spark, self._folders(days), 4))
+
     def records(self, days: Sequence[date]) -> DataFrame:
-        folders = [f"{self._batches}/batch=*/collected_date={day}" for day in days]
-        rows = csv_reader(self.spark).schema(_HOURLY_CSV).load(folders, basePath=self._batches)
-        complete = rows.where(F.col("batch").isin(list(self.progress.last_steps())))
-        return _hourly_records(align(complete, _HOURLY_ROWS), days)
-
-    def retire(self, day: date) -> None:
-        files.touch(self.spark, files.join(self.location, "retired", str(day)))
-
-
-def _hourly_records(rows: DataFrame, days: Sequence[date]) -> DataFrame:
-    source = {
-        "folder_date": F.col("collected_date"),
-        "file_path": F.input_file_name(),
-        "overlong_record": F.lit(None).cast("string"),
-    }
-    return rows.where(F.col("collected_date").isin(*days)).withColumns(source).drop(*_HOUR_KEYS)
+        records = _hourly_records(self.spark, self._batches, self._folders(days), 4)
+        return self._of_whole_batches(records)
+
+    def retire(self, day: date, loaded: DataFrame) -> None:
+        _list_as_retired(loaded, files.join(self.location, "retired", str(day)))
+
+
+def _hourly_records(spark: SparkSession, root: str, folders: list[str], parts: int) -> DataFrame:
+    rows = csv_reader(spark).schema(_HOURLY_CSV).load(folders, basePath=root)
+    source = {"folder_date": F.col("collected_date"), "file_path": _path_end(parts)}
+    return align(rows.withColumns(source), _HOURLY_RECORDS)

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from dustline.schema import (
     STAGED_FILES,
     schema_of,
 )
-from dustline.session import TUNING, cached, set_defaults, spread
+from dustline.session import cached, spread
 from dustline.sources import files
 
 DECLARED_SCHEMAS = {
@@ -27,6 +28,7 @@ DECLARED_SCHEMAS = {
     "staged_files": STAGED_FILES,
     "region_zones": REGION_ZONES,
 }
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -35,11 +37,7 @@ def table_location(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of a data folder's standard tables, with its declared schema.
-
-    The ready-made plans all start here, so this also applies ``session.TUNING`` as defaults.
-    """
-    set_defaults(spark, TUNING)
+    """One of a data folder's standard tables, with its declared schema."""
     return spark.read.schema(DECLARED_SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
@@ -116,11 +114,14 @@ class PartitionedTable:
         return self.read().drop(*self.keys)
 
     def partitions(self, values: Collection) -> DataFrame:
-        """The rows whose outermost partition key is one of ``values``; no other file is opened."""
-        key = F.col(self.keys[0])
-        # Compared as text, since Python dates of the first centuries do not survive as literals.
-        wanted = key.cast("string").isin([str(value) for value in values if value is not None])
-        return self.read().where(wanted | key.isNull() if None in values else wanted)
+        """The rows whose outermost partition key is one of ``values``; no other is even listed."""
+        wanted = {f"{self.keys[0]}={_NULL_PARTITION if v is None else v}" for v in values}
+        names = files.list_names(self.spark, self.location)
+        folders = [files.join(self.location, name) for name in names if unquote(name) in wanted]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
+        return align(reader.parquet(*folders), self.schema)
 
     def rows_per_partition(self, rows: DataFrame) -> dict:
         """How many of ``rows`` belong in each outermost partition."""
@@ -130,22 +131,27 @@ class PartitionedTable:
         """The stored rows that share their outermost partition with one of ``rows``."""
         return self.partitions(self.rows_per_partition(rows))
 
-    def replace(self, rows: DataFrame, scope: Column | None = None, compact: bool = True) -> None:
-        """Replace the partitions that occur in ``rows`` and leave all others alone.
-
-        ``scope``, a condition on the keys, names stored partitions that must not outlive the write.
-        If ``rows`` would leave one standing, ``ValueError`` is raised and nothing is written.
+    def check_replaces(self, rows: DataFrame, scope: Column) -> None:
+        """Raise ``ValueError`` if ``rows`` would leave a stored partition in ``scope`` standing.
 
-        With ``compact``, rows are rebalanced first: a small partition becomes one file, and a large
-        one is split over as many tasks as it needs.
+        ``scope`` is a condition on the keys.
         """
-        rows = align(rows, self.schema)
-        stored = set() if scope is None else self._keys_in(self.read().where(scope))
+        if not files.exists(self.spark, self.location):
+            return
+        stored = self._keys_in(self.read().where(scope))
         if stored and (outdated := stored - self._keys_in(rows)):
             raise ValueError(
                 f"the new rows do not replace {outdated} in {self.location}; "
                 "restore the missing input or remove those partitions"
             )
+
+    def replace(self, rows: DataFrame, compact: bool = True) -> None:
+        """Replace the partitions that occur in ``rows`` and leave all others alone.
+
+        With ``compact``, rows are rebalanced first: a small partition becomes one file, and a large
+        one is split over as many tasks as it needs.
+        """
+        rows = align(rows, self.schema)
         balanced = rows.hint("rebalance", *self.keys) if compact else rows
         writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.keys).parquet(self.location)
@@ -170,14 +176,13 @@ class PartitionedTable:
 class DatedArchive(PartitionedTable):
     """Raw measurements, compacted into one partition per day."""
 
-    def __init__(self, spark: SparkSession, location: str, key: str = "collected_date"):
-        super().__init__(spark, location, schema_of(MEASUREMENTS, **{key: DateType()}), key)
+    def __init__(self, spark: SparkSession, location: str):
+        schema = schema_of(MEASUREMENTS, collected_date=DateType())
+        super().__init__(spark, location, schema, "collected_date")
 
     def publish(self, rows: DataFrame) -> None:
-        """Replace the days in ``rows``. Without the key column, the day of collection counts."""
-        if self.keys[0] not in rows.columns:
-            rows = rows.withColumn(self.keys[0], F.to_date("collected_at"))
-        self.replace(rows)
+        """Replace the days of collection that occur in ``rows``."""
+        self.replace(rows.withColumn("collected_date", F.to_date("collected_at")))
 
 
 class AppendTable(PartitionedTable):
@@ -197,15 +202,11 @@ class AppendTable(PartitionedTable):
         """Append ``rows``, aligned by name, as one load. Without an id it is always a new load."""
         self.append_loads(rows.withColumn("load_id", F.lit(load_id or f"load-{uuid.uuid4().hex}")))
 
-    def append_loads(self, rows: DataFrame, superseded: Collection[str] = ()) -> None:
-        """Append several loads in one job; ``rows`` name theirs in a ``load_id`` column.
-
-        Earlier loads with a ``superseded`` id must be replaced on all their dates.
-        """
+    def append_loads(self, rows: DataFrame) -> None:
+        """Append several loads in one job; ``rows`` name theirs in a ``load_id`` column."""
         if "collected_date" in self.keys:
             rows = rows.withColumn("collected_date", F.to_date("collected_at"))
-        scope = F.col("load_id").isin(list(superseded)) if superseded else None
-        self.replace(rows, scope, compact=False)
+        self.replace(rows, compact=False)
 
     def total(self) -> int:
         """The number of rows."""

@@ -32,16 +32,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """A new, uniquely named folder below the shared folder.
+    """A new, uniquely named folder below the shared folder, or ``below`` another one.
 
     It cannot be pointed at existing data, so all that it holds was made by the current run. That
     makes it the only place in which the library deletes files. Used in a ``with`` statement, it
     is discarded at the end of the block.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, below: str | None = None):
         self.spark = spark
-        self._root = files.join(shared_folder(spark), f"dustline-{purpose}-{uuid.uuid4().hex}")
+        self.name = f"dustline-{purpose}-{uuid.uuid4().hex}"
+        self._root = files.join(below or shared_folder(spark), self.name)
         if (opened := _opened.get()) is not None:
             opened.append(self)
 

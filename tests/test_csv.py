@@ -86,6 +86,13 @@ def test_a_write_replaces_only_its_own_hours(spark, tmp_path):
         assert found == [(1, "A", None), (2, "D", None), (2, "D", None)]
 
 
+def test_three_collections_in_an_hour_are_written_in_time_order(spark, tmp_path):
+    staging, writes = HourlyStaging(spark, tmp_path), []
+    staging.write = lambda rows: writes.append(unordered(rows, "collected_at"))
+    staging.write_in_turn(frame(spark, [row(collected=hour) for hour in (2.5, 1, 2.2, 2, 3.9)]))
+    assert writes == [[(at(1),), (at(2),), (at(3.9),)], [(at(2.2),)], [(at(2.5),)]]
+
+
 def test_export_has_a_byte_order_mark_that_reaches_no_value(spark, tmp_path):
     rows = [{"stationname": text, "pm10value": "7"} for text in awkward_texts(200)] + [{}]
     given = frame(spark, rows, MANUAL_ROWS)

@@ -48,6 +48,8 @@ def test_well_formedness_agrees_with_a_strict_parser(spark):
     texts += ["\ufeff" + whole, " " + whole, "<response/>", "<response/>x", "<a><a></a></a>"]
     texts += [whole.replace("&amp;", entity) for entity in ("&", "&nbsp;", "&#38;", "\x01")]
     texts += [whole.replace("가", inner) for inner in ("<![CDATA[</response>]]>", "<b>", "<b/>")]
+    nested, renamed = whole.replace("가", "<response>1</response>"), whole.replace("response", "r")
+    texts += [nested, nested + "junk", renamed, renamed + "</response>", "<!DOCTYPE html><html/>"]
     malformed = [status == "malformed" for (status,) in audited(spark, texts, "status")]
     assert [text for text, bad in zip(texts, malformed) if bad == well_formed(text)] == []
 
@@ -98,6 +100,17 @@ def test_field_drift_counts_each_direct_child_once(spark, children):
     assert tuples(found, "tag", "items_with", "items_without") == [("a", 1, 0)]
 
 
+def test_drift_audit_and_loads_agree_on_what_is_usable(spark):
+    loose = payload(ONE, "<item>x<stationName>b</stationName></item>", "<item>only text</item>")
+    trailed = payload(ONE).replace("</body>", "<response>1</response></body>") + "junk"
+    given = responses(spark, (1, loose), (2, trailed))
+    audit = unordered(response_audit(given), "item_count", "status")
+    assert audit == [(None, "malformed"), (3, "ok")]
+    assert feed.measurement_rows(feed.parse_responses(given)).count() == 3
+    drift = unordered(feed_field_drift(given), "tag", "items_with", "items_without")
+    assert drift == [("pm25Value", 1, 2), ("stationName", 2, 1)]
+
+
 def test_landed_files_come_back_unchanged(spark, tmp_path):
     folder = tmp_path / "with space 한글"
     given = responses(spark, (2.5, payload(ONE) + "\r\n"), (1e-7, "text"), (3, None), first_id=-1)
@@ -123,3 +136,13 @@ def test_texts_are_never_written_outside_their_folder(spark, tmp_path):
     with pytest.raises(Exception, match="would lie outside"):
         files.write_texts(frame(spark, rows, text_schema(rows[0])), str(tmp_path / "inner"))
     assert not (tmp_path / "escaped").exists()
+
+
+def test_tasks_get_the_sessions_object_store_settings(spark):
+    # These keys are made up for the test.
+    settings = {"access.key": "general", "bucket.lake.access.key": "own", "endpoint": "store.test"}
+    for key, value in settings.items():
+        spark._jsc.hadoopConfiguration().set(f"fs.s3a.{key}", value)
+    folder = files.TaskFolder.at(spark, "s3a://lake/landing")
+    assert (folder.uri, folder.is_object_store) == ("s3://lake/landing", True)
+    assert folder.s3_options == {"access_key": "own", "endpoint_override": "store.test"}

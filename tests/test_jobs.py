@@ -1,20 +1,28 @@
-from datetime import date, timedelta
+import re
+import shutil
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from dustline.functions.clock import feed_now
 from dustline.jobs import chain, manual, reports
 from dustline.jobs.daily import ARCHIVED, DailyCompaction
 from dustline.jobs.derived import DailySummary, ReadingStore
 from dustline.jobs.hourly import HourlyIngest
+from dustline.jobs.maintenance import tidy_table
 from dustline.jobs.validation import validate_rows
+from dustline.plans import loads
+from dustline.plans.sql import duckdb_statement
+from dustline.sources import feed
 from dustline.sources.progress import Progress
-from dustline.sources.staging import DayFolders, PackedCopies
-from dustline.sources.tables import AppendTable
+from dustline.sources.staging import BatchStaging, DayFolders, PackedCopies
+from dustline.sources.tables import AppendTable, DatedArchive, append_to_catalog
 from dustline.sources.workspace import Workspace
 from tests.builders import at, frame, item, payload, responses, row, staged, tuples, unordered
+from tests.comparison import connect
 
 FIRST, SECOND = date(2025, 3, 30), date(2025, 3, 31)
 DAY_FILES = {
@@ -85,6 +93,46 @@ def test_hourly_job_takes_in_late_responses(spark, tmp_path, merge_copies, expec
     assert names(job.table) == expected
 
 
+@pytest.mark.parametrize(
+    "land, read",
+    [
+        (feed.land_by_hour, feed.read_stored_responses),
+        (feed.land_responses, feed.read_landed_responses),
+    ],
+)
+def test_a_run_over_a_span_opens_nothing_older(spark, tmp_path, land, read):
+    landing = str(tmp_path / "landing")
+    given = [(-30, answer("A")), (1.9, answer("B")), (2, answer("C")), (3, answer("D"))]
+    land(responses(spark, *given), landing)
+    job = HourlyIngest(spark, tmp_path / "staging", tmp_path / "table")
+    job.run(read(spark, landing, feed.Span(before=at(2))))
+
+    one_hour = read(spark, landing, feed.Span(at(2), at(3)))
+    for file in (tmp_path / "landing").rglob("*.*"):
+        # Spark has listed these files, so it would fail if it tried to open one.
+        if not re.search("hour=2/|_02-00", str(file)):
+            file.unlink()
+    for file in (tmp_path / "staging").rglob("*.csv"):
+        file.write_text("damaged on purpose")
+    job.run(one_hour)
+    job.run(read(spark, landing, feed.Span(at(100), at(101))))
+    assert names(job.table) == "ABC"
+
+
+def test_neither_the_journal_nor_the_plan_grows_with_the_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dustline.sources.progress.ENTRIES_PER_VOLUME", 6)
+    staging = BatchStaging(spark, tmp_path)
+    staging.progress.record(["cut-short"], "begun")
+    staging.progress.record(["unloaded"], "staged")
+    condition = str(staging.is_whole(F.col("batch")))
+    for number in range(20):
+        for step in ("begun", "staged", "loaded"):
+            staging.progress.record([number], step)
+    assert len(staging.progress.last_steps()) <= 5
+    assert staging.progress.units_at("staged") == ["unloaded"]
+    assert str(staging.is_whole(F.col("batch"))) == condition and "cut-short" in condition
+
+
 @pytest.mark.parametrize("step", ["archived", "loaded", "retired"])
 def test_daily_job_survives_a_crash(daily_job, tmp_path, monkeypatch, step):
     with monkeypatch.context() as patch, pytest.raises(Crash):
@@ -95,7 +143,7 @@ def test_daily_job_survives_a_crash(daily_job, tmp_path, monkeypatch, step):
     job = daily_job()
     assert job.run() == 4
     assert unordered(job.day_totals()) == [(FIRST, 2, 2, None), (SECOND, 2, 2, None)]
-    assert tuples(job.set_aside.read()) == [("2025-03-31/a.csv", "E,too,long", SECOND)]
+    assert tuples(job.set_aside()) == [("2025-03-31/a.csv", "E,too,long", SECOND)]
     assert len(list(tmp_path.rglob("_RETIRED"))) == 2
     assert all((tmp_path / "staging" / name).exists() for name in DAY_FILES)
 
@@ -107,26 +155,50 @@ def test_daily_job_refuses_a_day_without_csv(daily_job, tmp_path, day):
     assert not data_files(tmp_path)
 
 
-def test_a_reopened_day_replaces_its_own_rows(daily_job, tmp_path):
-    job = daily_job()
-    job.run()
-    (tmp_path / "staging/2025-03-30/late.csv").write_text("stationName\nL\n")
-    assert job.run() == 4
-    job.reopen([FIRST])
+def retired_files(staging: Path) -> set[str]:
+    lists = staging.glob("*/_RETIRED/*.txt")
+    return {name for file in lists for name in file.read_text().splitlines()}
+
+
+def test_a_late_file_is_loaded_by_the_next_run_and_only_then_retired(daily_job, tmp_path):
+    job, staging = daily_job(), tmp_path / "staging"
     job.run()
+    (staging / "2025-03-30/late 한+.csv").write_text("stationName\nL\n")
+    assert retired_files(staging) == {"2025-03-30/a.csv", "2025-03-31/a.csv"}
+    (staging / "2025-03-30/a.csv").unlink()
+    other_day = data_files(tmp_path / "archive/folder_date=2025-03-31")
+
+    assert job.run() == 5
     assert names(job.table) == names(job.archive) == "ABCDL"
+    assert "2025-03-30/late 한+.csv" in retired_files(staging)
+    written = data_files(tmp_path)
+    assert job.run() == 5
+    assert other_day < written == data_files(tmp_path)
+
+
+def test_a_repaired_record_is_loaded_and_no_longer_set_aside(daily_job, tmp_path):
+    job = daily_job()
+    job.run()
+    repaired = DAY_FILES["2025-03-31/a.csv"].replace("E,too,long", "E")
+    (tmp_path / "staging/2025-03-31/a.csv").write_text(repaired)
+    for reopened in ([], [SECOND]):
+        job.reopen(reopened)
+        job.run()
+        assert names(job.table) == names(job.archive) == "ABCDE"
+        assert job.set_aside().isEmpty()
 
 
 @pytest.mark.parametrize("remaining", ["", "B,2025-03-31 00:00:00\n"])
-def test_a_reopened_day_that_would_leave_old_rows_behind_is_refused(daily_job, tmp_path, remaining):
+def test_a_day_that_would_leave_old_rows_behind_is_refused_alone(daily_job, tmp_path, remaining):
     job = daily_job()
     job.run()
     (tmp_path / "staging/2025-03-30/a.csv").write_text("stationName,collected_at\n" + remaining)
+    (tmp_path / "staging/2025-04-01/a.csv").write_text("stationName\nF\n")
     job.reopen([FIRST])
     with pytest.raises(ValueError, match="do not replace"):
         job.run()
-    assert names(job.table) == "ABCD"
-    assert job.progress.units_at("retired") == [str(SECOND)]
+    assert names(job.table) == names(job.archive) == "ABCDF"
+    assert sorted(job.progress.units_at("retired")) == [str(SECOND), "2025-04-01"]
 
 
 def test_own_copies_are_deleted_only_after_the_load(spark):
@@ -153,6 +225,9 @@ def test_daily_job_catches_up_on_the_hourly_jobs_finished_days(spark, tmp_path,
     daily = DailyCompaction(spark, hourly.staging, *locations)
     daily.run()
     assert (names(hourly.table), names(daily.table)) == ("ABCT", "ABC")
+    hourly.run(responses(spark, (3, answer("L")), first_id=9))
+    daily.run()
+    assert names(daily.table) == "ABCL"
 
 
 def test_manual_ingest_reports_its_checks_and_appends(spark, tmp_path):
@@ -255,3 +330,79 @@ def test_charts_look_back_from_the_present_by_default(spark, tmp_path):
     assert tuples(reports.save_chart_data(spark, "recent_rows", tmp_path)["bar"]) == [
         ("fresh", "pm25", 3)
     ]
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
+def test_the_sql_script_gives_the_values_of_the_standing_reports(spark, request, folder):
+    data_dir, expected = request.getfixturevalue(folder), {}
+    connection = connect(data_dir)
+    for table in ("measurements", "daily_measurements"):
+        for report in re.findall(r"-- report: (\w+)", reports.STANDING_REPORTS):
+            rows = connection.sql(duckdb_statement(report)).to_arrow_table().to_pylist()
+            expected |= {
+                (table, report, place, name): tuple(
+                    value if isinstance(value, kind) else None
+                    for kind in (str, int | float, datetime)
+                )
+                for place, cells in enumerate(rows, start=1)
+                for name, value in cells.items()
+            }
+        connection.sql("CREATE OR REPLACE VIEW measurements AS FROM daily_measurements")
+    found = tuples(loads.sql_script_run(spark, data_dir))
+    assert len({cell[1] for cell in found}) == 6
+    assert len(found) == len(expected) and {cell[:4]: cell[4:] for cell in found} == expected
+
+
+def test_an_adapted_script_gets_its_region_as_a_value(spark, tmp_path):
+    region = "it's; -- odd"
+    frame(spark, [row(region=region, o3value=" 2 "), row(o3value=9)]).createTempView("ozone_rows")
+    script = """-- report: ozone
+        SELECT sum(feed_number(o3value)) AS total FROM IDENTIFIER(:table) WHERE sidoname = :region;
+        """
+    saved = reports.run_sql_script(spark, script, "ozone_rows", tmp_path, region)
+    assert {name: tuples(result) for name, result in saved.items()} == {"ozone": [(2,)]}
+    with pytest.raises(ValueError, match="-- report:"):
+        reports.run_sql_script(spark, "SELECT 1", "ozone_rows", tmp_path)
+
+
+def test_appends_to_a_catalog_table_bind_by_name_and_report_the_total(spark, tmp_path):
+    snapshot = spark.sql("SELECT timestamp_ntz '2025-03-30 05:00' collected_at, 'M' stationName")
+    assert append_to_catalog(frame(spark, [row(pm25value=1)] * 2), "appended", str(tmp_path)) == 2
+    assert append_to_catalog(snapshot, "appended") == 3
+    found = unordered(spark.table("appended"), "stationname", "pm25value", "collected_at")
+    assert found == [("A", "1", at(1)), ("A", "1", at(1)), ("M", None, at(5))]
+
+
+def append_by_day(spark, location: Path, *rows: dict) -> None:
+    dated = frame(spark, list(rows)).withColumn("collected_date", F.to_date("collected_at"))
+    dated.write.mode("append").partitionBy("collected_date").parquet(str(location))
+
+
+def test_tidying_rewrites_only_finished_days_that_have_changed(spark, tmp_path):
+    distinct = [row(pm25value=text) for text in ("23", "23.0", "", None)]
+    for _ in range(2):
+        append_by_day(spark, tmp_path, row(-5), *distinct, row(30))
+    unfinished = data_files(tmp_path / f"collected_date={SECOND}")
+    assert tidy_table(spark, tmp_path, SECOND) == [date(2025, 3, 29), FIRST]
+    assert len(data_files(tmp_path) - unfinished) == 2 and unfinished < data_files(tmp_path)
+    assert tidy_table(spark, tmp_path, SECOND) == []
+    append_by_day(spark, tmp_path, row(), row(2))
+    assert tidy_table(spark, tmp_path, SECOND) == [FIRST]
+    expected = frame(spark, [row(-5), *distinct, row(2), row(30), row(30)])
+    assert unordered(DatedArchive(spark, tmp_path).rows()) == unordered(expected)
+
+
+def test_a_day_lost_in_the_swap_is_restored(spark, tmp_path, monkeypatch):
+    append_by_day(spark, tmp_path, row(), row(), row(station="B"))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        crash_before_recording(patch, "applied")
+        tidy_table(spark, tmp_path, SECOND)
+    shutil.rmtree(tmp_path / f"collected_date={FIRST}")
+    assert tidy_table(spark, tmp_path, SECOND) == [FIRST]
+    assert names(DatedArchive(spark, tmp_path)) == "AB"
+
+
+def test_tidying_refuses_a_table_that_is_partitioned_by_load(spark, tmp_path):
+    AppendTable(spark, tmp_path).append(frame(spark, [row(), row()]))
+    with pytest.raises(ValueError, match="partitioned further"):
+        tidy_table(spark, tmp_path, SECOND)

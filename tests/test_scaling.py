@@ -17,8 +17,8 @@ from dustline.plans import stations as station_plans
 from dustline.plans.catalog import all_plans
 from dustline.session import default_settings, spread
 from dustline.sources.tables import AppendTable, read_measurements, read_responses
-from dustline.sources.workspace import Workspace, materialize, shared_folder
-from tests.builders import frame, row, tuples, unordered
+from dustline.sources.workspace import Workspace, materialize, released_afterwards, shared_folder
+from tests.builders import at, frame, row, tuples, unordered
 
 QUERY_MODULES = {module.__name__ for module in (analysis, quality, station_plans)}
 QUERIES = {name: plan for name, plan in all_plans().items() if plan.__module__ in QUERY_MODULES}
@@ -55,9 +55,10 @@ def test_each_payload_is_parsed_once(spark, messy_dir, explain, plan):
     assert explain(plan(spark, messy_dir)).count("from_xml(") == 1
 
 
-def test_recent_reports_on_a_live_table_never_open_its_history(spark, tmp_path):
+@pytest.mark.parametrize("newest", [feed_now(), at(60)], ids=["live", "ended"])
+def test_recent_reports_never_open_a_tables_history(spark, tmp_path, newest):
     table = AppendTable(spark, tmp_path)
-    table.append(frame(spark, [row(pm25value=1), {**row(pm25value=2), "collected_at": feed_now()}]))
+    table.append(frame(spark, [row(pm25value=1), {**row(pm25value=2), "collected_at": newest}]))
     for file in tmp_path.glob("collected_date=2025-03-30/*/*.parquet"):
         # Damaged on purpose: opening this file would fail the query.
         file.write_bytes(b"not parquet")
@@ -148,3 +149,20 @@ def test_a_workspace_deletes_nothing_outside_itself(spark):
         with pytest.raises(ValueError):
             workspace.discard("a/../..")
     assert root.parent.exists() and not root.exists()
+
+
+def test_a_caller_can_release_what_a_query_stored(spark, messy_dir):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    kept = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with released_afterwards():
+        assert quality.collection_calendar(spark, messy_dir).count()
+        assert set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before and kept.count() == 3
+
+
+def test_a_query_leaves_the_sessions_settings_alone(spark, messy_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    analysis.region_trend(session, messy_dir).collect()
+    assert session.conf.getAll == before
