@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -70,3 +71,14 @@ def responses(spark, *answers: tuple[float, str | None], first_id: int = 1) -> D
 def staged(spark, texts: dict[str, str], landed: float = 0) -> DataFrame:
     rows = [{"file_path": p, "landed_at": at(landed), "file_text": t} for p, t in texts.items()]
     return frame(spark, rows, STAGED_FILES)
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task dies on its first attempt, after handing its rows on."""
+
+    def relay(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    return rows.mapInArrow(relay, rows.schema)

@@ -5,7 +5,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from dustline.functions.clock import feed_now
@@ -18,7 +17,7 @@ from dustline.plans.catalog import all_plans
 from dustline.session import default_settings, spread
 from dustline.sources.tables import AppendTable, read_measurements, read_responses
 from dustline.sources.workspace import Workspace, materialize, released_afterwards, shared_folder
-from tests.builders import at, frame, row, tuples, unordered
+from tests.builders import at, failing_once, frame, row, tuples, unordered
 
 QUERY_MODULES = {module.__name__ for module in (analysis, quality, station_plans)}
 QUERIES = {name: plan for name, plan in all_plans().items() if plan.__module__ in QUERY_MODULES}
@@ -92,17 +91,6 @@ def test_copies_of_a_hot_station_collapse_before_any_shuffle(spark, messy_dir, e
     assert unordered(result) == unordered(query(table))
 
 
-def failing_once(rows):
-    """The same rows, but every task dies on its first attempt, after handing its rows on."""
-
-    def relay(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("executor lost")
-
-    return rows.mapInArrow(relay, rows.schema)
-
-
 def test_writes_survive_failed_tasks(spark, messy_dir, tmp_path):
     rows = read_measurements(spark, messy_dir)
     table = AppendTable(spark, tmp_path / "table")
