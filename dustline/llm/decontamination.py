@@ -9,7 +9,7 @@ errors, the item would have more than k.
 
 import unicodedata
 from collections.abc import Iterator, Sequence
-from functools import cache, lru_cache
+from functools import cache, lru_cache, reduce
 from itertools import chain, islice, pairwise
 
 import ahocorasick
@@ -18,8 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dustline.llm.batches import bounded_runs, id_of, offsets_of, per_text, ranges, text_of
+from dustline.llm.batches import (
+    bounded_runs,
+    id_of,
+    offsets_of,
+    per_text,
+    ranges,
+    text_of,
+    unused_name,
+)
 from dustline.llm.edit_distance import SYMBOLS, WORD_BITS, best_match, least_distances, symbol_masks
+from dustline.sources.workspace import materialize
 
 MATCHES = "array<struct<item_id: long, distance: long, start: long, end: long>>"
 _MATCH = pa.struct([(name, pa.int64()) for name in ("item_id", "distance", "start", "end")])
@@ -48,12 +57,15 @@ def with_benchmark_matches(
     and ``start`` and ``end`` in code points of the original text.
 
     Null and empty texts match nothing. Items that are null or shorter than ``min_length`` are no
-    evidence of a leak and are ignored, and repeated items count once. The benchmark is broadcast in
-    blocks of at most ``block_characters`` (or one item), and the documents are not shuffled.
+    evidence of a leak and are ignored, and repeated items count once.
+
+    The benchmark is broadcast in blocks of at most ``block_characters`` (or one item), and each
+    block takes one pass over the documents, without a shuffle. If there are several, the matches of
+    the earlier ones are stored and joined in by the texts' hashes.
     """
     if not 0 <= error_rate < 1 or min_length < 1:
         raise ValueError("error_rate must be from 0 to below 1, and min_length positive")
-    spark = docs.sparkSession
+    spark, text, none = docs.sparkSession, text_of(text_col), F.array().cast(MATCHES)
     items = benchmark.select(id_of(item_id_col), F.make_valid_utf8(text_of(item_text_col)))
 
     def matches_in(block: Items) -> Column:
@@ -63,14 +75,22 @@ def with_benchmark_matches(
             found = _index(shared.value, error_rate, min_length).search(texts.to_pylist())
             return pa.array(found, pa.list_(_MATCH))
 
-        return per_text(spark, search, text_of(text_col), MATCHES)
-
-    found = map(matches_in, _blocks(items.distinct(), block_characters))
-    ranked = F.transform(
-        F.concat(F.array().cast(MATCHES), *found),
-        lambda match: F.struct(match["distance"], match.alias("match")),
-    )
-    return docs.withColumn("matches", F.sort_array(ranked)["match"])
+        return per_text(spark, search, text, MATCHES)
+
+    address, earlier = unused_name(docs, "address"), unused_name(docs, "earlier")
+    addressed, stored = docs.withColumn(address, F.sha2(text, 256)), []
+    searches = map(matches_in, _blocks(items.distinct(), block_characters))
+    found = next(searches, none)
+    for following in searches:
+        stored.append(materialize(addressed.select(address, F.explode(found).alias(earlier))))
+        found = following
+    if stored:
+        by_text = reduce(lambda a, b: a.union(b), stored).groupBy(address)
+        known = materialize(by_text.agg(F.collect_set(earlier).alias(earlier)))
+        addressed = addressed.join(known, address, "left")
+        found = F.concat(F.coalesce(earlier, none), found)
+    ranked = F.transform(found, lambda match: F.struct(match["distance"], match.alias("match")))
+    return addressed.withColumn("matches", F.sort_array(ranked)["match"]).drop(address, earlier)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -101,7 +101,7 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert kept.columns == docs.columns
     assert unordered(kept) == in_order((*row, "given", "given") for row in ODD_ROWS)
     plan = physical_plan(kept)
-    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "sha2" not in plan
 
 
 def test_empty_tables(spark):

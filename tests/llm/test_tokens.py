@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dustline.llm import bitpacking, encoding, packing, token_counts, token_files
-from tests.builders import tuples, unordered
+from tests.builders import failing_once, tuples, unordered
 from tests.llm.corpus import (
     ODD_ROWS,
     documents,
@@ -25,7 +25,6 @@ from tests.llm.corpus import (
     prose,
     tokenizer_file,
 )
-from tests.test_scaling import failing_once
 
 FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000'.,!<|>-0é한😀\x00",
