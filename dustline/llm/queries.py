@@ -39,6 +39,14 @@ def is_held_out(doc_id: Column) -> Column:
     return (F.crc32(doc_id.cast("string")) % 4).eqNullSafe(2)
 
 
+def packed_for_training(docs: DataFrame) -> DataFrame:
+    """The pieces of the usual training sequences, with their ids and a checksum of those."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_documents(docs, SEQUENCE_END_ID, SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and where the closest one is."""
     docs = spread(read_corpus_table(spark, data_dir))
@@ -54,12 +62,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    docs = spread(read_corpus_table(spark, data_dir))
-    pieces = pack_documents(docs, SEQUENCE_END_ID, SEQUENCE_TOKENS)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
-    )
+    return packed_for_training(read_corpus_table(spark, data_dir)).drop("ids")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +113,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter(findings, lambda finding: finding["kind"].isin(*kinds))
 
-    def spelled(spans: Column) -> Column:
-        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    def spelled(spans: Column, start: str = "start") -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"]))
         return F.array_join(parts, ",")
 
     return ledger.scan(read_corpus_table(spark, data_dir)).select(
@@ -119,6 +122,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_SECRET_KINDS),
         F.sha2(spelled(of_kinds(*BASE_SECRET_KINDS)), 256).alias("base_sha256"),
         spelled(findings).alias("spans"),
+        spelled(findings, "value_start").alias("value_spans"),
     )
 
 

@@ -13,19 +13,21 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dustline.functions.parsing import quoted
 from dustline.llm.batches import text_of, unused_name
 from dustline.sources import files
 from dustline.sources.workspace import materialize
 
-LEDGER = "blob binary, rule string, spans array<struct<start: long, end: long>>"
-FINDINGS = "array<struct<kind: string, start: long, end: long>>"
+LEDGER = "blob binary, rule string, spans array<struct<start: long, end: long, value_start: long>>"
+FINDINGS = "array<struct<kind: string, start: long, end: long, value_start: long>>"
 
 
 @dataclass(frozen=True)
 class Rule:
     """Finds the leftmost non-overlapping matches of a Java ``pattern``, which are never empty.
 
-    A match whose ``group`` has fewer than ``min_length`` characters is dropped.
+    ``group`` is the secret value itself, with which the match ends. A match whose value has fewer
+    than ``min_length`` characters is dropped.
     """
 
     kind: str
@@ -51,7 +53,7 @@ RULES = (
     Rule("hex", "[0-9a-f]{24,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s*+[A-Za-z0-9+/=]{16,}+)*+"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
-    Rule("url_login", r"://[^\s/:@]++:[^\s/@]++@"),
+    Rule("url_login", r"://[^\s/:@]++:([^\s/@]++)(?=@)", group=1),
 )
 
 
@@ -80,22 +82,22 @@ class BlobLedger:
         """Bring the ledger up to date, and return ``versions`` with their ``findings``.
 
         ``versions`` has a row for each version of each path, or simply for each document. A finding
-        is its rule's ``kind``, and the ``start`` and ``end`` of the whole match in code points.
-        Findings are sorted by start and then in the order of the rules. Null and empty texts have
-        none. Copies are reduced to one before their text is shuffled, and adaptive execution splits
-        a blob with many paths when the findings are joined back.
+        is its rule's ``kind``, the ``start`` and ``end`` of the whole match in code points, and the
+        ``value_start`` of the secret in it. Findings are sorted by start and then in the order of
+        the rules. Null and empty texts have none. Copies are reduced to one before their text is
+        shuffled, and adaptive execution splits a blob with many paths in the join back.
         """
         return self._scan(versions, text_col, "findings")
 
     def redact(
         self, versions: DataFrame, text_col: str = "text", mask: str = "[REDACTED]"
     ) -> DataFrame:
-        """``versions`` with ``mask`` in place of every finding; overlapping ones share a mask.
+        """``versions`` with ``mask`` in place of every secret value; overlapping ones share it.
 
         Texts without findings, null ones too, and all other columns stay as they are.
         """
         name = unused_name(versions, "findings")
-        text, findings = versions[text_col], F.col(name)
+        text, findings = F.col(quoted(text_col)), F.col(name)
         masked = F.when(F.size(findings) > 0, _masked(text, findings, mask)).otherwise(text)
         return self._scan(versions, text_col, name).withColumn(text_col, masked).drop(name)
 
@@ -124,9 +126,10 @@ class BlobLedger:
         # The rows are still partitioned by blob, so adding up positions shuffles nothing.
         steps = scans.select("blob", "rule", F.posexplode_outer("matches").alias("place", "match"))
         so_far = Window.partitionBy("blob", "rule").orderBy("place")
-        length, end = F.col("match.length"), F.col("end")
+        length, end = F.col("match.whole"), F.col("end")
         placed = steps.withColumn("end", F.sum(F.col("match.gap") + length).over(so_far))
-        span = F.when(F.col("match.passes"), F.struct((end - length).alias("start"), end))
+        value = (end - F.col("match.value")).alias("value_start")
+        span = F.when(F.col("match.passes"), F.struct((end - length).alias("start"), end, value))
         entries = placed.groupBy("blob", "rule").agg(F.collect_list(span).alias("spans"))
         entries.write.mode("append").parquet(self.location)
 
@@ -141,14 +144,14 @@ class BlobLedger:
 
         def named(span: Column) -> Column:
             kind = F.element_at(kinds, span["rank"]).alias("kind")
-            return F.struct(kind, span["start"].alias("start"), span["end"].alias("end"))
+            return F.struct(kind, *(span[at].alias(at) for at in ("start", "end", "value_start")))
 
-        ordered = F.sort_array(F.collect_set(F.struct("start", "rank", "end")))
+        ordered = F.sort_array(F.collect_set(F.struct("start", "rank", "end", "value_start")))
         return spans.groupBy("blob").agg(F.transform(ordered, named).alias("findings"))
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """For each match: the characters since the one before, its length and whether it passes."""
+    """For each match: the lengths of the gap before it, itself and its value, and if it passes."""
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),
@@ -157,11 +160,8 @@ def _matches(text: Column, rule: Rule) -> Column:
     )
 
     def measured(part: Column) -> Column:
-        return F.struct(
-            F.length(part["gap"]).alias("gap"),
-            F.length(part["whole"]).alias("length"),
-            (F.length(part["value"]) >= rule.min_length).alias("passes"),
-        )
+        lengths = (F.length(part[name]).alias(name) for name in ("gap", "whole", "value"))
+        return F.struct(*lengths, (F.length(part["value"]) >= rule.min_length).alias("passes"))
 
     return F.when(text.rlike(rule.pattern), F.transform(parts, measured))
 
@@ -179,4 +179,5 @@ def _masked(text: Column, findings: Column, mask: str) -> Column:
     def finish(state: Column) -> Column:
         return F.concat(state["done"], F.substr(text, state["end"] + 1))
 
-    return F.aggregate(findings, progress(F.lit(""), F.lit(0)), extend, finish)
+    values = F.arrays_zip(findings["value_start"].alias("start"), findings["end"].alias("end"))
+    return F.aggregate(F.sort_array(values), progress(F.lit(""), F.lit(0)), extend, finish)

@@ -65,7 +65,7 @@ def test_every_stage_acts_on_its_planted_case(spark, sample_dir):
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, [1001, 1003, 1004, None]):
         docs = materialize(stage(spark, docs, sample_dir))
         if not expected.pop(dropped, None):
-            expected[1005] = f"{careless} [REDACTED] {careless[:50]}"
+            expected[1005] = f"{careless} password = [REDACTED] {careless[:50]}"
         assert docs.dtypes == columns
         left = unordered(docs.where(F.col("doc_id").isin(*planted)), "doc_id", "text", "n_chars")
         assert left == [(doc_id, text, len(text)) for doc_id, text in expected.items()]
