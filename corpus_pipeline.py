@@ -4,17 +4,18 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder,
 that the stage before it kept. All but the last return the columns of ``docs``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustline.llm.batches import unused_name
 from dustline.llm.decontamination import drop_contaminated
 from dustline.llm.language import fit_language_model, keep_identified
-from dustline.llm.packing import pack_documents
-from dustline.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, is_held_out, read_corpus_table
+from dustline.llm.queries import is_held_out, packed_for_training, read_corpus_table
 from dustline.llm.secret_scan import BlobLedger
 from dustline.llm.simhash import drop_near_duplicates
-from dustline.session import spread
+from dustline.session import build_session, spread
 from dustline.sources.workspace import Workspace, released_afterwards
 
 
@@ -49,11 +50,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the training sequences, with their ids. A null text is its end id alone."""
-    pieces = pack_documents(spread(docs), SEQUENCE_END_ID, SEQUENCE_TOKENS)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    return packed_for_training(docs)
 
 
 STAGES = [
@@ -80,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = output
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over a data folder and save the packed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, metavar="LOCATION")
+    parser.add_argument("--output", required=True, metavar="LOCATION")
+    args = parser.parse_args()
+    with released_afterwards():
+        run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
