@@ -42,7 +42,7 @@ Items = tuple[tuple[int | None, str], ...]
 def with_benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
-    error_rate: float = 0.1,
+    error_rate: float = 0.125,
     min_length: int = 20,
     block_characters: int = 1_000_000,
     text_col: str = "text",
