@@ -1,4 +1,4 @@
-"""Run NumPy code over texts, in slices whose size does not depend on the session's settings."""
+"""Helpers for text columns, and for running NumPy code over texts in slices of a bounded size."""
 
 import io
 import uuid
@@ -68,6 +68,11 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row even if ``use`` reads it in a loop."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session deals a shuffle to."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dustline.functions.parsing import quoted
-from dustline.llm.batches import text_of, unused_name
+from dustline.llm.batches import computed_once, text_of, unused_name
 from dustline.sources import files
 from dustline.sources.workspace import materialize
 
 LEDGER = "blob binary, rule string, spans array<struct<start: long, end: long, value_start: long>>"
 FINDINGS = "array<struct<kind: string, start: long, end: long, value_start: long>>"
+_PAGE = 1024
 
 
 @dataclass(frozen=True)
@@ -167,17 +168,19 @@ def _matches(text: Column, rule: Rule) -> Column:
 
 
 def _masked(text: Column, findings: Column, mask: str) -> Column:
-    def progress(done: Column, end: Column) -> Column:
-        return F.struct(done.alias("done"), end.cast("int").alias("end"))
-
-    def extend(state: Column, finding: Column) -> Column:
-        gap = (finding["start"] - state["end"]).cast("int")
-        longer = F.concat(state["done"], F.substring(text, state["end"] + 1, gap), F.lit(mask))
-        done = F.when(gap >= 0, longer).otherwise(state["done"])
-        return progress(done, F.greatest(state["end"], finding["end"]))
-
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substr(text, state["end"] + 1))
-
-    values = F.arrays_zip(findings["value_start"].alias("start"), findings["end"].alias("end"))
-    return F.aggregate(F.sort_array(values), progress(F.lit(""), F.lit(0)), extend, finish)
+    """The text between the values, joined by ``mask``."""
+    # With starts and ends sorted apart, an end that precedes the next start is covered by no value.
+    resumes = F.array_prepend(F.sort_array(findings["end"]), 0).cast("array<int>")
+    stops = F.array_append(F.sort_array(findings["value_start"]).cast("array<int>"), F.length(text))
+
+    def gaps(pages: Column) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            needed = F.sequence(*((place / _PAGE).cast("int") for place in (start, end)))
+            around = F.array_join(F.transform(needed, lambda page: F.get(pages, page)), "")
+            return F.when(start <= end, F.substring(around, start % _PAGE + 1, end - start))
+
+        return F.zip_with(resumes, stops, gap)
+
+    # Finding a place in UTF-8 means reading up to it, so a long text is first cut into pages.
+    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}+"), 0)
+    return F.array_join(computed_once(paged, gaps), mask)

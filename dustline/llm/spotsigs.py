@@ -7,12 +7,12 @@ sets are therefore partitioned by length, and only those in neighbouring partiti
 """
 
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dustline.llm.batches import id_of, text_of
+from dustline.llm.batches import computed_once, id_of, text_of
 from dustline.llm.components import component_roots
 from dustline.sources.workspace import Workspace, materialize
 
@@ -47,7 +47,7 @@ def signatures(text: Column, anchors: Collection[str] = ANCHORS, chain_length: i
         spots = F.array_compact(F.transform(words, if_anchor))
         content = F.filter(words, lambda word: ~word.isin(sorted(anchors)))
         both = F.struct(spots.alias("spots"), content.alias("content"))
-        return _let(both, lambda found: of_spots(words, found["spots"], found["content"]))
+        return computed_once(both, lambda found: of_spots(words, found["spots"], found["content"]))
 
     def of_spots(words: Column, spots: Column, content: Column) -> Column:
         def signature(anchor: Column, skipped: Column) -> Column:
@@ -59,7 +59,7 @@ def signatures(text: Column, anchors: Collection[str] = ANCHORS, chain_length: i
         opening = signature(F.lit(""), F.lit(0))
         return F.when(F.size(spots) > 0, F.array_append(anchored, opening)).otherwise(everywhere)
 
-    return F.sort_array(F.array_distinct(_let(all_words, of_words)))
+    return F.sort_array(F.array_distinct(computed_once(all_words, of_words)))
 
 
 def as_text(signature_set: Column) -> Column:
@@ -82,7 +82,7 @@ def likeness(left: Column, right: Column, threshold: float) -> Column:
     """
     gap = F.abs(length_partition(left, threshold) - length_partition(right, threshold))
     shorter, longer = F.least(F.size(left), F.size(right)), F.greatest(F.size(left), F.size(right))
-    jaccard = _let(
+    jaccard = computed_once(
         F.size(F.array_intersect(left, right)), lambda shared: shared / (shorter + longer - shared)
     )
     pruned = (gap > 1) | (shorter < longer * (threshold - _ROUNDING))
@@ -171,8 +171,3 @@ def _pairs_across_groups(members: DataFrame) -> DataFrame:
         .where(F.col("root") < F.col("other"))
         .join(later, ["bucket", "other"])
     )
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once, even if ``use`` reads it inside a loop."""
-    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
