@@ -77,6 +77,7 @@ class _TreeBuilder:
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked = 0
+        self._line_is_blank = False
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
@@ -84,7 +85,7 @@ class _TreeBuilder:
             while tag in _ENDED_BY.get(around := self.nodes[self._open[-1][1]].tag, ()):
                 self.end(around)
         if tag == "br":
-            self._parts.append(" ")
+            self._line_break()
         if tag in VOID or tag in ("html", "head", "body") or _closes_itself(attributes):
             return
         _, block, muted = self._open[-1]
@@ -112,6 +113,7 @@ class _TreeBuilder:
         if "&" in text:
             text = html.unescape(_HUGE_REFERENCE.sub("\ufffd", text))
         self._parts.append(text)
+        self._line_is_blank = self._line_is_blank and text.isspace()
         if self._open_tags["a"]:
             self._linked += len(text.strip())
 
@@ -122,6 +124,13 @@ class _TreeBuilder:
                 self.nodes.append(Node("", self._open[-1][1], text=text, linked=linked))
             self._parts, self._linked = [], 0
 
+    def _line_break(self) -> None:
+        """One break is white space within a block; a blank line parts two."""
+        if self._line_is_blank:
+            self.end_block()
+        self._parts.append(" ")
+        self._line_is_blank = True
+
 
 def _closes_itself(attributes: str) -> bool:
     """Whether a tag ends in a slash that is no part of an unquoted value."""

@@ -33,9 +33,11 @@ PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dd", "dt", "blockquote", "figcaption
 PROSE = PARAGRAPHS | {"", "ul", "ol", "dl", "table", "figure"}
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-CONTENT_BONUS = 25
-SIBLING_SHARE = 0.2
-SIBLING_POINTS = 10
+ARTICLE_POINTS = 25
+CONTENT_NAME_FACTOR = 1.5
+HEADLINE_FACTOR = 2
+# The share of the best score that a sibling needs, if it is marked up alike and if it is not.
+ALIKE_SHARE, UNLIKE_SHARE = 0.25, 0.75
 PROSE_LINK_DENSITY = 0.33
 MENU_LINK_DENSITY = 0.8
 
@@ -69,19 +71,23 @@ def main_text(page: str) -> str:
     lengths = _subtree_sums(nodes, [len(node.text) for node in nodes])
     linked = _subtree_sums(nodes, [node.linked for node in nodes])
     densities = [links / length if length else 1 for links, length in zip(linked, lengths)]
-    scores = [points * (1 - density) for points, density in zip(_points(nodes), densities)]
+    own, gathered = _points(nodes)
+    scores = [points * (1 - density) for points, density in zip(gathered, densities)]
     if not max(scores):
         return ""
-    top = scores.index(max(scores))
-    best = _whole_article(nodes, top, lengths)
+    best = _whole_article(nodes, scores.index(max(scores)), lengths)
+    # A sibling counts by its best single container, so many small records do not add up to prose.
+    peaks = [points * (1 - density) for points, density in zip(own, densities)]
+    for place in range(len(nodes) - 1, 0, -1):
+        peaks[nodes[place].parent] = max(peaks[nodes[place].parent], peaks[place])
 
     def belongs_beside(place: int) -> bool:
         node, model = nodes[place], nodes[best]
-        if scores[place] >= max(SIBLING_SHARE * scores[top], min(SIBLING_POINTS, scores[top] / 3)):
-            return True
         alike = (node.tag, node.attributes) == (model.tag, model.attributes)
-        is_prose = node.tag in PROSE or alike and bool(node.attributes or node.tag == "section")
-        return is_prose and densities[place] < PROSE_LINK_DENSITY
+        continues = node.tag in PROSE or alike and (node.attributes or node.tag == "section")
+        share = ALIKE_SHARE if alike or _is_content(node) else UNLIKE_SHARE
+        is_strong = peaks[place] >= share * peaks[best]
+        return densities[place] < PROSE_LINK_DENSITY and bool(continues or is_strong)
 
     # An element that says it is the article has no need of its siblings.
     complete = not best or nodes[best].tag in ("article", "main")
@@ -97,24 +103,29 @@ def main_text(page: str) -> str:
     return "\n\n".join(node.text for node, keep in zip(nodes, kept) if keep and node.text)
 
 
-def _points(nodes: list[Node]) -> list[float]:
-    """What each container gets from the paragraphs below it, and for its name."""
-    points = [0.0] * len(nodes)
+def _points(nodes: list[Node]) -> tuple[list[float], list[float]]:
+    """What each container earns from its own paragraphs, and from all below it and its markup."""
+    own, gathered, headed = [0.0] * len(nodes), [0.0] * len(nodes), set()
     for node in nodes:
-        if not node.text:
-            continue
-        commas = sum(map(node.text.count, ",，、،"))
-        earned = min(len(node.text) / 25, 1) + min(len(node.text) / 100, 3) + commas
-        place = nodes[node.parent].parent if nodes[node.parent].tag in PARAGRAPHS else node.parent
-        for share in ANCESTOR_SHARES:
-            points[place] += earned * share
+        if node.text:
+            around = nodes[node.parent]
+            place = around.parent if around.tag in PARAGRAPHS else node.parent
+            commas = sum(map(node.text.count, ",，、،"))
+            own[place] += min(len(node.text) / 25, 1) + min(len(node.text) / 100, 3) + commas
+            if around.tag == "h1":
+                headed.add(place)
+    for place, earned in enumerate(own):
+        for share in ANCESTOR_SHARES if earned else ():
+            gathered[place] += earned * share
             if not place:
                 break
             place = nodes[place].parent
-    for place, node in enumerate(nodes[1:], start=1):
-        if points[place] and CONTENT_WORDS & {node.tag, *_names(node.attributes)}:
-            points[place] += CONTENT_BONUS
-    return points
+    for place, node in enumerate(nodes):
+        if gathered[place]:
+            gathered[place] *= HEADLINE_FACTOR if place in headed else 1
+            gathered[place] *= CONTENT_NAME_FACTOR if place and _is_content(node) else 1
+            gathered[place] += ARTICLE_POINTS if node.tag == "article" else 0
+    return own, gathered
 
 
 def _whole_article(nodes: list[Node], best: int, lengths: list[int]) -> int:
@@ -153,6 +164,10 @@ def _blank_furniture(nodes: list[Node]) -> None:
             node.text, node.linked = "", 0
 
 
+def _is_content(node: Node) -> bool:
+    return not CONTENT_WORDS.isdisjoint({node.tag, *_names(node.attributes)})
+
+
 def _is_furniture(tag: str, attributes: str) -> bool:
     names = _names(attributes)
     return tag in FURNITURE_TAGS or "hidden" in names or not FURNITURE_WORDS.isdisjoint(names)

@@ -1,10 +1,13 @@
 """The pages here are made up, and several are broken on purpose."""
 
+import html
+import re
 import time
 
 import pytest
 
 from dustline.llm.main_text import main_text, with_main_text
+from dustline.llm.queries import page_articles, read_corpus_table
 from tests.builders import unordered
 from tests.llm.corpus import documents
 
@@ -55,13 +58,25 @@ def test_furniture_is_left_out_wherever_it_stands(furniture, tag):
         ("\ufeffjust text</div></p>", "just text"),
         (f"<p>a &#{'9' * 5000};</p><a href='cut", "a \ufffd"),
         (f"<nav>{NOISE}</nav><ul>{LINKS}</ul>", ""),
+        (f"<div>{ONE}<br/> <br>{TWO}</div>", TEXT),
     ],
-    ids=range(14),
+    ids=range(15),
 )
 def test_the_best_container_and_its_siblings_are_kept(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize("named", [True, False])
+def test_structure_alone_finds_the_article(named):
+    def box(number, content):
+        return f"<div{f' class=c{number}' * named}>{content}</div>"
+
+    remarks = box(9, f"<a href='/me'>me</a><p>{NOISE}</p>") * 12
+    parts = [f"<ul>{LINKS}</ul>", f"<h1>Title</h1>{BODY * 3}", remarks, f"<p>{NOISE}</p>"]
+    page = box(8, "".join(box(number, part) for number, part in enumerate(parts)))
+    assert main_text(page) == "Title" + f"\n\n{TEXT}" * 3
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<b>", "</i>", "<a href='", "<!--", "<script>", "<p>x"])
 def test_time_stays_linear_on_hostile_pages(piece):
     started = time.process_time()
@@ -81,3 +96,11 @@ def test_odd_rows(spark):
         (5, "\n\n".join([TEXT] * 5000)),
     ]
     assert with_main_text(documents(spark, [], names=("page_id", "html"))).collect() == []
+
+
+def test_the_sample_pages_give_the_blocks_of_their_articles(spark, sample_dir):
+    pages = read_corpus_table(spark, sample_dir, "pages")
+    for page in page_articles(spark, sample_dir).join(pages, ["page_id", "url"], "full").collect():
+        blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page.html)[1])
+        texts = (" ".join(html.unescape(block).split()) for block in blocks)
+        assert page.text == "\n\n".join(filter(None, texts)) and page.n_chars == len(page.text)
