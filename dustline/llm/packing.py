@@ -108,16 +108,22 @@ def balanced_windows(sizes: Sequence[int], count: int) -> list[tuple[int, list[i
 def fitting_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
     """The items of balanced windows within ``capacity``, which no single item may exceed.
 
-    The count starts at a lower bound. While a window overflows, it rises by the windows that the
-    overflow would fill, and by one in 256 at least.
+    The count starts at a lower bound. The items of the windows that exceed the capacity are
+    differenced again, into at least one window more than they had, until all fit.
     """
-    count = max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes))
-    while True:
-        windows = balanced_windows(sizes, count)
-        overflow = sum(load - capacity for load, _ in windows if load > capacity)
-        if not overflow:
-            return [items for _, items in windows]
-        count += max(-(-overflow // capacity), count // 256)
+    settled, left = [], list(range(len(sizes)))
+    while left:
+        own = [sizes[item] for item in left]
+        count = max(-(-sum(own) // capacity), sum(2 * size > capacity for size in own))
+        overflowing = []
+        for load, places in balanced_windows(own, count):
+            items = [left[place] for place in places]
+            if load <= capacity:
+                settled.append(items)
+            else:
+                overflowing += items
+        left = overflowing
+    return settled
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:
