@@ -68,17 +68,18 @@ def non_negative_fit(targets: np.ndarray, basis: np.ndarray) -> np.ndarray:
 
     The optimum is the unconstrained fit on some subset of the basis, so trying all is exact.
     """
-    gram, projected = basis @ basis.T, targets @ basis.T
+    # With a row per source, every step runs along the long side of the arrays.
+    gram, projected = basis @ basis.T, basis @ targets.T
     best, best_gain = np.zeros_like(projected), np.zeros(len(targets))
     for size in range(1, len(basis) + 1):
         for subset in map(list, combinations(range(len(basis)), size)):
             inverse = np.zeros_like(gram)
             inverse[np.ix_(subset, subset)] = np.linalg.pinv(gram[np.ix_(subset, subset)])
-            weights = projected @ inverse
-            gain = np.einsum("ij,ij->i", weights, projected)
-            better = (gain > best_gain) & (weights.min(axis=1) >= 0)
-            best[better], best_gain[better] = weights[better], gain[better]
-    return best
+            weights = inverse @ projected
+            gain = (weights * projected).sum(axis=0)
+            better = (gain > best_gain) & (weights.min(axis=0) >= 0)
+            best, best_gain = np.where(better, weights, best), np.where(better, gain, best_gain)
+    return best.T
 
 
 def _summed(

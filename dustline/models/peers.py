@@ -91,20 +91,18 @@ def similar_stations(
     """
     stretch = F.floor(F.col("position") / _STATIONS_PER_STRETCH)
     around = Window.partitionBy("sidoname", "curve", stretch).orderBy("position")
-    others = F.collect_list(F.struct("stationname", "profile"))
-    closest = F.expr(
-        f"""array_min(transform(
-            filter(others, other -> other.stationname != stationname),
-            other -> struct({_distance_sql("profile", "other.profile")} AS distance,
-                other.stationname AS peer_name)))"""
-    )
+    neighbours = F.collect_list(F.struct("position", "profile"))
+    # Peers go by their positions until the end, since numbers can be aggregated without a sort.
+    closest = F.min_by("other.position", "distance").alias("position")
     with Workspace(measurements.sparkSession, "peers") as scratch:
-        stations = scratch.store(daily_cycles(measurements))
+        placed = _along_curves(scratch.store(daily_cycles(measurements)), orders, seed, scratch)
         return materialize(
-            _along_curves(stations, orders, seed, scratch)
-            .withColumn("others", others.over(around.rowsBetween(-reach, reach)))
+            placed.withColumn("others", neighbours.over(around.rowsBetween(-reach, reach)))
+            .withColumn("other", F.explode("others"))
+            .where("other.position != position")
+            .withColumn("distance", F.expr(_distance_sql("profile", "other.profile")))
             .groupBy(*STATION)
-            .agg(F.min(closest).alias("closest"))
-            .where("closest IS NOT NULL")
-            .select(*STATION, "closest.peer_name", "closest.distance")
+            .agg(closest, F.min("distance").alias("distance"))
+            .join(placed.selectExpr("position", "stationname AS peer_name"), "position")
+            .select(*STATION, "peer_name", "distance")
         )
