@@ -24,7 +24,6 @@ from dustline.sources.staging import HourlyStaging, PackedCopies
 from dustline.sources.tables import (
     AppendTable,
     DatedArchive,
-    PartitionedTable,
     read_measurements,
     read_responses,
     read_table,
@@ -179,14 +178,12 @@ def table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the measurements as hourly files and tidy all days but the last; give the table."""
     table = DatedArchive(spark, Workspace(spark, "maintenance").path("table"))
     measurements = read_measurements(spark, data_dir)
-    with Workspace(spark, "hours") as scratch:
-        keys = {"hour": F.hour("collected_at"), "collected_date": F.to_date("collected_at")}
-        keyed = measurements.withColumns(keys)
-        by_hour = PartitionedTable(spark, scratch.path(), keyed.schema, "hour")
-        by_hour.replace(keyed)
-        for hour in sorted(by_hour.rows_per_partition(keyed)):
-            appended = by_hour.partitions([hour]).drop("hour").write.mode("append")
-            appended.partitionBy("collected_date").parquet(table.location)
+    keyed = measurements.withColumn("collected_date", F.to_date("collected_at"))
+    # Every task gets rows of one hour of the day, so that no file spans two hours.
+    per_hour = 1 + spark.sparkContext.defaultParallelism // 24
+    task = F.hour("collected_at") * per_hour + F.pmod(F.hash(*keyed.columns), per_hour)
+    by_hour = keyed.repartitionById(24 * per_hour, task)
+    by_hour.write.partitionBy("collected_date").parquet(table.location)
     if last_day := keyed.agg(F.max("collected_date")).first()[0]:
         tidy_table(spark, table.location, first_unfinished=last_day)
     return table.rows()

@@ -43,7 +43,7 @@ class Workspace:
         self.spark = spark
         self.name = f"dustline-{purpose}-{uuid.uuid4().hex}"
         self._root = files.join(below or shared_folder(spark), self.name)
-        if (opened := _opened.get()) is not None:
+        if below is None and (opened := _opened.get()) is not None:
             opened.append(self)
 
     def __enter__(self) -> "Workspace":
@@ -72,7 +72,7 @@ class Workspace:
 
 @contextmanager
 def released_afterwards() -> Iterator[None]:
-    """Discard, at the end of the block, every workspace that was opened within it.
+    """Discard, at the end of the block, every workspace that it opened in the shared folder.
 
     A result may read from the workspaces of the operator that made it. Write or collect it inside
     the block.

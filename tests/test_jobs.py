@@ -20,7 +20,7 @@ from dustline.sources import feed
 from dustline.sources.progress import Progress
 from dustline.sources.staging import BatchStaging, DayFolders, PackedCopies
 from dustline.sources.tables import AppendTable, DatedArchive, append_to_catalog
-from dustline.sources.workspace import Workspace
+from dustline.sources.workspace import Workspace, released_afterwards
 from tests.builders import at, frame, item, payload, responses, row, staged, tuples, unordered
 from tests.comparison import connect
 
@@ -394,7 +394,7 @@ def test_tidying_rewrites_only_finished_days_that_have_changed(spark, tmp_path):
 
 def test_a_day_lost_in_the_swap_is_restored(spark, tmp_path, monkeypatch):
     append_by_day(spark, tmp_path, row(), row(), row(station="B"))
-    with monkeypatch.context() as patch, pytest.raises(Crash):
+    with monkeypatch.context() as patch, pytest.raises(Crash), released_afterwards():
         crash_before_recording(patch, "applied")
         tidy_table(spark, tmp_path, SECOND)
     shutil.rmtree(tmp_path / f"collected_date={FIRST}")
