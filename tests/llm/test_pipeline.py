@@ -12,7 +12,7 @@ from dustline.llm import queries
 from dustline.sources.tables import table_location
 from dustline.sources.workspace import materialize
 from tests.builders import tuples, unordered
-from tests.llm.corpus import ODD_ROWS, library_ids
+from tests.llm.corpus import ODD_ROWS, documents, library_ids
 
 QUERIES = [
     queries.benchmark_contamination,
@@ -77,6 +77,27 @@ def test_every_stage_acts_on_its_planted_case(spark, sample_dir):
     assert pieces.agg(F.sum("length")).first()[0] == tokens
 
 
+@pytest.mark.parametrize(
+    "stage, ids",
+    [
+        (corpus_pipeline.identify_languages, [None, -(2**63), 5, 6, 7, 8, 8, 8, 2**63 - 1]),
+        (corpus_pipeline.remove_near_duplicates, [None, -(2**63), 1, 4, 5, 6, 7, 8, 8]),
+        (corpus_pipeline.decontaminate, None),
+        (corpus_pipeline.redact_secrets, None),
+        (corpus_pipeline.pack, None),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, sample_dir, stage, ids):
+    others = {"lang": F.when(F.col("doc_id") > 0, "en"), "n_chars": F.lit(None).cast("long")}
+    docs = documents(spark, ODD_ROWS, "source").withColumns(others)
+    result = stage(spark, docs, sample_dir)
+    if stage is corpus_pipeline.pack:
+        result = result.where("start = 0")
+    else:
+        assert set(tuples(result)) <= set(tuples(docs))
+    assert unordered(result, "doc_id") == (list(zip(ids)) if ids else unordered(docs, "doc_id"))
+
+
 def test_held_out_documents_are_identified(spark, sample_dir):
     docs = queries.read_corpus_table(spark, sample_dir)
     found = queries.predicted_languages(spark, sample_dir).join(docs, "doc_id").collect()
