@@ -85,13 +85,16 @@ def drop_near_duplicates(
     """
     _, leaders = _grouped(docs, radius, shingle_words, id_col, text_col)
     row, copy = unused_name(docs, "row"), unused_name(docs, "copy")
-    # Spark applies this limit before the shuffle too, so a much-repeated row is no hot key.
-    single = (
-        docs.withColumn(row, _row_key(id_col, text_col))
+    kept = leaders.select(F.col("leader").cast("string").alias(row)).distinct()
+    # Spark applies the limit before the shuffle too, so a much-repeated row is no hot key. With the
+    # key as text, the join can go on with the same partitioning.
+    return (
+        docs.withColumn(row, _row_key(id_col, text_col).cast("string"))
         .withColumn(copy, F.row_number().over(Window.partitionBy(row).orderBy(row)))
         .where(F.col(copy) == 1)
+        .join(kept, row)
+        .drop(row, copy)
     )
-    return single.join(leaders.select(F.col("leader").alias(row)), row, "left_semi").drop(row, copy)
 
 
 def hamming_links(

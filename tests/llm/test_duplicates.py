@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from dustline.llm import simhash, spotsigs
 from dustline.llm.components import component_roots
+from dustline.session import default_settings
 from dustline.sources.workspace import Workspace
 from tests.builders import tuples, unordered
 from tests.llm.corpus import (
@@ -66,6 +67,9 @@ def test_exactly_one_row_of_each_group_stays(spark, copied):
     )
     leaders = {group: row for group, row, least in zip(groups, rows, components) if row[0] == least}
     kept = simhash.drop_near_duplicates(documents(spark, rows, "row", "copy", "leader"))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        # One exchange of the documents, and one of the leaders' keys.
+        assert physical_plan(kept).count("Exchange") == 2
     assert kept.columns == ["doc_id", "text", "row", "copy", "leader"]
     assert unordered(kept) == in_order((*row, *["given"] * 3) for row in leaders.values())
 
