@@ -18,7 +18,7 @@ from dustline.functions.parsing import quoted
 from dustline.sources import files
 from dustline.sources.workspace import shared_folder
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -111,20 +111,24 @@ def bounded_runs(offsets: np.ndarray, limit: int) -> Iterator[slice]:
         first = last
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Runs of whole ``texts`` of at most ``limit`` bytes."""
     return bounded_runs(utf8(texts)[1], limit) if len(texts) else iter(())
 
 
 def per_text(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], text: Column, returns: str
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    text: Column,
+    returns: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """Apply ``function``, which gives one value for each text of a slice, to a column."""
     ship_library(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in text_slices(texts):
+            for part in text_slices(texts, slice_bytes):
                 yield function(texts[part])
 
     # The result is deterministic. The mark only keeps a later filter from computing it again.

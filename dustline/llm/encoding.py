@@ -22,6 +22,8 @@ from dustline.llm.batches import offsets_of, ranges, ship_library, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 REMEMBERED_CHUNKS = 400_000
+# Every call looks through the whole memo, so it should be given this much text.
+BYTES_PER_CALL = 4 << 20
 ID = np.dtype("<u4")
 
 # Values laid end to end, and the offsets that separate those of one text or chunk from the next.

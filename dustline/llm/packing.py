@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustline.llm.batches import id_of, ranges, text_of, text_slices
-from dustline.llm.encoding import ID, as_binary, encode, share_tokenizer
+from dustline.llm.encoding import BYTES_PER_CALL, ID, as_binary, encode, share_tokenizer
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, ids binary, "
@@ -47,7 +47,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = None
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"], BYTES_PER_CALL):
                 rows = batch[part]
                 packer = packer or _Packer(rows["partition"][0].as_py(), capacity, pool_size)
                 ids, offsets = encode(definition.value, rows["text"], end_id)

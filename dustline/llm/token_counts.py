@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from dustline.llm.batches import per_text, text_of
 from dustline.llm.encoding import (
+    BYTES_PER_CALL,
     ChunkMemo,
     Ragged,
     is_plain_byte_bpe,
@@ -55,7 +56,7 @@ def with_prefix_counts(
             np.cumsum(steps[first:last], out=counts[first + row : last + row])
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), counts)
 
-    counts = per_text(docs.sparkSession, tables, text_of(text_col), "array<int>")
+    counts = per_text(docs.sparkSession, tables, text_of(text_col), "array<int>", BYTES_PER_CALL)
     return docs.withColumn("prefix_counts", counts)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dustline.llm.batches import bounded_runs, id_of, ship_library, text_of, text_slices
 from dustline.llm.bitpacking import PackedReader, PackedWriter
-from dustline.llm.encoding import as_binary, encode, load_tokenizer, share_tokenizer
+from dustline.llm.encoding import BYTES_PER_CALL, as_binary, encode, load_tokenizer, share_tokenizer
 from dustline.sources import files
 
 MANIFEST = "part int, file string, documents long, tokens long"
@@ -59,7 +59,7 @@ def write_token_store(
         with store.open_output_stream(posixpath.join(root, name), compression=None) as stream:
             writer = PackedWriter(stream, width, block_ids)
             for batch in chain([first], batches):
-                for rows in text_slices(batch["text"]):
+                for rows in text_slices(batch["text"], BYTES_PER_CALL):
                     encoded = encode(definition.value, batch["text"][rows], end_id)
                     writer.add(batch["doc_id"][rows], *encoded)
             documents, tokens = writer.finish()
