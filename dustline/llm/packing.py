@@ -2,13 +2,15 @@
 
 from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.llm.batches import id_of, ranges, text_of, text_slices
+from dustline.llm.batches import id_of, offsets_of, ranges, text_of, text_slices, utf8
 from dustline.llm.encoding import BYTES_PER_CALL, ID, as_binary, encode, share_tokenizer
 
 PIECES = (
@@ -19,6 +21,14 @@ PIECES = (
 _SEQUENCE_BITS = 36
 
 
+class Part(NamedTuple):
+    """``length`` tokens of an item, from its token ``first`` on."""
+
+    item: int
+    first: int
+    length: int
+
+
 def pack_documents(
     docs: DataFrame,
     end_id: int,
@@ -27,13 +37,18 @@ def pack_documents(
     tokenizer: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    max_padding: float = 1.0,
 ) -> DataFrame:
     """Deal every token of ``docs`` to a sequence of at most ``capacity``; one row per piece.
 
-    A document is its ids and then ``end_id``, so a null or empty text is one token. Only documents
-    longer than a sequence are cut: into full sequences and a rest. Whole documents and rests are
-    packed ``pool_size`` at a time, in the task that read them. So nothing is shuffled and memory is
-    bounded; give each partition a few hundred documents at least, or padding grows.
+    A document is its ids and then ``end_id``, so a null or empty text is one token. Documents
+    longer than a sequence are cut into full sequences and a rest. Whole documents and rests are
+    packed ``pool_size`` at a time, in the task that read them, so nothing is shuffled and memory is
+    bounded.
+
+    Others are cut only if a pool would have more than the share ``max_padding`` of padding, which
+    by default it never has. Whatever the lengths, a pool is then left with at most that share, or
+    with less than one sequence of padding.
 
     A piece has ``length`` of its document's ``doc_tokens`` ids, from ``start`` on, and lies at
     ``offset`` in the sequence ``sequence_id``. ``ids`` holds them as little-endian unsigned 32-bit
@@ -42,6 +57,8 @@ def pack_documents(
     """
     if capacity < 1 or pool_size < 1:
         raise ValueError("capacity and pool_size must be positive")
+    if not 0 <= max_padding <= 1:
+        raise ValueError("max_padding must be from 0 to 1")
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +66,8 @@ def pack_documents(
         for batch in batches:
             for part in text_slices(batch["text"], BYTES_PER_CALL):
                 rows = batch[part]
-                packer = packer or _Packer(rows["partition"][0].as_py(), capacity, pool_size)
+                partition = rows["partition"][0].as_py()
+                packer = packer or _Packer(partition, capacity, pool_size, max_padding)
                 ids, offsets = encode(definition.value, rows["text"], end_id)
                 yield from packer.add(_cut(rows["doc_id"], ids, offsets, capacity))
         if packer:
@@ -126,6 +144,34 @@ def fitting_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
     return settled
 
 
+def filled_windows(sizes: Sequence[int], capacity: int, max_padding: float) -> list[list[Part]]:
+    """The ``fitting_windows``, less as many of the lightest as ``max_padding`` demands.
+
+    No partition of whole items packs well if, say, all take just over half a window. The items of
+    the windows that are given up are cut to fill the others, widest gap first, to keep cuts few.
+    """
+
+    def load(window: list[Part]) -> int:
+        return sum(part.length for part in window)
+
+    whole = fitting_windows(sizes, capacity)
+    windows = sorted(([Part(item, 0, sizes[item]) for item in items] for items in whole), key=load)
+    total, count = sum(sizes), len(windows)
+    while total <= (count - 1) * capacity and total < (1 - max_padding) * count * capacity:
+        count -= 1
+    given_up, kept = windows[: len(windows) - count], windows[len(windows) - count :]
+    unfilled, room = iter(kept), 0
+    for item, first, size in chain.from_iterable(given_up):
+        while first < size:
+            if not room:
+                window = next(unfilled)
+                room = capacity - load(window)
+            length = min(room, size - first)
+            window.append(Part(item, first, length))
+            first, room = first + length, room - length
+    return kept
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:
     """Encoded documents as pieces of ``capacity`` ids, and a shorter last one where needed."""
     totals = np.diff(offsets)
@@ -137,11 +183,20 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int)
     return pa.record_batch(columns, names=["doc_id", "start", "length", "doc_tokens", "ids"])
 
 
+def _cut_further(pieces: pa.RecordBatch, parts: Sequence[Part]) -> pa.RecordBatch:
+    """One piece for each of the sorted ``parts``, which together cover the given ``pieces``."""
+    rows, firsts, lengths = map(np.array, zip(*parts))
+    starts = pieces["start"].to_numpy()[rows] + firsts
+    ids = as_binary(utf8(pieces["ids"])[0].view(ID), offsets_of(lengths))
+    columns = [pieces["doc_id"].take(rows), starts, lengths, pieces["doc_tokens"].take(rows), ids]
+    return pa.record_batch(columns, names=pieces.schema.names)
+
+
 class _Packer:
     """Gives the pieces of one partition their sequences, holding back less than one pool."""
 
-    def __init__(self, partition: int, capacity: int, pool_size: int):
-        self._capacity, self._pool_size = capacity, pool_size
+    def __init__(self, partition: int, capacity: int, pool_size: int, max_padding: float):
+        self._capacity, self._pool_size, self._max_padding = capacity, pool_size, max_padding
         self._next_sequence = partition << _SEQUENCE_BITS
         self._waiting: list[pa.RecordBatch] = []
 
@@ -158,7 +213,11 @@ class _Packer:
         return self._pack(pa.concat_batches(self._waiting))
 
     def _pack(self, pool: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return self._place(pool, fitting_windows(pool["length"].to_pylist(), self._capacity))
+        windows = filled_windows(pool["length"].to_pylist(), self._capacity, self._max_padding)
+        if parts := sorted(chain.from_iterable(windows)):
+            rows = {part: row for row, part in enumerate(parts)}
+            by_row = [[rows[part] for part in window] for window in windows]
+            yield from self._place(_cut_further(pool, parts), by_row)
 
     def _place(self, pieces: pa.RecordBatch, windows: list[list[int]]) -> Iterator[pa.RecordBatch]:
         lengths = pieces["length"].to_pylist()

@@ -23,6 +23,7 @@ from dustline.sources.workspace import Workspace
 
 SEQUENCE_TOKENS = 2048
 SEQUENCE_END_ID = 1
+MAX_PADDING = 0.01
 STORE_END_ID = 2
 TOKEN_LIMIT = 512
 SHARDS = 16
@@ -42,7 +43,7 @@ def is_held_out(doc_id: Column) -> Column:
 def packed_for_training(docs: DataFrame) -> DataFrame:
     """The pieces of the usual training sequences, with their ids and a checksum of those."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_documents(docs, SEQUENCE_END_ID, SEQUENCE_TOKENS).select(
+    return pack_documents(docs, SEQUENCE_END_ID, SEQUENCE_TOKENS, max_padding=MAX_PADDING).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 

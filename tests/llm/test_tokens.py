@@ -74,8 +74,12 @@ def test_counts_of_odd_rows(spark):
     assert token_counts.with_prefix_counts(documents(spark, [])).collect() == []
 
 
-def test_budgets_and_cuts_are_answered_from_stored_counts(spark, tmp_path):
-    text = "An extraordinary internationalization, 한글!"
+@pytest.mark.parametrize(
+    "text",
+    # In the second, the count falls as each word is completed and then leaps over its old value.
+    ["An extraordinary internationalization, 한글!", "extraordinary뷁 beautiful뷁 knowledge뷁"],
+)
+def test_budgets_and_cuts_are_answered_from_stored_counts(spark, tmp_path, text):
     token_counts.with_prefix_counts(documents(spark, [(1, text)])).write.parquet(f"{tmp_path}/t")
     asked = spark.read.parquet(f"{tmp_path}/t").withColumn("n", F.explode(F.lit([*range(-1, 50)])))
     counts, n = F.col("prefix_counts"), F.col("n")
@@ -145,6 +149,39 @@ def test_packing_leaves_little_padding(spark):
     assert assert_packs(pieces.collect(), rows, 512) < 0.03
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.integers(1, 50), max_size=60), st.sampled_from([0, 0.05, 0.3, 1]))
+def test_filled_windows_meet_the_padding_limit_and_hold_every_token(sizes, limit):
+    windows = packing.filled_windows(sizes, 50, limit)
+    parts = [part for window in windows for part in window]
+    tokens = sorted((item, first + n) for item, first, length in parts for n in range(length))
+    assert tokens == [(item, n) for item, size in enumerate(sizes) for n in range(size)]
+    assert all(part.length > 0 for part in parts)
+    assert all(sum(part.length for part in window) <= 50 for window in windows)
+    padding = 50 * len(windows) - sum(sizes)
+    assert padding < 50 or padding <= limit * 50 * len(windows)
+    if sum(sizes) >= (1 - limit) * 50 * len(packing.fitting_windows(sizes, 50)):
+        assert len(parts) == len(sizes)
+
+
+def test_documents_of_just_over_half_a_sequence_are_cut_to_limit_padding(spark):
+    rows = numbered(*(f"{n}" + " a b" * 16 for n in range(300)), None, prose(1, 200))
+    docs = documents(spark, rows).coalesce(1)
+    assert assert_packs(packing.pack_documents(docs, 1, 64).collect(), rows, 64) > 0.4
+
+    pieces = packing.pack_documents(docs, 1, 64, pool_size=151, max_padding=0.02).collect()
+    restored, filled = defaultdict(list), defaultdict(int)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert (piece.start, piece.length) == (len(restored[piece.doc_id]), len(piece.ids) // 4)
+        restored[piece.doc_id] += ids_in(piece.ids)
+    assert restored == {doc_id: [*library_ids(text), 1] for doc_id, text in rows}
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        assert piece.doc_tokens == len(restored[piece.doc_id])
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values()) == 64 and sum(filled.values()) >= 0.98 * 64 * len(filled)
+
+
 def test_sequences_are_their_pieces_and_then_padding(spark):
     docs = documents(spark, [(4, "a b c d e"), (5, None)]).coalesce(1)
     sequences = packing.assemble_sequences(packing.pack_documents(docs, 1, 4), 9, capacity=4)
