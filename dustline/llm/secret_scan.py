@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dustline.functions.parsing import quoted
 from dustline.llm.batches import computed_once, text_of, unused_name
 from dustline.sources import files
-from dustline.sources.workspace import materialize
+from dustline.sources.workspace import Workspace, materialize
 
 LEDGER = "blob binary, rule string, spans array<struct<start: long, end: long, value_start: long>>"
 FINDINGS = "array<struct<kind: string, start: long, end: long, value_start: long>>"
@@ -63,14 +63,24 @@ class BlobLedger:
 
     It holds positions, never secrets. Rows are only appended and each is complete in itself, so an
     interrupted or concurrent scan can cause work to be repeated, but no wrong result.
+
+    If at most ``max_broadcast_blobs`` blobs need a scan, their 32-byte addresses are broadcast and
+    only their texts are shuffled. Otherwise every distinct text is; the result is the same.
     """
 
-    def __init__(self, spark: SparkSession, location: str, rules: Sequence[Rule] = RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        rules: Sequence[Rule] = RULES,
+        max_broadcast_blobs: int = 1_000_000,
+    ):
         if not rules:
             raise ValueError("there must be a rule")
         self.spark = spark
         self.location = str(location)
         self.rules = tuple(dict.fromkeys(rules))
+        self.max_broadcast_blobs = max_broadcast_blobs
 
     def entries(self) -> DataFrame:
         """All that the ledger holds, also for earlier versions of the rules."""
@@ -105,17 +115,30 @@ class BlobLedger:
     def _scan(self, versions: DataFrame, text_col: str, output: str) -> DataFrame:
         text = text_of(text_col)
         address = F.unhex(F.sha2(text, 256))
-        self._record(versions.select(address.alias("blob"), text.alias("text")))
+        with Workspace(self.spark, "secret-scan") as workspace:
+            blobs = versions.select(address.alias("blob"), text.alias("text"))
+            self._record(self._pending(blobs, workspace))
         blob, found = unused_name(versions, "blob"), unused_name(versions, "found")
         findings = materialize(self._findings()).toDF(blob, found)
         joined = versions.withColumn(blob, address).join(findings, blob, "left")
         complete = F.coalesce(F.col(found), F.array().cast(FINDINGS))
         return joined.withColumn(output, complete).drop(blob, found)
 
-    def _record(self, blobs: DataFrame) -> None:
-        """Append what the rules find in those ``blobs`` that they have not seen."""
+    def _pending(self, blobs: DataFrame, workspace: Workspace) -> DataFrame:
+        """The distinct ``blobs`` that are new to a rule, with the rules that have ``seen`` them."""
+        if self._current().isEmpty():
+            nothing = F.lit(None).cast("array<string>")
+            return blobs.dropDuplicates(["blob"]).withColumn("seen", nothing)
         seen = self._current().groupBy("blob").agg(F.collect_set("rule").alias("seen"))
-        pending = blobs.dropDuplicates(["blob"]).join(seen, "blob", "left")
+        addresses = blobs.select("blob").distinct().join(seen, "blob", "left")
+        is_due = F.col("seen").isNull() | (F.size("seen") < len(self.rules))
+        due = workspace.store(addresses.where(is_due))
+        if due.count() <= self.max_broadcast_blobs:
+            blobs = blobs.join(F.broadcast(due.select("blob")), "blob", "semi")
+        return blobs.dropDuplicates(["blob"]).join(due, "blob")
+
+    def _record(self, pending: DataFrame) -> None:
+        """Append what each rule finds in those of the ``pending`` blobs that it has not seen."""
 
         def scanned(rule: Rule) -> Column:
             is_new = ~F.coalesce(F.array_contains("seen", rule.version), F.lit(False))
