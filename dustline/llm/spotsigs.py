@@ -7,11 +7,12 @@ sets are therefore partitioned by length, and only those in neighbouring partiti
 """
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dustline.functions.parsing import quoted
 from dustline.llm.batches import computed_once, id_of, text_of
 from dustline.llm.components import component_roots
 from dustline.sources.workspace import Workspace, materialize
@@ -94,6 +95,24 @@ def with_signatures(docs: DataFrame, text_col: str = "text", **options) -> DataF
     return docs.withColumn("signatures", signatures(text_of(text_col), **options))
 
 
+def compare_texts(
+    rows: DataFrame, others: Sequence[str], threshold: float, text_col: str = "text", **options
+) -> DataFrame:
+    """Compare each row's text with those in its columns ``others``, such as earlier versions.
+
+    The rows gain the text's ``signatures`` and, for each other column ``x``, ``x_signatures`` and
+    the ``likeness`` as ``near_x``. Texts that are null or have no words are like each other and
+    unlike all else. Nothing is shuffled.
+    """
+    sets = {f"{name}_signatures": signatures(text_of(name), **options) for name in others}
+    scores = {
+        f"near_{name}": likeness(F.col("signatures"), F.col(quoted(signed)), threshold)
+        for name, signed in zip(dict.fromkeys(others), sets)
+    }
+    own = signatures(text_of(text_col), **options)
+    return rows.withColumns({"signatures": own, **sets}).withColumns(scores)
+
+
 def similar_groups(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -107,9 +126,10 @@ def similar_groups(
     missed. Texts without words form one group. Repeated rows stay, and other columns do not; a
     group of null ids has a null ``component_id``.
 
-    Equal sets are reduced to one. The others are first compared with one member of each of their
-    buckets, which unites a crowd of near copies at linear cost, and then with those members that
-    are still in other groups.
+    Equal sets are reduced to one. The others are first compared with the most typical member of
+    each of their buckets, which unites a crowd of near copies at linear cost. Then they meet those
+    members of other groups that have enough signatures left to share, so a crowd whose own parts
+    keep it just below the threshold gives no pairs.
     """
     signed = with_signatures(docs.select(id_of(id_col), text_of(text_col).alias("text")), **options)
     address = F.sha2(as_text(F.col("signatures")), 256).alias("node")
@@ -128,25 +148,27 @@ def similar_groups(
             rooted = members.join(component_roots(links, workspace), "node", "left")
             return workspace.store(rooted.withColumn("root", F.coalesce("root", "node")))
 
-        pivots = workspace.store(buckets.groupBy("bucket").agg(F.min("node").alias("b")))
+        typical = F.max_by("node", F.struct(F.col("rest") / F.col("length"), "node")).alias("b")
+        pivots = workspace.store(buckets.where("leads").groupBy("bucket").agg(typical))
         links = verified(buckets.withColumnRenamed("node", "a").join(pivots, "bucket"))
-        links = links.union(verified(_pairs_across_groups(grouped(buckets, links))))
+        links = links.union(verified(_pairs_across_groups(grouped(buckets, links), threshold)))
         members = grouped(rows.select("doc_id", "node"), links)
         least = workspace.store(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
         return materialize(members.join(least, "root").select("doc_id", "component_id"))
 
 
 def _buckets(sets: DataFrame, threshold: float) -> DataFrame:
-    """(bucket, node), such that similar sets share a bucket.
+    """(bucket, node, length, rest, leads), such that similar sets share a bucket.
 
-    They have in common one of the rarest signatures of each, as many as a set can lose plus one. A
-    bucket is such a signature and two neighbouring length partitions.
+    A bucket is a signature and two neighbouring length partitions. With a set's signatures in order
+    of rarity, ``rest`` counts this one and those after it: no more can be shared if this is the
+    rarest that two sets share. So a set is only in the buckets whose rest can reach the threshold,
+    and ``leads`` those in which it could do so as the shorter set of the two.
     """
-    own = F.col("signatures")
-    spare = F.size(own) - F.ceil(F.size(own) * (threshold - _ROUNDING))
+    own, length, rest = F.col("signatures"), F.col("length"), F.col("rest")
     postings = sets.select(
         "node",
-        spare.alias("spare"),
+        F.size(own).alias("length"),
         length_partition(own, threshold).alias("partition"),
         F.explode(own).alias("signature"),
     )
@@ -155,19 +177,34 @@ def _buckets(sets: DataFrame, threshold: float) -> DataFrame:
     counts = postings.groupBy("signature").count().hint("rebalance")
     rarest = (
         postings.join(counts, "signature")
-        .withColumn("rarity", rarity)
-        .where((F.col("rarity") <= F.col("spare") + 1) & (F.col("count") > 1))
+        .withColumn("rest", length - rarity + 1)
+        .where((rest >= length * (threshold - _ROUNDING)) & (F.col("count") > 1))
     )
     both = [F.xxhash64("signature", F.col("partition") + step) for step in (0, 1)]
-    return rarest.select(F.explode(F.array(*both)).alias("bucket"), "node")
+    leads = (rest >= _overlap_needed(length, length, threshold)).alias("leads")
+    return rarest.select(F.explode(F.array(*both)).alias("bucket"), "node", length, rest, leads)
 
 
-def _pairs_across_groups(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes that share a bucket but not a root. Those that do are never formed."""
-    later = members.select("bucket", F.col("root").alias("other"), F.col("node").alias("b"))
+def _overlap_needed(length: Column, other_length: Column, threshold: float) -> Column:
+    """How many signatures two sets must share for their likeness to reach ``threshold``."""
+    return (length + other_length) * (threshold / (1 + threshold) - _ROUNDING)
+
+
+def _pairs_across_groups(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a node ``a`` that leads a bucket and a longer ``b`` in it that could be similar.
+
+    Pairs of nodes with the same root are never formed.
+    """
+    others = members.select("bucket", "root", "node", "length", "rest").toDF(
+        "bucket", "other_root", "b", "other_length", "other_rest"
+    )
+    length, other_length = F.col("length"), F.col("other_length")
     return (
-        members.withColumnRenamed("node", "a")
-        .join(later.select("bucket", "other").distinct(), "bucket")
-        .where(F.col("root") < F.col("other"))
-        .join(later, ["bucket", "other"])
+        members.where("leads")
+        .withColumnRenamed("node", "a")
+        .join(others.select("bucket", "other_root").distinct(), "bucket")
+        .where(F.col("root") != F.col("other_root"))
+        .join(others, ["bucket", "other_root"])
+        .where((length < other_length) | ((length == other_length) & (F.col("a") < F.col("b"))))
+        .where(F.least("rest", "other_rest") >= _overlap_needed(length, other_length, threshold))
     )

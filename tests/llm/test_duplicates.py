@@ -158,6 +158,40 @@ def test_spotsigs_groups_match_brute_force(spark, threshold):
     assert unordered(found) == in_order(zip(ids, expected))
 
 
+def candidate_pairs(spark, sets: list[set[int]], threshold: float) -> set[frozenset]:
+    given = spark.createDataFrame(enumerate(map(sorted, sets)), "node long, signatures array<long>")
+    with Workspace(spark, "test") as workspace:
+        members = workspace.store(spotsigs._buckets(given, threshold)).selectExpr("*", "node root")
+        pairs = spotsigs._pairs_across_groups(members, threshold)
+        return set(map(frozenset, tuples(pairs, "a", "b")))
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_pruning_keeps_every_pair_that_reaches_the_threshold(spark, threshold):
+    draw = random.Random(5)
+    sets = [set(draw.sample(range(14), draw.randint(1, 12))) for _ in range(200)]
+    scores = {(i, j): jaccard(sets[i], sets[j]) for i in range(len(sets)) for j in range(i)}
+    similar = {frozenset(pair) for pair, score in scores.items() if score >= threshold}
+    assert threshold in scores.values() and similar <= candidate_pairs(spark, sets, threshold)
+
+
+def test_a_crowd_just_below_the_threshold_gives_no_pairs(spark):
+    sets = [{*range(88), *range(100 * n, 100 * n + 12)} for n in range(1, 300)]
+    assert 0.78 < jaccard(*sets[:2]) < 0.8 and not candidate_pairs(spark, sets, 0.8)
+
+
+def test_the_texts_of_a_row_are_compared(spark):
+    docs = documents(spark, ODD_ROWS, "signatures", "near_half")
+    versions = {"half": F.expr("left(text, length(text) DIV 2)"), "none": F.lit(None)}
+    compared = spotsigs.compare_texts(docs.withColumns(versions), list(versions), 0.01)
+    found = tuples(compared, "text", "half", "near_half", "near_none")
+    assert len(found) == len(ODD_ROWS) and "Exchange" not in physical_plan(compared)
+    for text, half, *scores in found:
+        own = plain_signatures(text)
+        assert scores == [jaccard(own, plain_signatures(half)), jaccard(own, set())]
+    assert spotsigs.compare_texts(documents(spark, []), ["text"], 0.5).collect() == []
+
+
 def test_signatures_stay_in_the_jvm(spark):
     plan = physical_plan(spotsigs.with_signatures(documents(spark, ODD_ROWS)))
     assert not re.search("Python|Arrow|Exchange", plan)
