@@ -56,8 +56,9 @@ def with_benchmark_matches(
     item's length. Its best match, the first among equals, is given as ``item_id``, ``distance``,
     and ``start`` and ``end`` in code points of the original text.
 
-    Null and empty texts match nothing. Items that are null or shorter than ``min_length`` are no
-    evidence of a leak and are ignored, and repeated items count once.
+    Texts and items that are null or have no word match nothing, and repeated items count once. An
+    item shorter than ``min_length`` turns up in clean prose by chance, so it matches only a text
+    that consists of just that item.
 
     The benchmark is broadcast in blocks of at most ``block_characters`` (or one item), and each
     block takes one pass over the documents, without a shuffle. If there are several, the matches of
@@ -140,12 +141,14 @@ class PieceIndex:
     """The pieces of a block of items, and the groups of pieces that verify their hits first."""
 
     def __init__(self, items: Items, error_rate: float, min_length: int):
-        plain = ((item_id, normalise(text)[0]) for item_id, text in items)
-        self._items = [
-            (item_id, text, int(len(text) * error_rate + 1e-9))
-            for item_id, text in plain
-            if len(text) >= min_length
-        ]
+        self._items: list[tuple[int | None, str, int]] = []
+        self._short_items: dict[str, list[int | None]] = {}
+        self._min_length = min_length
+        for item_id, original in items:
+            if len(text := normalise(original)[0]) >= min_length:
+                self._items.append((item_id, text, int(len(text) * error_rate + 1e-9)))
+            elif text:
+                self._short_items.setdefault(text, []).append(item_id)
         uses: dict[str, list[tuple[int, int]]] = {}
         groups, masks = [], []
         for item, (_, text, budget) in enumerate(self._items):
@@ -186,6 +189,11 @@ class PieceIndex:
         matches = [[] for _ in texts]
         for (row, item), found in best.items():
             matches[row].append((self._items[item][0], *found))
+        for row in np.flatnonzero(np.diff(bounds) <= self._min_length):
+            whole = joined[bounds[row] : bounds[row + 1]].rstrip(" ")
+            places = (origins[bounds[row] :][: len(whole)] - starts[row]).tolist()
+            for item_id in self._short_items.get(whole, ()):
+                matches[row].append((item_id, 0, places[0], places[-1] + 1))
         return matches
 
     def _windows(self, joined: str, bounds: np.ndarray) -> Iterator[list[int]]:

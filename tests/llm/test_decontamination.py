@@ -70,6 +70,18 @@ def test_the_index_finds_exactly_what_the_full_table_finds(monkeypatch, error_ra
     assert 30 < sum(map(bool, found)) < 150
 
 
+def test_a_short_item_matches_only_a_text_that_holds_nothing_else():
+    index = PieceIndex(((1, "What is 2+2?"), (2, "what is 2 2"), (3, "?!")), 0.125, 12)
+    texts = ["", " 😀 WHAT is 2 + 2 ?", "So what is 2+2 to you?", "?!", "What is 2+2"]
+    assert index.search(texts) == [
+        [],
+        [(1, 0, 3, 16), (2, 0, 3, 16)],
+        [],
+        [],
+        [(1, 0, 0, 11), (2, 0, 0, 11)],
+    ]
+
+
 def test_matches_ignore_case_and_punctuation_and_name_their_span(spark):
     shouted = QUESTION.upper().replace(" ", "!!\n")
     halves = [QUESTION[:34], QUESTION[34:]]
