@@ -1,5 +1,7 @@
 """Language identification with a bidirectional recurrent network over UTF-8 bytes."""
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,8 +11,18 @@ from pyspark.sql import functions as F
 
 from dustline.functions.parsing import quoted
 from dustline.llm import gru
-from dustline.llm.batches import per_text, ranges, text_of, unused_name, utf8, with_fields
-
+from dustline.llm.batches import (
+    offsets_of,
+    per_text,
+    ranges,
+    text_of,
+    unused_name,
+    utf8,
+    with_fields,
+)
+from dustline.sources import files
+
+SPANS = "array<struct<start: long, end: long, lang: string, score: double>>"
 UNDETERMINED = "und"
 WINDOW_BYTES = 48
 _WINDOWS_AT_ONCE = 768
@@ -26,21 +38,61 @@ class LanguageModel:
     network: gru.Network | None
 
     def shares(self, texts: pa.Array) -> np.ndarray:
-        """Each language's probability in each text: its mean over all bytes of the text.
+        """Each language's probability in each text: its mean over all bytes of the text."""
+        data, bounds = utf8(texts)
+        sums = np.zeros((len(texts), len(self.languages)))
+        for owners, _, probabilities in self._labelled(data, bounds):
+            np.add.at(sums, owners, probabilities.sum(axis=0).T.astype(float))
+        return sums / np.maximum(np.diff(bounds), 1)[:, None]
+
+    def spans(self, texts: pa.Array) -> pa.Array:
+        """Each text's runs of sentences that have the same likeliest language."""
+        data, bounds = utf8(texts)
+        edges = np.union1d(bounds, _sentence_ends(data))
+        # The spare row takes the padding after the last text, which has no probability.
+        sums = np.zeros((len(edges), len(self.languages)))
+        for _, starts, probabilities in self._labelled(data, bounds):
+            places = starts + np.arange(WINDOW_BYTES)[:, None]
+            sentences = np.searchsorted(edges, places, "right") - 1
+            np.add.at(sums, sentences, probabilities.mT.astype(float))
+        labels, weights = sums[:-1].argmax(axis=1), sums[:-1].max(axis=1)
+        firsts = np.flatnonzero(np.isin(edges[:-1], bounds) | (np.diff(labels, prepend=-1) != 0))
+        edges = np.append(edges[firsts], bounds[-1])
+        characters, by_text = offsets_of((data & 0xC0) != 0x80), np.searchsorted(edges, bounds)
+        origins = np.repeat(characters[bounds[:-1]], np.diff(by_text))
+        fields = {
+            "start": characters[edges[:-1]] - origins,
+            "end": characters[edges[1:]] - origins,
+            "lang": pa.array(self.languages).take(labels[firsts]),
+            "score": (np.add.reduceat(weights, firsts) / np.diff(edges)).round(4),
+        }
+        return pa.ListArray.from_arrays(by_text, pa.record_batch(fields).to_struct_array())
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the model as a new JSON file, so that later runs need no labels."""
+        weights = [part.tolist() for part in self.network or ()]
+        content = json.dumps({"languages": self.languages, "weights": weights})
+        files.write_bytes(spark, location, content.encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "LanguageModel":
+        """The model that ``save`` wrote."""
+        saved = json.loads(spark.read.text(str(location)).first()[0])
+        weights = [np.array(part, np.float32) for part in saved["weights"]]
+        return cls(tuple(saved["languages"]), gru.Network(*weights) if weights else None)
+
+    def _labelled(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For some windows at a time: their texts, first bytes and every byte's probabilities.
 
         A text is read in consecutive windows, so its length does not bear on memory or batching.
         """
-        data, bounds = utf8(texts)
         counts = -(-np.diff(bounds) // WINDOW_BYTES)
-        owners = np.repeat(np.arange(len(texts)), counts)
+        owners = np.repeat(np.arange(len(counts)), counts)
         starts = bounds[owners] + ranges(np.zeros_like(counts), counts) * WINDOW_BYTES
-        sums = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             some = slice(first, first + _WINDOWS_AT_ONCE)
             windows = _windows(data, starts[some], bounds[owners[some] + 1])
-            by_window = gru.label_probabilities(self.network, windows).sum(axis=0)
-            np.add.at(sums, owners[some], by_window.T.astype(float))
-        return sums / np.maximum(np.diff(bounds), 1)[:, None]
+            yield owners[some], starts[some], gru.label_probabilities(self.network, windows)
 
 
 def fit_language_model(
@@ -80,6 +132,20 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     return with_fields(docs, _prediction(docs.sparkSession, model, text_of(text_col)))
 
 
+def with_language_spans(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``lang_spans``, which tell where a text of several languages has which.
+
+    The labels of the bytes are pooled by sentence or line, and neighbours of one language are
+    joined. A span is its ``start`` and ``end`` in code points, its ``lang`` and that language's
+    mean probability, ``score``; together they cover the text. A text that ``with_language`` leaves
+    undetermined has none. Nothing is shuffled.
+    """
+    if not model.network:
+        return docs.withColumn("lang_spans", F.array().cast(SPANS))
+    spans = per_text(docs.sparkSession, model.spans, _if_lettered(text_of(text_col)), SPANS)
+    return docs.withColumn("lang_spans", spans)
+
+
 def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
@@ -104,8 +170,18 @@ def _prediction(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
         scores = pa.array(shares.max(axis=1).round(4))
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
-    lettered = F.when(text.rlike(_LETTER), text).otherwise("")
-    return per_text(spark, predict, lettered, "lang_pred string, score double")
+    return per_text(spark, predict, _if_lettered(text), "lang_pred string, score double")
+
+
+def _if_lettered(text: Column) -> Column:
+    return F.when(text.rlike(_LETTER), text).otherwise("")
+
+
+def _sentence_ends(data: np.ndarray) -> np.ndarray:
+    """The places after each line break, and after each space that follows a sentence's mark."""
+    ends = data == ord("\n")
+    ends[1:] |= (data[1:] == ord(" ")) & np.isin(data[:-1], list(b".!?"))
+    return np.flatnonzero(ends) + 1
 
 
 def _examples(labelled: DataFrame, limit: int) -> list[tuple[str, bytes]]:

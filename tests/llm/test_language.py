@@ -87,6 +87,32 @@ def test_odd_rows_get_a_language_only_if_they_have_a_letter(spark, model):
     assert language.with_language(documents(spark, []), model).collect() == []
 
 
+def test_spans_tell_where_a_mixed_text_has_which_language(spark, model):
+    parts = {
+        "hangul": f"{text_in('hangul', 1)}. {text_in('hangul', 2)}\n",
+        "forward": f"{text_in('forward', 3, 9000)}? ",
+        "reverse": text_in("reverse", 4),
+    }
+    docs = documents(spark, [*ODD_ROWS, (99, "".join(parts.values()))], "lang_spans")
+    found = language.with_language_spans(docs, model).collect()
+    assert len(found) == len(ODD_ROWS) + 1
+    for doc_id, text, spans in found:
+        pieces = [(span.lang, text[span.start : span.end]) for span in spans]
+        lettered = any(map(str.isalpha, text or ""))
+        assert "".join(piece for _, piece in pieces) == (text if lettered else "")
+        assert all(0.33 < span.score <= 1 for span in spans)
+        assert doc_id != 99 or pieces == list(parts.items())
+    assert model.spans(pa.array(["", ""])).to_pylist() == [[], []]
+
+
+def test_a_saved_model_gives_the_same_probabilities(spark, model, tmp_path):
+    model.save(spark, tmp_path / "model.json")
+    loaded = language.LanguageModel.load(spark, tmp_path / "model.json")
+    texts = pa.array([text_in(code, 8) for code in SYLLABLES])
+    assert loaded.languages == model.languages
+    np.testing.assert_array_equal(loaded.shares(texts), model.shares(texts))
+
+
 def test_unclear_and_unwanted_texts_are_rejected(spark, model):
     pure = [text_in(code, 7) for code in SYLLABLES]
     docs = documents(spark, numbered(*pure, " ".join(pure), None), "prediction")
@@ -108,3 +134,4 @@ def test_without_examples_no_language_is_determined(spark):
     untrained = language.fit_language_model(labelled(spark, [(None, "abc")]))
     found = language.with_language(documents(spark, [(1, "abc")]), untrained)
     assert tuples(found, "lang_pred", "score") == [("und", 0)]
+    assert tuples(language.with_language_spans(found, untrained), "lang_spans") == [([],)]
