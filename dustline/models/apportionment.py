@@ -32,6 +32,7 @@ SOURCE_OF_MARKER = {
 UNATTRIBUTED = "unattributed"
 
 _MAX_STEPS = 500
+_MOMENTUM = 0.7
 
 
 @dataclass(frozen=True)
@@ -141,7 +142,30 @@ def _refitted(mixes: DataFrame, shapes: np.ndarray) -> tuple[np.ndarray, float]:
     better = non_negative_fit(np.linalg.solve(root, projected + pull * shapes).T, root).T
     explained = np.sum(better * (2 * projected - gram @ better)) / np.trace(sums[count:, count:])
     better = np.where(better.any(axis=1, keepdims=True), better, shapes)
-    return better / np.linalg.norm(better, axis=1, keepdims=True), 1 - explained
+    return _unit(better), 1 - explained
+
+
+def _unit(shapes: np.ndarray) -> np.ndarray:
+    return shapes / np.linalg.norm(shapes, axis=1, keepdims=True)
+
+
+def _converged(mixes: DataFrame, shapes: np.ndarray, tolerance: float) -> np.ndarray:
+    """Refit the unit-length ``shapes`` until a step gains less than ``tolerance``.
+
+    Successive steps point much the same way, so each starts beyond where the last one ended. That
+    saves about half of the passes over the rows. A step that overshoots is taken again without.
+    """
+    start, before = shapes, np.inf
+    for _ in range(_MAX_STEPS):
+        better, unexplained = _refitted(mixes, start)
+        if unexplained > before and start is not shapes:
+            start = shapes
+        elif before - unexplained < tolerance:
+            return better
+        else:
+            start = _unit(np.maximum(better + _MOMENTUM * (better - shapes), 0))
+            shapes, before = better, unexplained
+    raise RuntimeError(f"the source profiles did not converge in {_MAX_STEPS} steps")
 
 
 def learn_profiles(
@@ -159,14 +183,9 @@ def learn_profiles(
         if not any(levels):
             return SourceProfiles(scales, np.zeros((0, len(POLLUTANTS))))
         mixes = _proportions(complete, scales)
-        shapes, before = _first_shapes(mixes, sources), np.inf
-        for _ in range(_MAX_STEPS):
-            shapes, unexplained = _refitted(mixes, shapes)
-            if before - unexplained < tolerance:
-                order = np.argsort(-shapes.argmax(axis=1), kind="stable")
-                return SourceProfiles(scales, shapes[order].round(6))
-            before = unexplained
-    raise RuntimeError(f"the source profiles did not converge in {_MAX_STEPS} steps")
+        shapes = _converged(mixes, _unit(_first_shapes(mixes, sources)), tolerance)
+    order = np.argsort(-shapes.argmax(axis=1), kind="stable")
+    return SourceProfiles(scales, shapes[order].round(6))
 
 
 def apportion(measurements: DataFrame, profiles: SourceProfiles) -> DataFrame:
