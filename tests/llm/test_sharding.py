@@ -40,14 +40,25 @@ def test_a_hot_group_is_split_and_small_groups_are_not(spark):
     assert unordered(sharding.assign_shards(docs.repartition(5), 8)) == unordered(sharded)
 
 
+@pytest.mark.parametrize("key", ["if(doc_id % 3 = 0, 500, doc_id)", "NULL"])
+def test_a_hot_sort_key_is_split_by_id(spark, key):
+    docs = documents(spark, numbered(*["abc"] * 1200)).withColumn("rank", F.expr(key).cast("long"))
+    shards = by_shard(sharding.assign_shards(docs, 8, key=F.col("rank")))
+    assert list(map(len, shards.values())) == [150] * 8
+    order = [(row.rank, row.doc_id) for rows in shards.values() for row in rows]
+    assert order == in_order(order)
+
+
 def test_few_probes_are_refined_to_the_nearest_cuts_of_lumpy_keys(spark):
     draw = random.Random(3)
     keys = sorted({-(2**63), 2**63 - 1, *range(300), *(2**n for n in range(62))})
-    sizes = [draw.randint(1, 99) for _ in keys]
-    rows = spark.createDataFrame(zip(keys, sizes, keys), "key long, size long, group long").cache()
+    positions = sorted({*((key, ~key) for key in keys), *((7, tie**3) for tie in range(-99, 200))})
+    sizes = [draw.randint(1, 99) for _ in positions]
+    sized = [(*position, size) for position, size in zip(positions, sizes)]
+    rows = spark.createDataFrame(sized, "key long, tie long, size long").cache()
     below = list(accumulate(sizes))
     for part, splitter in enumerate(sharding.find_splitters(rows, 5, 0, probes=256), start=1):
-        assert splitter == (keys[splitter.rows - 1], splitter.rows, below[splitter.rows - 1])
+        assert splitter == (positions[splitter.rows - 1], splitter.rows, below[splitter.rows - 1])
         ideal = below[-1] * part / 5
         assert abs(splitter.size - ideal) == min(abs(size - ideal) for size in below)
     rows.unpersist()
