@@ -34,6 +34,7 @@ class ReadingStore:
 
     def build(self, measurements: DataFrame) -> None:
         """Write the first version of the table."""
+        self._table.recover()
         self._table.replace(self._readings(measurements).withColumn("outcome", F.lit("kept")))
 
     def merge(self, measurements: DataFrame) -> int:
@@ -41,6 +42,7 @@ class ReadingStore:
 
         Only days with a change are rewritten, so repeating a merge writes nothing.
         """
+        self._table.recover()
         with cached(self._readings(measurements)) as incoming:
             stored = self._table.partitions_of(incoming).selectExpr(*READING, "collected_at AS was")
             newer = incoming.join(stored, list(READING), "left").where(
@@ -94,6 +96,7 @@ class DailySummary:
 
     def fold(self, measurements: DataFrame, batch: str) -> None:
         """Add ``measurements`` as ``batch``, rewriting only the days that they were measured on."""
+        self._table.recover()
         with cached(self._summarise(measurements, batch)) as fresh:
             same_row = F.expr("old.event_date = new.event_date AND old.sidoname <=> new.sidoname")
             stored = self._table.partitions_of(fresh)
@@ -111,7 +114,7 @@ class DailySummary:
                 F.when(done, F.col(f"old.{name}")).otherwise(F.expr(sql)).alias(name)
                 for name, sql in merged.items()
             ]
-            self._table.replace(pairs.select(*columns))
+            self._table.rewrite(pairs.select(*columns))
 
     def read(self, batch: str) -> DataFrame:
         """The summary, with ``new_rows`` counting what ``batch`` contributed."""

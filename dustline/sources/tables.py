@@ -19,6 +19,8 @@ from dustline.schema import (
 )
 from dustline.session import cached, spread
 from dustline.sources import files
+from dustline.sources.progress import Progress
+from dustline.sources.workspace import Workspace
 
 DECLARED_SCHEMAS = {
     "measurements": MEASUREMENTS,
@@ -29,6 +31,9 @@ DECLARED_SCHEMAS = {
     "region_zones": REGION_ZONES,
 }
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark's readers pass over a folder whose name starts with an underscore.
+_REWRITES = "_rewrites"
+_COPIED, _APPLIED = "copied", "applied"
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -156,6 +161,35 @@ class PartitionedTable:
         writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.keys).parquet(self.location)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Like ``replace``, for ``rows`` that are made from the very partitions that they replace.
+
+        A run that died during the swap would leave nothing to make them from again, so they are
+        first copied into the table's ``_rewrites`` folder. Call ``recover`` before reading them.
+        """
+        workspace = Workspace(self.spark, "copy", below=files.join(self.location, _REWRITES))
+        self._copy(workspace.name).replace(rows)
+        self._rewrites().record([workspace.name], _COPIED)
+        self._swap_in(workspace.name)
+        workspace.discard()
+
+    def recover(self) -> None:
+        """Finish, from its copy, a ``rewrite`` that an earlier run died in."""
+        for name in self._rewrites().units_at(_COPIED):
+            self._swap_in(name)
+
+    def _swap_in(self, name: str) -> None:
+        self.replace(self._copy(name).read(), compact=False)
+        self._rewrites().record([name], _APPLIED)
+
+    def _copy(self, name: str) -> "PartitionedTable":
+        location = files.join(self.location, _REWRITES, name)
+        return PartitionedTable(self.spark, location, self.schema, *self.keys)
+
+    def _rewrites(self) -> Progress:
+        location = files.join(self.location, _REWRITES, "journal")
+        return Progress(self.spark, location, final_step=_APPLIED)
+
     def _keys_in(self, rows: DataFrame) -> set[Row]:
         return set(rows.select(*self.keys).distinct().collect())
 
@@ -164,12 +198,13 @@ class PartitionedTable:
 
         Only the partitions that receive rows are rewritten.
         """
+        self.recover()
         with cached(align(rows, self.schema)) as incoming:
             counts = self.rows_per_partition(incoming)
             if counts:
                 stored, keys = self.partitions(counts), incoming.select(*match).distinct()
                 same = [stored[name].eqNullSafe(keys[name]) for name in match]
-                self.replace(stored.join(keys, same, "left_anti").unionByName(incoming))
+                self.rewrite(stored.join(keys, same, "left_anti").unionByName(incoming))
         return sum(counts.values())
 
 
