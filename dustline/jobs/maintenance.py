@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from dustline.functions.clock import feed_now
 from dustline.operators.cleaning import union_snapshots
 from dustline.sources import files
+from dustline.sources.layout import deal_by_day
 from dustline.sources.progress import Progress
 from dustline.sources.tables import DatedArchive
 from dustline.sources.workspace import Workspace
@@ -50,9 +51,9 @@ def tidy_table(
     workspace = Workspace(spark, "copy", below=state)
     copy = DatedArchive(spark, workspace.path())
     rows = union_snapshots(table.partitions(days), *(earlier.read() for earlier in rescued))
-    copy.replace(rows.distinct())
+    copy.replace(deal_by_day(rows, "collected_date", rows.columns).distinct(), compact=False)
     copies.record([workspace.name], COPIED)
-    table.replace(copy.read())
+    table.replace(copy.read(), compact=False)
     copies.record([*unapplied, workspace.name], APPLIED)
     workspace.discard()
     for day in days:

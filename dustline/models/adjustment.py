@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dustline.operators.readings import hourly_values
 from dustline.operators.selection import STATION_KEY
 from dustline.session import cached
+from dustline.sources.layout import unsorted_writes
 from dustline.sources.workspace import Workspace, materialize
 
 _CELL = ["sidoname", "hour"]
@@ -103,7 +104,9 @@ def _solved(values: DataFrame, tolerance: float, max_steps: int, scratch: Worksp
     for step in range(max_steps):
         tally, going_on = Observation(), F.count_if(F.col("unsettled")).alias("cells")
         following = _next_state(values, state).observe(tally, going_on)
-        following.write.partitionBy("unsettled").parquet(scratch.path("states", f"step={step}"))
+        folder = scratch.path("states", f"step={step}")
+        with unsorted_writes(scratch.spark):
+            following.write.partitionBy("unsettled").parquet(folder)
         scratch.discard("states", f"step={step - 1}", "unsettled=true")
         reader = spark.read.schema(state.schema)
         if not tally.get["cells"]:

@@ -19,7 +19,8 @@ from dustline.operators.cleaning import union_snapshots
 from dustline.operators.selection import collected_since, latest_collection, time_slices
 from dustline.schema import MANUAL_ROWS
 from dustline.session import spread
-from dustline.sources import csv_texts, feed
+from dustline.sources import csv_texts, feed, files
+from dustline.sources.layout import unsorted_writes
 from dustline.sources.staging import HourlyStaging, PackedCopies
 from dustline.sources.tables import (
     AppendTable,
@@ -174,17 +175,30 @@ def archive_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read()
 
 
+def _as_hourly_files(measurements: DataFrame, workspace: Workspace) -> DatedArchive:
+    """A new table as hourly appends leave it: a folder per day, and no file spans two hours."""
+    spark, draft = workspace.spark, workspace.path("hours")
+    keys = {"collected_date": F.to_date("collected_at"), "hour": F.hour("collected_at")}
+    with unsorted_writes(spark):
+        measurements.withColumns(keys).write.partitionBy(*keys).parquet(draft)
+    filesystem, table = files.hadoop_path(spark, workspace.path("table"))
+    _, pattern = files.hadoop_path(spark, files.join(draft, "*", "*", "*.parquet"))
+    for number, status in enumerate(filesystem.globStatus(pattern)):
+        written = status.getPath()
+        day, _, name = written.toString().split("/")[-3:]
+        target = table.suffix(f"/{day}/{number}-{name}")
+        filesystem.mkdirs(target.getParent())
+        if not filesystem.rename(written, target):
+            raise OSError(f"could not move {written} into its day")
+    workspace.discard("hours")
+    return DatedArchive(spark, workspace.path("table"))
+
+
 def table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the measurements as hourly files and tidy all days but the last; give the table."""
-    table = DatedArchive(spark, Workspace(spark, "maintenance").path("table"))
     measurements = read_measurements(spark, data_dir)
-    keyed = measurements.withColumn("collected_date", F.to_date("collected_at"))
-    # Every task gets rows of one hour of the day, so that no file spans two hours.
-    per_hour = 1 + spark.sparkContext.defaultParallelism // 24
-    task = F.hour("collected_at") * per_hour + F.pmod(F.hash(*keyed.columns), per_hour)
-    by_hour = keyed.repartitionById(24 * per_hour, task)
-    by_hour.write.partitionBy("collected_date").parquet(table.location)
-    if last_day := keyed.agg(F.max("collected_date")).first()[0]:
+    table = _as_hourly_files(measurements, Workspace(spark, "maintenance"))
+    if last_day := measurements.agg(F.to_date(F.max("collected_at"))).first()[0]:
         tidy_table(spark, table.location, first_unfinished=last_day)
     return table.rows()
 

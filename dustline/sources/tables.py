@@ -19,6 +19,7 @@ from dustline.schema import (
 )
 from dustline.session import cached, spread
 from dustline.sources import files
+from dustline.sources.layout import unsorted_writes
 from dustline.sources.progress import Progress
 from dustline.sources.workspace import Workspace
 
@@ -159,7 +160,8 @@ class PartitionedTable:
         rows = align(rows, self.schema)
         balanced = rows.hint("rebalance", *self.keys) if compact else rows
         writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.keys).parquet(self.location)
+        with unsorted_writes(rows.sparkSession):
+            writer.partitionBy(*self.keys).parquet(self.location)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Like ``replace``, for ``rows`` that are made from the very partitions that they replace.
