@@ -11,7 +11,6 @@ from pyspark.sql.types import StringType
 from dustline.functions.clock import wall_clock
 from dustline.functions.parsing import number
 from dustline.schema import RESPONSES, schema_of
-from dustline.session import cached
 from dustline.sources import feed, files
 from dustline.sources.staging import BEGUN, LOADED, STAGED, BatchStaging
 from dustline.sources.tables import AppendTable
@@ -52,22 +51,16 @@ class HourlyIngest:
 
     def stage(self, responses: DataFrame) -> str | None:
         """Stage the new responses; return the batch's name, or None if nothing was new."""
-        with (
-            Workspace(responses.sparkSession, "ingest") as scratch,
-            cached(feed.parse_responses(self._new(responses, scratch))) as parsed,
-        ):
+        with Workspace(responses.sparkSession, "ingest") as scratch:
+            parsed = feed.store_parsed(self._new(responses, scratch), scratch)
             taken = parsed.count()
             if not taken:
                 return None
             batch = f"batch-{uuid.uuid4().hex}"
             self.progress.record([batch], BEGUN)
             self.staging.batch(batch).write(feed.measurement_rows(parsed))
-            unusable = ~F.col("usable")
-            evidence = {
-                "payload": F.when(unusable, F.col("payload")),
-                "reason": F.when(unusable, F.col("status")),
-            }
-            self._receipts.append(parsed.withColumns(evidence), batch)
+            reason = F.when(~F.col("usable"), F.col("status"))
+            self._receipts.append(parsed.withColumn("reason", reason), batch)
         self.progress.record([batch], STAGED)
         log.info("staged %d responses as %s", taken, batch)
         return batch

@@ -18,7 +18,9 @@ from dustline.functions.clock import time_key, wall_clock
 from dustline.functions.parsing import INTEGER_PATTERN
 from dustline.schema import FEED_COLUMNS, RESPONSES, TAG_OF_COLUMN, schema_of, text_schema
 from dustline.sources import files
+from dustline.sources.layout import unsorted_writes
 from dustline.sources.tables import no_rows
+from dustline.sources.workspace import Workspace
 
 # The feed's result codes.
 SUCCESS = "00"
@@ -126,6 +128,16 @@ def parse_responses(responses: DataFrame, item: StructType | None = None) -> Dat
     return counted.withColumns({"status": status, "usable": usable}).drop("xml")
 
 
+def store_parsed(responses: DataFrame, workspace: Workspace) -> DataFrame:
+    """``parse_responses`` for several readers. Only unusable responses keep their payload.
+
+    The result is stored, and so read in splits of bounded size. A cache would hold all that a
+    compressed split unpacks to as one block, which can run to gigabytes.
+    """
+    evidence = F.when(~F.col("usable"), F.col("payload"))
+    return workspace.store(parse_responses(responses).withColumn("payload", evidence))
+
+
 def usable_items(parsed: DataFrame) -> DataFrame:
     """``response_id``, ``collected_at`` and ``item`` for every item of a usable response."""
     # A filter on `usable` would be pushed below the parse and run it a second time.
@@ -173,7 +185,8 @@ def land_by_hour(responses: DataFrame, location: str) -> None:
     """Append ``responses`` to a Parquet table with a folder per collection date and hour."""
     keys = {"collected_date": F.to_date("collected_at"), "collected_hour": F.hour("collected_at")}
     keyed = responses.select(*RESPONSES.names).withColumns(keys)
-    keyed.write.mode("append").partitionBy(*keys).parquet(str(location))
+    with unsorted_writes(responses.sparkSession):
+        keyed.write.mode("append").partitionBy(*keys).parquet(str(location))
 
 
 @dataclass(frozen=True)

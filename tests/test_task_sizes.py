@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from dustline.plans import loads
+from dustline.schema import RESPONSES
 from dustline.sources import layout
-from tests.builders import arrow_table, frame, row, unordered
+from tests.builders import arrow_table, at, frame, item, payload, row, unordered
 from tests.task_log import logged_tasks
 
 FINISHED = [row(hour, f"s{number}", pm25value=number) for hour in (3, 4) for number in range(500)]
@@ -41,3 +42,26 @@ def test_overlapping_writes_keep_their_settings_until_the_last_one_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.getAll == during != before
     assert spark.conf.getAll == before
+
+
+def run_on_bulky_responses(spark, folder, plan):
+    """Run ``plan`` on 48 responses that unpack to 9.6 MB; no task may read a tenth of that."""
+    items = [
+        item(stationName=f"s{number}", sidoName="north", pm25Value="2", remark="x" * 200_000)
+        for number in range(48)
+    ]
+    rows = [
+        {"response_id": number, "collected_at": at(4 + number % 4), "payload": payload(text)}
+        for number, text in enumerate(items)
+    ]
+    location = folder / "feed_responses.parquet"
+    pq.write_table(arrow_table(rows, RESPONSES), location, compression="zstd")
+    with logged_tasks(spark) as tasks:
+        result = plan(spark, str(folder))
+    assert max(task.bytes_read for task in tasks) < 960_000
+    return result
+
+
+def test_a_run_over_a_span_reads_no_unpacked_payloads(spark, tmp_path):
+    totals = run_on_bulky_responses(spark, tmp_path, loads.hourly_increment)
+    assert unordered(totals, "run", "table_rows") == [(1, 24), (1, 24), (2, 36), (3, 48)]
