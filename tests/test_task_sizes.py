@@ -65,3 +65,7 @@ def run_on_bulky_responses(spark, folder, plan):
 def test_a_run_over_a_span_reads_no_unpacked_payloads(spark, tmp_path):
     totals = run_on_bulky_responses(spark, tmp_path, loads.hourly_increment)
     assert unordered(totals, "run", "table_rows") == [(1, 24), (1, 24), (2, 36), (3, 48)]
+
+
+def test_a_first_load_reads_no_unpacked_payloads(spark, tmp_path):
+    assert run_on_bulky_responses(spark, tmp_path, loads.hourly_ingest).count() == 48
