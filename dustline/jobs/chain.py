@@ -7,10 +7,10 @@ from pyspark.sql.types import DateType
 from dustline.jobs.daily import LOADED, DailyCompaction
 from dustline.operators.ranking import region_ranking
 from dustline.schema import schema_of
-from dustline.session import cached
 from dustline.sources import feed, files
 from dustline.sources.staging import HourlyStaging
 from dustline.sources.tables import PartitionedTable
+from dustline.sources.workspace import Workspace
 
 _UNUSABLE = schema_of(feed.UNUSABLE_RESPONSES, collected_date=DateType())
 
@@ -25,7 +25,8 @@ def rank_from_feed(responses: DataFrame, root: str) -> DataFrame:
     spark = responses.sparkSession
     staging = HourlyStaging(spark, files.join(root, "staging"))
     set_aside = PartitionedTable(spark, files.join(root, "unusable"), _UNUSABLE, "collected_date")
-    with cached(feed.parse_responses(responses)) as parsed:
+    with Workspace(spark, "chain") as scratch:
+        parsed = feed.store_parsed(responses, scratch)
         staging.write_in_turn(feed.measurement_rows(parsed))
         day = F.to_date("collected_at").alias("collected_date")
         unusable = feed.unusable_responses(parsed).select("*", day)

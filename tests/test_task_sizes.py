@@ -69,3 +69,8 @@ def test_a_run_over_a_span_reads_no_unpacked_payloads(spark, tmp_path):
 
 def test_a_first_load_reads_no_unpacked_payloads(spark, tmp_path):
     assert run_on_bulky_responses(spark, tmp_path, loads.hourly_ingest).count() == 48
+
+
+def test_the_chain_reads_no_unpacked_payloads(spark, tmp_path):
+    ranking = run_on_bulky_responses(spark, tmp_path, loads.feed_to_ranking)
+    assert unordered(ranking) == [("north", 2.0, 48)]
