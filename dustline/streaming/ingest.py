@@ -5,9 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from dustline.schema import MEASUREMENTS, schema_of
-from dustline.session import cached, spread
+from dustline.session import spread
 from dustline.sources import csv_texts, feed
 from dustline.sources.tables import AppendTable, PartitionedTable
+from dustline.sources.workspace import Workspace
 from dustline.streaming.runner import load_id_of, start_stream
 
 _INGESTED = StructType([*schema_of(response_id=LongType()), *MEASUREMENTS])
@@ -31,7 +32,8 @@ def start_ingest(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark, load_id = batch.sparkSession, load_id_of(checkpoint, batch_id)
         unusable = AppendTable(spark, set_aside, feed.UNUSABLE_RESPONSES)
-        with cached(feed.parse_responses(spread(batch))) as parsed:
+        with Workspace(spark, "ingest") as scratch:
+            parsed = feed.store_parsed(spread(batch), scratch)
             ingested_table(spark, table).append(feed.measurement_rows(parsed), load_id)
             unusable.append(feed.unusable_responses(parsed), load_id)
 

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dustline.plans import loads
+from dustline.plans import loads, streams
 from dustline.schema import RESPONSES
 from dustline.sources import layout
 from tests.builders import arrow_table, at, frame, item, payload, row, unordered
@@ -74,3 +74,8 @@ def test_a_first_load_reads_no_unpacked_payloads(spark, tmp_path):
 def test_the_chain_reads_no_unpacked_payloads(spark, tmp_path):
     ranking = run_on_bulky_responses(spark, tmp_path, loads.feed_to_ranking)
     assert unordered(ranking) == [("north", 2.0, 48)]
+
+
+def test_a_micro_batch_reads_no_unpacked_payloads(spark, tmp_path):
+    table = run_on_bulky_responses(spark, tmp_path, streams.stream_ingest)
+    assert unordered(table, "response_id") == [(number,) for number in range(48)]
