@@ -16,6 +16,7 @@ from dustline.operators.cleaning import with_readings, without_nulls
 from dustline.operators.reshape import row_per_measure
 from dustline.operators.selection import STATION_KEY, with_station
 from dustline.schema import POLLUTANTS, STATION
+from dustline.sources.layout import deal_by_day
 
 READING = (*STATION, "event_time")
 _READING_KEY = (*STATION_KEY, "event_time")
@@ -26,14 +27,22 @@ def _versions(measurements: DataFrame) -> DataFrame:
     return without_nulls(with_readings(with_station(measurements), keep), ["event_time"])
 
 
-def unique_readings(measurements: DataFrame) -> DataFrame:
+def unique_readings(measurements: DataFrame, by_day: bool = False) -> DataFrame:
     """The latest-collected version of every reading, and the number of its ``copies``.
 
     Within one collection the greater numbers win, so the choice does not depend on row order.
+
+    With ``by_day``, each task ends up with a bounded piece of one measurement day, ready to be
+    stored. That saves a sort and a second shuffle, but copies collapse only after the shuffle.
     """
     latest = F.max(F.struct("collected_at", *POLLUTANTS)).alias("latest")
     copies = F.count("*").alias("copies")
-    chosen = _versions(measurements).groupBy(*_READING_KEY).agg(latest, copies)
+    versions, key = _versions(measurements), _READING_KEY
+    if by_day:
+        dated = versions.withColumn("day", F.to_date("event_time")).drop("station_hash")
+        # A hash does not compress, so it is cheaper made again than shuffled.
+        versions, key = with_station(deal_by_day(dated, "day", READING)), (*key, "piece")
+    chosen = versions.groupBy(*key).agg(latest, copies)
     fields = [f"latest.{name}" for name in (*POLLUTANTS, "collected_at")]
     return chosen.select(*READING, *fields, "copies")
 

@@ -163,14 +163,14 @@ class PartitionedTable:
         with unsorted_writes(rows.sparkSession):
             writer.partitionBy(*self.keys).parquet(self.location)
 
-    def rewrite(self, rows: DataFrame) -> None:
+    def rewrite(self, rows: DataFrame, compact: bool = True) -> None:
         """Like ``replace``, for ``rows`` that are made from the very partitions that they replace.
 
         A run that died during the swap would leave nothing to make them from again, so they are
         first copied into the table's ``_rewrites`` folder. Call ``recover`` before reading them.
         """
         workspace = Workspace(self.spark, "copy", below=files.join(self.location, _REWRITES))
-        self._copy(workspace.name).replace(rows)
+        self._copy(workspace.name).replace(rows, compact)
         self._rewrites().record([workspace.name], _COPIED)
         self._swap_in(workspace.name)
         workspace.discard()

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from dustline.jobs.derived import ReadingStore
 from dustline.plans import loads, streams
 from dustline.schema import RESPONSES
 from dustline.sources import layout
@@ -79,3 +80,15 @@ def test_the_chain_reads_no_unpacked_payloads(spark, tmp_path):
 def test_a_micro_batch_reads_no_unpacked_payloads(spark, tmp_path):
     table = run_on_bulky_responses(spark, tmp_path, streams.stream_ingest)
     assert unordered(table, "response_id") == [(number,) for number in range(48)]
+
+
+def test_storing_readings_shuffles_them_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 300)
+    store = ReadingStore(spark, tmp_path)
+    with logged_tasks(spark) as tasks:
+        store.build(frame(spark, [*ROWS, row(3, "s7", collected=40, pm25value=99)]))
+    assert sum(task.rows_shuffled for task in tasks) < 1.1 * len(ROWS)
+    assert store.read().count() == len(FINISHED) + 2
+    assert unordered(store.read().where("stationname = 's7'"), "pm25") == [(7,), (99,)]
+    days = sorted(tmp_path.glob("event_date=*"))
+    assert [len(list(day.glob("*.parquet"))) for day in days] == [4, 1]
