@@ -1,13 +1,14 @@
 """Checks on loaded tables: what the columns hold, and whether the loads were whole and timely."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dustline.functions.clock import hour_at, hour_number, hours_between
 from dustline.functions.parsing import event_time, number
 from dustline.operators.cleaning import union_snapshots, with_readings
 from dustline.operators.reshape import every_value_between
-from dustline.schema import FEED_COLUMNS, MEASUREMENT_COLUMNS, POLLUTANTS, STATION
+from dustline.schema import FEED_COLUMNS, POLLUTANTS, STATION
+from dustline.sources.layout import tasks_for
 from dustline.sources.workspace import materialize
 
 
@@ -49,13 +50,23 @@ def column_profile(measurements: DataFrame) -> DataFrame:
     )
 
 
+def _packed_fields() -> Column:
+    """All feed fields as one text, which two rows share only if they are equal in every field."""
+    escaped = "coalesce(replace(replace(string({}), '~', '~t'), '|', '~b'), '~')"
+    return F.concat_ws("|", *(F.expr(escaped.format(name)) for name in FEED_COLUMNS))
+
+
 def collection_calendar(measurements: DataFrame) -> DataFrame:
     """For every clock hour in the table's period: was it missed, collected once or rerun?
 
     ``repeated_rows`` counts exact copies of another row, the trace of a load that ran twice.
     """
+    rows = measurements.select("collected_at", _packed_fields().alias("fields"))
+    cores = measurements.sparkSession.sparkContext.defaultParallelism
+    # Nearly all rows differ, so grouping them before the shuffle would only spill them.
     hours = materialize(
-        measurements.groupBy(*MEASUREMENT_COLUMNS)
+        rows.repartition(max(cores, tasks_for(rows.count())), *rows.columns)
+        .groupBy(*rows.columns)
         .count()
         .groupBy("collected_at")
         .agg(F.sum("count").alias("loaded"), F.count("*").alias("different"))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dustline.jobs.derived import ReadingStore
-from dustline.plans import loads, streams
+from dustline.plans import loads, quality, streams
 from dustline.schema import RESPONSES
 from dustline.sources import layout
 from tests.builders import arrow_table, at, frame, item, payload, row, unordered
@@ -92,3 +92,13 @@ def test_storing_readings_shuffles_them_once(spark, tmp_path, monkeypatch):
     assert unordered(store.read().where("stationname = 's7'"), "pm25") == [(7,), (99,)]
     days = sorted(tmp_path.glob("event_date=*"))
     assert [len(list(day.glob("*.parquet"))) for day in days] == [4, 1]
+
+
+def test_the_calendar_compares_exactly_and_holds_no_rows_while_scanning(spark, tmp_path):
+    texts = [None, "", " ", "|", "||", "~", "~t", "~b", "~|", "a", "A", "a|", "|a"]
+    rows = [row(so2flag=first, coflag=second) for first in texts for second in texts]
+    pq.write_table(arrow_table(rows + rows[:5]), tmp_path / "measurements.parquet")
+    with logged_tasks(spark) as tasks:
+        calendar = quality.collection_calendar(spark, str(tmp_path))
+    assert unordered(calendar) == [(at(1), 1, len(rows) + 5, 5, "single")]
+    assert {task.memory for task in tasks if task.rows_scanned > len(rows)} == {0}
