@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustline.operators.cleaning import with_faults
+from dustline.sources.layout import unsorted_writes
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +26,8 @@ def validate_rows(measurements: DataFrame, output: str) -> Validated:
     """
     outcome = F.when(F.col("reasons") == "", "accepted").otherwise("quarantine")
     checked = with_faults(measurements).withColumn("outcome", outcome)
-    checked.write.partitionBy("outcome").parquet(str(output))
+    with unsorted_writes(measurements.sparkSession):
+        checked.write.partitionBy("outcome").parquet(str(output))
 
     stored = measurements.sparkSession.read.schema(checked.schema).parquet(str(output))
     written, given = dict(stored.groupBy("outcome").count().collect()), measurements.count()

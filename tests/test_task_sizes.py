@@ -102,3 +102,12 @@ def test_the_calendar_compares_exactly_and_holds_no_rows_while_scanning(spark, t
         calendar = quality.collection_calendar(spark, str(tmp_path))
     assert unordered(calendar) == [(at(1), 1, len(rows) + 5, 5, "single")]
     assert {task.memory for task in tasks if task.rows_scanned > len(rows)} == {0}
+
+
+def test_validation_writes_both_outputs_without_sorting(spark, tmp_path):
+    rows = [row(station=f"s{number}", khaigrade=number % 5) for number in range(100)]
+    pq.write_table(arrow_table(rows), tmp_path / "measurements.parquet")
+    with logged_tasks(spark) as tasks:
+        quarantine = quality.row_validation(spark, str(tmp_path))
+    assert {task.memory for task in tasks if task.rows_written} == {0}
+    assert unordered(quarantine, "reasons") == [("bad_grade",)] * 20
