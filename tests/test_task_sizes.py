@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dustline.jobs.derived import ReadingStore
 from dustline.plans import loads, quality, streams
-from dustline.schema import RESPONSES
+from dustline.schema import MANUAL_ROWS, RESPONSES
 from dustline.sources import layout
 from tests.builders import arrow_table, at, frame, item, payload, row, unordered
 from tests.task_log import logged_tasks
@@ -111,3 +111,12 @@ def test_validation_writes_both_outputs_without_sorting(spark, tmp_path):
         quarantine = quality.row_validation(spark, str(tmp_path))
     assert {task.memory for task in tasks if task.rows_written} == {0}
     assert unordered(quarantine, "reasons") == [("bad_grade",)] * 20
+
+
+def test_appending_writes_every_day_without_sorting(spark, data_dir):
+    snapshot = arrow_table([{"stationname": "M"}], MANUAL_ROWS)
+    pq.write_table(snapshot, f"{data_dir}/manual_rows.parquet")
+    with logged_tasks(spark) as tasks:
+        table = loads.append_manual_rows(spark, data_dir)
+    assert {task.memory for task in tasks if task.rows_written} == {0}
+    assert table.count() == len(ROWS) + 1
