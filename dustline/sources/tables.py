@@ -19,7 +19,7 @@ from dustline.schema import (
 )
 from dustline.session import cached, spread
 from dustline.sources import files
-from dustline.sources.layout import unsorted_writes
+from dustline.sources.layout import day_pieces, unsorted_writes
 from dustline.sources.progress import Progress
 from dustline.sources.workspace import Workspace
 
@@ -219,7 +219,10 @@ class DatedArchive(PartitionedTable):
 
     def publish(self, rows: DataFrame) -> None:
         """Replace the days of collection that occur in ``rows``."""
-        self.replace(rows.withColumn("collected_date", F.to_date("collected_at")))
+        dated = align(rows.withColumn("collected_date", F.to_date("collected_at")), self.schema)
+        # Rebalancing by day alone could not split what a single scan task holds of that day.
+        pieces, _ = day_pieces(dated, "collected_date", MEASUREMENTS.names)
+        self.replace(pieces.hint("rebalance", "piece"), compact=False)
 
 
 class AppendTable(PartitionedTable):

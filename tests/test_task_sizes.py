@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from dustline.jobs.derived import ReadingStore
 from dustline.plans import loads, quality, streams
 from dustline.schema import MANUAL_ROWS, RESPONSES
+from dustline.session import default_settings
 from dustline.sources import layout
+from dustline.sources.tables import DatedArchive, read_measurements
 from tests.builders import arrow_table, at, frame, item, payload, row, unordered
 from tests.task_log import logged_tasks
 
@@ -120,3 +122,15 @@ def test_appending_writes_every_day_without_sorting(spark, data_dir):
         table = loads.append_manual_rows(spark, data_dir)
     assert {task.memory for task in tasks if task.rows_written} == {0}
     assert table.count() == len(ROWS) + 1
+
+
+def test_publishing_splits_a_day_that_one_task_scanned(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 50)
+    archive = DatedArchive(spark, tmp_path / "archive")
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_settings(spark, uncoalesced), logged_tasks(spark) as tasks:
+        archive.publish(read_measurements(spark, data_dir))
+    assert max(task.rows_written for task in tasks) < 0.6 * len(FINISHED)
+    assert {task.memory for task in tasks if task.rows_written} == {0}
+    assert len(list(tmp_path.glob("archive/collected_date=2025-03-31/*.parquet"))) == 1
+    assert unordered(archive.rows()) == unordered(frame(spark, ROWS))
