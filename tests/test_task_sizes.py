@@ -134,3 +134,8 @@ def test_publishing_splits_a_day_that_one_task_scanned(spark, data_dir, tmp_path
     assert {task.memory for task in tasks if task.rows_written} == {0}
     assert len(list(tmp_path.glob("archive/collected_date=2025-03-31/*.parquet"))) == 1
     assert unordered(archive.rows()) == unordered(frame(spark, ROWS))
+
+
+def test_a_resumed_load_reads_no_unpacked_payloads(spark, tmp_path):
+    totals = run_on_bulky_responses(spark, tmp_path, loads.hourly_ingest_resume)
+    assert unordered(totals) == [(at(hour), "north", 12, 24.0) for hour in range(4, 8)]
