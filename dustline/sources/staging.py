@@ -14,6 +14,7 @@ from dustline.schema import FEED_TAGS, MEASUREMENTS, schema_of, text_schema
 from dustline.session import spread
 from dustline.sources import csv_texts, files
 from dustline.sources.csv_files import csv_reader, csv_writer
+from dustline.sources.layout import unsorted_writes
 from dustline.sources.progress import Progress
 from dustline.sources.tables import PartitionedTable, align, no_rows
 from dustline.sources.workspace import Workspace
@@ -21,6 +22,8 @@ from dustline.sources.workspace import Workspace
 RETIRED_MARKER = "_RETIRED"
 BEGUN, STAGED, LOADED = "begun", "staged", "loaded"
 
+# An open CSV file needs only a small buffer, so a task can fill ten days of hours side by side.
+_OPEN_HOURS = 256
 _HOUR_KEYS = {"collected_date": DateType(), "collected_hour": IntegerType()}
 _HOURLY_CSV = schema_of(text_schema([*FEED_TAGS, "collected_at"]), **_HOUR_KEYS)
 _HOURLY_ROWS = schema_of(MEASUREMENTS, **_HOUR_KEYS)
@@ -155,12 +158,16 @@ class HourlyStaging:
         self.location = str(location)
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the hours that occur in ``rows`` and leave all other hours alone."""
+        """Replace the hours that occur in ``rows`` and leave all other hours alone.
+
+        Nothing is shuffled: an hour gets a file from each task that holds some of its rows.
+        """
         keyed = align(rows, MEASUREMENTS).withColumns(
             {"collected_date": F.to_date("collected_at"), "collected_hour": F.hour("collected_at")}
         )
-        writer = csv_writer(keyed.hint("rebalance", *_HOUR_KEYS)).partitionBy(*_HOUR_KEYS)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location)
+        writer = csv_writer(keyed).partitionBy(*_HOUR_KEYS)
+        with unsorted_writes(rows.sparkSession, _OPEN_HOURS):
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location)
 
     def write_in_turn(self, rows: DataFrame) -> None:
         """Stage the collections in ``rows`` oldest first, each replacing its hour.

@@ -9,6 +9,7 @@ from dustline.plans import loads, quality, streams
 from dustline.schema import MANUAL_ROWS, RESPONSES
 from dustline.session import default_settings
 from dustline.sources import layout
+from dustline.sources.staging import HourlyStaging
 from dustline.sources.tables import DatedArchive, read_measurements
 from tests.builders import arrow_table, at, frame, item, payload, row, unordered
 from tests.task_log import logged_tasks
@@ -139,3 +140,14 @@ def test_publishing_splits_a_day_that_one_task_scanned(spark, data_dir, tmp_path
 def test_a_resumed_load_reads_no_unpacked_payloads(spark, tmp_path):
     totals = run_on_bulky_responses(spark, tmp_path, loads.hourly_ingest_resume)
     assert unordered(totals) == [(at(hour), "north", 12, 24.0) for hour in range(4, 8)]
+
+
+def test_staging_neither_shuffles_nor_sorts_the_rows(spark, tmp_path):
+    rows = [row(hour, f"s{number}") for number in range(50) for hour in range(40)]
+    pq.write_table(arrow_table(rows), tmp_path / "measurements.parquet")
+    staging = HourlyStaging(spark, tmp_path / "staging")
+    with logged_tasks(spark) as tasks:
+        staging.write(read_measurements(spark, str(tmp_path)))
+    assert {(task.rows_shuffled, task.memory) for task in tasks} == {(0, 0)}
+    given = frame(spark, rows)
+    assert unordered(staging.read(), *given.columns) == unordered(given)
