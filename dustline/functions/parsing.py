Let the JVM compile the checks of row_validation

Symptom: row_validation spent nearly all its CPU in the one stage that checks and writes rows, and the checks cost more than the write.
Evidence: The parsers were inlined into one generated method of 13,645 bytes, and the JVM never compiles one of over 8,000. The job took 7.8 CPU seconds on 0.46 million rows and 80.9 on 4.57 million.
Fix: Test each parsed value for null and for sign, so that Spark shares it and parses it in a method of its own, and have grade() parse its text once. The reasons given for a row are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1537 -> 611 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 133 -> 52 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8816 -> 3009 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.72 GB, longest task 152 -> 58 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1718 -> 691 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 144 -> 62 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -68,8 +68,8 @@ def whole_number(name: str) -> Column:
 
 def grade(name: str) -> Column:
     """An air-quality grade from 1 (good) to 4 (very bad); any other number is null."""
-    value = _whole_number_sql(quoted(name))
-    return F.expr(f"CASE WHEN {value} IN (1, 2, 3, 4) THEN {value} END")
+    # Looking the number up parses the text once, where a CASE would parse it twice.
+    return F.expr(f"get(array(NULL, 1, 2, 3, 4), {_whole_number_sql(quoted(name))})")
 
 
 def _time(name: str, pattern: str) -> Column:

@@ -1,6 +1,6 @@
 """Row-by-row preparation: typing, stamping, combining and validating. Nothing here shuffles."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -75,8 +75,11 @@ def with_faults(measurements: DataFrame) -> DataFrame:
     def present(name: str) -> Column:
         return clean_text(name).isNotNull()
 
-    def invalid(name: str, valid: Column) -> Column:
-        return ~valid.eqNullSafe(True) & present(name)
+    def invalid(name: str, parse: Callable[[str], Column]) -> Column:
+        # Spark parses a value that is used twice in a method of its own. Inlined, the parsers would
+        # make one method of over 8,000 bytes, which the JVM never compiles.
+        value = parse(name)
+        return (value.isNull() | (value < 0)) & present(name)
 
     def any_of(conditions: Iterable[Column]) -> Column:
         return reduce(lambda a, b: a | b, conditions)
@@ -84,10 +87,10 @@ def with_faults(measurements: DataFrame) -> DataFrame:
     time = F.col("_event_time")
     checks = {
         "no_station": any_of(~present(name) for name in STATION),
-        "bad_time": invalid("datatime", time.isNotNull()),
+        "bad_time": time.isNull() & present("datatime"),
         "future_time": time > F.col("collected_at") + F.expr("INTERVAL 1 HOUR"),
-        "bad_value": any_of(invalid(f"{p}value", number(f"{p}value") >= 0) for p in POLLUTANTS),
-        "bad_grade": invalid("khaigrade", grade("khaigrade").isNotNull()),
+        "bad_value": any_of(invalid(f"{p}value", number) for p in POLLUTANTS),
+        "bad_grade": invalid("khaigrade", grade),
     }
     reasons = F.concat_ws(",", *(F.when(failed, name) for name, failed in checks.items()))
     timed = measurements.withColumn("_event_time", event_time())

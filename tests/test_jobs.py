@@ -307,6 +307,20 @@ def test_validation_keeps_every_row_in_one_of_two_outputs(spark, tmp_path):
     assert reasons == [("future_time,bad_value",), ("no_station,bad_time,bad_grade",)]
 
 
+def test_validation_tells_missing_from_malformed_and_keeps_repeats(spark, tmp_path):
+    # The corrupted texts are made up for this test.
+    expected = {
+        **dict.fromkeys([None, "", " - ", "1", " 4e0", "2.0"], ""),
+        **dict.fromkeys(["0", "-0", "5", "2.5", "3000000000"], "bad_grade"),
+        **dict.fromkeys(["-1", "-2147483648", "NaN", "1e999", "2d"], "bad_value,bad_grade"),
+    }
+    rows = [row(pm25value=text, khaigrade=text) for text in expected] * 2
+    result = validate_rows(frame(spark, rows), tmp_path / "out")
+    both = result.quarantine.unionByName(result.accepted.withColumn("reasons", F.lit("")))
+    found = tuples(both, "khaigrade", "reasons")
+    assert len(found) == len(rows) and set(found) == set(expected.items())
+
+
 @pytest.mark.parametrize("table", ["no_such_table", "/no/such/folder"])
 def test_reports_fail_early_without_their_table(spark, tmp_path, table):
     with pytest.raises(LookupError):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dustline.functions.clock import feed_now
 from dustline.jobs.derived import ReadingStore
 from dustline.jobs.hourly import HourlyIngest
-from dustline.operators import overview, ranking, readings, series, stations
+from dustline.operators import cleaning, overview, ranking, readings, series, stations
 from dustline.plans import analysis, exchange, quality
 from dustline.plans import stations as station_plans
 from dustline.plans.catalog import all_plans
@@ -45,6 +45,12 @@ def test_region_filter_and_columns_reach_the_scan(spark, messy_dir, explain):
     assert columns == ["sidoname", "pm10value", "pm25value", "khaivalue", "collected_at"]
 
 
+def test_the_row_checks_make_no_method_too_large_to_compile(spark, messy_dir, capsys):
+    cleaning.with_faults(read_measurements(spark, messy_dir)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_staging_check_reads_no_file_text(spark, messy_dir, explain):
     assert "file_text" not in explain(quality.staging_day_check(spark, messy_dir))
 
