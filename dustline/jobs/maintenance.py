@@ -5,12 +5,13 @@ import logging
 import re
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dustline.functions.clock import feed_now
 from dustline.operators.cleaning import union_snapshots
 from dustline.sources import files
-from dustline.sources.layout import deal_by_day
+from dustline.sources.layout import day_batches, deal_by_day, tasks_for
 from dustline.sources.progress import Progress
 from dustline.sources.tables import DatedArchive
 from dustline.sources.workspace import Workspace
@@ -22,6 +23,8 @@ STATE_FOLDER = "_maintenance"
 COPIED, APPLIED = "copied", "applied"
 
 _DAY_FOLDER = re.compile(r"collected_date=(\d{4}-\d\d-\d\d)")
+# Dropping repeats holds whole measurements, which take three times the memory of parsed readings.
+_ROW_WEIGHT = 3
 
 
 def tidy_table(
@@ -51,7 +54,7 @@ def tidy_table(
     workspace = Workspace(spark, "copy", below=state)
     copy = DatedArchive(spark, workspace.path())
     rows = union_snapshots(table.partitions(days), *(earlier.read() for earlier in rescued))
-    copy.replace(deal_by_day(rows, "collected_date", rows.columns).distinct(), compact=False)
+    _write_distinct(rows, copy)
     copies.record([workspace.name], COPIED)
     table.replace(copy.read(), compact=False)
     copies.record([*unapplied, workspace.name], APPLIED)
@@ -62,6 +65,16 @@ def tidy_table(
     return days
 
 
+def _write_distinct(rows: DataFrame, target: DatedArchive) -> None:
+    """Write one copy of each row, in pieces small enough for a task to hold."""
+    counts = target.rows_per_partition(rows)
+    pieces = {day: tasks_for(count * _ROW_WEIGHT) for day, count in counts.items()}
+    for batch in day_batches(target.spark, pieces):
+        of_batch = rows.where(F.col("collected_date").isin(*map(str, batch)))
+        dealt = deal_by_day(of_batch, "collected_date", rows.columns, batch)
+        target.replace(dealt.distinct(), compact=False)
+
+
 def _days(table: DatedArchive) -> list[date]:
     folders = map(_DAY_FOLDER.fullmatch, files.list_names(table.spark, table.location))
     return [date.fromisoformat(folder[1]) for folder in folders if folder]

@@ -2,8 +2,9 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 from itertools import accumulate
 from threading import Lock
 
@@ -26,16 +27,19 @@ def tasks_for(rows: int) -> int:
     return math.ceil(rows / ROWS_PER_TASK)
 
 
-def day_pieces(rows: DataFrame, day: str, together: Sequence[str]) -> tuple[DataFrame, int]:
+def day_pieces(
+    rows: DataFrame, day: str, together: Sequence[str], pieces: Mapping[date, int] | None = None
+) -> tuple[DataFrame, int]:
     """Cut each ``day`` into pieces of a task's size; give the rows with ``piece``, and how many.
 
-    Rows of a day that are equal in ``together`` share a piece. ``rows`` are counted by day first.
+    Rows of a day that are equal in ``together`` share a piece. Unless ``pieces`` says how many each
+    day needs, ``rows`` are counted by day first.
     """
-    counts = dict(rows.groupBy(day).count().collect())
-    pieces = [tasks_for(count) for count in counts.values()]
-    *starts, total = accumulate(pieces, initial=0)
+    if pieces is None:
+        pieces = {key: tasks_for(count) for key, count in rows.groupBy(day).count().collect()}
+    *starts, total = accumulate(pieces.values(), initial=0)
     sizes = rows.sparkSession.createDataFrame(
-        pa.table({"_day": list(counts), "_start": starts, "_pieces": pieces}),
+        pa.table({"_day": list(pieces), "_start": starts, "_pieces": list(pieces.values())}),
         "_day date, _start int, _pieces int",
     )
     sized = rows.join(F.broadcast(sizes), F.col(day).eqNullSafe(F.col("_day")), "left")
@@ -43,13 +47,30 @@ def day_pieces(rows: DataFrame, day: str, together: Sequence[str]) -> tuple[Data
     return sized.withColumn("piece", piece).drop(*sizes.columns), max(total, 1)
 
 
-def deal_by_day(rows: DataFrame, day: str, together: Sequence[str]) -> DataFrame:
+def deal_by_day(
+    rows: DataFrame, day: str, together: Sequence[str], pieces: Mapping[date, int] | None = None
+) -> DataFrame:
     """Give each of the ``day_pieces`` a task.
 
     Grouping by ``piece`` and other columns, and writing the result by day, need no further shuffle.
     """
-    cut, pieces = day_pieces(rows, day, together)
-    return cut.repartitionById(pieces, "piece")
+    cut, total = day_pieces(rows, day, together, pieces)
+    return cut.repartitionById(total, "piece")
+
+
+def day_batches(spark: SparkSession, pieces: Mapping[date, int]) -> list[dict[date, int]]:
+    """Group days, each with its number of ``pieces``, into batches to be shuffled one by one.
+
+    Up to a limit on the partitions, Spark writes shuffled rows straight out. Beyond it, a task
+    holds and spills all that it scans. A day that passes the limit alone is a batch of its own.
+    """
+    limit = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    batches: list[dict[date, int]] = []
+    for day, count in sorted(pieces.items()):
+        if not batches or sum(batches[-1].values()) + count > limit:
+            batches.append({})
+        batches[-1][day] = count
+    return batches
 
 
 @contextmanager

@@ -406,6 +406,13 @@ def test_tidying_rewrites_only_finished_days_that_have_changed(spark, tmp_path):
     assert unordered(DatedArchive(spark, tmp_path).rows()) == unordered(expected)
 
 
+def test_tidying_a_day_without_rows_leaves_it_empty(spark, tmp_path):
+    frame(spark, []).write.parquet(str(tmp_path / f"collected_date={FIRST}"))
+    assert tidy_table(spark, tmp_path, SECOND) == [FIRST]
+    assert tidy_table(spark, tmp_path, SECOND) == []
+    assert DatedArchive(spark, tmp_path).rows().isEmpty()
+
+
 def test_a_day_lost_in_the_swap_is_restored(spark, tmp_path, monkeypatch):
     append_by_day(spark, tmp_path, row(), row(), row(station="B"))
     with monkeypatch.context() as patch, pytest.raises(Crash), released_afterwards():

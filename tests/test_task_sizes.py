@@ -37,6 +37,34 @@ def test_tidying_shuffles_a_row_once_and_splits_a_large_day(spark, data_dir, mon
     assert unordered(hours, "hours") == [(1,), (1,)]
 
 
+def test_tidying_gives_a_task_fewer_rows_as_they_are_wide(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 900)
+    with logged_tasks(spark) as tasks:
+        loads.table_maintenance(spark, data_dir)
+    assert max(task.rows_written for task in tasks if task.memory) <= 300
+
+
+def test_tidying_many_pieces_holds_no_more_while_scanning(spark, tmp_path, monkeypatch):
+    rows = [row(hour, f"s{number}") for hour in (-20, 3) for number in range(50)]
+    rows += [row(station=None, region=None, datatime=text) for text in (None, "")]
+    pq.write_table(arrow_table(rows * 2 + UNFINISHED), tmp_path / "measurements.parquet")
+    held = []
+    for rows_per_task in (300, 3):
+        monkeypatch.setattr(layout, "ROWS_PER_TASK", rows_per_task)
+        with logged_tasks(spark) as tasks:
+            table = loads.table_maintenance(spark, str(tmp_path))
+        assert unordered(table) == unordered(frame(spark, rows + UNFINISHED))
+        held.append(max(task.memory for task in tasks if task.rows_shuffled >= 100))
+    assert held[0] == held[1]
+
+
+def test_days_are_batched_whole_however_large(spark):
+    pieces = {at(24 * day).date(): count for day, count in enumerate([150, 50, 1, 900, 2, 3])}
+    batches = layout.day_batches(spark, pieces)
+    assert [list(batch.values()) for batch in batches] == [[150, 50], [1], [900], [2, 3]]
+    assert layout.day_batches(spark, {}) == []
+
+
 def test_overlapping_writes_keep_their_settings_until_the_last_one_ends(spark):
     before = spark.conf.getAll
     first = layout.unsorted_writes(spark)
