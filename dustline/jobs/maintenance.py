@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dustline.functions.clock import feed_now
 from dustline.operators.cleaning import union_snapshots
 from dustline.sources import files
-from dustline.sources.layout import day_batches, deal_by_day, tasks_for
+from dustline.sources.layout import day_batches, deal_by_day, direct_shuffle_limit, tasks_for
 from dustline.sources.progress import Progress
 from dustline.sources.tables import DatedArchive
 from dustline.sources.workspace import Workspace
@@ -67,14 +67,20 @@ def tidy_table(
 
 def _write_distinct(rows: DataFrame, target: DatedArchive) -> None:
     """Write one copy of each row, in pieces small enough for a task to hold."""
-    counts = target.rows_per_partition(rows)
-    pieces = {day: tasks_for(count * _ROW_WEIGHT) for day, count in counts.items()}
+    counts, limit = target.rows_per_partition(rows), direct_shuffle_limit(target.spark)
+    pieces = {day: _pieces_for(count, limit) for day, count in counts.items()}
     for batch in day_batches(target.spark, pieces):
         of_batch = rows.where(F.col("collected_date").isin(*map(str, batch)))
         dealt = deal_by_day(of_batch, "collected_date", rows.columns, batch)
         target.replace(dealt.distinct(), compact=False)
 
 
+def _pieces_for(rows: int, limit: int) -> int:
+    """How many pieces to cut a day into; fewer, if that keeps its shuffle within ``limit``."""
+    wanted = tasks_for(rows * _ROW_WEIGHT)
+    return min(wanted, limit) if tasks_for(rows) <= limit else wanted
+
+
 def _days(table: DatedArchive) -> list[date]:
     folders = map(_DAY_FOLDER.fullmatch, files.list_names(table.spark, table.location))
     return [date.fromisoformat(folder[1]) for folder in folders if folder]

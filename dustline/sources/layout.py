@@ -58,13 +58,20 @@ def deal_by_day(
     return cut.repartitionById(total, "piece")
 
 
+def direct_shuffle_limit(spark: SparkSession) -> int:
+    """Up to so many partitions, Spark writes shuffled rows straight out.
+
+    With more, a task holds and spills all that it scans.
+    """
+    return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def day_batches(spark: SparkSession, pieces: Mapping[date, int]) -> list[dict[date, int]]:
     """Group days, each with its number of ``pieces``, into batches to be shuffled one by one.
 
-    Up to a limit on the partitions, Spark writes shuffled rows straight out. Beyond it, a task
-    holds and spills all that it scans. A day that passes the limit alone is a batch of its own.
+    A batch stays within ``direct_shuffle_limit``; a day that passes it is a batch of its own.
     """
-    limit = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    limit = direct_shuffle_limit(spark)
     batches: list[dict[date, int]] = []
     for day, count in sorted(pieces.items()):
         if not batches or sum(batches[-1].values()) + count > limit:

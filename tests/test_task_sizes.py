@@ -58,6 +58,17 @@ def test_tidying_many_pieces_holds_no_more_while_scanning(spark, tmp_path, monke
     assert held[0] == held[1]
 
 
+def test_tidying_one_large_day_holds_no_more_while_scanning(spark, data_dir, monkeypatch):
+    held = []
+    for rows_per_task in (3000, 12):
+        monkeypatch.setattr(layout, "ROWS_PER_TASK", rows_per_task)
+        with logged_tasks(spark) as tasks:
+            table = loads.table_maintenance(spark, data_dir)
+        assert unordered(table) == unordered(frame(spark, FINISHED + UNFINISHED))
+        held.append(max(task.memory for task in tasks if task.rows_shuffled >= 100))
+    assert held[0] == held[1]
+
+
 def test_days_are_batched_whole_however_large(spark):
     pieces = {at(24 * day).date(): count for day, count in enumerate([150, 50, 1, 900, 2, 3])}
     batches = layout.day_batches(spark, pieces)
