@@ -277,6 +277,27 @@ def test_merge_rewrites_only_changed_days(spark, tmp_path):
     assert untouched < merged == data_files(tmp_path)
 
 
+def test_merging_copes_with_nulls_repeats_and_no_rows(spark, tmp_path):
+    def untimed(station: str, value: int) -> dict:
+        return row(station=station, pm25value=value) | {"collected_at": None}
+
+    store = ReadingStore(spark, tmp_path)
+    # The corrupted time is made up for this test.
+    keyless = [row(station=None), row(region=None), row(datatime=None), row(datatime="noon")]
+    assert store.merge(frame(spark, keyless)) == 0
+    stored = [untimed("A", 1), untimed("B", 1), row(station="C", pm25value=1)]
+    assert store.merge(frame(spark, stored * 2)) == 3
+    assert store.merge(frame(spark, [])) == 0
+    incoming = [row(pm25value=2), untimed("C", 2), row(station=""), row(station="", pm25value=2)]
+    assert store.merge(frame(spark, (incoming + keyless) * 2)) == 2
+    assert unordered(store.read(), "stationname", "pm25", "outcome") == [
+        ("", 2, "inserted"),
+        ("A", 2, "inserted"),
+        ("B", 1, "inserted"),
+        ("C", 1, "inserted"),
+    ]
+
+
 def test_summary_folds_a_batch_once_and_leaves_other_days_alone(spark, tmp_path):
     summary = DailySummary(spark, tmp_path)
     old = [row(-5, pm25value=5), row(1, pm25value=10), row(1, region=None, pm10value=4)]

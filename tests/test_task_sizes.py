@@ -136,6 +136,18 @@ def test_storing_readings_shuffles_them_once(spark, tmp_path, monkeypatch):
     assert [len(list(day.glob("*.parquet"))) for day in days] == [4, 1]
 
 
+def test_a_merge_finds_its_changes_in_one_scan_and_splits_their_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 300)
+    store = ReadingStore(spark, tmp_path)
+    store.build(frame(spark, FINISHED))
+    # A changed day is read twice more: to copy it aside, and to swap the copy in.
+    for changes, scans in ((1, 3), (0, 1)):
+        with logged_tasks(spark) as tasks:
+            assert store.merge(frame(spark, [row(3, "s7", collected=40)])) == changes
+        assert sum(task.rows_scanned for task in tasks) // len(FINISHED) == scans
+        assert max(task.rows_written for task in tasks if task.memory) <= 300
+
+
 def test_the_calendar_compares_exactly_and_holds_no_rows_while_scanning(spark, tmp_path):
     texts = [None, "", " ", "|", "||", "~", "~t", "~b", "~|", "a", "A", "a|", "|a"]
     rows = [row(so2flag=first, coflag=second) for first in texts for second in texts]
