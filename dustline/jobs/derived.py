Reduce the incoming rows of reading_upsert only once

Symptom: reading_upsert read, parsed and deduplicated the daily table again for its repeated merge.
Evidence: The daily table's 0.93 million rows were scanned four times, and the same 42 MB shuffle ran twice.
Fix: ReadingStore.prepared reduces measurements to readings once, for any number of merges. Each merge still compares all of them with the stored table.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1710 -> 1290 s, shuffle 5.32 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 5.25 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 8387 -> 6454 s, shuffle 35.32 -> 32.70 GB, spill 10.57 -> 10.08 GB, read 54.82 -> 37.64 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1612 -> 1424 s, shuffle 5.32 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 5.25 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -1,7 +1,9 @@
 """Derived tables that are kept up to date one measurement day at a time."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,13 @@ def _supersedes(now: Column, was: Column) -> Column:
     return was.isNull() | (now > was).eqNullSafe(True)
 
 
+class ReadingBatch(NamedTuple):
+    """Unique readings that are ready to be merged, and how many each day has."""
+
+    readings: DataFrame
+    counts: Mapping[date, int]
+
+
 class ReadingStore:
     """A table of unique readings, stored by the day on which they were measured."""
 
@@ -48,24 +57,31 @@ class ReadingStore:
         readings = self._readings(measurements).withColumn("outcome", F.lit("kept"))
         self._table.replace(readings, compact=False)
 
-    def merge(self, measurements: DataFrame) -> int:
+    @contextmanager
+    def prepared(self, measurements: DataFrame) -> Iterator[ReadingBatch]:
+        """Reduce ``measurements`` to readings once, for any number of merges within the block."""
+        with cached(self._readings(measurements)) as readings:
+            yield ReadingBatch(readings, self._table.rows_per_partition(readings))
+
+    def merge(self, measurements: DataFrame | ReadingBatch) -> int:
         """Insert new readings and update those collected later; return how many rows changed.
 
         Only days with a change are rewritten, so repeating a merge writes nothing.
         """
         self._table.recover()
-        with cached(self._readings(measurements)) as incoming:
+        is_prepared = isinstance(measurements, ReadingBatch)
+        batch = nullcontext(measurements) if is_prepared else self.prepared(measurements)
+        with batch as (incoming, counts):
             # Finding the changes shuffles only keys and times; whole rows follow for changed days.
-            days = self._changed_days(incoming)
+            days = self._changed_days(incoming, counts)
             if days:
                 pieces = {day.event_date: tasks_for(day.rows) for day in days}
                 of_changed_days = incoming.where(F.col("event_date").isin(*map(str, pieces)))
                 self._table.rewrite(self._merged(of_changed_days, pieces), compact=False)
         return sum(day.changes for day in days)
 
-    def _changed_days(self, incoming: DataFrame) -> list[Row]:
+    def _changed_days(self, incoming: DataFrame, counts: Mapping[date, int]) -> list[Row]:
         """The days that a merge changes, with their ``changes`` and the ``rows`` of both sides."""
-        counts = self._table.rows_per_partition(incoming)
         stored = self._table.partitions(counts)
         # A task's hash table holds each incoming key twice. Stored rows only stream past it, a
         # split's worth for each task, so they need not be counted first.

@@ -208,8 +208,9 @@ def reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ReadingStore(spark, Workspace(spark, "readings").path("readings"))
     store.build(read_measurements(spark, data_dir))
     daily = read_table(spark, data_dir, "daily_measurements")
-    store.merge(daily)
-    store.merge(daily)
+    with store.prepared(daily) as batch:
+        store.merge(batch)
+        store.merge(batch)
     return store.read()
 
 

@@ -277,6 +277,16 @@ def test_merge_rewrites_only_changed_days(spark, tmp_path):
     assert untouched < merged == data_files(tmp_path)
 
 
+def test_a_prepared_batch_meets_the_table_as_it_is_at_each_merge(spark, tmp_path):
+    store = ReadingStore(spark, tmp_path)
+    with store.prepared(frame(spark, [row(collected=2, pm25value=2)])) as batch:
+        assert [store.merge(batch), store.merge(batch)] == [1, 0]
+        store.build(frame(spark, [row(pm25value=1)]))
+        assert store.merge(batch) == 1
+    assert not batch.readings.is_cached
+    assert unordered(store.read(), "pm25", "outcome") == [(2, "updated")]
+
+
 def test_merging_copes_with_nulls_repeats_and_no_rows(spark, tmp_path):
     def untimed(station: str, value: int) -> dict:
         return row(station=station, pm25value=value) | {"collected_at": None}

@@ -148,6 +148,17 @@ def test_a_merge_finds_its_changes_in_one_scan_and_splits_their_day(spark, tmp_p
         assert max(task.rows_written for task in tasks if task.memory) <= 300
 
 
+def test_a_repeated_merge_does_not_scan_its_input_again(spark, tmp_path):
+    copies = [row(collected=2, pm25value=2)] * 1000
+    pq.write_table(arrow_table([row(pm25value=1)]), tmp_path / "measurements.parquet")
+    pq.write_table(arrow_table(copies), tmp_path / "daily_measurements.parquet")
+    with logged_tasks(spark) as tasks:
+        table = loads.reading_upsert(spark, str(tmp_path))
+    # One scan sizes the days, and the other reduces them to readings.
+    assert sum(task.rows_scanned for task in tasks) // len(copies) == 2
+    assert unordered(table, "pm25", "outcome") == [(2, "updated")]
+
+
 def test_the_calendar_compares_exactly_and_holds_no_rows_while_scanning(spark, tmp_path):
     texts = [None, "", " ", "|", "||", "~", "~t", "~b", "~|", "a", "A", "a|", "|a"]
     rows = [row(so2flag=first, coflag=second) for first in texts for second in texts]
